@@ -11,9 +11,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from timbreline.functions.arrays import evaluated_once
 from timbreline.functions.text import clean_title, trigrams
 from timbreline.operators.groups import with_group_totals
 from timbreline.session import task_count
@@ -51,10 +52,11 @@ def _band_keys(gram_hashes: Column, band_length: Column, threshold: float, miss_
 
 def _bucket_mates(members: DataFrame, tile_titles: int) -> DataFrame:
     """The distinct (no_a, no_b) of titles that share a bucket. A crowded bucket is tiled, never capped."""
-    sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
     stripes, stripe = F.col("stripes"), F.col("stripe")
+    # A title is in as many buckets as it has bands, so no bucket holds a large part of these rows.
     crowded = materialize(
-        members.join(sizes, "bucket")
+        members.withColumn("count", F.count("*").over(Window.partitionBy("bucket")))
+        .where(F.col("count") > 1)
         .select("bucket", "title_no", F.ceil(F.col("count") / tile_titles).alias("stripes"))
         .withColumn("stripe", F.pmod(F.xxhash64("title_no"), stripes)),
         "buckets",
@@ -82,7 +84,7 @@ def _bucket_mates(members: DataFrame, tile_titles: int) -> DataFrame:
 
 
 def similar_titles(
-    corpus: DataFrame, threshold: float = 0.7, miss_rate: float = 0.01, tile_titles: int = TILE_TITLES
+    corpus: DataFrame, threshold: float = 0.7, miss_rate: float = 0.02, tile_titles: int = TILE_TITLES
 ) -> DataFrame:
     """Pairs of one artist's cleaned titles whose trigram sets have a Jaccard index of at least ``threshold``."""
     distinct_titles = (
@@ -97,25 +99,26 @@ def similar_titles(
     )
     band_length = F.greatest(F.ceil(F.log(float(_GROWTH_PER_HASH), "artist_titles")), F.lit(3))
     keys = _band_keys(F.transform(trigrams(title), lambda gram: F.xxhash64(gram)), band_length, threshold, miss_rate)
-    members = materialize(
+    members = (
         titles.repartition(task_count(corpus.sparkSession), "title_no")
         .withColumn("key", F.explode_outer(keys))
-        .select(F.xxhash64("artist_id", "key").alias("bucket"), "title_no"),
-        "bands",
+        .select(F.xxhash64("artist_id", "key").alias("bucket"), "title_no")
     )
     first = titles.select(F.col("title_no").alias("no_a"), "artist_id", title.alias("first"))
     second = titles.select(F.col("title_no").alias("no_b"), "artist_id", title.alias("second"))
-    grams = trigrams("first"), trigrams("second")
-    similarity = F.size(F.array_intersect(*grams)) / F.size(F.array_union(*grams))
+    shared = F.col("shared")
+    similarity = shared / (F.size("first_grams") + F.size("second_grams") - shared)
     return (
         _bucket_mates(members, tile_titles)
         .join(first, "no_a")
         .join(second, ["no_b", "artist_id"])
+        .withColumns({"first_grams": trigrams("first"), "second_grams": trigrams("second")})
+        .withColumn("shared", evaluated_once(F.size(F.array_intersect("first_grams", "second_grams"))))
+        .where(similarity >= threshold)
         .select(
             "artist_id",
             F.least("first", "second").alias("title_a"),
             F.greatest("first", "second").alias("title_b"),
             similarity.alias("similarity"),
         )
-        .where(F.col("similarity") >= threshold)
     )

@@ -72,19 +72,15 @@ def weighted_trend_estimates(staging: DataFrame, corpus: DataFrame, years: YearR
 
 def rake_staging_weights(staging: DataFrame, corpus: DataFrame, years: YearRange, sweeps: int = 10) -> DataFrame:
     """The weight of a staged row in each cell after iterative proportional fitting to the corpus's margins."""
-    decade = decade_of("release_year")
-    hits = (
-        _population(corpus, years)
-        .withColumns({"country_code": F.explode(named_countries()), "decade": decade})
-        .groupBy(*_MARGINS)
-        .agg(F.count("*").alias("hits"))
-    )
+    cell = ["instrument_name", "country_code", decade_of("release_year").alias("decade")]
+    hits = _population(corpus, years).withColumn("country_code", F.explode(named_countries()))
     cells = (
         staging.where(within("release_year", years))
-        .withColumn("decade", decade)
+        .select(*cell, F.lit(True).alias("staged"))
+        .union(hits.select(*cell, F.lit(False)))
         .groupBy(*_MARGINS)
-        .agg(F.count("*").alias("staged_rows"))
-        .join(hits, list(_MARGINS))
+        .agg(F.count_if("staged").alias("staged_rows"), F.count_if(~F.col("staged")).alias("hits"))
+        .where("staged_rows > 0 AND hits > 0")
         .withColumn("weight", F.lit(1.0))
     )
     weighted_rows = F.sum(F.col("weight") * F.col("staged_rows"))

@@ -29,6 +29,15 @@ def with_total_slot(items: Column | str) -> Column:
     return F.concat(F.array(F.lit(None)), F.coalesce(items, F.array()))
 
 
+def evaluated_once(value: Column) -> Column:
+    """The value as a new column that later filters use as it is.
+
+    Spark copies a plain expression into every filter on it that it pushes down. It does not push
+    filters through a generator, so a costly value is wrapped in one that yields a single row.
+    """
+    return F.explode(F.array(value))
+
+
 def constant_rows(rows: Iterable[Sequence], schema: T.StructType) -> Column:
     """A short list of rows as one constant array of structs, however many values it has."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -28,19 +28,16 @@ def decade_of(year: str) -> Column:
     return (F.col(year) - F.pmod(year, F.lit(10))).cast("int")
 
 
-def _starts_with_year(date: Column, years: YearRange) -> Column:
-    return F.substring(date, 1, 4).between(f"{years.first:04d}", f"{years.last:04d}") & date.rlike(_YEAR)
+def _starts_with_year(years: YearRange) -> str:
+    """SQL for whether ``date`` gives a year. One set lookup checks both the digits and the range."""
+    spellings = ", ".join(f"'{year:04d}'" for year in range(years.first, years.last + 1))
+    return f"substring(date, 1, 4) IN ({spellings})"
 
 
 def _leading_number(date: Column) -> Column:
     return F.substring(date, 1, 4).try_cast("int")
 
 
-def year_of(date: Column, years: YearRange) -> Column:
-    """A date's first four characters if they are ASCII digits within the range, else null."""
-    return F.when(_starts_with_year(date, years), _leading_number(date))
-
-
 def calendar_day(date: Column) -> Column:
     """The date if it is written exactly as yyyy-MM-dd and such a day exists, else null."""
     return F.when(date.rlike(_DAY), date.try_cast("date"))
@@ -62,11 +59,11 @@ def date_class(date: Column, years: YearRange) -> Column:
 
 
 def _usable_dates(years: YearRange) -> Column:
-    return F.filter("releases.date", lambda date: _starts_with_year(date, years))
+    return F.expr(f"filter(releases.date, date -> {_starts_with_year(years)})")
 
 
 def release_years(years: YearRange) -> Column:
-    """The year of every release that has one, in list order and with repeats."""
+    """The year of every release that has one: its date starts with four ASCII digits within the range."""
     return F.transform(_usable_dates(years), _leading_number)
 
 
@@ -77,16 +74,13 @@ def earliest_year(years: YearRange) -> Column:
 
 def release_timeline(years: YearRange) -> Column:
     """The dated releases as (year, position, country), earliest first and in list order on ties."""
-    releases = F.arrays_zip(F.col("releases.date").alias("date"), F.col("releases.country").alias("country"))
-    numbered = F.transform(
-        releases,
-        lambda release, position: F.struct(
-            year_of(release["date"], years).alias("year"),
-            position.alias("position"),
-            release["country"].alias("country"),
-        ),
+    year = f"if({_starts_with_year(years)}, int(substring(date, 1, 4)), NULL)"
+    releases = F.arrays_zip(
+        F.expr(f"transform(releases.date, date -> {year})").alias("year"),
+        F.sequence(F.lit(1), F.size("releases.date")).alias("position"),
+        F.col("releases.country").alias("country"),
     )
-    return F.sort_array(F.filter(numbered, lambda release: release["year"].isNotNull()))
+    return F.sort_array(F.filter(releases, lambda release: release["year"].isNotNull()))
 
 
 def listed_countries() -> Column:

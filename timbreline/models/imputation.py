@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from timbreline.functions.releases import decade_of, earliest_year, listed_countries, named_countries
@@ -23,20 +23,33 @@ from timbreline.sources.scratch import materialize
 _PRIOR_RECORDINGS = 1.0
 
 
-def _clues(**kinds: Column) -> Column:
-    """A listing's artist, its instruments and other lists of values, as texts tagged with their kind."""
-    kinds = {"artist": F.array("artist_id"), "instrument": F.col("lineup"), **kinds}
+def _examples(listings: DataFrame, label: Column, **clues: Column) -> DataFrame:
+    """(source_rank, label, trains, clues) of ``learnable`` listings, stored once for the passes that follow.
 
-    def tagged(kind: str) -> Column:
-        return F.transform(F.coalesce(kinds[kind], F.array()), lambda value: F.concat(F.lit(f"{kind}:"), value))
+    The clues are the artist, the instruments and the given lists, each value hashed with its kind.
+    """
 
-    return F.array_compact(F.concat(*map(tagged, kinds)))
+    def hashed(kind: str, values: Column) -> Column:
+        present = F.coalesce(F.array_compact(values), F.array())
+        return F.transform(present, lambda value: F.xxhash64(F.lit(kind), value))
 
+    kinds = {"artist": F.array("artist_id"), "instrument": F.col("lineup"), **clues}
+    examples = listings.withColumn("label", label).select(
+        "source_rank",
+        "label",
+        (F.col("label").isNotNull() & ~is_held_out()).alias("trains"),
+        F.concat(*[hashed(kind, values) for kind, values in kinds.items()]).alias("clues"),
+    )
+    return materialize(examples, "examples")
 
-def _evidence(listings: DataFrame, clues: Column, summaries: DataFrame, keep: str) -> DataFrame:
-    """One row per listing and clue, with the clue's summary if training saw it."""
-    rows = listings.select("source_rank", keep, F.explode(clues).alias("clue"))
-    return look_up(rows, summaries, ["clue"], F.col("source_rank"))
+
+def _by_clue(examples: DataFrame) -> DataFrame:
+    return examples.select("source_rank", "label", F.explode("clues").alias("clue"))
+
+
+def _evidence(examples: DataFrame, summaries: DataFrame) -> GroupedData:
+    """Each example's clues, with their summaries where training saw them."""
+    return look_up(_by_clue(examples), summaries, ["clue"], F.col("source_rank")).groupBy("source_rank", "label")
 
 
 @dataclass(frozen=True)
@@ -44,36 +57,24 @@ class YearModel:
     """Dates a recording by the mean years of its clues, each weighted by how much it narrows the spread."""
 
     summaries: DataFrame
-    overall_mean: float
-
-    @staticmethod
-    def clues() -> Column:
-        """What the model sees of a listing. No date is among it."""
-        return _clues(country=named_countries())
+    fallback: float
 
     @classmethod
-    def fit(cls, listings: DataFrame, label: str, years: YearRange) -> YearModel:
-        """Learn from ``learnable`` listings with a known year in ``label``."""
-        mean, variance = listings.select(F.avg(label), F.var_pop(label)).first()
+    def fit(cls, examples: DataFrame, default: float) -> YearModel:
+        """Learn from examples that are labelled with a year; without any, always say ``default``."""
+        mean, variance = examples.select(F.avg("label"), F.var_pop("label")).first()
         variance = variance or 1.0
         count = F.count("*")
-        spread = (F.var_pop(label) * count + variance * _PRIOR_RECORDINGS) / (count + _PRIOR_RECORDINGS)
-        summaries = (
-            listings.select(label, F.explode(cls.clues()).alias("clue"))
-            .groupBy("clue")
-            .agg(F.avg(label).alias("mean"), F.greatest(variance / spread - 1, F.lit(0.0)).alias("weight"))
-        )
-        return cls(materialize(summaries, "year-model"), (years.first + years.last) / 2 if mean is None else mean)
-
-    def predict(self, listings: DataFrame, keep: str) -> DataFrame:
-        """(source_rank, ``keep``, predicted_year) for ``learnable`` listings."""
-        weight = F.pow("weight", 2)
-        estimate = F.try_divide(F.sum(weight * F.col("mean")), F.sum(weight))
-        return (
-            _evidence(listings, self.clues(), self.summaries, keep)
-            .groupBy("source_rank", keep)
-            .agg(F.round(F.coalesce(estimate, F.lit(self.overall_mean)), 3).alias("predicted_year"))
-        )
+        spread = (F.var_pop("label") * count + variance * _PRIOR_RECORDINGS) / (count + _PRIOR_RECORDINGS)
+        weight = F.pow(F.greatest(variance / spread - 1, F.lit(0.0)), 2)
+        summaries = _by_clue(examples).groupBy("clue").agg(F.avg("label").alias("mean"), weight.alias("weight"))
+        return cls(materialize(summaries, "year-model"), default if mean is None else mean)
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """(source_rank, label, prediction). The label is only passed through."""
+        estimate = F.try_divide(F.sum(F.col("weight") * F.col("mean")), F.sum("weight"))
+        prediction = F.round(F.coalesce(estimate, F.lit(self.fallback)), 3)
+        return _evidence(examples, self.summaries).agg(prediction.alias("prediction"))
 
 
 @dataclass(frozen=True)
@@ -83,56 +84,42 @@ class CountryModel:
     summaries: DataFrame
     fallback: str
 
-    @staticmethod
-    def clues() -> Column:
-        """What the model sees of a listing with a ``release_year``. No country is among it."""
-        return _clues(decade=F.array(decade_of("release_year")))
-
     @classmethod
-    def fit(cls, listings: DataFrame, label: str, default: str) -> CountryModel:
-        """Learn from ``learnable`` listings with a known country in ``label``; without any, say ``default``."""
-        commonest = listings.groupBy(label).count().orderBy(F.desc("count"), label).first()
+    def fit(cls, examples: DataFrame, default: str) -> CountryModel:
+        """Learn from examples that are labelled with a country; without any, always say ``default``."""
+        commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").first()
         summaries = (
-            listings.select(label, F.explode(cls.clues()).alias("clue"))
-            .groupBy("clue", label)
+            _by_clue(examples)
+            .groupBy("clue", "label")
             .count()
             .groupBy("clue")
             .agg(
-                F.min_by(label, F.struct(-F.col("count"), label)).alias("country"),
                 (F.max("count") / (F.sum("count") + _PRIOR_RECORDINGS)).alias("reliability"),
+                F.min_by("label", F.struct(-F.col("count"), "label")).alias("country"),
             )
         )
-        return cls(materialize(summaries, "country-model"), commonest[label] if commonest else default)
+        return cls(materialize(summaries, "country-model"), commonest.label if commonest else default)
 
-    def predict(self, listings: DataFrame, keep: str) -> DataFrame:
-        """(source_rank, ``keep``, predicted_country) for ``learnable`` listings."""
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """(source_rank, label, prediction). The label is only passed through."""
         best = F.max(F.struct("reliability", "country"))["country"]
-        return (
-            _evidence(listings, self.clues(), self.summaries, keep)
-            .groupBy("source_rank", keep)
-            .agg(F.coalesce(best, F.lit(self.fallback)).alias("predicted_country"))
-        )
-
-
-def _trains(label: str) -> Column:
-    return F.col(label).isNotNull() & ~is_held_out()
+        return _evidence(examples, self.summaries).agg(F.coalesce(best, F.lit(self.fallback)).alias("prediction"))
 
 
 def predict_release_year(corpus: DataFrame, years: YearRange) -> DataFrame:
-    """Predict the year of undated listings and, to measure the error, of held-out ones."""
-    label = "actual_year"
-    listings = learnable(corpus).withColumn(label, earliest_year(years))
-    model = YearModel.fit(listings.where(_trains(label)), label, years)
-    return model.predict(listings.where(~_trains(label)), keep=label)
+    """Predict the year of undated listings and, to measure the error, of held-out ones. No date is a clue."""
+    examples = _examples(learnable(corpus), earliest_year(years), country=named_countries())
+    model = YearModel.fit(examples.where("trains"), default=(years.first + years.last) / 2)
+    return model.predict(examples.where("NOT trains")).toDF("source_rank", "actual_year", "predicted_year")
 
 
 def predict_release_country(corpus: DataFrame, candidates: DataFrame, years: YearRange) -> DataFrame:
-    """Predict the first candidate country of listings that have none, and of held-out ones."""
-    label = "actual_country"
-    codes = [entry.country_code for entry in sorted(list_entries(candidates.select("candidate_pos", "country_code")))]
+    """Predict the first candidate country of listings that have none, and of held-out ones. No country is a clue."""
+    codes = [code for _, code in sorted(list_entries(candidates.select("candidate_pos", "country_code")))]
     if not codes:
         raise ValueError("there is no candidate country to predict")
     first_candidate = F.get(F.filter(listed_countries(), lambda code: code.isin(codes)), 0)
-    listings = learnable(corpus).withColumns({label: first_candidate, "release_year": earliest_year(years)})
-    model = CountryModel.fit(listings.where(_trains(label)), label, default=codes[0])
-    return model.predict(listings.where(~_trains(label)), keep=label)
+    dated = learnable(corpus).withColumn("release_year", earliest_year(years))
+    examples = _examples(dated, first_candidate, decade=F.array(decade_of("release_year")))
+    model = CountryModel.fit(examples.where("trains"), default=codes[0])
+    return model.predict(examples.where("NOT trains")).toDF("source_rank", "actual_country", "predicted_country")

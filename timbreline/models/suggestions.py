@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from timbreline.models.holdout import is_held_out, learnable
 from timbreline.operators.cooccurrence import cooccurrence_counts
 from timbreline.operators.groups import look_up
+from timbreline.sources.lists import list_constant
 from timbreline.sources.scratch import materialize
 
 # A companion with less than this share of an instrument's company is taken for chance.
-MIN_CONFIDENCE = 0.01
+MIN_CONFIDENCE = 0.02
 
 # Imagined companions added to every instrument, so that rules from few recordings count less.
 _PRIOR_COMPANIONS = 50
 
+# Popular instruments fill the places that no rule claims, so they score far below any rule.
+_FILLER_SCORE = 1e-6
+
 
 @dataclass(frozen=True)
 class CreditRules:
@@ -44,35 +48,32 @@ class CreditRules:
 
     def suggest(self, listings: DataFrame, count: int, keep: str) -> DataFrame:
         """The best ``count`` instruments outside each ``lineup``: by summed confidence, then by popularity."""
-        listing = ["source_rank", keep]
-        credits = listings.select(*listing, "lineup", F.explode("lineup").alias("given"))
-        by_rule = (
-            look_up(credits, self.rules, ["given"], F.col("source_rank"))
-            .select(*listing, "lineup", F.inline("companions"))
-            .where(~F.array_contains("lineup", F.col("instrument")))
-            .drop("lineup")
-        )
-        # This many popular instruments leave enough outside even the longest line-up.
-        enough = count + (listings.select(F.max(F.size("lineup"))).first()[0] or 0)
-        standing = F.struct((-F.col("count")).alias("order"), "instrument")
-        popular = self.popularity.orderBy(standing).limit(enough).select(F.sort_array(F.collect_list(standing))["instrument"])
-        fillers = F.slice(F.array_except(popular.scalar(), "lineup"), 1, count)
-        by_popularity = (
-            listings.select(*listing, fillers.alias("fillers"))
-            .select(*listing, F.posexplode_outer("fillers").alias("place", "instrument"))
-            .select(*listing, "instrument", ((count - F.col("place")) * 1e-6).alias("score"))
-            .dropna(subset="instrument")
+        listing = ["source_rank", keep, "lineup"]
+        credits = listings.select(*listing, F.explode("lineup").alias("given"))
+        by_rule = look_up(credits, self.rules, ["given"], F.col("source_rank")).drop("given")
+        fillers = F.transform(
+            F.slice(F.array_except("popular", "lineup"), 1, count),
+            lambda name, place: F.struct(name.alias("instrument"), ((count - place) * _FILLER_SCORE).alias("score")),
         )
+        by_popularity = listings.withColumn("popular", self._most_popular(listings, count)).select(*listing, fillers)
         rank = F.row_number().over(Window.partitionBy("source_rank").orderBy(F.desc("score"), "instrument"))
         return (
             by_rule.union(by_popularity)
             .repartition("source_rank")
-            .groupBy(*listing, "instrument")
+            .select(*listing, F.inline_outer("companions"))
+            .where(~F.array_contains("lineup", F.col("instrument")))
+            .groupBy("source_rank", keep, "instrument")
             .agg(F.round(F.sum("score"), 9).alias("score"))
             .select("source_rank", rank.alias("suggestion_rank"), "instrument", keep)
             .where(F.col("suggestion_rank") <= count)
         )
 
+    def _most_popular(self, listings: DataFrame, count: int) -> Column:
+        """So many of the most popular instruments that ``count`` lie outside even the longest line-up."""
+        enough = count + (listings.select(F.max(F.size("lineup"))).first()[0] or 0)
+        leaders = self.popularity.orderBy(F.desc("count"), "instrument").limit(enough)
+        return list_constant(leaders)["instrument"]
+
 
 def suggest_instruments(corpus: DataFrame, count: int = 5) -> DataFrame:
     """Hide one credit of every held-out listing that has several, and suggest from the visible ones."""

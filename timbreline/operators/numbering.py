@@ -10,8 +10,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from timbreline.functions.arrays import constant_rows
 from timbreline.session import group_rows, task_count
@@ -26,35 +28,46 @@ _PROBES_PER_RANGE = 20
 
 @dataclass(frozen=True)
 class Ranges:
-    """Consecutive ranges of a sort order: how many there are, and an expression for a row's range."""
+    """Consecutive ranges of the ascending order of some non-null columns.
 
-    count: int
-    index: Column
+    The cut points are constants of the plan, so a task that is run again after a failure puts every
+    row in the same range. Where they fall affects only the balance of the work.
+    """
 
+    order: T.StructType
+    cuts: list[Row]
+
+    def __len__(self) -> int:
+        return len(self.cuts) + 1
+
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of each row's range."""
+        if not self.cuts:
+            return rows.withColumn(name, F.lit(0))
+        if len(self.order) == 1 and isinstance(self.order[0].dataType, T.IntegralType):
+            splits = sorted({-math.inf, math.inf, *(float(cut) for (cut,) in self.cuts)})
+            bucketed = Bucketizer(splits=splits, inputCol=self.order[0].name, outputCol=name).transform(rows)
+            return bucketed.withColumn(name, F.col(name).cast("int"))
+        cuts, key = constant_rows(self.cuts, self.order), F.struct(*self.order.names)
+        binary_search = F.aggregate(
+            F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]),
+            F.lit(0),
+            lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed),
+        )
+        return rows.withColumn(name, binary_search)
 
-def split_order(rows: DataFrame, order: Sequence[str]) -> Ranges:
-    """Cut the ascending order of non-null columns into ranges with about equally many rows.
 
-    The cut points become constants of the plan, so a task that is run again after a failure puts
-    every row in the same range. Where they fall affects only the balance of the work.
-    """
+def split_order(rows: DataFrame, order: Sequence[str]) -> Ranges:
+    """Find ranges with about equally many rows, from a probe of bounded size."""
     spark, keys = rows.sparkSession, rows.select(*order)
     size = keys.count()
     limit = min(max(task_count(spark), MIN_RANGE_LIMIT), MAX_RANGE_LIMIT)
     wanted = min(math.ceil(size / group_rows(spark)), limit)
     if wanted <= 1:
-        return Ranges(1, F.lit(0))
+        return Ranges(keys.schema, [])
     probes = sorted(keys.sample(min(1.0, wanted * _PROBES_PER_RANGE / size), seed=0).collect())
     stride = max(1, math.ceil(len(probes) / wanted))
-    cuts = probes[stride::stride]
-    cut_points, key = constant_rows(cuts, keys.schema), F.struct(*order)
-    halving_steps = F.lit([1 << bit for bit in reversed(range(max(1, len(cuts).bit_length())))])
-    binary_search = F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cut_points, passed + step - 1) <= key, passed + step).otherwise(passed),
-    )
-    return Ranges(len(cuts) + 1, binary_search)
+    return Ranges(keys.schema, probes[stride::stride])
 
 
 def sum_before(value: Column | str, group: Sequence[str], order: Sequence[str]) -> Column:

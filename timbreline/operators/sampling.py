@@ -8,7 +8,9 @@ with the lowest hashes lie. A second scan keeps the hits of those cells alone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timbreline import schemas
@@ -16,9 +18,10 @@ from timbreline.functions.text import non_empty
 from timbreline.operators.allocation import with_kept, with_quota, with_target
 from timbreline.operators.groups import first_per_key, subtotals
 from timbreline.operators.recordings import describe, is_valid
-from timbreline.operators.strata import STRATUM, RangedHits, page_key, page_of, pages_of_cell
+from timbreline.operators.strata import STRATUM, RangedHits, page_key, page_of, pages_of_cell, starts_in_cell
 from timbreline.settings import Settings
-from timbreline.sources.scratch import materialize
+from timbreline.sources.lists import pinned
+from timbreline.sources.scratch import broadcast_if_small, measured_checkpoint
 
 # The order in which sampled rows reach staging, and so which row wins a shared key.
 SAMPLE_ORDER = ("country_rank", "country_seq")
@@ -27,6 +30,10 @@ SAMPLE_ORDER = ("country_rank", "country_seq")
 # short less than once in 10,000 times even in the worst layout; then the draw reaches further.
 SPARE_PAGES = 16
 
+# How far successive attempts reach, as multiples of the first. The last one reads every page.
+_MARGINS = (1.0, 8.0, math.inf)
+
+_GRANT = (*STRATUM, "country_rank", "kept", "kept_before")
 _HASH_DIGITS = 12
 
 
@@ -35,44 +42,54 @@ def _visit_share(key: Column) -> Column:
     return F.conv(F.substring(key, 1, _HASH_DIGITS), 16, 10).cast("double") / float(16**_HASH_DIGITS)
 
 
-def _quota_strata(ranged: RangedHits, countries: DataFrame, instruments: DataFrame, settings: Settings) -> DataFrame:
-    """One row per stratum with hits: its quota, its valid hits and its cells, one for each range at most."""
-    targets = with_target(countries, settings.sample_ratio, settings.country_cap)
-    return (
+def _quota_strata(
+    corpus: DataFrame, countries: DataFrame, instruments: DataFrame, settings: Settings
+) -> tuple[RangedHits, DataFrame]:
+    """The hits, and one row per stratum: its quota, its valid hits and its cells, one per range at most."""
+    targets = pinned(with_target(countries, settings.sample_ratio, settings.country_cap))
+    studied = pinned(instruments.select("instrument_name", "instrument_order"), size="instrument_count")
+    ranged = RangedHits(describe(corpus, settings.years), targets, studied)
+    strata = (
         ranged.cells(F.count_if(is_valid()).alias("valid_hits"))
         .groupBy(*STRATUM)
         .agg(
             F.sum("valid_hits").alias("valid_hits"),
             F.collect_list(F.struct("rank_range", "range_start", "range_rows")).alias("cells"),
         )
-        .join(with_quota(targets, instruments.select(F.count("*")).scalar()), "country_code")
-        .join(instruments.select("instrument_name", "instrument_order"), "instrument_name")
+        .join(targets, "country_code")
+        .join(studied, "instrument_name")
     )
+    return ranged, with_quota(strata, F.col("instrument_count"))
 
 
-def _cells_in_reach(ranged: RangedHits, strata: DataFrame, page_size: int, margin: float) -> DataFrame:
-    """The cells that hold the start of each stratum's visit, and always the stratum's first cell.
+def _pages_in_reach(ranged: RangedHits, strata: DataFrame, page_size: int, margin: float) -> DataFrame:
+    """The pages with which each stratum's visit starts, once per cell that they overlap.
 
-    The start of the visit is the pages whose share is below ``reach``.
+    ``owed`` adds up to the rows that the sample must have. It stands on one row of each stratum's first
+    cell, which is therefore listed even if it has no page in reach.
     """
     reach = margin * (2 * F.col("kept") + SPARE_PAGES * page_size) / F.col("valid_hits")
-    cells = strata.where(F.col("kept") > 0).select(
-        *STRATUM, "country_rank", "total", "kept", "kept_before", reach.alias("reach"), F.inline("cells")
+    cells = strata.where(F.col("kept") > 0).select(*_GRANT, "total", reach.alias("reach"), F.inline("cells"))
+    in_reach = F.filter(pages_of_cell(page_size), lambda page: _visit_share(page_key(page)) < F.col("reach"))
+    opens_stratum = (F.col("range_start") == 0) & (F.coalesce("place", F.lit(0)) == 0)
+    return (
+        ranged.spread(cells)
+        .select("*", F.posexplode_outer(in_reach).alias("place", "page_index"))
+        .where(F.col("page_index").isNotNull() | opens_stratum)
+        .withColumns({"page_key": page_key(F.col("page_index")), "owed": F.when(opens_stratum, F.col("kept"))})
     )
-    in_reach = F.exists(pages_of_cell(page_size), lambda page: _visit_share(page_key(page)) < F.col("reach"))
-    # A generator, because Spark would move a plain filter, and its hashing, to before the spread.
-    once_if_wanted = F.when((F.col("range_start") == 0) | in_reach, F.array(F.lit(True)))
-    return ranged.spread(cells).withColumn("wanted", F.explode(once_if_wanted)).drop("wanted")
 
 
-def _take_from_cells(ranged: RangedHits, cells: DataFrame, page_size: int) -> DataFrame:
+def _take_from_pages(ranged: RangedHits, pages: DataFrame, page_count: int, page_size: int) -> DataFrame:
+    cells = pages.where(F.col("place") == 0).select(*STRATUM, "rank_range", "range_start")
+    pages = pages.where(starts_in_cell(page_size)).select(*_GRANT, "page_index", "page_key")
     # Only the hits within reach get here, so this window is as large as the quota, not as the stratum.
     visit = Window.partitionBy(*STRATUM).orderBy("page_key", "hit_pos")
     return (
-        ranged.positioned(cells)
+        ranged.positioned(broadcast_if_small(cells, page_count))
+        .where(is_valid())
         .withColumn("page_index", page_of(F.col("hit_pos"), page_size))
-        .withColumn("page_key", page_key(F.col("page_index")))
-        .where(is_valid() & ((F.col("reach") >= 1) | (_visit_share(F.col("page_key")) < F.col("reach"))))
+        .join(broadcast_if_small(pages, page_count), [*STRATUM, "page_index"])
         .withColumn("stratum_seq", F.row_number().over(visit).cast("bigint"))
         .where(F.col("stratum_seq") <= F.col("kept"))
         .select(
@@ -92,18 +109,12 @@ def _take_from_cells(ranged: RangedHits, cells: DataFrame, page_size: int) -> Da
 
 def _first_valid_hits(ranged: RangedHits, strata: DataFrame, page_size: int) -> DataFrame:
     """Exactly the first ``kept`` valid hits of each stratum's visit, reaching further until all are found."""
-    margin = 1.0
-    while True:
-        owed, found = Observation(), Observation()
-        cells = _cells_in_reach(ranged, strata, page_size, margin)
-        cells = cells.observe(owed, F.sum(F.when(F.col("range_start") == 0, F.col("kept"))).alias("rows"))
-        taken = _take_from_cells(ranged, materialize(cells, "cells"), page_size)
-        sample = materialize(taken.observe(found, F.count("*").alias("rows")), "sample")
-        if found.get["rows"] >= (owed.get["rows"] or 0):
+    for margin in _MARGINS:
+        pages, planned = measured_checkpoint(_pages_in_reach(ranged, strata, page_size, margin), owed=F.sum("owed"))
+        sample, found = measured_checkpoint(_take_from_pages(ranged, pages, planned["rows"], page_size))
+        if found["rows"] == (planned["owed"] or 0):
             return sample
-        if margin > 16**_HASH_DIGITS:
-            raise RuntimeError("the corpus changed while it was being sampled")
-        margin *= 8
+    raise RuntimeError("the corpus changed while it was being sampled")
 
 
 def stratified_sample(corpus: DataFrame, countries: DataFrame, instruments: DataFrame, settings: Settings) -> DataFrame:
@@ -112,18 +123,15 @@ def stratified_sample(corpus: DataFrame, countries: DataFrame, instruments: Data
     Hits without an id or a year fill page slots but use no quota. Repeated ids stay. ``country_seq``
     numbers a country's rows from 1 in harvest order.
     """
-    ranged = RangedHits(describe(corpus, settings.years), countries, instruments)
-    strata = with_kept(_quota_strata(ranged, countries, instruments, settings))
-    return _first_valid_hits(ranged, strata, settings.page_size).drop("stratum_seq")
+    ranged, strata = _quota_strata(corpus, countries, instruments, settings)
+    return _first_valid_hits(ranged, with_kept(strata), settings.page_size).drop("stratum_seq")
 
 
 def quota_sample(corpus: DataFrame, countries: DataFrame, instruments: DataFrame, settings: Settings) -> DataFrame:
     """The same visit without the cap per country: every stratum gets its quota, numbered by ``stratum_seq``."""
-    ranged = RangedHits(describe(corpus, settings.years), countries, instruments)
-    strata = _quota_strata(ranged, countries, instruments, settings).withColumns(
-        {"kept": F.least("quota", "valid_hits"), "kept_before": F.lit(0)}
-    )
-    return _first_valid_hits(ranged, strata, settings.page_size).drop("country_seq")
+    ranged, strata = _quota_strata(corpus, countries, instruments, settings)
+    granted = strata.withColumns({"kept": F.least("quota", "valid_hits"), "kept_before": F.lit(0)})
+    return _first_valid_hits(ranged, granted, settings.page_size).drop("country_seq")
 
 
 def harvest_totals(sample: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def searchable(corpus: DataFrame, official_only: bool) -> DataFrame:
 
 def _hits(corpus: DataFrame, searches: Sequence[Search]) -> DataFrame:
     matched = F.array(*[F.when(search.matches(), number) for number, search in enumerate(searches, 1)])
-    return corpus.withColumn("search_no", F.explode(matched.cast("array<int>"))).dropna(subset="search_no")
+    flagged = corpus.withColumn("matched", matched.cast("array<int>"))
+    return flagged.withColumn("search_no", F.explode_outer("matched")).dropna(subset="search_no")
 
 
 def count_recordings(corpus: DataFrame, searches: Sequence[Search]) -> DataFrame:

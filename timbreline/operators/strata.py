@@ -54,7 +54,7 @@ class RangedHits:
 
     def __init__(self, corpus: DataFrame, countries: DataFrame, instruments: DataFrame) -> None:
         self.ranges: Ranges = split_order(corpus, ["source_rank"])
-        self.hits = stratum_hits(corpus.withColumn("rank_range", self.ranges.index), countries, instruments)
+        self.hits = stratum_hits(self.ranges.assign(corpus, "rank_range"), countries, instruments)
 
     def cells(self, *measures: Column) -> DataFrame:
         """Every cell with its size, the position of its first hit in the stratum, and other measures."""
@@ -62,7 +62,7 @@ class RangedHits:
 
     def spread(self, cells: DataFrame) -> DataFrame:
         """Deal cells out to many tasks. They are few rows, but each can stand for very many pages."""
-        tasks = min(self.ranges.count, task_count(cells.sparkSession))
+        tasks = min(len(self.ranges), task_count(cells.sparkSession))
         return cells.repartition(tasks, *STRATUM, "rank_range") if tasks > 1 else cells
 
     def positioned(self, cells: DataFrame) -> DataFrame:
@@ -76,15 +76,19 @@ def pages_of_cell(page_size: int) -> Column:
     return F.sequence(page_of(start, page_size), page_of(start + F.col("range_rows") - 1, page_size))
 
 
+def starts_in_cell(page_size: int) -> Column:
+    """Whether one of a cell's pages begins in it. That holds in exactly one cell for every page."""
+    return F.col("page_index") * page_size >= F.col("range_start")
+
+
 def _visiting_order(ranged: RangedHits, cells: DataFrame, page_size: int) -> DataFrame:
-    index = F.col("page_index")
     pages = (
         ranged.spread(cells)
         .withColumn("page_index", F.explode(pages_of_cell(page_size)))
-        .where(index * page_size >= F.col("range_start"))
-        .select(*STRATUM, "page_index", page_key(index).alias("page_key"))
+        .where(starts_in_cell(page_size))
+        .select(*STRATUM, "page_index", page_key(F.col("page_index")).alias("page_key"))
     )
-    if ranged.ranges.count == 1:
+    if len(ranged.ranges) == 1:
         order = F.row_number().over(Window.partitionBy(*STRATUM).orderBy("page_key"))
         return pages.withColumn("page_order", order.cast("bigint"))
     pages = pages.withColumn("key_range", F.substring("page_key", 1, _KEY_RANGE_DIGITS))

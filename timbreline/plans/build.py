@@ -65,7 +65,8 @@ class TrendBuild:
     """One run of the build, as a chain of tasks that can each be repeated without harm.
 
     Finished tasks are recorded in the store under the run's id. Starting a build with the id of an
-    interrupted one skips them, so what that run has staged is not reset again.
+    interrupted one skips them, so what that run has staged is not reset again. A task that fails is
+    tried ``retries`` more times, ``retry_delay`` seconds apart.
     """
 
     def __init__(
@@ -75,14 +76,14 @@ class TrendBuild:
         settings: Settings,
         run_id: str | None = None,
         retries: int = 3,
-        retry_delay_seconds: float = 0,
+        retry_delay: float = 0,
     ) -> None:
         self.store = store
         self.inputs = inputs
         self.settings = settings
         self.run_id = run_id or uuid.uuid4().hex
         self.retries = retries
-        self.retry_delay_seconds = retry_delay_seconds
+        self.retry_delay = retry_delay
 
     def run(self) -> BuildReport:
         """Do the tasks that this run has not finished yet."""
@@ -139,7 +140,7 @@ class TrendBuild:
                 return task()
             except Exception:
                 log.warning("%s failed; retry %d of %d", name, retry, self.retries, exc_info=True)
-                time.sleep(self.retry_delay_seconds)
+                time.sleep(self.retry_delay)
         return task()
 
 

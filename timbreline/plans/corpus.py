@@ -6,7 +6,6 @@ import logging
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from timbreline import schemas
 from timbreline.operators.changes import DELETED, UNCHANGED, UPDATED, corpus_changes
@@ -19,9 +18,7 @@ from timbreline.sources.store import Store
 log = logging.getLogger(__name__)
 
 ACCEPTED_LISTINGS = schemas.Table("accepted_listings", schemas.CORPUS.schema)
-REJECTED_LISTINGS = schemas.Table(
-    "rejected_listings", T.StructType([*schemas.CORPUS.schema, T.StructField("verdict", schemas.TEXT)])
-)
+REJECTED_LISTINGS = schemas.Table("rejected_listings", schemas.columns(schemas.CORPUS.schema, verdict=schemas.TEXT))
 
 
 def validate_recordings(store: Store, corpus: DataFrame, candidates: DataFrame, years: YearRange) -> DataFrame:

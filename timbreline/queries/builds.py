@@ -14,7 +14,7 @@ from timbreline.queries import sampling
 from timbreline.queries.defaults import SETTINGS, YEARS
 from timbreline.schemas import INSTRUMENTS, PROGRESS, STAGING, TRENDS
 from timbreline.settings import Settings
-from timbreline.sources.scratch import scratch_folder
+from timbreline.sources.scratch import materialize, scratch_folder
 from timbreline.sources.snapshot import Snapshot
 from timbreline.sources.store import Store
 
@@ -96,7 +96,7 @@ def append_new_recordings(spark: SparkSession, data_dir: str, country: str = "US
     data = Snapshot(spark, data_dir)
     store = Store.working_copy(data, STAGING)
     stored_keys = store.staging.read().select(*STAGING.key, F.lit(False).alias("is_new"))
-    batch = country_batch(data.corpus, data.instruments, country, YEARS)
+    batch = materialize(country_batch(data.corpus, data.instruments, country, YEARS), "batch")
     harvest.append_new_recordings(store, batch)
     harvest.append_new_recordings(store, batch)
     return store.staging.read().join(stored_keys, list(STAGING.key), "left").fillna(True, ["is_new"])

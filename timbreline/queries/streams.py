@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from timbreline.operators.recordings import unstaged
 from timbreline.queries.defaults import SETTINGS, YEARS
@@ -53,7 +54,7 @@ def stream_harvest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     store = Store.working_copy(data, PROGRESS, wide_counters=True)
     backfill(data, SEARCH_LOG, harvest.track_harvest_progress, store)
-    return store.progress.read()
+    return store.progress.read().withColumn("last_offset", F.col("last_offset").cast("int"))
 
 
 def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:

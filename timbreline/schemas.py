@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
@@ -15,9 +15,9 @@ BOOLEAN = T.BooleanType()
 TIMESTAMP = T.TimestampNTZType()
 
 
-def columns(**types: T.DataType) -> T.StructType:
-    """A schema of nullable columns, in the order given."""
-    return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+def columns(base: Iterable[T.StructField] = (), /, **types: T.DataType) -> T.StructType:
+    """A schema of nullable columns in the order given, after those of ``base``."""
+    return T.StructType([*base, *(T.StructField(name, kind) for name, kind in types.items())])
 
 
 @dataclass(frozen=True)

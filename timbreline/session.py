@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 GROUP_ROWS_SETTING = "spark.timbreline.groupRows"
-DEFAULT_GROUP_ROWS = 250_000
+DEFAULT_GROUP_ROWS = 100_000
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -41,3 +41,10 @@ def list_entries(settings_list: DataFrame) -> list[Row]:
 def list_constant(settings_list: DataFrame) -> Column:
     """A list of settings as a constant array of structs."""
     return constant_rows(list_entries(settings_list), settings_list.schema)
+
+
+def pinned(settings_list: DataFrame, size: str | None = None) -> DataFrame:
+    """A list worked out once for use in several joins, optionally with its length in the column ``size``."""
+    entries = list_entries(settings_list)
+    rows = list_frame(settings_list.sparkSession, entries, settings_list.schema)
+    return rows.withColumn(size, F.lit(len(entries))) if size else rows

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from timbreline.sources import files
 from timbreline.sources.parquet import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+MAX_BROADCAST_ROWS = 250_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may leave it unset."""
@@ -42,3 +46,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpoint``, and in the same pass the number of ``rows`` and any other aggregates."""
+    tally = Observation()
+    named = [value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items()]
+    return checkpoint(rows.observe(tally, *named)), tally.get
+
+
+def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their counted number allows it; otherwise they are shuffled."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows.hint("merge")

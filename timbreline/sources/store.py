@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from timbreline import schemas
 from timbreline.sources import files
+from timbreline.sources.lists import list_frame
 from timbreline.sources.parquet import Written, read_parquet, write_parquet
 from timbreline.sources.scratch import scratch_folder
 from timbreline.sources.snapshot import Snapshot
@@ -68,26 +69,24 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        parts = self.parts()
-        if not parts:
+        version = self.version()
+        if not version:
             raise FileNotFoundError(f"table {self.folder} has not been created")
+        parts = [part for part in self._parts_at(version) if part.count != 0]
+        if not parts:
+            return list_frame(self.spark, [], self.table.schema).limit(0)
         if any(part.overrides for part in parts):
             return self._newest_rows(parts)
-        rows = read_parquet(self.spark, self.table.schema, *map(self._path, parts))
-        return rows.limit(0) if all(part.count == 0 for part in parts) else rows
+        return read_parquet(self.spark, self.table.schema, *map(self._path, parts))
 
     def create(self, initial_rows: str | None = None) -> None:
         """Create the table unless it exists: empty, or starting from Parquet files that stay in place."""
-        if self.version():
-            return
-        if initial_rows is None:
-            self.clear()
-        else:
-            self._publish(1, [Part(files.absolute(self.spark, initial_rows))])
+        if not self.version():
+            self._publish(1, [Part(files.absolute(self.spark, initial_rows))] if initial_rows else [])
 
     def clear(self) -> None:
-        """Empty the table, keeping its schema."""
-        self.replace(self.spark.range(0).select())
+        """Empty the table. It stays readable, with its schema."""
+        self._publish(self.version() + 1, [])
 
     def replace(self, rows: DataFrame, label: str | None = None, audit: Audit | None = None) -> Written:
         """Make these the table's only rows. ``audit`` sees them first and can refuse them by raising."""
@@ -135,11 +134,11 @@ class StoredTable:
         return written
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        given, defaults = set(rows.columns), self.table.defaults
-        return rows.select(
-            [
-                (F.col(name) if name in given else F.expr(defaults.get(name, "NULL"))).cast(kind).alias(name)
-                for name, kind in ((field.name, field.dataType) for field in self.table.schema)
+        values = {**self.table.defaults, **{name: f"`{name}`" for name in rows.columns}}
+        return rows.selectExpr(
+            *[
+                f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
+                for field in self.table.schema
             ]
         )
 
@@ -157,7 +156,6 @@ class StoredTable:
         numbered = [
             (part, read_parquet(self.spark, schema, self._path(part)).withColumn("_part", F.lit(number)))
             for number, part in enumerate(parts)
-            if part.count != 0
         ]
         stored = reduce(DataFrame.union, [rows for _, rows in numbered]).alias("stored")
         overriding = reduce(DataFrame.union, [rows for part, rows in numbered if part.overrides])
@@ -167,11 +165,12 @@ class StoredTable:
         return stored.join(newest, hidden, "left_anti").where("_deleted IS NULL").drop("_deleted", "_part")
 
     def _parts_at(self, version: int) -> list[Part]:
-        entries = files.read_json(self.spark, self._version_file(version)) if version else []
+        entries = files.read_json(self.spark, self._version_file(version))["parts"] if version else []
         return [Part(**entry) for entry in entries]
 
     def _publish(self, version: int, parts: list[Part]) -> None:
-        files.write_json(self.spark, self._version_file(version), [asdict(part) for part in parts])
+        contents = {"schema": self.table.schema.simpleString(), "parts": [asdict(part) for part in parts]}
+        files.write_json(self.spark, self._version_file(version), contents)
 
     def _version_file(self, version: int) -> str:
         return f"{self._versions}/{version:010d}.json"
@@ -215,3 +214,8 @@ class Store:
         """Create those of the four core tables that are absent."""
         for table in self.core_tables:
             table.create()
+
+    def create_views(self) -> None:
+        """Let Spark SQL see the core tables, as they are now, under their names."""
+        for table in self.core_tables:
+            table.read().createOrReplaceTempView(table.table.name)

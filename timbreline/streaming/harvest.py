@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from timbreline import schemas
 from timbreline.functions.arrays import length
 from timbreline.operators.answers import stageable_hits
 from timbreline.operators.groups import first_per_key
-from timbreline.schemas import BIGINT, INT, TEXT, TIMESTAMP, Table, columns
+from timbreline.schemas import BIGINT, BOOLEAN, INT, TEXT, TIMESTAMP, Table, columns
 from timbreline.settings import YearRange
 from timbreline.sources.search_log import HIT_ORDER, each_request_once, usable_pages
 from timbreline.sources.store import Store
@@ -20,7 +19,7 @@ from timbreline.streaming.runner import into_store
 # Every hit that the stream has put into staging, with its place in the order of fetching.
 STREAMED_HITS = Table(
     "streamed_hits",
-    T.StructType([*schemas.STAGING.schema, *columns(fetched_at=TIMESTAMP, request_id=BIGINT, list_pos=INT)]),
+    columns(schemas.STAGING.schema, fetched_at=TIMESTAMP, request_id=BIGINT, list_pos=INT, replaces=BOOLEAN),
 )
 
 # Per batch and instrument: the hits received, and the latest page.
@@ -48,13 +47,11 @@ def stage_arriving_hits(log: DataFrame, store: Store, years: YearRange) -> DataS
         hits = first_per_key(batch, key, HIT_ORDER)
         # Both tables are narrowed to the batch's keys where they lie, so a small batch shuffles little.
         ours = journal.read().join(batch, key, "left_semi").groupBy(*key).agg(F.min(order).alias("held_by"))
-        staged = store.staging.read().join(batch, key, "left_semi").select(*key, F.lit(True).alias("taken"))
-        winners = (
-            hits.join(ours, key, "left")
-            .join(staged, key, "left")
-            .where(F.col("taken").isNull() | (order < F.col("held_by")))
-        )
-        store.staging.upsert(journal.append(winners, label=label).rows, label=label)
+        staged = store.staging.read().join(batch, key, "left_semi").select(*key, F.lit(True).alias("replaces"))
+        contested = hits.join(ours, key, "left").join(staged, key, "left")
+        winners = journal.append(contested.where(F.col("replaces").isNull() | (order < F.col("held_by"))), label=label)
+        store.staging.append(winners.rows.where("replaces IS NULL"), label=f"{label}:new")
+        store.staging.upsert(winners.rows.where("replaces"), label=f"{label}:earlier")
 
     return into_store(stageable_hits(_instrument_pages(log), years), store, STREAMED_HITS.name, "append", merge)
 

@@ -50,8 +50,9 @@ def track_yearly_counts(listings: DataFrame, store: Store, instruments: DataFram
         valid_credits(listings, years, instruments)
         .select(*key, "release_year")
         .distinct()
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy(*key)
-        .agg(F.collect_list(F.struct("release_year", F.current_timestamp().alias("batch_time"))).alias("seen"))
+        .agg(F.collect_list(F.struct("release_year", "batch_time")).alias("seen"))
         .withColumn("batch_time", F.current_timestamp())
         .select(
             "instrument_name",
