@@ -1,0 +1 @@
+"""Tests of the library. All names, titles and ids in them are made up."""
