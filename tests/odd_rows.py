@@ -15,6 +15,7 @@ ODD_DATES = [
     *(None, "", "199", "19xx-01-01", "20e2", "0000", "1949-12-31", "1950", "2026-12-31", "2027", " 1999", "+199"),
     *("١٩٩٩", "1975?", "1987-13-45", "2001-02-29", "2000-02-29", "1999-1-1", "1999-00", "1999-05\n", "1999-05-00"),
 ]
+ODD_YEARS = [None, -1, 0, 1949, 9999, 65535, 65536]
 STATUSES = ["Official", "Official", "OFFICIAL", "Official ", "Unofficial", "Bootleg", "", None]
 TITLES = [None, "", "  ", "Unknown", "Lofol", " LOFOL ", "Lo  fol", "lo fol", "Café", "Café", 'a"b\\c\n\t🎵']
 
@@ -43,13 +44,14 @@ def _recording_id(draw: random.Random, distinct: int) -> str | None:
 def _corpus(draw: random.Random) -> list[tuple]:
     ranks = [-(2**63), 2**63 - 1, *range(2**60, 2**60 + 200), *draw.sample(range(-500, 10**7), 1300)]
     draw.shuffle(ranks)
+    entries = ["piano"] * 6 + NAMES + [None]
     return [
         (
             rank,
             _recording_id(draw, 2000),
             draw.choice([draw.choice(TITLES), f"Tune {draw.randrange(400)}"]) if index else "Long " * 900,
             draw.choice([1, 1, None, *draw.sample(range(2, 60), 3)]),
-            draw.choice([None, [], [None], *[draw.choices(["piano"] * 6 + NAMES + [None], k=size) for size in range(1, 8)]]),
+            draw.choice([None, [], [None], *[draw.choices(entries, k=size) for size in range(1, 8)]]),
             _releases(draw),
         )
         for index, rank in enumerate(ranks)
@@ -93,7 +95,7 @@ def _stored(draw: random.Random, corpus: list[tuple]) -> tuple[list[tuple], list
         (
             *key,
             draw.choice(TITLES),
-            draw.choice([1999, *draw.sample(range(1950, 2027), 3), draw.choice([None, -1, 0, 1949, 9999, 65535, 65536])]),
+            draw.choice([1999, *draw.sample(range(1950, 2027), 3), draw.choice(ODD_YEARS)]),
             draw.choice(["US", *COUNTRIES[:4], *ODD_COUNTRIES]),
         )
         for key in keys

@@ -35,7 +35,8 @@ def test_a_build_replaces_the_previous_one(spark, store, inputs):
     store.staging.append(frame(spark, schemas.STAGING, [("r1", "piano", "Stale", 1950, "GB")]))
     store.trends.append(frame(spark, schemas.TRENDS, [OLD_FACT]))
     store.progress.append(spark.sql("SELECT 'harp' AS instrument_name"))
-    assert build_trends(store, inputs, EVERYTHING) == BuildReport(instruments=2, countries=2, kept=4, staged=3, loaded=3)
+    report = build_trends(store, inputs, EVERYTHING)
+    assert report == BuildReport(instruments=2, countries=2, kept=4, staged=3, loaded=3)
     assert bag(store.trends.read()) == bag(FACTS)
     assert store.progress.read().isEmpty()
 

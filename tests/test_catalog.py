@@ -8,7 +8,8 @@ ENTRIES = [(1, "h1", "Harp"), (2, "p1", "Piano"), (3, "h2", "Harp"), (4, None, "
 
 
 def test_valid_instruments_need_a_name_and_an_id(spark):
-    assert [row.source_rank for row in catalog.valid_instruments(frame(spark, CATALOG, ENTRIES)).collect()] == [1, 2, 3, 5]
+    valid = catalog.valid_instruments(frame(spark, CATALOG, ENTRIES))
+    assert [row.source_rank for row in valid.collect()] == [1, 2, 3, 5]
 
 
 def test_priority_terms_come_first_and_names_are_not_repeated(spark):

@@ -9,9 +9,9 @@ from timbreline.sources.store import Store
 @pytest.fixture
 def folders(tmp_path):
     """Options for a snapshot with only a catalogue and a corpus, and for a new store."""
-    official = [("1999", "US", "Official")]
+    listings = [listing(1, releases=[("1999", "US", "Official")]), listing(2, "r2")]
     write_table(tmp_path / "instrument_catalog.parquet", schemas.CATALOG, [(1, "p", "piano")])
-    write_table(tmp_path / "recording_corpus.parquet", schemas.CORPUS, [listing(1, releases=official), listing(2, "r2")])
+    write_table(tmp_path / "recording_corpus.parquet", schemas.CORPUS, listings)
     return ["--input", str(tmp_path)], ["--store", str(tmp_path / "store")]
 
 

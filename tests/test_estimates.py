@@ -50,7 +50,8 @@ def test_census_estimates(snapshot):
 def test_release_date_quantiles(snapshot):
     exact = _exact(
         snapshot,
-        """SELECT instrument, list(TRY_CAST(date AS DATE)) FROM (${parts/releases}) JOIN (${parts/credits}) USING (source_rank)
+        """SELECT instrument, list(TRY_CAST(date AS DATE))
+           FROM (${parts/releases}) JOIN (${parts/credits}) USING (source_rank)
            WHERE year IS NOT NULL AND CAST(TRY_CAST(date AS DATE) AS VARCHAR) = date GROUP BY instrument""",
     )
     estimated = {row.instrument: row for row in _run(estimates.approx_release_date_quantiles, snapshot)}
@@ -85,7 +86,9 @@ def test_frequent_titles_among_more_titles_than_a_sketch_holds(spark):
 
 def test_staged_keys_are_never_missed(snapshot):
     pairs = _exact(
-        snapshot, "SELECT DISTINCT id, instrument FROM recording_corpus JOIN (${parts/credits}) USING (source_rank) WHERE id <> ''"
+        snapshot,
+        """SELECT DISTINCT id, instrument
+           FROM recording_corpus JOIN (${parts/credits}) USING (source_rank) WHERE id <> ''""",
     )
     staged = set(_exact(snapshot, "SELECT recording_id, instrument_name FROM staged_recordings")) & set(pairs)
     screened = _run(estimates.approx_staged_keys, snapshot)
@@ -164,7 +167,8 @@ def test_eras_have_the_least_error_of_all_splits(snapshot):
         series[instrument, country][year - 1950] = count
     counts = np.array([series[key] for key in sorted(series)])
     cuts = [cut for cut in itertools.combinations(range(5, 73), 2) if cut[1] - cut[0] >= 5]
-    least = np.min([sum(era.var(axis=1) * era.shape[1] for era in np.split(counts, cut, axis=1)) for cut in cuts], axis=0)
+    errors = [sum(era.var(axis=1) * era.shape[1] for era in np.split(counts, cut, axis=1)) for cut in cuts]
+    least = np.min(errors, axis=0)
     rows = sorted(_run(trends.trend_eras, snapshot))
     assert [row[:3] for row in rows] == [(*key, number) for key in sorted(series) for number in (1, 2, 3)]
     for index, values in enumerate(counts):

@@ -47,7 +47,8 @@ def test_look_up(skewed):
 def test_positions(skewed, order):
     rows = skewed.fillna(-1).withColumn("parity", F.pmod("value", F.lit(2)))
     ranged = numbering.split_order(rows, order).assign(rows, "range")
-    numbered = numbering.with_position(ranged, numbering.range_starts(ranged, ["key"], "range"), ["key"], "range", order, "at")
+    starts = numbering.range_starts(ranged, ["key"], "range")
+    numbered = numbering.with_position(ranged, starts, ["key"], "range", order, "at")
     expected = rows.select("id", F.row_number().over(Window.partitionBy("key").orderBy(*order)) - 1)
     assert bag(numbered.select("id", "at")) == bag(expected)
     assert _largest_task(numbered) < ROWS / 4

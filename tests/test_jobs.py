@@ -33,7 +33,8 @@ def test_a_repeated_harvest_keeps_as_many_but_adds_none(data):
 @pytest.mark.parametrize("saved, countries", [([], ["US"]), ([PIANO], []), ([PIANO], ["GB"])])
 def test_nothing_is_written_without_instruments_countries_or_recordings(spark, store, saved, countries):
     store.instruments.replace(frame(spark, INSTRUMENTS, saved))
-    report = harvest.harvest_countries(store, frame(spark, CORPUS, [listing(1)]), country_list(spark, countries), SETTINGS)
+    listings = frame(spark, CORPUS, [listing(1)])
+    report = harvest.harvest_countries(store, listings, country_list(spark, countries), SETTINGS)
     assert (report.kept, report.added, store.staging.version()) == (0, 0, 1)
 
 

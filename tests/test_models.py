@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import YEARS, frame, listing, plain_year
-from timbreline import schemas
+from timbreline import YearRange, schemas
 from timbreline.models import embeddings, forecast, imputation, suggestions
 from timbreline.models.ensembles import EnsembleTypes
 from timbreline.models.holdout import is_held_out
@@ -95,7 +95,8 @@ def test_suggestions_beat_popularity(data, split):
         _, hidden = min((_md5(f"{row.id}:{name}"), name) for name in _credits(row))
         allowed = [name for name in popular if name == hidden or name not in row.instruments]
         offers = suggested[row.source_rank]
-        assert [(offer.suggestion_rank, offer.hidden_instrument) for offer in offers] == [(n, hidden) for n in range(1, 6)]
+        assert [offer.suggestion_rank for offer in offers] == [1, 2, 3, 4, 5]
+        assert {offer.hidden_instrument for offer in offers} == {hidden}
         names = {offer.instrument for offer in offers}
         assert len(names) == 5 and names <= set(allowed)
         by_rules += hidden in names
@@ -111,7 +112,8 @@ def test_ensemble_types_explain_much_of_the_spread(data):
     points, clusters = np.array([flags[row.source_rank] for row in rows]), np.array([row.cluster for row in rows])
     assert set(clusters) <= set(range(16))
     assert len(np.unique(np.column_stack([points, clusters]), axis=0)) == len(np.unique(points, axis=0))
-    within = sum(points[clusters == cluster].var(axis=0).sum() * (clusters == cluster).sum() for cluster in set(clusters))
+    groups = [points[clusters == cluster] for cluster in set(clusters)]
+    within = sum(group.var(axis=0).sum() * len(group) for group in groups)
     assert within <= 0.65 * points.var(axis=0).sum() * len(points)
     for profile in types.profiles().collect():
         members = points[clusters == profile.cluster]
@@ -131,7 +133,7 @@ def test_forecast_beats_the_overall_share_and_ignores_the_future(data):
     naive = sum(abs(share(row.instrument_name, range(1950, 2022)) - row.actual_share) for row in rows)
     assert sum(abs(row.forecast_share - row.actual_share) for row in rows) < 0.8 * naive
 
-    past = type(YEARS)(YEARS.first, 2021)
+    past = YearRange(YEARS.first, 2021)
     blind = sorted(forecast.forecast_instrument_shares(data.corpus, data.instruments, past, 2021).collect())
     assert [row.forecast_share for row in blind] == pytest.approx([row.forecast_share for row in rows])
     assert {row.actual_share for row in blind} == {None}
@@ -157,9 +159,7 @@ def test_embeddings_place_held_out_companions_closer_than_strangers(data, split)
     learnt = embeddings.instrument_embeddings(data.corpus.where(~is_held_out()), data.catalog, YEARS).collect()
     vectors = {row.instrument_name: np.array(row.vector) for row in learnt}
     lineups = [sorted(_credits(row) & vectors.keys(), key=_md5) for row in split[1]]
-    firsts, seconds = zip(*(lineup[:2] for lineup in lineups if len(lineup) > 1), strict=True)
-
-    def closeness(partners):
-        return statistics.mean(vectors[a] @ vectors[b] for a, b in zip(firsts, partners, strict=True) if a != b)
-
-    assert closeness(seconds) > closeness(random.Random(5).sample(seconds, len(seconds))) + 0.1
+    pairs = np.array([lineup[:2] for lineup in lineups if len(lineup) > 1])
+    firsts, seconds = (np.array([vectors[name] for name in side]) for side in pairs.T)
+    closeness = firsts @ seconds.T
+    assert closeness.diagonal().mean() > closeness[pairs[:, :1] != pairs[:, 1]].mean() + 0.1

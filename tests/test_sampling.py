@@ -93,7 +93,7 @@ def test_sweep_without_instruments_still_has_targets(spark):
 def test_the_better_ranked_country_owns_a_shared_key(spark):
     both = [("1999", "GB"), ("1999", "US")]
     corpus = frame(spark, schemas.CORPUS, [listing(1, "r1", ["a"], both), listing(2, "r1", ["b"], both[:1])])
-    countries = country_list(spark, ["US", "GB"]).selectExpr("country_code", "99 AS total", "candidate_pos AS country_rank")
+    countries = spark.sql("VALUES ('US', 99, 1), ('GB', 99, 2)").toDF("country_code", "total", "country_rank")
     sample = sampling.stratified_sample(corpus, countries, frame(spark, schemas.INSTRUMENTS, THREE), SETTINGS)
     staged = dedup_recordings(sample, sampling.SAMPLE_ORDER).select("instrument_name", "country_code")
     assert bag(staged) == bag([("a", "US"), ("b", "GB")])

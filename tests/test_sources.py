@@ -14,6 +14,7 @@ from timbreline.sources.search_log import parse_answers
 from timbreline.sources.snapshot import Snapshot
 
 READ_FAILURES = (Py4JJavaError, PySparkException)
+TWO_SLICES = ('"release_year" < 2000', '"release_year" >= 2000 OR "release_year" IS NULL')
 
 
 def _embedded_table(rows):
@@ -25,7 +26,8 @@ def _embedded_table(rows):
 def test_corpus_survives_json(odd_data, tmp_path):
     folder = tmp_path / "lines"
     json_lines.write_corpus_json(odd_data.corpus, str(folder))
-    assert sorted(json_lines.read_corpus_json(odd_data.spark, str(folder)).collect()) == sorted(odd_data.corpus.collect())
+    read_back = json_lines.read_corpus_json(odd_data.spark, str(folder))
+    assert sorted(read_back.collect()) == sorted(odd_data.corpus.collect())
     text = "".join(path.read_text() for path in folder.glob("*.json"))
     assert '"release-list"' in text and '":null' not in text
 
@@ -73,7 +75,7 @@ def test_a_large_table_is_not_taken_for_a_list(spark, monkeypatch):
         lists.list_entries(spark.range(6))
 
 
-@pytest.mark.parametrize("predicates", [(), ('"release_year" < 2000', '"release_year" >= 2000 OR "release_year" IS NULL')])
+@pytest.mark.parametrize("predicates", [(), TWO_SLICES])
 def test_transfer_between_databases(spark, predicates):
     good = [("r1", "harp", " 'Ö\" 🎵 " * 600, 0, ""), ("r2", "harp", "", 65535, "US"), ("r3", "harp", "", 65535, "US")]
     bad = [("r4", "harp", None, 1999, "US"), ("r5", "harp", "A", None, "US"), ("r6", "harp", "A", 65536, "US")]

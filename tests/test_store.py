@@ -53,8 +53,9 @@ def test_null_repeated_and_taken_keys_are_refused(spark, store, rows):
 
 def test_a_failed_replace_leaves_the_old_rows(spark, store):
     store.instruments.replace(frame(spark, INSTRUMENTS, [HARP]))
+    failing = frame(spark, INSTRUMENTS, [OBOE]).withColumn("instrument_uuid", F.raise_error("lost"))
     with pytest.raises(PySparkException):
-        store.instruments.replace(frame(spark, INSTRUMENTS, [OBOE]).withColumn("instrument_uuid", F.raise_error("lost")))
+        store.instruments.replace(failing)
     assert store.instruments.read().collect() == [HARP]
 
 

@@ -13,6 +13,7 @@ from timbreline.functions.releases import decade_of, earliest_year, listed_count
 from timbreline.operators.census import candidate_recordings
 from timbreline.operators.cooccurrence import cooccurrence_counts, dot_products
 from timbreline.operators.groups import quantile, with_cumulative
+from timbreline.operators.recordings import without_status
 from timbreline.settings import YearRange
 from timbreline.sources.lists import list_entries
 from timbreline.sources.scratch import checkpoint
@@ -23,7 +24,7 @@ TAKE_OFF = Fraction(1, 10)
 
 def _with_timeline(corpus: DataFrame, years: YearRange) -> DataFrame:
     """Add the years and the countries of the dated releases as two arrays, earliest first."""
-    timeline = corpus.withColumn("timeline", release_timeline(years))
+    timeline = without_status(corpus).withColumn("timeline", release_timeline(years))
     return timeline.withColumns({"dated_years": F.col("timeline.year"), "dated_countries": F.col("timeline.country")})
 
 
@@ -40,7 +41,7 @@ def top_instruments_by_decade(corpus: DataFrame, candidates: DataFrame, years: Y
     chart = Window.partitionBy("country_code", "decade").orderBy(F.desc("recordings"), "instrument")
     history = Window.partitionBy("country_code", "instrument").orderBy("decade")
     charted_before = F.lag("decade").over(history) == F.col("decade") - 10
-    dated = corpus.withColumn("release_year", earliest_year(years))
+    dated = without_status(corpus).withColumn("release_year", earliest_year(years))
     dated = dated.withColumn("credits", F.when(F.col("release_year").isNotNull(), credited_names()))
     return (
         candidate_recordings(dated, candidates)
@@ -91,11 +92,11 @@ def country_similarity(trends: DataFrame, years: YearRange) -> DataFrame:
 def country_overlap(corpus: DataFrame, candidates: DataFrame) -> DataFrame:
     """The recordings that two candidates share, and the Jaccard index of their recordings."""
     codes = [entry.country_code for entry in list_entries(candidates)]
-    pairs = cooccurrence_counts(corpus.where(has_instrument()), F.filter(listed_countries(), lambda code: code.isin(codes)))
-    sides = []
+    in_candidates = F.filter(listed_countries(), lambda code: code.isin(codes))
+    pairs = cooccurrence_counts(corpus.where(has_instrument()), in_candidates)
+    places, sides = candidates.select("country_code", "candidate_pos"), []
     for side in ("a", "b"):
-        places = candidates.select(F.col("country_code").alias(f"item_{side}"), F.col("candidate_pos").alias(f"pos_{side}"))
-        pairs = pairs.join(places, f"item_{side}")
+        pairs = pairs.join(places.toDF(f"item_{side}", f"pos_{side}"), f"item_{side}")
         sides.append(F.struct(*[F.col(f"{name}_{side}").alias(name) for name in ("pos", "item", "own")]))
     first, second, shared = F.least(*sides), F.greatest(*sides), F.col("together")
     return pairs.select(

@@ -13,6 +13,7 @@ from timbreline.functions.releases import decade_of, earliest_year, release_year
 from timbreline.operators.catalog import known_instruments
 from timbreline.operators.groups import quantile, with_cumulative
 from timbreline.settings import YearRange
+from timbreline.sources.scratch import measured_checkpoint
 
 # Slopes below this are rounding noise.
 _FLAT_SLOPE = 1e-15
@@ -53,19 +54,16 @@ def rising_instruments(corpus: DataFrame, years: YearRange) -> DataFrame:
     Both are weighted sums of the shares, with weights that depend on the set of years alone. Years
     in which an instrument is absent add nothing, so they need no rows.
     """
-    shares = yearly_credits(corpus, years)
-    year = F.col("release_year").cast("bigint")
-    moments = F.struct(F.count("*").alias("n"), F.sum(year).alias("sum"), F.sum(year * year).alias("squares"))
-    axis = shares.groupBy("release_year").agg(F.max("share").alias("peak")).where("peak > 0").select(moments).scalar()
-    n, total, squares = (F.col("axis")[name] for name in ("n", "sum", "squares"))
-    slope = F.sum(F.col("share") * F.try_divide(n * year - total, n * squares - total * total))
+    year = F.col("release_year")
+    shares, measured = measured_checkpoint(yearly_credits(corpus, years), years=F.collect_set(year))
+    n, total, squares = (sum(known**power for known in measured["years"]) for power in (0, 1, 2))
+    slope = F.try_divide(F.sum(F.col("share") * (n * year - total)), F.lit(n * squares - total * total))
     return (
         shares.dropna(subset="instrument")
-        .withColumn("axis", axis)
         .groupBy("instrument")
         .agg(
             F.sum("recordings").alias("recordings"),
-            F.sum(F.col("share") / n).alias("mean_share"),
+            F.try_divide(F.sum("share"), F.lit(n)).alias("mean_share"),
             F.when(F.abs(slope) < _FLAT_SLOPE, 0.0).otherwise(slope).alias("slope"),
         )
     )

@@ -36,7 +36,8 @@ def release_date_audit(corpus: DataFrame, years: YearRange) -> DataFrame:
     releases = F.arrays_zip(F.col("releases.date").alias("date"), F.col("releases.country").alias("country"))
     return (
         corpus.select(F.inline(releases))
-        .groupBy(F.coalesce("country", F.lit("")).alias("country"), date_class(F.col("date"), years).alias("date_class"))
+        .fillna("", ["country"])
+        .groupBy("country", date_class(F.col("date"), years).alias("date_class"))
         .agg(F.count("*").alias("release_count"))
         .withColumn("share", F.col("release_count") / F.sum("release_count").over(Window.partitionBy("country")))
     )

@@ -65,15 +65,16 @@ def frequent_titles(corpus: DataFrame, min_share: float = 0.001) -> DataFrame:
     # A sketch of m items errs by at most 3.5 / m of the total.
     tracked = math.ceil(3.5 * 4 / min_share)
     title = F.nullif(clean_title("title"), F.lit(""))
-    # Sketches are merged in two steps, so that no task has to merge one from every input split.
+    # Sketches are merged in two steps, so that no task has to merge one from every input split. The last
+    # step groups by a constant because, without a group, it fails on tasks that receive no sketch.
     merge_group = F.spark_partition_id() % task_count(corpus.sparkSession)
     return (
         corpus.select(title.alias("title"), merge_group.alias("merge_group"))
         .dropna()
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(title, {tracked})").alias("sketch"), F.count("*").alias("titled"))
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("titled").alias("titled"))
-        .where(F.col("titled") > 0)
         .select("titled", F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")))
         .where(F.col("count") >= 0.75 * min_share * F.col("titled"))
         .select(F.col("item").alias("title"), F.col("count").alias("recordings"))

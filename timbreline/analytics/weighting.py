@@ -32,9 +32,8 @@ def sample_bias(staging: DataFrame, corpus: DataFrame, years: YearRange) -> Data
         .agg(F.count_if("sampled").alias("sample"), F.count_if(~F.col("sampled")).alias("population"))
     )
     instrument, sides = Window.partitionBy("instrument_name"), ("sample", "population")
-    released = [
-        F.try_divide(F.sum(side).over(instrument.orderBy("release_year")), F.sum(side).over(instrument)) for side in sides
-    ]
+    so_far = instrument.orderBy("release_year")
+    released = [F.try_divide(F.sum(side).over(so_far), F.sum(side).over(instrument)) for side in sides]
     return (
         histogram.withColumn("gap", F.abs(released[0] - released[1]))
         .dropna(subset="gap")

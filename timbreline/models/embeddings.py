@@ -1,27 +1,31 @@
 """A vector per instrument, from the company, the decades and the countries in which it is recorded.
 
 Instruments get close vectors if they are used alike, even if they never share a recording. The
-method is positive pointwise mutual information followed by a low-rank projection (Levy and
-Goldberg, "Neural Word Embedding as Implicit Matrix Factorization", 2014).
+method is positive mutual information followed by a low-rank projection (Levy and Goldberg,
+"Neural Word Embedding as Implicit Matrix Factorization", 2014).
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, Normalizer, StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.pipeline import Pipeline
+import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from timbreline import schemas
 from timbreline.functions.credits import credited_names
 from timbreline.functions.releases import decade_of, earliest_year, named_countries
+from timbreline.models.ensembles import fit_k_means, with_cluster
 from timbreline.operators.catalog import known_instruments
+from timbreline.operators.low_rank import principal_scores
+from timbreline.operators.recordings import without_status
 from timbreline.settings import YearRange
-from timbreline.sources.scratch import checkpoint, materialize
+from timbreline.sources.lists import list_entries, list_frame
+from timbreline.sources.scratch import measured_checkpoint
 
-# Contexts are hashed into this many signed slots, which bounds the matrix that PCA decomposes.
-_SLOTS = 256
+_NUMBERED = schemas.columns(row=schemas.INT, instrument_name=schemas.TEXT)
+_EMBEDDED = schemas.columns(instrument_name=schemas.TEXT, recordings=schemas.BIGINT, vector=T.ArrayType(schemas.DOUBLE))
 
 
 def _tagged(kind: str, values: Column) -> Column:
@@ -36,7 +40,8 @@ def _context_counts(corpus: DataFrame, known: DataFrame, years: YearRange) -> Da
         _tagged("country", named_countries()),
     )
     return (
-        corpus.withColumns({"lineup": credited_names(), "release_year": earliest_year(years)})
+        without_status(corpus)
+        .withColumns({"lineup": credited_names(), "release_year": earliest_year(years)})
         .select("lineup", contexts.alias("contexts"))
         .select(F.explode_outer("lineup").alias("instrument_name"), "contexts")
         .join(known, "instrument_name", "left_semi")
@@ -46,60 +51,45 @@ def _context_counts(corpus: DataFrame, known: DataFrame, years: YearRange) -> Da
     )
 
 
-def _profiles(counts: DataFrame) -> DataFrame:
-    """Each credited instrument's recordings and its hashed row of mutual information."""
-    count, total = F.col("count"), F.sum("count").cast("double")
-    by_instrument, by_context = (F.sum(count).over(Window.partitionBy(name)) for name in ("instrument_name", "context"))
-    information = F.log(count * counts.select(total).scalar() / by_instrument / by_context)
-    is_itself = F.col("context") == F.xxhash64(F.lit("instrument"), "instrument_name")
-    # Contexts seen only once or twice have a high information by chance, so they are discounted.
-    strength = F.when(is_itself, 0.0).otherwise(F.greatest(information, F.lit(0.0)) * count / (count + 1))
-    slots = F.transform(
-        F.sequence(F.lit(0), F.lit(_SLOTS - 1)), lambda slot: F.coalesce(F.try_element_at("slots", slot), F.lit(0.0))
-    )
-    return (
-        counts.withColumn("value", strength * F.signum("context"))
-        .groupBy("instrument_name", F.pmod("context", F.lit(_SLOTS)).cast("int").alias("slot"))
-        .agg(F.round(F.sum("value"), 9).alias("value"), F.max(count).alias("recordings"))
-        .groupBy("instrument_name")
-        .agg(
-            F.max("recordings").alias("recordings"),
-            F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("slots"),
-        )
-        .select("instrument_name", "recordings", slots.alias("profile"))
-        .sortWithinPartitions("instrument_name")
-    )
+def _profiles(counts: DataFrame, total: float) -> DataFrame:
+    """Each instrument's mutual information with its contexts, where it is positive, scaled to unit length."""
+    count, instrument = F.col("count").cast("double"), Window.partitionBy("instrument_name")
+    expected = F.sum(count).over(Window.partitionBy("context")) * F.sum(count).over(instrument) / total
+    # Rare contexts have a high information by chance, so it is weighted by how often it was seen.
+    weighted = counts.withColumn("information", count * F.log(count / expected)).where(F.col("information") > 0)
+    value = F.sqrt(F.col("information") / F.sum("information").over(instrument))
+    return weighted.select("instrument_name", F.col("context").alias("column"), value.alias("value"))
 
 
 def instrument_embeddings(
     corpus: DataFrame, catalog: DataFrame, years: YearRange, dimensions: int = 16, families: int = 12, seed: int = 0
 ) -> DataFrame:
     """(instrument_name, recordings, family, vector) of every credited catalogue instrument, at unit length."""
-    counts = checkpoint(_context_counts(corpus, known_instruments(catalog), years))
-    profiles = materialize(_profiles(counts), "profiles")
-    if len(profiles.take(2)) < 2:
-        origin = F.array_repeat(F.lit(0.0), dimensions)
-        return profiles.select("instrument_name", "recordings", F.lit(0).alias("family"), origin.alias("vector"))
-    steps = [
-        Normalizer(inputCol="profile", outputCol="unit"),
-        StandardScaler(inputCol="unit", outputCol="centred", withMean=True, withStd=False),
-        PCA(inputCol="centred", outputCol="projected", k=dimensions),
-        Normalizer(inputCol="projected", outputCol="vector"),
-        KMeans(featuresCol="vector", predictionCol="family", k=families, seed=seed, maxIter=10),
-    ]
-    profiles = profiles.withColumn("profile", array_to_vector(F.col("profile")))
-    embedded = Pipeline(stages=steps).fit(profiles).transform(profiles)
-    return embedded.select("instrument_name", "recordings", "family", vector_to_array(F.col("vector")).alias("vector"))
+    spark = corpus.sparkSession
+    is_itself = F.col("context") == F.xxhash64(F.lit("instrument"), "instrument_name")
+    counts = _context_counts(corpus, known_instruments(catalog), years)
+    counts, measured = measured_checkpoint(counts, total=F.sum(F.when(~is_itself, F.col("count"))))
+    credited = sorted(list_entries(counts.where(is_itself).select("instrument_name", "count")))
+    numbers = list_frame(spark, enumerate(name for name, _ in credited), _NUMBERED)
+    entries = _profiles(counts.where(~is_itself), measured["total"] or 1).join(numbers, "instrument_name")
+    scores = principal_scores(entries, len(credited), dimensions, seed)
+    vectors = (scores / np.linalg.norm(scores, axis=1, keepdims=True).clip(min=1e-12)).round(8).tolist()
+
+    embedded = list_frame(spark, [(*entry, vector) for entry, vector in zip(credited, vectors, strict=True)], _EMBEDDED)
+    points = embedded.withColumn("features", array_to_vector(F.col("vector")))
+    grouped = with_cluster(points, fit_k_means(points, families, seed))
+    return grouped.select("instrument_name", "recordings", F.col("cluster").alias("family"), "vector")
 
 
 def substitutes(embeddings: DataFrame, instrument: str, count: int = 5) -> DataFrame:
     """The instruments whose vectors are closest to this one's, with their cosine ``similarity``."""
     is_asked = F.col("instrument_name") == instrument
     products = F.zip_with("vector", "asked", lambda left, right: left * right)
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
     return (
         embeddings.where(~is_asked)
         .withColumn("asked", embeddings.where(is_asked).select("vector").scalar())
-        .select("instrument_name", F.aggregate(products, F.lit(0.0), lambda total, term: total + term).alias("similarity"))
+        .select("instrument_name", cosine.alias("similarity"))
         .dropna()
         .orderBy(F.desc("similarity"), "instrument_name")
         .limit(count)

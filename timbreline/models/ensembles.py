@@ -17,6 +17,20 @@ from timbreline.sources.lists import list_entries
 from timbreline.sources.scratch import materialize
 
 
+def fit_k_means(points: DataFrame, clusters: int, seed: int, weight: str | None = None) -> KMeansModel | None:
+    """At most so many clusters of rows with ``features``; no model if there are no rows."""
+    if points.isEmpty():
+        return None
+    # The default solver fails if there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=10, solver="row", predictionCol="cluster")
+    return (k_means.setWeightCol(weight) if weight else k_means).fit(points)
+
+
+def with_cluster(points: DataFrame, model: KMeansModel | None) -> DataFrame:
+    """Add the number of the nearest ``cluster``."""
+    return model.transform(points) if model else points.withColumn("cluster", F.lit(0))
+
+
 def _ensembles(corpus: DataFrame, names: list[str]) -> DataFrame:
     ensemble = F.sort_array(F.filter(listed_names(), lambda name: name.isin(names)))
     return corpus.select("source_rank", ensemble.alias("ensemble")).where(length("ensemble") > 0)
@@ -42,10 +56,7 @@ class EnsembleTypes:
         names = sorted(entry.instrument_name for entry in list_entries(instruments.select("instrument_name")))
         counts = _ensembles(corpus, names).groupBy("ensemble").count()
         ensembles = materialize(counts.sortWithinPartitions("ensemble"), "ensembles")
-        if ensembles.isEmpty():
-            return cls(names, ensembles, None)
-        k_means = KMeans(k=clusters, seed=seed, maxIter=10, weightCol="count", predictionCol="cluster")
-        return cls(names, ensembles, k_means.fit(_with_features(ensembles, names)))
+        return cls(names, ensembles, fit_k_means(_with_features(ensembles, names), clusters, seed, weight="count"))
 
     def assign(self, corpus: DataFrame) -> DataFrame:
         """(source_rank, instrument_count, cluster) for the listings that use any of the instruments."""
@@ -63,5 +74,4 @@ class EnsembleTypes:
         )
 
     def _with_cluster(self, ensembles: DataFrame) -> DataFrame:
-        described = _with_features(ensembles, self.names)
-        return self.model.transform(described) if self.model else described.withColumn("cluster", F.lit(0))
+        return with_cluster(_with_features(ensembles, self.names), self.model)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from timbreline.functions.arrays import length
 from timbreline.functions.credits import credited_names
+from timbreline.operators.recordings import without_status
 
 
 def learnable(corpus: DataFrame) -> DataFrame:
     """The listings with an id and at least one credit, with their ``lineup``."""
-    return corpus.withColumn("lineup", credited_names()).where((F.col("id") != "") & (length("lineup") > 0))
+    listings = without_status(corpus).withColumn("lineup", credited_names())
+    return listings.where((F.col("id") != "") & (length("lineup") > 0))
 
 
 def is_held_out() -> Column:

@@ -82,7 +82,8 @@ def suggest_instruments(corpus: DataFrame, count: int = 5) -> DataFrame:
     puzzles = (
         listings.where(is_held_out() & (F.size("lineup") > 1))
         .withColumn("hidden_instrument", F.array_min(lots)["name"])
-        .select("source_rank", "hidden_instrument", F.array_remove("lineup", F.col("hidden_instrument")).alias("lineup"))
+        .withColumn("lineup", F.array_remove("lineup", F.col("hidden_instrument")))
+        .select("source_rank", "hidden_instrument", "lineup")
     )
     model = CreditRules.fit(listings.where(~is_held_out()))
     return model.suggest(materialize(puzzles, "puzzles"), count, keep="hidden_instrument")

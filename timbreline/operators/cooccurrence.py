@@ -40,5 +40,6 @@ def cooccurrence_counts(rows: DataFrame, items: Column) -> DataFrame:
 def dot_products(rows: DataFrame, entries: Column) -> DataFrame:
     """The same for sparse rows of (item, value), summing products of values. ``rows`` counts the shared rows."""
     product = F.col("first.value").cast("double") * F.col("second.value")
-    pairs = _combinations(rows, entries).groupBy(F.col("first.item").alias("item_a"), F.col("second.item").alias("item_b"))
+    items = F.col("first.item").alias("item_a"), F.col("second.item").alias("item_b")
+    pairs = _combinations(rows, entries).groupBy(*items)
     return _with_diagonal(pairs.agg(F.sum(product).alias("together"), F.count("*").alias("rows")))

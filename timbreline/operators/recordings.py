@@ -19,6 +19,16 @@ from timbreline.sources.lists import list_entries
 ACCEPTED = "ok"
 
 
+def without_status(listings: DataFrame) -> DataFrame:
+    """Keep only ``releases.date`` and ``releases.country``.
+
+    Spark prunes nested fields only when they are picked right above the scan. Queries that first use
+    them several steps later start with this, or the scan would read whole releases.
+    """
+    fields = [F.col(f"releases.{name}").alias(name) for name in ("date", "country")]
+    return listings.withColumn("releases", F.struct(*fields))
+
+
 def describe(listings: DataFrame, years: YearRange) -> DataFrame:
     """Add what staging keeps of a listing: ``recording_id``, ``recording_name`` and ``release_year``."""
     return listings.withColumns(
@@ -53,7 +63,8 @@ def unstaged(rows: DataFrame, staging: DataFrame) -> DataFrame:
 def earliest_release(corpus: DataFrame, target_country: str, years: YearRange) -> DataFrame:
     """Reduce every listing's releases to one year and, if it has a year, one country."""
     year = F.array_min("years")
-    return corpus.withColumn("years", releases.release_years(years)).select(
+    dated = without_status(corpus).withColumn("years", releases.release_years(years))
+    return dated.select(
         "source_rank",
         F.col("id").alias("recording_id"),
         title_or_unknown("title").alias("recording_name"),

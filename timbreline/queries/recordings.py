@@ -80,8 +80,8 @@ def earliest_release(spark: SparkSession, data_dir: str, country: str = "US") ->
 
 def valid_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings with an id and a year, under the name and year that staging would give them."""
-    described = recordings.describe(Snapshot(spark, data_dir).corpus, YEARS)
-    return described.where(recordings.is_valid()).select("source_rank", "recording_id", "recording_name", "release_year")
+    valid = recordings.describe(Snapshot(spark, data_dir).corpus, YEARS).where(recordings.is_valid())
+    return valid.select("source_rank", "recording_id", "recording_name", "release_year")
 
 
 def validate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:

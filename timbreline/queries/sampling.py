@@ -77,7 +77,9 @@ def redistribute_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of a harvest under eighteen combinations of ratio, cap and status."""
     data = Snapshot(spark, data_dir)
-    return allocation.sample_size_sweep(data.corpus, data.candidates, data.instruments, SETTINGS, SWEPT_RATIOS, SWEPT_CAPS)
+    return allocation.sample_size_sweep(
+        data.corpus, data.candidates, data.instruments, SETTINGS, SWEPT_RATIOS, SWEPT_CAPS
+    )
 
 
 def instrument_quota(spark: SparkSession, data_dir: str) -> DataFrame:

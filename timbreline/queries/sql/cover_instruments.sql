@@ -1,4 +1,5 @@
-WITH RECURSIVE listed AS (SELECT * FROM (${parts/entries}) SEMI JOIN (${parts/known_instruments}) USING (instrument_name)),
+WITH RECURSIVE listed AS (
+    SELECT * FROM (${parts/entries}) SEMI JOIN (${parts/known_instruments}) USING (instrument_name)),
 lineups AS (SELECT list(instrument_name) AS members FROM listed GROUP BY source_rank),
 picks AS (
     SELECT CAST([] AS VARCHAR[]) AS picked, CAST(0 AS BIGINT) AS new_rows

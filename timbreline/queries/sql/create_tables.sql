@@ -11,12 +11,14 @@ counted AS (
     UNION ALL
     SELECT 'staged_recordings', count(*),
            ['recording_id', 'instrument_name', 'recording_name', 'release_year', 'country_code'],
-           [count(recording_id), count(instrument_name), count(recording_name), count(release_year), count(country_code)]
+           [count(recording_id), count(instrument_name), count(recording_name),
+            count(release_year), count(country_code)]
     FROM staged_recordings
     UNION ALL
     SELECT 'harvest_progress', count(*),
            ['instrument_name', 'recordings_fetched', 'last_offset', 'completed', 'last_updated'],
-           [count(instrument_name), count(recordings_fetched), count(last_offset), count(completed), count(last_updated)]
+           [count(instrument_name), count(recordings_fetched), count(last_offset),
+            count(completed), count(last_updated)]
     FROM progress
     UNION ALL
     SELECT 'instrument_trends', count(*),

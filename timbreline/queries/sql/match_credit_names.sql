@@ -9,8 +9,8 @@ unknown AS (
 compared AS (
     SELECT credit_name, instrument_name, catalog_rank,
            levenshtein(coalesce(array_to_string([chr(list_position(letters, c)) FOR c IN letters], ''), ''),
-                       coalesce(array_to_string([chr(coalesce(list_position(letters, c), 127)) FOR c IN name_letters], ''),
-                                '')) AS edits
+                       coalesce(array_to_string([chr(coalesce(list_position(letters, c), 127))
+                                                 FOR c IN name_letters], ''), '')) AS edits
     FROM unknown JOIN known ON abs(len(letters) - len(name_letters)) <= 2)
 SELECT credit_name, recordings, instrument_name AS matched_name, CAST(edits AS INTEGER) AS distance
 FROM unknown

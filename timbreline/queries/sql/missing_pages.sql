@@ -1,4 +1,5 @@
-WITH requests AS (SELECT *, answer."recording-count" AS stated FROM (${parts/requests}) WHERE instrument_name IS NOT NULL),
+WITH requests AS (
+    SELECT *, answer."recording-count" AS stated FROM (${parts/requests}) WHERE instrument_name IS NOT NULL),
 sizes AS (
     SELECT task_id, country_code, instrument_name, last(stated ORDER BY fetched_at, request_id) AS size
     FROM requests WHERE stated IS NOT NULL GROUP BY ALL)

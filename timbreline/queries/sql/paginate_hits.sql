@@ -3,5 +3,6 @@ WITH placed AS (
     FROM (${stratum_hits}) JOIN (${parts/ranked_countries}) USING (country_code))
 SELECT country_code, instrument_name, source_rank, hit_pos, hit_pos // 100 AS page_index,
        dense_rank() OVER (PARTITION BY country_code, instrument_name
-                          ORDER BY md5(concat_ws(':', country_code, total, instrument_name, hit_pos // 100))) AS page_order
+                          ORDER BY md5(concat_ws(':', country_code, total, instrument_name, hit_pos // 100)))
+           AS page_order
 FROM placed

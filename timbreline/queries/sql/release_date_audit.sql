@@ -6,7 +6,8 @@ FROM (SELECT coalesce(country, '') AS country,
                   WHEN left(date, 4) < '1950' THEN 'too_early'
                   WHEN left(date, 4) > '2026' THEN 'too_late'
                   WHEN length(date) = 4 THEN 'year'
-                  WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}') AND right(date, 2) BETWEEN '01' AND '12' THEN 'month'
+                  WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}')
+                       AND right(date, 2) BETWEEN '01' AND '12' THEN 'month'
                   WHEN CAST(TRY_CAST(date AS DATE) AS VARCHAR) = date AND length(date) = 10 THEN 'day'
                   ELSE 'odd_tail' END AS date_class
       FROM (${parts/releases}))

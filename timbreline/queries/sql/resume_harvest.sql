@@ -12,5 +12,6 @@ SELECT instrument_name, was_completed,
        fetched + count(*) FILTER (is_valid AND place > skipped) AS recordings_fetched,
        CASE WHEN was_completed THEN skipped ELSE greatest(skipped, count(place)) END AS last_offset
 FROM stored LEFT JOIN hits USING (instrument_name)
-LEFT JOIN (SELECT recording_id, instrument_name, true AS taken FROM staged_recordings) USING (recording_id, instrument_name)
+LEFT JOIN (SELECT recording_id, instrument_name, true AS taken FROM staged_recordings)
+    USING (recording_id, instrument_name)
 GROUP BY instrument_name, was_completed, fetched, skipped

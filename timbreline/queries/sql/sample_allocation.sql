@@ -1,7 +1,8 @@
 WITH RECURSIVE strata AS (
     SELECT country_code, instrument_name, total, target,
            CAST(ceil(target / (SELECT count(*) FROM saved_instruments)) AS BIGINT) AS quota,
-           coalesce(hits, 0) AS valid_hits, row_number() OVER (PARTITION BY country_code ORDER BY instrument_order) AS turn
+           coalesce(hits, 0) AS valid_hits,
+           row_number() OVER (PARTITION BY country_code ORDER BY instrument_order) AS turn
     FROM (${country_targets}) CROSS JOIN saved_instruments
     LEFT JOIN (SELECT country_code, instrument_name, count(*) AS hits
                FROM (${stratum_hits}) JOIN (${parts/listings}) USING (source_rank) WHERE is_valid GROUP BY ALL)

@@ -2,7 +2,8 @@ WITH counts AS (
     SELECT instrument_name, release_year, count(*) FILTER (sampled) AS s, count(*) FILTER (NOT sampled) AS p
     FROM (SELECT instrument_name, release_year, true AS sampled FROM staged_recordings
           UNION ALL
-          SELECT instrument_name, release_year, false FROM (${parts/listings}) JOIN (${parts/entries}) USING (source_rank))
+          SELECT instrument_name, release_year, false
+          FROM (${parts/listings}) JOIN (${parts/entries}) USING (source_rank))
     WHERE release_year BETWEEN 1950 AND 2026 GROUP BY ALL),
 gaps AS (
     SELECT *, abs(sum(s) OVER so_far / sum(s) OVER whole - sum(p) OVER so_far / sum(p) OVER whole) AS gap

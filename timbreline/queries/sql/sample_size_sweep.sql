@@ -10,7 +10,8 @@ leaders AS (
     GROUP BY official_only, country_code, candidate_pos
     QUALIFY row_number() OVER (PARTITION BY official_only ORDER BY count(*) DESC, candidate_pos) <= 10),
 targets AS (
-    SELECT *, greatest(1, least(floor(total * ratio), cap)) AS target FROM scenarios JOIN leaders USING (official_only)),
+    SELECT *, greatest(1, least(floor(total * ratio), cap)) AS target
+    FROM scenarios JOIN leaders USING (official_only)),
 offers AS (
     SELECT *, least(ceil(target / (SELECT count(*) FROM saved_instruments)), coalesce(hits, 0)) AS offered
     FROM targets CROSS JOIN saved_instruments

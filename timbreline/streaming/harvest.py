@@ -22,11 +22,10 @@ STREAMED_HITS = Table(
     columns(schemas.STAGING.schema, fetched_at=TIMESTAMP, request_id=BIGINT, list_pos=INT, replaces=BOOLEAN),
 )
 
+_PAGE = columns(fetched_at=TIMESTAMP, request_id=BIGINT, page_offset=INT)
+
 # Per batch and instrument: the hits received, and the latest page.
-PAGE_TALLIES = Table(
-    "page_tallies",
-    columns(instrument_name=TEXT, hits=BIGINT, latest=columns(fetched_at=TIMESTAMP, request_id=BIGINT, page_offset=INT)),
-)
+PAGE_TALLIES = Table("page_tallies", columns(instrument_name=TEXT, hits=BIGINT, latest=_PAGE))
 
 
 def _instrument_pages(log: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def track_harvest_progress(log: DataFrame, store: Store) -> DataStreamWriter:
         "request_id",
         "instrument_name",
         length("hits").alias("hits"),
-        F.struct("fetched_at", "request_id", "page_offset").alias("latest"),
+        F.struct(*_PAGE.names).alias("latest"),
     )
 
     def upsert(batch: DataFrame, label: str) -> None:

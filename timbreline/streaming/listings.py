@@ -36,7 +36,9 @@ def track_country_ranking(listings: DataFrame, store: Store, candidates: DataFra
     return into_store(country_totals(listings, candidates), store, COUNTRY_RANKING.name, "complete", publish)
 
 
-def track_yearly_counts(listings: DataFrame, store: Store, instruments: DataFrame, years: YearRange) -> DataStreamWriter:
+def track_yearly_counts(
+    listings: DataFrame, store: Store, instruments: DataFrame, years: YearRange
+) -> DataStreamWriter:
     """Keep ``YEARLY_COUNTS`` current, counting each recording once per instrument, in its earliest year.
 
     The state holds the distinct years of each recording and instrument, each stamped with the batch

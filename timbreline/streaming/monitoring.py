@@ -47,7 +47,9 @@ def _slot(width: timedelta) -> Column:
     return F.window("fetched_at", f"{width // timedelta(microseconds=1)} microseconds")["start"]
 
 
-def track_request_health(log: DataFrame, store: Store, late_after: timedelta = timedelta(minutes=10)) -> DataStreamWriter:
+def track_request_health(
+    log: DataFrame, store: Store, late_after: timedelta = timedelta(minutes=10)
+) -> DataStreamWriter:
     """Keep ``REQUEST_HEALTH`` current. A batch rewrites only the hours that it touches."""
     health = store.table(REQUEST_HEALTH)
     health.create()
@@ -68,7 +70,11 @@ def track_request_health(log: DataFrame, store: Store, late_after: timedelta = t
             *[F.count_if(flag).alias(flag) for flag in ("failed", "unreadable", "late")],
         )
     )
-    return into_store(hours, store, REQUEST_HEALTH.name, "update", lambda batch, label: health.upsert(batch, label=label))
+
+    def upsert(batch: DataFrame, label: str) -> None:
+        health.upsert(batch, label=label)
+
+    return into_store(hours, store, REQUEST_HEALTH.name, "update", upsert)
 
 
 def merge_sessions(spans: DataFrame, max_gap: timedelta) -> DataFrame:
