@@ -65,3 +65,9 @@ def test_sorted_rows_are_numbered_in_place(skewed):
 def test_first_per_key_keeps_the_winner_whole(spark):
     rows = spark.sql("VALUES (1, 2, 'late'), (1, 1, NULL), (2, 5, 'only')").toDF("key", "turn", "text")
     assert bag(groups.first_per_key(rows, ["key"], ["turn"])) == bag([(1, 1, None), (2, 5, "only")])
+
+
+def test_first_per_key_thins_out_hot_keys_before_the_shuffle(skewed, capsys):
+    groups.first_per_key(skewed, ["key"], ["value"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")

@@ -1,3 +1,4 @@
+import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from types import SimpleNamespace
@@ -66,23 +67,36 @@ def test_readers_keep_the_version_that_they_opened(spark, store):
     assert (opened.collect(), store.instruments.read().collect()) == ([HARP], [OBOE])
 
 
-def test_upserts_deletes_and_appends_survive_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
-    table = store.instruments
-    table.append(frame(spark, INSTRUMENTS, [HARP, OBOE]))
-    table.upsert(frame(spark, INSTRUMENTS, [("harp", "new", 5)]), delete=frame(spark, INSTRUMENTS, [OBOE]))
-    assert table.read().collect() == [("harp", "new", 5)]
-    table.append(frame(spark, INSTRUMENTS, [("oboe", "back", 6)]))
-    table.upsert(frame(spark, INSTRUMENTS, [("tuba", None, 7)]))
-    assert bag(table.read()) == bag([("harp", "new", 5), ("oboe", "back", 6), ("tuba", None, 7)])
-    assert len(table.parts()) == 2
-
-
-def test_an_upsert_replaces_all_facts_of_an_instrument(spark, store):
+def test_many_changes_are_merged_without_rewriting_the_bulk(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 9)
+    table, draw = store.instruments, random.Random(0)
+    expected = {f"n{number}": 0 for number in range(100)}
+
+    def rows(names, turn):
+        return frame(spark, INSTRUMENTS, [(name, None, turn) for name in names])
+
+    table.append(rows(expected, 0))
+    (bulk,) = table.parts()
+    for turn in range(1, 16):
+        changed, gone = draw.sample([f"n{number}" for number in range(12)], 2)
+        if changed in expected:
+            table.upsert(rows([changed], turn), delete=rows([gone], turn), label=f"turn {turn}")
+            expected.pop(gone, None)
+        else:
+            table.append(rows([changed], turn), label=f"turn {turn}")
+        expected[changed] = turn
+        assert turn == 1 or table.parts()[-2].label == f"turn {turn - 1}"
+    assert bag(table.read().drop("instrument_uuid")) == bag(expected.items())
+    assert table.parts()[0] == bulk and len(table.parts()) <= 9
+
+
+@pytest.mark.parametrize("copies", [2, 200])
+def test_an_upsert_replaces_all_facts_of_an_instrument(strained_spark, store, copies):
+    spark, store = strained_spark, Store(strained_spark, store.root)
     old, other, new = ("harp", "A", 1990, "US"), ("oboe", "A", 1990, "US"), ("harp", "B", 1991, "GB")
     store.trends.insert(frame(spark, TRENDS, [old, old, other]))
-    store.trends.upsert(frame(spark, TRENDS, [new, new]))
-    assert bag(store.trends.read()) == bag([other, new, new])
+    store.trends.upsert(frame(spark, TRENDS, [new] * copies))
+    assert bag(store.trends.read()) == bag([other] + [new] * copies)
 
 
 def test_a_labelled_write_happens_once(spark, store):

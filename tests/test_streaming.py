@@ -1,7 +1,8 @@
 """Late and repeated arrivals. Every batch also fails once after its writes, and is then replayed."""
 
-from contextlib import suppress
+from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,31 +18,23 @@ def _at(minute):
 
 
 @pytest.fixture
-def feed(spark, store, tmp_path, monkeypatch):
+def feed(spark, store, tmp_path):
     """Run a job over deliveries of rows, one batch each."""
-    attempts = []
 
-    def into_store_with_crashes(stream, target, name, mode, handler):
-        def crashing(batch, label):
-            handler(batch, label)
-            attempts.append(label)
-            if attempts.count(label) == 1:
-                raise OSError("made-up crash after the writes")
-
-        return runner.into_store(stream, target, name, mode, crashing)
-
-    for module in (harvest, listings, monitoring):
-        monkeypatch.setattr(module, "into_store", into_store_with_crashes)
-
-    def run(table, job, arguments, *deliveries):
+    def run(table, job_for, arguments, *deliveries):
         inbox = tmp_path / "inbox"
         inbox.mkdir()
+        job = job_for(runner.read_arrivals(spark, table, str(inbox)), store, *arguments)
+
+        def crashing(batch, label):
+            job.handler(batch, label)
+            raise OSError("made-up crash after the writes")
+
         for number, rows in enumerate(deliveries):
             write_table(inbox / f"{number}.parquet", table, rows)
-            with suppress(StreamingQueryException):
-                runner.catch_up(job(runner.read_arrivals(spark, table, str(inbox)), store, *arguments))
-            runner.catch_up(job(runner.read_arrivals(spark, table, str(inbox)), store, *arguments))
-        assert len(attempts) == 2 * len(deliveries)
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                replace(job, handler=crashing).catch_up()
+            job.catch_up()
 
     return run
 
@@ -102,6 +95,12 @@ def test_a_late_request_is_added_to_its_hour(store, feed):
     assert first_hour == (_at(-30), 2, 1, 1, 0, 0)
 
 
+def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, store, feed):
+    feed(SEARCH_LOG, monitoring.track_sessions, (), [request(1, 0)])
+    assert "RocksDB" in Path(store.root, "_streams", monitoring.SESSIONS.name, "offsets", "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_late_request_joins_two_sessions(store, feed):
     apart = [request(1, 0), request(2, 10, status=503), request(3, 15.01)]
     feed(SEARCH_LOG, monitoring.track_sessions, (), apart, [request(4, 5), apart[0]])

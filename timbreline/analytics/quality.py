@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from timbreline import schemas
 from timbreline.functions.arrays import constant_rows, length
 from timbreline.functions.credits import credited_names
-from timbreline.functions.releases import date_class
+from timbreline.functions.releases import date_class, earliest_year
 from timbreline.functions.text import clean_title, folded
 from timbreline.operators.catalog import known_instruments
 from timbreline.operators.graphs import connected_components
-from timbreline.operators.groups import with_group_totals
+from timbreline.operators.groups import look_up, with_group_totals
 from timbreline.settings import YearRange
-from timbreline.sources.scratch import materialize
+from timbreline.sources.scratch import checkpoint, materialize
 
 
 def flat_releases(corpus: DataFrame) -> DataFrame:
@@ -93,10 +93,10 @@ def match_credit_names(corpus: DataFrame, catalog: DataFrame, max_distance: int
     )
 
 
-def _with_leader(listings: DataFrame, key: list[str], name: str) -> DataFrame:
+def _with_leader(listings: DataFrame, size: int, key: list[str], name: str) -> DataFrame:
     """Add the lowest source rank among the listings with the same key, or null if there is no other."""
     rank = F.col("source_rank")
-    ranged = with_group_totals(listings, key, rank, {"lowest": (F.min, rank), "highest": (F.max, rank)})
+    ranged = with_group_totals(listings, key, rank, {"lowest": (F.min, rank), "highest": (F.max, rank)}, size)
     leader = F.when(F.col("lowest") < F.col("highest"), F.col("lowest"))
     return materialize(ranged.withColumn(name, leader).drop(*key, "lowest", "highest"), name)
 
@@ -107,21 +107,44 @@ def duplicate_recording_groups(corpus: DataFrame) -> DataFrame:
     Listings point at the leader of their id and of their title instead of at each other. Only those
     that share both can join two groups, so they alone make up the graph whose components are sought.
     """
-    rank = F.col("source_rank")
-    listings = corpus.select(
-        rank,
-        F.nullif("id", F.lit("")).alias("id"),
-        "artist_id",
-        F.nullif(clean_title("title"), F.lit("")).alias("title"),
-    )
-    listings = _with_leader(_with_leader(listings, ["id"], "id_leader"), ["artist_id", "title"], "title_leader")
-    components = materialize(connected_components(listings.select("id_leader", "title_leader").dropna()), "components")
+    rank, size = F.col("source_rank"), corpus.count()
+    keys = corpus.select(rank, F.nullif("id", F.lit("")).alias("id"), "artist_id", clean_title("title").alias("title"))
+    listings = _with_leader(keys, size, ["id"], "id_leader").replace("", None, "title")
+    listings = _with_leader(listings, size, ["artist_id", "title"], "title_leader")
+    components = connected_components(listings.select("id_leader", "title_leader").dropna(), size)
     node = F.coalesce("id_leader", "title_leader")
-    linked = (
-        listings.select(rank, node.alias("node"))
-        .dropna()
-        .join(components, "node", "left")
-        .select(rank, F.coalesce("component", "node").alias("group_rank"))
-    )
-    grouped = with_group_totals(materialize(linked, "linked"), ["group_rank"], rank, {"group_size": (F.count, rank)})
+    linked = look_up(listings.select(rank, node.alias("node")).dropna(), components, ["node"], rank, size)
+    linked = checkpoint(linked.select(rank, F.coalesce("component", "node").alias("group_rank")))
+    grouped = with_group_totals(linked, ["group_rank"], rank, {"group_size": (F.count, rank)}, size)
     return grouped.union(listings.where(node.isNull()).select(rank, rank, F.lit(1)))
+
+
+def cleaned_trend_counts(corpus: DataFrame, catalog: DataFrame, years: YearRange) -> DataFrame:
+    """Yearly counts per catalogue instrument, as exact searches see them and after cleaning.
+
+    ``listings`` counts the listings that spell the name exactly. ``recordings`` also accepts misspelt
+    credits, and counts each group of duplicate listings once, in the earliest year that credits it.
+    """
+    known = known_instruments(catalog).select(F.col("instrument_name").alias("credit_name"), "instrument_name")
+    spellings = known.union(match_credit_names(corpus, catalog).select("credit_name", "matched_name").dropna())
+    dated = corpus.select("source_rank", earliest_year(years).alias("release_year"), credited_names().alias("credits"))
+    credits = materialize(
+        dated.join(duplicate_recording_groups(corpus).where(F.col("group_size") > 1), "source_rank", "left")
+        .withColumn("credit_name", F.explode(F.when(F.col("release_year").isNotNull(), F.col("credits"))))
+        .join(materialize(spellings, "spellings"), "credit_name")
+        .select(
+            "instrument_name",
+            "release_year",
+            F.coalesce("group_rank", "source_rank").alias("recording"),
+            (F.col("credit_name") == F.col("instrument_name")).alias("exact"),
+        ),
+        "credits",
+    )
+    key = ["instrument_name", "release_year"]
+    cleaned = credits.groupBy("instrument_name", "recording").agg(F.min("release_year").alias("release_year"))
+    return (
+        cleaned.select(*key, F.lit(True).alias("cleaned"))
+        .union(credits.where("exact").select(*key, F.lit(False)))
+        .groupBy(*key)
+        .agg(F.count_if(~F.col("cleaned")).alias("listings"), F.count_if("cleaned").alias("recordings"))
+    )

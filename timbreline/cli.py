@@ -9,7 +9,6 @@ import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from timbreline import schemas
 from timbreline.plans import corpus, harvest, publish
@@ -23,7 +22,7 @@ from timbreline.sources.snapshot import Snapshot
 from timbreline.sources.store import Store
 from timbreline.streaming import harvest as arriving_answers
 from timbreline.streaming import listings, monitoring
-from timbreline.streaming.runner import catch_up, read_arrivals
+from timbreline.streaming.runner import StreamJob, read_arrivals
 
 Arguments = argparse.Namespace
 
@@ -88,7 +87,7 @@ def _load(spark: SparkSession, arguments: Arguments) -> None:
         print(publish.load_trends(store))
 
 
-def _stream_job(name: str, arrivals: DataFrame, store: Store, settings: Settings) -> DataStreamWriter:
+def _stream_job(name: str, arrivals: DataFrame, store: Store, settings: Settings) -> StreamJob:
     candidates, instruments = country_list(store.spark), store.instruments.read()
     match name:
         case "country-ranking":
@@ -115,9 +114,9 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     arrivals = read_arrivals(spark, table, arguments.inbox)
     job = _stream_job(arguments.job, arrivals, _open_store(spark, arguments), arguments.settings)
     if arguments.every:
-        job.trigger(processingTime=arguments.every).start().awaitTermination()
+        job.start(processingTime=arguments.every).awaitTermination()
     else:
-        catch_up(job)
+        job.catch_up()
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:

@@ -6,48 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timbreline.operators.groups import with_group_totals
-from timbreline.sources.scratch import checkpoint
+from timbreline.sources.scratch import checkpoint, measured_checkpoint
 
 _STEPS_PER_CHECKPOINT = 5
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.select(F.stack(F.lit(2), "node", "parent", "parent", "node").alias("node", "other"))
-
-
-def _is_forest_of_stars(links: DataFrame) -> bool:
-    """Whether every node that has a parent has no other link."""
-    degrees = _both_ways(links).groupBy("node").agg(F.count("*").alias("links"), F.min("other").alias("least"))
-    return degrees.where((F.col("least") < F.col("node")) & (F.col("links") > 1)).isEmpty()
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Every node hands its greater neighbours to the least node that it knows."""
+def _neighbourhoods(links: DataFrame, max_links: int | None) -> DataFrame:
+    """Every link from both of its ends, with the ``least`` and the ``greatest`` neighbour of that end."""
+    first, second = links.columns
     other = F.col("other")
-    known = with_group_totals(_both_ways(links), ["node"], other, {"least": (F.min, other)})
-    return known.where(other > F.col("node")).select(other.alias("node"), F.least("least", "node").alias("parent"))
+    ends = links.select(F.stack(F.lit(2), first, second, second, first).alias("node", "other"))
+    totals = {"least": (F.min, other), "greatest": (F.max, other)}
+    max_ends = None if max_links is None else 2 * max_links
+    return with_group_totals(ends.where("node <> other").distinct(), ["node"], other, totals, max_ends)
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Every node keeps its least parent and hands its other parents to that one."""
-    parent = F.col("parent")
-    known = with_group_totals(links, ["node"], parent, {"least": (F.min, parent)})
-    child = F.when(parent == F.col("least"), F.col("node")).otherwise(parent)
-    return known.select(child.alias("node"), F.col("least").alias("parent")).distinct()
+def _contract(neighbourhoods: DataFrame, max_links: int) -> DataFrame:
+    """One large-star and one small-star step."""
+    parent, least = F.col("parent"), F.col("least")
+    # Every node hands its greater neighbours to the least node that it knows.
+    links = neighbourhoods.where("other > node").select("other", F.least("least", "node")).toDF("node", "parent")
+    # Then it keeps its least parent, and hands its other parents to that one.
+    links = with_group_totals(links, ["node"], parent, {"least": (F.min, parent)}, max_links)
+    return links.select(F.when(parent == least, F.col("node")).otherwise(parent).alias("node"), least)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, max_links: int | None = None) -> DataFrame:
     """(node, component) for two columns of linked nodes. A component is named by, and omits, its least node.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (2014). Long chains collapse in few iterations, and the number of links never grows.
+    (2014). Long chains collapse in few iterations, and the number of links never grows. It ends when
+    every component is a star: a node with a lesser neighbour has no other.
     """
-    ends = edges.columns
-    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    links = checkpoint(links.where(F.col("node") != F.col("parent")).distinct())
-    while not _is_forest_of_stars(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
-    return links.withColumnRenamed("parent", "component")
+    unsettled = F.count_if((F.col("least") < F.col("node")) & (F.col("least") < F.col("greatest")))
+    while True:
+        neighbourhoods, found = measured_checkpoint(_neighbourhoods(links, max_links), unsettled=unsettled)
+        if not found["unsettled"]:
+            return neighbourhoods.where("least < node").select("node", F.col("least").alias("component"))
+        max_links = found["rows"] // 2
+        links = _contract(neighbourhoods, max_links)
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
@@ -21,10 +22,16 @@ Total = tuple[Callable[[Column], Column], Column]
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of every key in ascending ``order``. Copies are merged before the shuffle."""
-    rest = [name for name in rows.columns if name not in key and name not in order]
-    first = rows.groupBy(*key).agg(F.min(F.struct(*order, *rest)).alias("first"))
-    return first.select(*key, "first.*").select(*rows.columns)
+    """The first row of every key in ascending ``order``.
+
+    Spark applies the limit in every task before the shuffle, so a hot key sends one row per task.
+    """
+    turn = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_turn", turn).where("_turn = 1").drop("_turn")
+
+
+def _may_be_hot(rows: DataFrame, max_rows: int | None) -> bool:
+    return max_rows is None or max_rows > group_rows(rows.sparkSession)
 
 
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -34,46 +41,52 @@ def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return frequent.orderBy(F.desc("count")).limit(MAX_HOT_GROUPS).select(*key)
 
 
-def _stays_apart(key: Sequence[str]) -> Column:
-    return reduce(lambda found, name: found | F.col(name).isNull(), key, F.col("hot").isNotNull())
+def has_null(key: Sequence[str]) -> Column:
+    """Whether any of the columns is null."""
+    return reduce(operator.or_, map(F.isnull, key))
 
 
-def with_group_totals(rows: DataFrame, key: Sequence[str], row_id: Column, totals: Mapping[str, Total]) -> DataFrame:
+def with_group_totals(
+    rows: DataFrame, key: Sequence[str], row_id: Column, totals: Mapping[str, Total], max_rows: int | None = None
+) -> DataFrame:
     """Give every row aggregates of its group, like a window over ``key``, without gathering hot groups.
 
     ``totals`` maps new column names to an aggregate function and its input. A row with a null in its
     key is a group of its own; ``row_id`` tells rows apart.
 
     Hot groups are aggregated and broadcast while their rows stay spread out, and only the others go
-    through the window. ``rows`` is read up to three times and should be cheap to read.
+    through the window. That reads ``rows`` up to three times, unless ``max_rows`` says that there are
+    too few of them for any group to be hot.
     """
-    hot_totals = (
-        rows.join(F.broadcast(_hot_keys(rows, key)), list(key), "left_semi")
-        .groupBy(*key)
-        .agg(F.struct(*[total(value).alias(name) for name, (total, value) in totals.items()]).alias("hot"))
-    )
     group = Window.partitionBy(*key, "apart")
-    added = [
-        F.when(F.col("hot").isNull(), total(value).over(group)).otherwise(F.col("hot")[name]).alias(name)
-        for name, (total, value) in totals.items()
-    ]
-    return (
-        rows.join(F.broadcast(hot_totals), list(key), "left")
-        .withColumn("apart", F.when(_stays_apart(key), row_id))
-        .select(*rows.columns, *added)
-    )
-
-
-def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], row_id: Column) -> DataFrame:
+    added = {name: total(value).over(group) for name, (total, value) in totals.items()}
+    marked, stays_apart = rows, has_null(key)
+    if _may_be_hot(rows, max_rows):
+        hot_totals = (
+            rows.join(F.broadcast(_hot_keys(rows, key)), list(key), "left_semi")
+            .groupBy(*key)
+            .agg(F.struct(*[total(value).alias(name) for name, (total, value) in totals.items()]).alias("hot"))
+        )
+        is_hot = F.col("hot").isNotNull()
+        marked, stays_apart = rows.join(F.broadcast(hot_totals), list(key), "left"), stays_apart | is_hot
+        added = {name: F.when(is_hot, F.col("hot")[name]).otherwise(value) for name, value in added.items()}
+    return marked.withColumn("apart", F.when(stays_apart, row_id)).withColumns(added).select(*rows.columns, *added)
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], row_id: Column, max_rows: int | None = None
+) -> DataFrame:
     """Left-join rows to a table of any size that has one row per key, without gathering hot keys.
 
     The table's entries for hot keys are broadcast. Their rows cross the shuffle under a salt made
     from ``row_id``, which spreads them out and matches nothing.
     """
     values = [name for name in table.columns if name not in key]
+    if not _may_be_hot(rows, max_rows):
+        return rows.join(table, list(key), "left").select(*rows.columns, *values)
     entries = table.select(*key, F.struct(*values).alias("entry"))
     hot_entries = _hot_keys(rows, key).join(entries, list(key), "left").select(*key, F.struct("entry").alias("hot"))
-    salt = F.when(_stays_apart(key), F.hash(row_id)).alias("salt")
+    salt = F.when(has_null(key) | F.col("hot").isNotNull(), F.hash(row_id)).alias("salt")
     unsalted = entries.select(F.struct(*key, F.lit(None).cast("int").alias("salt")).alias("salted_key"), "entry")
     return (
         rows.join(F.broadcast(hot_entries), list(key), "left")

@@ -57,12 +57,15 @@ class Ranges:
         return rows.withColumn(name, binary_search)
 
 
-def split_order(rows: DataFrame, order: Sequence[str]) -> Ranges:
-    """Find ranges with about equally many rows, from a probe of bounded size."""
+def split_order(rows: DataFrame, order: Sequence[str], fan_out: int = 1) -> Ranges:
+    """Find ranges with about equally many rows, from a probe of bounded size.
+
+    ``fan_out`` is the number of rows that one of these can later put into one group.
+    """
     spark, keys = rows.sparkSession, rows.select(*order)
     size = keys.count()
     limit = min(max(task_count(spark), MIN_RANGE_LIMIT), MAX_RANGE_LIMIT)
-    wanted = min(math.ceil(size / group_rows(spark)), limit)
+    wanted = min(math.ceil(size * fan_out / group_rows(spark)), limit)
     if wanted <= 1:
         return Ranges(keys.schema, [])
     probes = sorted(keys.sample(min(1.0, wanted * _PROBES_PER_RANGE / size), seed=0).collect())

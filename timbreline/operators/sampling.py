@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from timbreline import schemas
 from timbreline.functions.text import non_empty
 from timbreline.operators.allocation import with_kept, with_quota, with_target
-from timbreline.operators.groups import first_per_key, subtotals
+from timbreline.operators.groups import first_per_key, subtotals, with_group_totals
 from timbreline.operators.recordings import describe, is_valid
 from timbreline.operators.strata import STRATUM, RangedHits, page_key, page_of, pages_of_cell, starts_in_cell
 from timbreline.settings import Settings
@@ -145,6 +145,29 @@ def harvest_totals(sample: DataFrame) -> DataFrame:
     return totals.withColumn("lost", F.col("kept") - F.col("staged"))
 
 
+def key_conflicts(sample: DataFrame) -> DataFrame:
+    """The sampled rows that each country loses in staging, by the country that owns their key."""
+    claim = F.struct(*SAMPLE_ORDER, "country_code")
+    claimed = with_group_totals(sample, schemas.STAGING.key, claim, {"owner": (F.min, claim)})
+    return (
+        claimed.groupBy("country_code", F.col("owner.country_code").alias("owner_country"))
+        .agg(F.count("*").alias("rows"), F.count_if(claim != F.col("owner")).alias("lost"))
+        .withColumn("lost_share", F.col("lost") / F.sum("rows").over(Window.partitionBy("country_code")))
+        .where(F.col("lost") > 0)
+        .drop("rows")
+    )
+
+
+def pages_to_fetch(sample: DataFrame, page_size: int) -> DataFrame:
+    """The page requests that yield a sample, in harvest order per country, with the rows to take from each."""
+    turn = F.row_number().over(Window.partitionBy("country_code").orderBy("first_seq"))
+    return (
+        sample.groupBy(*STRATUM, (F.col("page_index") * page_size).alias("page_offset"))
+        .agg(F.count("*").alias("rows_taken"), F.min("country_seq").alias("first_seq"))
+        .select("country_code", turn.alias("request_no"), "instrument_name", "page_offset", "rows_taken")
+    )
+
+
 def proportional_sample(corpus: DataFrame, ratio: float, seed: int = 0) -> DataFrame:
     """All listings of a random ``ratio`` of the ids. The id and the seed alone decide, so it is stable."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / float(2**53)

@@ -108,6 +108,12 @@ def duplicate_recording_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_recording_groups(Snapshot(spark, data_dir).corpus)
 
 
+def cleaned_trend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly counts before and after mending misspelt credits and merging duplicate listings."""
+    data = Snapshot(spark, data_dir)
+    return quality.cleaned_trend_counts(data.corpus, data.catalog, YEARS)
+
+
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's nearly equal titles."""
     return near_titles.similar_titles(Snapshot(spark, data_dir).corpus)

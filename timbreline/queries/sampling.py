@@ -104,6 +104,16 @@ def harvest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.harvest_totals(stratified_sample(spark, data_dir))
 
 
+def staging_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which countries lose sampled rows to which, because staging keeps one country per key."""
+    return sampling.key_conflicts(stratified_sample(spark, data_dir))
+
+
+def sample_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page requests with which a harvester could fetch the sample afresh."""
+    return sampling.pages_to_fetch(stratified_sample(spark, data_dir), SETTINGS.page_size)
+
+
 def proportional_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable random tenth of the recordings, which is also written with its nested lists."""
     sample = sampling.proportional_sample(Snapshot(spark, data_dir).corpus, SETTINGS.sample_ratio)

@@ -44,7 +44,7 @@ def list_constant(settings_list: DataFrame) -> Column:
 
 
 def pinned(settings_list: DataFrame, size: str | None = None) -> DataFrame:
-    """A list worked out once for use in several joins, optionally with its length in the column ``size``."""
+    """A list worked out once, checked for length and broadcast, optionally with its length as ``size``."""
     entries = list_entries(settings_list)
-    rows = list_frame(settings_list.sparkSession, entries, settings_list.schema)
+    rows = F.broadcast(list_frame(settings_list.sparkSession, entries, settings_list.schema))
     return rows.withColumn(size, F.lit(len(entries))) if size else rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +27,11 @@ class Written:
     folder: str
     count: int
 
+    @property
+    def name(self) -> str:
+        """The folder's own name."""
+        return posixpath.basename(self.folder)
+
     @property
     def rows(self) -> DataFrame:
         """The rows as read back."""

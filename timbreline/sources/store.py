@@ -16,17 +16,19 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from timbreline import schemas
+from timbreline.session import group_rows
 from timbreline.sources import files
 from timbreline.sources.lists import list_frame
 from timbreline.sources.parquet import Written, read_parquet, write_parquet
 from timbreline.sources.scratch import scratch_folder
 from timbreline.sources.snapshot import Snapshot
 
-# A table of this many folders is rewritten as one before it takes another.
+# Once a table has this many folders, its small ones are merged. The latest few are left as they are,
+# because a streaming batch that is replayed has to find its labels.
 MAX_PARTS = 32
+_RECENT_PARTS = 4
 
 Audit = Callable[[Written], None]
 
@@ -37,11 +39,11 @@ class KeyViolation(ValueError):
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table. If it ``overrides``, its keys hide their rows in earlier folders."""
+    """One folder of a table. The keys in the folder ``overrides`` hide their rows in earlier parts."""
 
     folder: str
     count: int | None = None
-    overrides: bool = False
+    overrides: str | None = None
     label: str | None = None
 
 
@@ -72,12 +74,7 @@ class StoredTable:
         version = self.version()
         if not version:
             raise FileNotFoundError(f"table {self.folder} has not been created")
-        parts = [part for part in self._parts_at(version) if part.count != 0]
-        if not parts:
-            return list_frame(self.spark, [], self.table.schema).limit(0)
-        if any(part.overrides for part in parts):
-            return self._newest_rows(parts)
-        return read_parquet(self.spark, self.table.schema, *map(self._path, parts))
+        return self._rows(self._parts_at(version))
 
     def create(self, initial_rows: str | None = None) -> None:
         """Create the table unless it exists: empty, or starting from Parquet files that stay in place."""
@@ -120,19 +117,36 @@ class StoredTable:
         parts = self._parts_at(version)
         for part in parts:
             if label is not None and part.label == label:
-                return Written(self.spark, rows.schema, self._path(part), part.count)
+                return Written(self.spark, rows.schema, self._path(part.folder), part.count)
         if not keep_stored:
             parts = []
         elif len(parts) >= MAX_PARTS:
-            compacted = write_parquet(self.read(), self._new_folder())
-            parts = [Part(posixpath.basename(compacted.folder), compacted.count)]
+            parts = [*self._merged(parts[:-_RECENT_PARTS]), *parts[-_RECENT_PARTS:]]
         written = write_parquet(rows, self._new_folder())
         if audit:
             audit(written)
-        part = Part(posixpath.basename(written.folder), written.count, overrides and written.count > 0, label)
-        self._publish(version + 1, [*parts, part])
+        keys = written.name if overrides and written.count else None
+        if overrides and not self.table.unique and written.count > group_rows(self.spark):
+            # Many rows share few keys here. Stored apart, the keys are small enough for readers to broadcast.
+            keys = self._write_keys(written.rows)
+        self._publish(version + 1, [*parts, Part(written.name, written.count, keys, label)])
         return written
 
+    def _write_keys(self, rows: DataFrame) -> str:
+        return write_parquet(rows.select(*self.table.key).distinct(), self._new_folder()).name
+
+    def _merged(self, parts: list[Part]) -> list[Part]:
+        """The same rows in fewer parts. A part that is larger than all later ones together is not rewritten."""
+        first, *later = parts
+        if not later:
+            return parts
+        if first.count is None or first.count > sum(part.count for part in later):
+            return [first, *self._merged(later)]
+        written = write_parquet(self._rows(parts), self._new_folder())
+        overriding = [self._path(part.overrides) for part in parts if part.overrides]
+        keys = self._write_keys(read_parquet(self.spark, self.table.schema, *overriding)) if overriding else None
+        return [Part(written.name, written.count, keys)]
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         values = {**self.table.defaults, **{name: f"`{name}`" for name in rows.columns}}
         return rows.selectExpr(
@@ -150,15 +164,27 @@ class StoredTable:
         if example is not None:
             raise KeyViolation(f"null or repeated key in {self.table.name}: {example.asDict()}")
 
+    def _rows(self, parts: list[Part]) -> DataFrame:
+        parts = [part for part in parts if part.count != 0 or part.overrides]
+        if not parts:
+            return list_frame(self.spark, [], self.table.schema).limit(0)
+        if any(part.overrides for part in parts):
+            return self._newest_rows(parts)
+        return read_parquet(self.spark, self.table.schema, *[self._path(part.folder) for part in parts])
+
     def _newest_rows(self, parts: list[Part]) -> DataFrame:
-        key = self.table.key
-        schema = T.StructType([*self.table.schema, T.StructField("_deleted", schemas.BOOLEAN)])
-        numbered = [
-            (part, read_parquet(self.spark, schema, self._path(part)).withColumn("_part", F.lit(number)))
-            for number, part in enumerate(parts)
-        ]
-        stored = reduce(DataFrame.union, [rows for _, rows in numbered]).alias("stored")
-        overriding = reduce(DataFrame.union, [rows for part, rows in numbered if part.overrides])
+        key, schema = self.table.key, schemas.columns(self.table.schema, _deleted=schemas.BOOLEAN)
+
+        def numbered(folders: list[str | None]) -> DataFrame:
+            frames = [
+                read_parquet(self.spark, schema, self._path(folder)).selectExpr("*", f"{number} AS _part")
+                for number, folder in enumerate(folders)
+                if folder
+            ]
+            return reduce(DataFrame.union, frames)
+
+        stored = numbered([part.folder for part in parts]).alias("stored")
+        overriding = numbered([part.overrides for part in parts])
         newest = overriding.groupBy(*key).agg(F.max("_part").alias("_part")).alias("newest")
         hidden = [F.col(f"stored.{name}") == F.col(f"newest.{name}") for name in key]
         hidden.append(F.col("stored._part") < F.col("newest._part"))
@@ -178,8 +204,9 @@ class StoredTable:
     def _new_folder(self) -> str:
         return f"{self.folder}/{uuid.uuid4().hex}"
 
-    def _path(self, part: Part) -> str:
-        return part.folder if "/" in part.folder else f"{self.folder}/{part.folder}"
+    def _path(self, folder: str) -> str:
+        """Folders of the table's own are named relative to it, so that a store can be moved."""
+        return folder if "/" in folder else f"{self.folder}/{folder}"
 
 
 class Store:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from timbreline import schemas
 from timbreline.functions.arrays import length
@@ -14,7 +13,7 @@ from timbreline.schemas import BIGINT, BOOLEAN, INT, TEXT, TIMESTAMP, Table, col
 from timbreline.settings import YearRange
 from timbreline.sources.search_log import HIT_ORDER, each_request_once, usable_pages
 from timbreline.sources.store import Store
-from timbreline.streaming.runner import into_store
+from timbreline.streaming.runner import StreamJob
 
 # Every hit that the stream has put into staging, with its place in the order of fetching.
 STREAMED_HITS = Table(
@@ -32,7 +31,7 @@ def _instrument_pages(log: DataFrame) -> DataFrame:
     return usable_pages(log.where(F.col("instrument_name") != ""))
 
 
-def stage_arriving_hits(log: DataFrame, store: Store, years: YearRange) -> DataStreamWriter:
+def stage_arriving_hits(log: DataFrame, store: Store, years: YearRange) -> StreamJob:
     """Stage the first-fetched hit of every key that staging lacks.
 
     A hit that arrives late but was fetched earlier replaces the row that this stream staged. Rows
@@ -52,10 +51,10 @@ def stage_arriving_hits(log: DataFrame, store: Store, years: YearRange) -> DataS
         store.staging.append(winners.rows.where("replaces IS NULL"), label=f"{label}:new")
         store.staging.upsert(winners.rows.where("replaces"), label=f"{label}:earlier")
 
-    return into_store(stageable_hits(_instrument_pages(log), years), store, STREAMED_HITS.name, "append", merge)
+    return StreamJob(STREAMED_HITS.name, stageable_hits(_instrument_pages(log), years), store, merge)
 
 
-def track_harvest_progress(log: DataFrame, store: Store) -> DataStreamWriter:
+def track_harvest_progress(log: DataFrame, store: Store) -> StreamJob:
     """Add arriving pages to their instrument's progress row, and point it at the latest page fetched."""
     tallies = store.table(PAGE_TALLIES)
     tallies.create()
@@ -84,4 +83,4 @@ def track_harvest_progress(log: DataFrame, store: Store) -> DataStreamWriter:
         )
         store.progress.upsert(progress, label=label)
 
-    return into_store(each_request_once(pages), store, PAGE_TALLIES.name, "append", upsert)
+    return StreamJob(PAGE_TALLIES.name, each_request_once(pages), store, upsert, growing_state=True)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from timbreline import schemas
 from timbreline.operators.census import country_totals, rank_countries
@@ -14,7 +13,7 @@ from timbreline.operators.strata import STRATUM, stratum_hits
 from timbreline.schemas import BIGINT, BOOLEAN, INT, TEXT, Table, columns
 from timbreline.settings import YearRange
 from timbreline.sources.store import Store
-from timbreline.streaming.runner import into_store
+from timbreline.streaming.runner import StreamJob
 
 COUNTRY_RANKING = Table("country_ranking", columns(country_code=TEXT, total=BIGINT, country_rank=INT, selected=BOOLEAN))
 
@@ -25,7 +24,7 @@ STRATUM_SAMPLE = Table(
 )
 
 
-def track_country_ranking(listings: DataFrame, store: Store, candidates: DataFrame, selected: int) -> DataStreamWriter:
+def track_country_ranking(listings: DataFrame, store: Store, candidates: DataFrame, selected: int) -> StreamJob:
     """Keep ``COUNTRY_RANKING`` current. The state is one counter per country."""
     ranking = store.table(COUNTRY_RANKING)
     ranking.create()
@@ -33,12 +32,12 @@ def track_country_ranking(listings: DataFrame, store: Store, candidates: DataFra
     def publish(totals: DataFrame, label: str) -> None:
         ranking.replace(rank_countries(totals).withColumn("selected", F.col("country_rank") <= selected), label=label)
 
-    return into_store(country_totals(listings, candidates), store, COUNTRY_RANKING.name, "complete", publish)
+    return StreamJob(COUNTRY_RANKING.name, country_totals(listings, candidates), store, publish, mode="complete")
 
 
 def track_yearly_counts(
     listings: DataFrame, store: Store, instruments: DataFrame, years: YearRange
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep ``YEARLY_COUNTS`` current, counting each recording once per instrument, in its earliest year.
 
     The state holds the distinct years of each recording and instrument, each stamped with the batch
@@ -73,12 +72,12 @@ def track_yearly_counts(
         )
         counts.replace(totals.where(F.col("recordings") > 0), label=label)
 
-    return into_store(moves, store, YEARLY_COUNTS.name, "update", apply_moves)
+    return StreamJob(YEARLY_COUNTS.name, moves, store, apply_moves, mode="update", growing_state=True)
 
 
 def track_stratum_sample(
     listings: DataFrame, store: Store, candidates: DataFrame, instruments: DataFrame, years: YearRange, size: int
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep ``STRATUM_SAMPLE`` at the ``size`` recordings with the lowest hash in every stratum.
 
     The sample itself is the only state. Once a stratum is full, arrivals whose hash lies above its
@@ -98,4 +97,4 @@ def track_stratum_sample(
         sample.replace(merged.withColumn("sample_pos", position).where(F.col("sample_pos") <= size), label=label)
 
     hits = stratum_hits(describe(listings, years).where(is_valid()), candidates, instruments)
-    return into_store(hits.select(*member), store, STRATUM_SAMPLE.name, "append", merge)
+    return StreamJob(STRATUM_SAMPLE.name, hits.select(*member), store, merge)

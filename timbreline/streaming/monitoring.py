@@ -6,13 +6,12 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from timbreline.functions.arrays import length
 from timbreline.schemas import BIGINT, BOOLEAN, INT, TEXT, TIMESTAMP, Table, columns
 from timbreline.sources.search_log import each_request_once, parse_answers, request_failed
 from timbreline.sources.store import Store
-from timbreline.streaming.runner import into_store
+from timbreline.streaming.runner import StreamJob
 
 REQUEST_HEALTH = Table(
     "request_health",
@@ -49,7 +48,7 @@ def _slot(width: timedelta) -> Column:
 
 def track_request_health(
     log: DataFrame, store: Store, late_after: timedelta = timedelta(minutes=10)
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep ``REQUEST_HEALTH`` current. A batch rewrites only the hours that it touches."""
     health = store.table(REQUEST_HEALTH)
     health.create()
@@ -74,7 +73,7 @@ def track_request_health(
     def upsert(batch: DataFrame, label: str) -> None:
         health.upsert(batch, label=label)
 
-    return into_store(hours, store, REQUEST_HEALTH.name, "update", upsert)
+    return StreamJob(REQUEST_HEALTH.name, hours, store, upsert, mode="update", growing_state=True)
 
 
 def merge_sessions(spans: DataFrame, max_gap: timedelta) -> DataFrame:
@@ -95,7 +94,7 @@ def merge_sessions(spans: DataFrame, max_gap: timedelta) -> DataFrame:
     )
 
 
-def track_sessions(log: DataFrame, store: Store, max_gap: timedelta = timedelta(minutes=5)) -> DataStreamWriter:
+def track_sessions(log: DataFrame, store: Store, max_gap: timedelta = timedelta(minutes=5)) -> StreamJob:
     """Keep ``SESSIONS`` current, joining two sessions when a late request closes the gap between them.
 
     Requests within one slot as wide as the gap always share a session. They are summed per slot
@@ -117,7 +116,7 @@ def track_sessions(log: DataFrame, store: Store, max_gap: timedelta = timedelta(
     requests = log.select(
         "request_id", "task_id", "fetched_at", _slot(max_gap).alias("slot"), request_failed().alias("failed")
     )
-    return into_store(each_request_once(requests), store, SESSIONS.name, "append", merge)
+    return StreamJob(SESSIONS.name, each_request_once(requests), store, merge, growing_state=True)
 
 
 def _in_their_slots(attempts: DataFrame, patience: timedelta) -> DataFrame:
@@ -144,7 +143,7 @@ def _match_retries(attempts: DataFrame, patience: timedelta) -> DataFrame:
     )
 
 
-def track_retries(log: DataFrame, store: Store, patience: timedelta = timedelta(minutes=15)) -> DataStreamWriter:
+def track_retries(log: DataFrame, store: Store, patience: timedelta = timedelta(minutes=15)) -> StreamJob:
     """Keep ``FAILED_REQUESTS`` current: every failure, with its first successful repeat within ``patience``.
 
     A failure is listed at once, and completed whenever its retry arrives. Time is cut into slots as
@@ -166,4 +165,4 @@ def track_retries(log: DataFrame, store: Store, patience: timedelta = timedelta(
         "request_id",
         F.col("fault").isNull().alias("succeeded"),
     )
-    return into_store(attempts, store, FAILED_REQUESTS.name, "append", match)
+    return StreamJob(FAILED_REQUESTS.name, attempts, store, match)

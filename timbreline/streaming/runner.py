@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from timbreline import schemas
 from timbreline.sources import files
@@ -18,11 +19,16 @@ from timbreline.sources.store import Store
 # Takes a batch and the label under which to write it; see ``StoredTable``.
 BatchHandler = Callable[[DataFrame, str], None]
 
-# Takes a stream, a store and its own arguments, and returns a job that lacks only a trigger and a start.
-StreamJob = Callable[..., DataStreamWriter]
-
 DEFAULT_BATCH_BYTES = 64 << 30
 
+# Since no row is ever too late, state per request or recording is never dropped. It must not be on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, table: schemas.Table, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES
@@ -32,28 +38,51 @@ def read_arrivals(
     return spark.readStream.schema(table.schema).options(**options, **STRICT_READ).parquet(folder)
 
 
-def into_store(stream: DataFrame, store: Store, name: str, mode: str, handler: BatchHandler) -> DataStreamWriter:
-    """Hand every batch that has rows to ``handler``. A batch replayed after a failure gets the same label."""
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream whose batches a handler applies to a store.
+
+    A batch that is replayed after a failure gets the same label as before. ``growing_state`` puts the
+    stream's state into RocksDB, unless the session has chosen a state store itself.
+    """
 
-    def handle(batch: DataFrame, number: int) -> None:
+    name: str
+    stream: DataFrame
+    store: Store
+    handler: BatchHandler
+    mode: str = "append"
+    growing_state: bool = False
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start, or resume from the checkpoint, with the arguments of ``DataStreamWriter.trigger``."""
+        writer = self.stream.writeStream.outputMode(self.mode).foreachBatch(self._apply).trigger(**trigger)
+        conf = self.stream.sparkSession.conf
+        borrowed = [name for name in _STATE_ON_DISK if self.growing_state and conf.get(name, None) is None]
+        for name in borrowed:
+            conf.set(name, _STATE_ON_DISK[name])
+        try:
+            return writer.start(checkpointLocation=f"{self.store.root}/_streams/{self.name}")
+        finally:
+            for name in borrowed:
+                conf.unset(name)
+
+    def catch_up(self) -> None:
+        """Process everything that has arrived so far, then stop."""
+        self.start(availableNow=True).awaitTermination()
+
+    def _apply(self, batch: DataFrame, number: int) -> None:
         # Counting runs the batch to its end, which Spark's own state needs even if every write is skipped.
         try:
             if batch.persist().count():
-                handler(batch, f"{name}:{number}")
+                self.handler(batch, f"{self.name}:{number}")
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    return writer.option("checkpointLocation", f"{store.root}/_streams/{name}")
-
-
-def catch_up(job: DataStreamWriter) -> None:
-    """Process everything that has arrived so far, then stop."""
-    job.trigger(availableNow=True).start().awaitTermination()
-
 
-def backfill(snapshot: Snapshot, table: schemas.Table, job: StreamJob, *arguments: object, deliveries: int = 3) -> None:
-    """Feed a snapshot's table through a streaming job that has not run before.
+def backfill(
+    snapshot: Snapshot, table: schemas.Table, job_for: Callable[..., StreamJob], *arguments: object, deliveries: int = 3
+) -> None:
+    """Feed a snapshot's table through ``job_for(stream, *arguments)``, a job that has not run before.
 
     The rows are dealt at random into deliveries. The job is stopped after each one and resumed from
     its checkpoint for the next, as it would be on a schedule.
@@ -62,9 +91,9 @@ def backfill(snapshot: Snapshot, table: schemas.Table, job: StreamJob, *argument
     pending, inbox = scratch_folder(spark, "pending"), scratch_folder(spark, "inbox")
     dealt = snapshot.read(table).withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
     dealt.write.mode("append").partitionBy("delivery").parquet(pending)
-    writer = job(read_arrivals(spark, table, inbox), *arguments)
+    job = job_for(read_arrivals(spark, table, inbox), *arguments)
     for number in range(deliveries):
         delivery = f"{pending}/delivery={number}"
         if files.exists(spark, delivery):
             files.rename(spark, delivery, f"{inbox}/{number}")
-            catch_up(writer)
+            job.catch_up()
