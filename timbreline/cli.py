@@ -87,6 +87,16 @@ def _load(spark: SparkSession, arguments: Arguments) -> None:
         print(publish.load_trends(store))
 
 
+def _database_table(url: str, name: str, role: str) -> DatabaseTable:
+    variables = {"user": f"{role}_USER", "password": f"{role}_PASSWORD"}
+    return DatabaseTable(url, name, {key: os.environ[var] for key, var in variables.items() if var in os.environ})
+
+
+def _transfer(spark: SparkSession, arguments: Arguments) -> None:
+    source, target = _database_table(*arguments.source, "SOURCE"), _database_table(*arguments.target, "TARGET")
+    print(publish.transfer_trends(spark, source, target, arguments.slice))
+
+
 def _stream_job(name: str, arrivals: DataFrame, store: Store, settings: Settings) -> StreamJob:
     candidates, instruments = country_list(store.spark), store.instruments.read()
     match name:
@@ -166,6 +176,11 @@ def _parser() -> argparse.ArgumentParser:
     command("merge", _merge, "update staging from a newer corpus", snapshot, store, settings)
     option = command("load", _load, "publish staging as the trend table", store)
     option("--changed-only", action="store_true", help="rewrite only the instruments that differ")
+    option = command("transfer", _transfer, "copy staging from one SQL database to the trend table of another")
+    for role in ("SOURCE", "TARGET"):
+        login = f"JDBC URL and table; the login is read from {role}_USER and {role}_PASSWORD"
+        option(f"--{role.lower()}", nargs=2, required=True, metavar=("URL", "TABLE"), help=login)
+    option("--slice", action="append", default=[], help="SQL predicate of one slice to read; by default, years")
     option = command("stream", _stream, "keep a table current from arriving files", store, settings)
     option("job", choices=LISTING_STREAMS + LOG_STREAMS)
     option("--inbox", required=True, help="folder in which Parquet files arrive")
