@@ -26,6 +26,8 @@ _GROWTH_PER_HASH = 8
 # The members of a bucket are compared in tiles of about this many by this many, each in any task.
 TILE_TITLES = 256
 
+_TITLES_PER_TASK = 10_000
+
 
 def _band_keys(gram_hashes: Column, band_length: Column, threshold: float, miss_rate: float) -> Column:
     """One key per band: as many bands as leave a pair at the threshold only ``miss_rate`` to be missed."""
@@ -50,7 +52,7 @@ def _band_keys(gram_hashes: Column, band_length: Column, threshold: float, miss_
     return keys_of(gram_hashes, band_length)
 
 
-def _bucket_mates(members: DataFrame, tile_titles: int) -> DataFrame:
+def _bucket_mates(members: DataFrame, tile_titles: int, tasks: int) -> DataFrame:
     """The distinct (no_a, no_b) of titles that share a bucket. A crowded bucket is tiled, never capped."""
     stripes, stripe = F.col("stripes"), F.col("stripe")
     # A title is in as many buckets as it has bands, so no bucket holds a large part of these rows.
@@ -75,8 +77,8 @@ def _bucket_mates(members: DataFrame, tile_titles: int) -> DataFrame:
         F.col("title_no").alias("right"),
     )
     return (
-        left.repartition(task_count(members.sparkSession), *tile)
-        .join(right.hint("shuffle_hash"), tile)
+        left.repartition(tasks, *tile)
+        .join(right.repartition(tasks, *tile).hint("merge"), tile)
         .where((F.col("tile_row") < F.col("tile_column")) | (F.col("left") < F.col("right")))
         .select(F.least("left", "right").alias("no_a"), F.greatest("left", "right").alias("no_b"))
         .distinct()
@@ -97,10 +99,12 @@ def similar_titles(
     titles = materialize(
         counted.where(F.col("artist_titles") > 1).withColumn("title_no", F.monotonically_increasing_id()), "titles"
     )
+    # Hashing and comparing cost far more than the titles' bytes suggest, so the tasks are counted out here.
+    tasks = min(task_count(corpus.sparkSession), 1 + titles.count() // _TITLES_PER_TASK)
     band_length = F.greatest(F.ceil(F.log(float(_GROWTH_PER_HASH), "artist_titles")), F.lit(3))
     keys = _band_keys(F.transform(trigrams(title), lambda gram: F.xxhash64(gram)), band_length, threshold, miss_rate)
     members = (
-        titles.repartition(task_count(corpus.sparkSession), "title_no")
+        titles.repartition(tasks, "title_no")
         .withColumn("key", F.explode_outer(keys))
         .select(F.xxhash64("artist_id", "key").alias("bucket"), "title_no")
     )
@@ -109,7 +113,7 @@ def similar_titles(
     shared = F.col("shared")
     similarity = shared / (F.size("first_grams") + F.size("second_grams") - shared)
     return (
-        _bucket_mates(members, tile_titles)
+        _bucket_mates(members, tile_titles, tasks)
         .join(first, "no_a")
         .join(second, ["no_b", "artist_id"])
         .withColumns({"first_grams": trigrams("first"), "second_grams": trigrams("second")})

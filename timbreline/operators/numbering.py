@@ -19,7 +19,7 @@ from timbreline.functions.arrays import constant_rows
 from timbreline.session import group_rows, task_count
 from timbreline.sources.scratch import checkpoint
 
-# Large inputs get one range per task of the session, but no fewer and no more than these.
+# There is at most one range per task of the session, with that limit kept between these two.
 MIN_RANGE_LIMIT = 512
 MAX_RANGE_LIMIT = 20_000
 
@@ -57,10 +57,11 @@ class Ranges:
         return rows.withColumn(name, binary_search)
 
 
-def split_order(rows: DataFrame, order: Sequence[str], fan_out: int = 1) -> Ranges:
+def split_order(rows: DataFrame, order: Sequence[str], fan_out: int = 1, min_ranges: int = 2) -> Ranges:
     """Find ranges with about equally many rows, from a probe of bounded size.
 
-    ``fan_out`` is the number of rows that one of these can later put into one group.
+    ``fan_out`` is the number of rows that one of these can later put into one group. Rows that fit
+    one task are not split; others get at least ``min_ranges``.
     """
     spark, keys = rows.sparkSession, rows.select(*order)
     size = keys.count()
@@ -68,6 +69,7 @@ def split_order(rows: DataFrame, order: Sequence[str], fan_out: int = 1) -> Rang
     wanted = min(math.ceil(size * fan_out / group_rows(spark)), limit)
     if wanted <= 1:
         return Ranges(keys.schema, [])
+    wanted = max(wanted, min_ranges)
     probes = sorted(keys.sample(min(1.0, wanted * _PROBES_PER_RANGE / size), seed=0).collect())
     stride = max(1, math.ceil(len(probes) / wanted))
     return Ranges(keys.schema, probes[stride::stride])

@@ -30,6 +30,9 @@ SAMPLE_ORDER = ("country_rank", "country_seq")
 # short less than once in 10,000 times even in the worst layout; then the draw reaches further.
 SPARE_PAGES = 16
 
+# With many more ranges than pages to read, the second scan leaves out most hits of a large stratum.
+_MIN_RANGES = 128
+
 # How far successive attempts reach, as multiples of the first. The last one reads every page.
 _MARGINS = (1.0, 8.0, math.inf)
 
@@ -48,7 +51,7 @@ def _quota_strata(
     """The hits, and one row per stratum: its quota, its valid hits and its cells, one per range at most."""
     targets = pinned(with_target(countries, settings.sample_ratio, settings.country_cap))
     studied = pinned(instruments.select("instrument_name", "instrument_order"), size="instrument_count")
-    ranged = RangedHits(describe(corpus, settings.years), targets, studied)
+    ranged = RangedHits(describe(corpus, settings.years), targets, studied, _MIN_RANGES)
     strata = (
         ranged.cells(F.count_if(is_valid()).alias("valid_hits"))
         .groupBy(*STRATUM)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from timbreline.functions.credits import listed_names
 from timbreline.operators.census import candidate_recordings, country_totals
-from timbreline.operators.numbering import Ranges, range_starts, split_order, with_position
+from timbreline.operators.numbering import range_starts, split_order, with_position
 from timbreline.session import task_count
 from timbreline.sources.scratch import materialize
 
@@ -52,8 +52,8 @@ class RangedHits:
     A stratum may hold most of the corpus, but a cell fits one task.
     """
 
-    def __init__(self, corpus: DataFrame, countries: DataFrame, instruments: DataFrame) -> None:
-        self.ranges: Ranges = split_order(corpus, ["source_rank"])
+    def __init__(self, corpus: DataFrame, countries: DataFrame, instruments: DataFrame, min_ranges: int = 2) -> None:
+        self.ranges = split_order(corpus, ["source_rank"], min_ranges=min_ranges)
         self.hits = stratum_hits(self.ranges.assign(corpus, "rank_range"), countries, instruments)
 
     def cells(self, *measures: Column) -> DataFrame:

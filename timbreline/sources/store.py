@@ -8,6 +8,7 @@ and a small change does not rewrite a large table. A table has one writer at a t
 
 from __future__ import annotations
 
+import operator
 import posixpath
 import uuid
 from collections.abc import Callable
@@ -159,7 +160,7 @@ class StoredTable:
     def _check_keys(self, written: Written) -> None:
         key = self.table.key
         keys = written.rows.select(*key).unionByName(self.read().select(*key)).groupBy(*key).count()
-        faulty = reduce(lambda found, name: found | F.col(name).isNull(), key, F.col("count") > 1)
+        faulty = reduce(operator.or_, map(F.isnull, key), F.col("count") > 1)
         example = keys.where(faulty).select(*key).first()
         if example is not None:
             raise KeyViolation(f"null or repeated key in {self.table.name}: {example.asDict()}")
@@ -174,14 +175,12 @@ class StoredTable:
 
     def _newest_rows(self, parts: list[Part]) -> DataFrame:
         key, schema = self.table.key, schemas.columns(self.table.schema, _deleted=schemas.BOOLEAN)
+        folder_name = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
 
         def numbered(folders: list[str | None]) -> DataFrame:
-            frames = [
-                read_parquet(self.spark, schema, self._path(folder)).selectExpr("*", f"{number} AS _part")
-                for number, folder in enumerate(folders)
-                if folder
-            ]
-            return reduce(DataFrame.union, frames)
+            # Initial rows from elsewhere match no name. They get 0, and they are indeed the oldest.
+            rows = read_parquet(self.spark, schema, *[self._path(folder) for folder in folders if folder])
+            return rows.withColumn("_part", F.array_position(F.lit(folders), folder_name))
 
         stored = numbered([part.folder for part in parts]).alias("stored")
         overriding = numbered([part.overrides for part in parts])

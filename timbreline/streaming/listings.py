@@ -32,7 +32,8 @@ def track_country_ranking(listings: DataFrame, store: Store, candidates: DataFra
     def publish(totals: DataFrame, label: str) -> None:
         ranking.replace(rank_countries(totals).withColumn("selected", F.col("country_rank") <= selected), label=label)
 
-    return StreamJob(COUNTRY_RANKING.name, country_totals(listings, candidates), store, publish, mode="complete")
+    counters = country_totals(listings, candidates)
+    return StreamJob(COUNTRY_RANKING.name, counters, store, publish, mode="complete", state_partitions=1)
 
 
 def track_yearly_counts(

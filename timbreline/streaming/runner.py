@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from timbreline import schemas
+from timbreline.session import configured, task_count
 from timbreline.sources import files
 from timbreline.sources.parquet import STRICT_READ
 from timbreline.sources.scratch import scratch_folder
@@ -21,6 +22,8 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 DEFAULT_BATCH_BYTES = 64 << 30
 
+_ROWS_PER_STATE_PARTITION = 25_000
+
 # Since no row is ever too late, state per request or recording is never dropped. It must not be on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,7 +46,8 @@ class StreamJob:
     """A stream whose batches a handler applies to a store.
 
     A batch that is replayed after a failure gets the same label as before. ``growing_state`` puts the
-    stream's state into RocksDB, unless the session has chosen a state store itself.
+    stream's state into RocksDB, unless the session has chosen a state store itself. The first start
+    fixes the number of ``state_partitions``, by default at the session's shuffle partitions.
     """
 
     name: str
@@ -52,19 +56,19 @@ class StreamJob:
     handler: BatchHandler
     mode: str = "append"
     growing_state: bool = False
+    state_partitions: int | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume from the checkpoint, with the arguments of ``DataStreamWriter.trigger``."""
         writer = self.stream.writeStream.outputMode(self.mode).foreachBatch(self._apply).trigger(**trigger)
-        conf = self.stream.sparkSession.conf
-        borrowed = [name for name in _STATE_ON_DISK if self.growing_state and conf.get(name, None) is None]
-        for name in borrowed:
-            conf.set(name, _STATE_ON_DISK[name])
-        try:
+        spark = self.stream.sparkSession
+        wanted = _STATE_ON_DISK if self.growing_state else {}
+        settings = {name: spark.conf.get(name, value) for name, value in wanted.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A query copies the session's settings when it starts.
+        with configured(spark, settings):
             return writer.start(checkpointLocation=f"{self.store.root}/_streams/{self.name}")
-        finally:
-            for name in borrowed:
-                conf.unset(name)
 
     def catch_up(self) -> None:
         """Process everything that has arrived so far, then stop."""
@@ -89,9 +93,13 @@ def backfill(
     """
     spark = snapshot.spark
     pending, inbox = scratch_folder(spark, "pending"), scratch_folder(spark, "inbox")
-    dealt = snapshot.read(table).withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+    rows = snapshot.read(table)
+    dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
     dealt.write.mode("append").partitionBy("delivery").parquet(pending)
     job = job_for(read_arrivals(spark, table, inbox), *arguments)
+    if job.growing_state:
+        # Every state partition costs a commit per batch, so a small table gets few.
+        job = replace(job, state_partitions=min(task_count(spark), 1 + rows.count() // _ROWS_PER_STATE_PARTITION))
     for number in range(deliveries):
         delivery = f"{pending}/delivery={number}"
         if files.exists(spark, delivery):
