@@ -36,4 +36,5 @@ def test_the_second_best_match_is_never_tried(spark):
 def test_country_ties_follow_the_candidate_list(spark):
     codes = ["GB"] * 5 + ["US"] * 5 + ["DE"] * 7 + ["XW"] * 9
     corpus = frame(spark, CORPUS, [listing(rank, releases=[("", code)] * 2) for rank, code in enumerate(codes)])
-    assert top_countries(corpus, country_list(spark), 10).collect() == [("DE", 7, 1), ("US", 5, 2), ("GB", 5, 3)]
+    candidates = country_list(spark, ["US", "GB", "DE", "FR", "US"])
+    assert top_countries(corpus, candidates, 10).collect() == [("DE", 7, 1), ("US", 5, 2), ("GB", 5, 3)]

@@ -1,8 +1,12 @@
+import uuid
+from pathlib import Path
+
 import pytest
 
-from tests.rows import answer, bag, listing, request, write_table
+from tests.rows import answer, bag, frame, listing, request, write_table
 from timbreline import schemas
-from timbreline.cli import main
+from timbreline.cli import LISTING_STREAMS, LOG_STREAMS, main
+from timbreline.sources.jdbc import DatabaseTable
 from timbreline.sources.store import Store
 
 
@@ -44,3 +48,30 @@ def test_queries_are_listed_and_run_by_name(spark, folders, tmp_path, capsys):
     assert "top_countries" in capsys.readouterr().out
     main(["query", "count_recordings", *folders[0], "--output", str(tmp_path / "out")], spark)
     assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([(1, 2), (2, 0), (3, 0), (4, 0)])
+
+
+def test_harvest_merge_and_export(spark, folders, tmp_path, capsys):
+    snapshot, store = folders
+    Store(spark, store[1]).instruments.replace(frame(spark, schemas.INSTRUMENTS, [("piano", "p", 1)]))
+    main(["harvest", "US", "GB", *snapshot, *store], spark)
+    assert "kept_by_country={'US': 1}" in capsys.readouterr().out
+    for command in (["resume", "US", *snapshot], ["merge", *snapshot], ["load"], ["export", "--snapshot", snapshot[1]]):
+        main([*command, *store], spark)
+    main(["query", "instrument_year_counts", *snapshot, "--output", str(tmp_path / "out")], spark)
+    assert spark.read.parquet(str(tmp_path / "out")).collect() == [("piano", 1999, 2, 1)]
+
+
+def test_databases(spark, store, capsys):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    DatabaseTable(url, "staged").replace_rows(frame(spark, schemas.STAGING, [("r1", "piano", "Tune", 1999, "US")]))
+    main(["transfer", "--source", url, "staged", "--target", url, "trends"], spark)
+    assert "staged=1, loaded=1" in capsys.readouterr().out
+    main(["export", "--store", store.root, "--target", url, "trends"], spark)
+    assert DatabaseTable(url, "trends").count(spark) == 0
+
+
+@pytest.mark.parametrize("job", LISTING_STREAMS + LOG_STREAMS)
+def test_every_stream_starts_on_an_empty_inbox(spark, store, tmp_path, job):
+    (tmp_path / "inbox").mkdir()
+    main(["stream", job, "--store", store.root, "--inbox", str(tmp_path / "inbox")], spark)
+    assert len(list(Path(store.root, "_streams").iterdir())) == 1

@@ -43,7 +43,7 @@ def test_stored_rows_win_over_a_batch(spark, store):
     store.staging.append(frame(spark, STAGING, [STORED]))
     batch = frame(spark, STAGING, [("r1", "piano", "A", 1999, "US"), new])
     reports = [harvest.append_new_recordings(store, batch) for _ in range(2)]
-    assert reports == [harvest.AppendReport(2, 1), harvest.AppendReport(2, 0)]
+    assert [(report.offered, report.inserted) for report in reports] == [(2, 1), (2, 0)]
     assert bag(store.staging.read()) == bag([STORED, new])
 
 

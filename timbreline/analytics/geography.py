@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from timbreline.functions.arrays import distinct_non_empty, with_total_slot
 from timbreline.functions.credits import credited_names, has_instrument, listed_names
 from timbreline.functions.releases import decade_of, earliest_year, listed_countries, release_timeline, within
-from timbreline.operators.census import candidate_recordings
+from timbreline.operators.census import candidate_recordings, listed_once
 from timbreline.operators.cooccurrence import cooccurrence_counts, dot_products
 from timbreline.operators.groups import quantile, with_cumulative
 from timbreline.operators.recordings import without_status
@@ -94,7 +94,7 @@ def country_overlap(corpus: DataFrame, candidates: DataFrame) -> DataFrame:
     codes = [entry.country_code for entry in list_entries(candidates)]
     in_candidates = F.filter(listed_countries(), lambda code: code.isin(codes))
     pairs = cooccurrence_counts(corpus.where(has_instrument()), in_candidates)
-    places, sides = candidates.select("country_code", "candidate_pos"), []
+    places, sides = listed_once(candidates), []
     for side in ("a", "b"):
         pairs = pairs.join(places.toDF(f"item_{side}", f"pos_{side}"), f"item_{side}")
         sides.append(F.struct(*[F.col(f"{name}_{side}").alias(name) for name in ("pos", "item", "own")]))

@@ -58,12 +58,13 @@ def instrument_centrality(corpus: DataFrame, iterations: int = 20, damping: floa
 
 def frequent_lineups(corpus: DataFrame, min_recordings: int = 10, min_share: Fraction = Fraction(1, 500)) -> DataFrame:
     """All sets of two or more instruments that are credited together often enough, by parallel FP-growth."""
-    tally = Observation()
-    lineups = materialize(_lineups(corpus).observe(tally, F.count("*").alias("rows")), "lineups")
-    credited = tally.get["rows"]
+    tally, ensemble = Observation(), length("lineup") > 1
+    counts = F.count("*").alias("credited"), F.count_if(ensemble).alias("ensembles")
+    lineups = materialize(_lineups(corpus).observe(tally, *counts), "lineups").where(ensemble)
+    credited = tally.get["credited"]
     needed = max(min_recordings, math.ceil(credited * min_share), 1)
     # Half a row below the wanted count, so that rounding the support cannot shift it.
-    support = min(1.0, (needed - 0.5) / max(credited, 1))
+    support = min(1.0, (needed - 0.5) / max(tally.get["ensembles"], 1))
     miner = FPGrowth(itemsCol="lineup", minSupport=support, numPartitions=task_count(corpus.sparkSession))
     return (
         miner.fit(lineups)

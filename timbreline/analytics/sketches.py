@@ -11,22 +11,28 @@ from timbreline.functions.credits import credited_names
 from timbreline.functions.releases import calendar_day, within
 from timbreline.functions.text import clean_title
 from timbreline.operators.strata import STRATUM, stratum_hits
-from timbreline.session import task_count
+from timbreline.session import configured, task_count
 from timbreline.settings import YearRange
+from timbreline.sources.parquet import write_parquet
 
 # 2**12 HyperLogLog registers: about 4 kB per stratum and a standard error of 1.6%.
 _HLL_LOG_REGISTERS = 12
 
+# By default a task keeps 128 sketches and sorts the rest of its rows. This many take about 40 MB.
+_MANY_SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "10000"}
+
 _CENSUS_LEVELS = ["stratum", "country", "instrument", "all"]
 
 # Quantiles are off by at most one part in this many releases.
 _QUANTILE_ACCURACY = 1000
 
 
-def stratum_sketches(corpus: DataFrame, candidates: DataFrame, instruments: DataFrame) -> DataFrame:
-    """One HyperLogLog ``sketch`` of the recording ids of each stratum."""
-    hits = stratum_hits(corpus.where(F.col("id") != ""), candidates, instruments)
-    return hits.groupBy(*STRATUM).agg(F.hll_sketch_agg("id", _HLL_LOG_REGISTERS).alias("sketch"))
+def write_stratum_sketches(corpus: DataFrame, candidates: DataFrame, instruments: DataFrame, folder: str) -> DataFrame:
+    """Store one HyperLogLog ``sketch`` of the recording ids of each stratum in a new folder, and return them."""
+    hits = stratum_hits(corpus.where(F.col("id") != "").withColumn("id", F.xxhash64("id")), candidates, instruments)
+    sketches = hits.groupBy(*STRATUM).agg(F.hll_sketch_agg("id", _HLL_LOG_REGISTERS).alias("sketch"))
+    with configured(corpus.sparkSession, _MANY_SKETCHES_PER_TASK):
+        return write_parquet(sketches, folder).rows
 
 
 def census_estimates(sketches: DataFrame) -> DataFrame:

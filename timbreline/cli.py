@@ -11,12 +11,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from timbreline import schemas
-from timbreline.plans import corpus, harvest, publish
+from timbreline.plans import corpus, harvest, publish, tables
 from timbreline.plans.build import BuildInputs, TrendBuild, build_unsampled_trends
 from timbreline.queries.directory import all_queries
 from timbreline.session import start_session
 from timbreline.settings import TEXT_SETTINGS, Settings, YearRange
 from timbreline.sources import files
+from timbreline.sources.jdbc import DatabaseTable
 from timbreline.sources.lists import country_list, term_list
 from timbreline.sources.snapshot import Snapshot
 from timbreline.sources.store import Store
@@ -47,7 +48,7 @@ def _list_or_default(data: Snapshot, table: schemas.Table, default: Callable[[Sp
 
 
 def _open_store(spark: SparkSession, arguments: Arguments) -> Store:
-    store = Store(spark, arguments.store, wide_counters=True)
+    store = Store(spark, arguments.store)
     store.create_tables()
     return store
 
@@ -97,6 +98,14 @@ def _transfer(spark: SparkSession, arguments: Arguments) -> None:
     print(publish.transfer_trends(spark, source, target, arguments.slice))
 
 
+def _export(spark: SparkSession, arguments: Arguments) -> None:
+    store = Store(spark, arguments.store)
+    if arguments.snapshot:
+        print(tables.export_tables(store, Snapshot(spark, arguments.snapshot)))
+    else:
+        _database_table(*arguments.target, "TARGET").replace_rows(store.trends.read())
+
+
 def _stream_job(name: str, arrivals: DataFrame, store: Store, settings: Settings) -> StreamJob:
     candidates, instruments = country_list(store.spark), store.instruments.read()
     match name:
@@ -134,7 +143,7 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
-    Store(spark, arguments.store, wide_counters=True).create_views()
+    Store(spark, arguments.store).create_views()
     _deliver(spark.sql(arguments.statement), arguments.output)
 
 
@@ -145,8 +154,16 @@ def _deliver(result: DataFrame, folder: str | None) -> None:
         result.show(truncate=40)
 
 
+def _database_option(role: str) -> dict:
+    text = f"JDBC URL and table; the login is read from {role}_USER and {role}_PASSWORD"
+    return {"nargs": 2, "metavar": ("URL", "TABLE"), "help": text}
+
+
 def _parser() -> argparse.ArgumentParser:
-    snapshot, store, output, settings = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    snapshot, store, output, settings, destination = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    either = destination.add_mutually_exclusive_group(required=True)
+    either.add_argument("--snapshot", help="folder to which the four tables are added")
+    either.add_argument("--target", **_database_option("TARGET"))
     snapshot.add_argument("--input", required=True, help="folder of <table>.parquet inputs")
     store.add_argument("--store", required=True, help="root folder of the stored tables")
     output.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
@@ -177,10 +194,10 @@ def _parser() -> argparse.ArgumentParser:
     option = command("load", _load, "publish staging as the trend table", store)
     option("--changed-only", action="store_true", help="rewrite only the instruments that differ")
     option = command("transfer", _transfer, "copy staging from one SQL database to the trend table of another")
-    for role in ("SOURCE", "TARGET"):
-        login = f"JDBC URL and table; the login is read from {role}_USER and {role}_PASSWORD"
-        option(f"--{role.lower()}", nargs=2, required=True, metavar=("URL", "TABLE"), help=login)
+    option("--source", required=True, **_database_option("SOURCE"))
+    option("--target", required=True, **_database_option("TARGET"))
     option("--slice", action="append", default=[], help="SQL predicate of one slice to read; by default, years")
+    command("export", _export, "copy the stored tables to a snapshot, or the trends to a database", store, destination)
     option = command("stream", _stream, "keep a table current from arriving files", store, settings)
     option("job", choices=LISTING_STREAMS + LOG_STREAMS)
     option("--inbox", required=True, help="folder in which Parquet files arrive")

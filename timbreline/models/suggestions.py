@@ -46,26 +46,35 @@ class CreditRules:
         popularity = listings.select(F.explode("lineup").alias("instrument")).groupBy("instrument").count()
         return cls(materialize(rules, "rules"), popularity)
 
-    def suggest(self, listings: DataFrame, count: int, keep: str) -> DataFrame:
-        """The best ``count`` instruments outside each ``lineup``: by summed confidence, then by popularity."""
-        listing = ["source_rank", keep, "lineup"]
-        credits = listings.select(*listing, F.explode("lineup").alias("given"))
-        by_rule = look_up(credits, self.rules, ["given"], F.col("source_rank")).drop("given")
+    def suggest(self, listings: DataFrame, count: int) -> DataFrame:
+        """Each listing with the best ``count`` instruments outside its ``lineup``, one per row."""
+        lineups = listings.select("lineup").distinct()
+        best = materialize(self._best(lineups, self._most_popular(listings, count), count), "suggestions")
+        return (
+            look_up(listings, best, ["lineup"], F.col("source_rank"))
+            .select(*listings.columns, F.posexplode("best").alias("place", "instrument"))
+            .withColumn("suggestion_rank", F.col("place") + 1)
+            .drop("place")
+        )
+
+    def _best(self, lineups: DataFrame, popular: Column, count: int) -> DataFrame:
+        """The ``best`` additions to distinct line-ups: by summed confidence, then by popularity."""
+        credits = lineups.withColumn("given", F.explode_outer("lineup"))
+        by_rule = look_up(credits, self.rules, ["given"], F.col("lineup")).drop("given")
         fillers = F.transform(
-            F.slice(F.array_except("popular", "lineup"), 1, count),
+            F.slice(F.array_except(popular, "lineup"), 1, count),
             lambda name, place: F.struct(name.alias("instrument"), ((count - place) * _FILLER_SCORE).alias("score")),
         )
-        by_popularity = listings.withColumn("popular", self._most_popular(listings, count)).select(*listing, fillers)
-        rank = F.row_number().over(Window.partitionBy("source_rank").orderBy(F.desc("score"), "instrument"))
+        ranking = F.sort_array(F.collect_list(F.struct(-F.col("score"), "instrument")))["instrument"]
         return (
-            by_rule.union(by_popularity)
-            .repartition("source_rank")
-            .select(*listing, F.inline_outer("companions"))
+            by_rule.union(lineups.select("lineup", fillers))
+            .repartition("lineup")
+            .select("lineup", F.inline_outer("companions"))
             .where(~F.array_contains("lineup", F.col("instrument")))
-            .groupBy("source_rank", keep, "instrument")
+            .groupBy("lineup", "instrument")
             .agg(F.round(F.sum("score"), 9).alias("score"))
-            .select("source_rank", rank.alias("suggestion_rank"), "instrument", keep)
-            .where(F.col("suggestion_rank") <= count)
+            .groupBy("lineup")
+            .agg(F.slice(ranking, 1, count).alias("best"))
         )
 
     def _most_popular(self, listings: DataFrame, count: int) -> Column:
@@ -82,8 +91,9 @@ def suggest_instruments(corpus: DataFrame, count: int = 5) -> DataFrame:
     puzzles = (
         listings.where(is_held_out() & (F.size("lineup") > 1))
         .withColumn("hidden_instrument", F.array_min(lots)["name"])
-        .withColumn("lineup", F.array_remove("lineup", F.col("hidden_instrument")))
+        .withColumn("lineup", F.sort_array(F.array_remove("lineup", F.col("hidden_instrument"))))
         .select("source_rank", "hidden_instrument", "lineup")
     )
     model = CreditRules.fit(listings.where(~is_held_out()))
-    return model.suggest(materialize(puzzles, "puzzles"), count, keep="hidden_instrument")
+    suggested = model.suggest(materialize(puzzles, "puzzles"), count)
+    return suggested.select("source_rank", "suggestion_rank", "instrument", "hidden_instrument")

@@ -12,9 +12,10 @@ from timbreline import schemas
 from timbreline.functions.arrays import constant_rows
 from timbreline.functions.credits import listed_names
 from timbreline.functions.releases import is_official
-from timbreline.operators.census import by_country
+from timbreline.operators.census import by_country, listed_once
 from timbreline.operators.numbering import sum_before
 from timbreline.operators.recordings import describe, is_valid
+from timbreline.operators.search import searchable
 from timbreline.operators.strata import STRATUM
 from timbreline.settings import Settings, YearRange
 from timbreline.sources.lists import list_entries, list_frame
@@ -41,50 +42,59 @@ def with_kept(strata: DataFrame, country: Sequence[str] = ("country_code",)) ->
     fewer, until the country's target is met. Quota that is left unused is lost.
     """
     offered = F.least("quota", "valid_hits")
-    return strata.withColumn("kept_before", F.least(sum_before(offered, country, _HARVEST_ORDER), "target")).withColumn(
-        "kept", F.least(offered, F.col("target") - F.col("kept_before"))
-    )
+    in_turn = strata.withColumn("kept_before", F.least(sum_before(offered, country, _HARVEST_ORDER), "target"))
+    return in_turn.withColumn("kept", F.least(offered, F.col("target") - F.col("kept_before")))
+
+
+class _Supply:
+    """What each country has to offer of a list of instruments, from one scan of the corpus."""
+
+    def __init__(self, instruments: DataFrame) -> None:
+        listed = instruments.select(*_HARVEST_ORDER)
+        entries = list_entries(listed)
+        self._names = [entry.instrument_name for entry in entries]
+        self._instruments = constant_rows(entries, listed.schema)
+
+    def counts(self, corpus: DataFrame, years: YearRange, *by: str) -> DataFrame:
+        """Valid ``hits`` per country and instrument ``name``, and ``listings`` that add up to the country's total."""
+        usable = describe(corpus, years).withColumn("usable", F.when(is_valid(), listed_names()))
+        # Every listing has exactly one row in first place, even if it has no usable names.
+        is_first = F.coalesce("place", F.lit(0)) == 0
+        return (
+            by_country(usable)
+            .select(*by, "country_code", F.posexplode_outer("usable").alias("place", "name"))
+            .groupBy(*by, "country_code", F.when(F.col("name").isin(self._names), F.col("name")).alias("name"))
+            .agg(F.count("*").alias("hits"), F.count_if(is_first).alias("listings"))
+        )
 
+    def per_country(self, counts: DataFrame, candidates: DataFrame, *by: str) -> DataFrame:
+        """One row per candidate: its ``total``, and ``supply`` with the valid hits of every instrument, even none."""
+        named_hits = F.when(F.col("name").isNotNull(), F.struct("name", "hits"))
 
-def _country_supply(
-    corpus: DataFrame, candidates: DataFrame, instruments: DataFrame, years: YearRange, by: Sequence[str] = ()
-) -> DataFrame:
-    """Per candidate, from one scan: ``total``, and ``supply`` with every instrument's valid hits."""
-    listed = instruments.select(*_HARVEST_ORDER)
-    entries = list_entries(listed)
-    usable = describe(corpus, years).withColumn("usable", F.when(is_valid(), listed_names()))
-    name = F.when(F.col("name").isin([entry.instrument_name for entry in entries]), F.col("name"))
-    counts = (
-        by_country(usable)
-        .select(*by, "country_code", F.posexplode_outer("usable").alias("place", "name"))
-        .groupBy(*by, "country_code", name.alias("name"))
-        .agg(F.count("*").alias("hits"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("listings"))
-    )
-    hits_by_name = F.map_from_entries(F.collect_list(F.when(F.col("name").isNotNull(), F.struct("name", "hits"))))
-    supply = F.transform(
-        constant_rows(entries, listed.schema),
-        lambda entry: entry.withField(
-            "valid_hits", F.coalesce(F.try_element_at("hits_by_name", entry["instrument_name"]), F.lit(0))
-        ),
-    )
-    return (
-        counts.groupBy(*by, "country_code")
-        .agg(F.sum("listings").alias("total"), hits_by_name.alias("hits_by_name"))
-        .join(candidates, "country_code")
-        .select(*by, "country_code", "candidate_pos", "total", supply.alias("supply"))
-    )
+        def with_hits(instrument: Column) -> Column:
+            hits = F.try_element_at("hits_by_name", instrument["instrument_name"])
+            return instrument.withField("valid_hits", F.coalesce(hits, F.lit(0)))
+
+        return (
+            counts.groupBy(*by, "country_code")
+            .agg(F.sum("listings").alias("total"), F.map_from_entries(F.collect_list(named_hits)).alias("hits_by_name"))
+            .join(listed_once(candidates), "country_code")
+            .withColumn("supply", F.transform(self._instruments, with_hits))
+        )
 
 
-def _strata(targets: DataFrame) -> DataFrame:
-    return with_quota(targets, F.size("supply")).select("*", F.inline("supply")).drop("supply")
+def _strata(corpus: DataFrame, candidates: DataFrame, instruments: DataFrame, settings: Settings) -> DataFrame:
+    supply = _Supply(instruments)
+    counts = supply.counts(searchable(corpus, settings.official_only), settings.years)
+    targets = with_target(supply.per_country(counts, candidates), settings.sample_ratio, settings.country_cap)
+    return with_quota(targets, F.size("supply")).select("*", F.inline("supply"))
 
 
 def sample_allocation(
     corpus: DataFrame, candidates: DataFrame, instruments: DataFrame, settings: Settings
 ) -> DataFrame:
     """The target, quota, valid hits and kept rows of every instrument in every candidate with recordings."""
-    supply = _country_supply(corpus, candidates, instruments, settings.years)
-    strata = _strata(with_target(supply, settings.sample_ratio, settings.country_cap))
+    strata = _strata(corpus, candidates, instruments, settings)
     return with_kept(strata).select(*STRATUM, "total", "target", "quota", "valid_hits", "kept")
 
 
@@ -96,8 +106,7 @@ def redistribute_quotas(
     The deal is not played through. Every instrument is filled to a common level, the highest that
     the target allows, and what remains goes to the first instruments that have hits above it.
     """
-    supply = _country_supply(corpus, candidates, instruments, settings.years)
-    strata = _strata(with_target(supply, settings.sample_ratio, settings.country_cap))
+    strata = _strata(corpus, candidates, instruments, settings)
     country, scarcest_first = ["country_code"], ["valid_hits", *_HARVEST_ORDER]
     whole_country = Window.partitionBy(*country)
     # The level if all scarcer instruments run out and this one and the rest share what they leave.
@@ -124,14 +133,20 @@ def sample_size_sweep(
 ) -> DataFrame:
     """The size of a harvest for every ratio and cap, with and without ``official_only``, from one scan."""
     scenarios = list(itertools.product(ratios, caps, (False, True)))
-    seen_when = F.when(is_official(), F.lit([False, True])).otherwise(F.lit([False]))
-    flagged = corpus.withColumn("official_only", F.explode(seen_when))
+    supply = _Supply(instruments)
+    seen_when = F.when(F.col("official"), F.lit([False, True])).otherwise(F.lit([False]))
+    counts = (
+        supply.counts(corpus.withColumn("official", is_official()), settings.years, "official")
+        .withColumn("official_only", F.explode(seen_when))
+        .groupBy("official_only", "country_code", "name")
+        .agg(F.sum("hits").alias("hits"), F.sum("listings").alias("listings"))
+    )
     rank = F.row_number().over(Window.partitionBy("official_only").orderBy(F.desc("total"), "candidate_pos"))
     with_same_flag = F.filter(
         constant_rows(scenarios, _SCENARIO), lambda scenario: scenario["official_only"] == F.col("official_only")
     )
     leaders = (
-        _country_supply(flagged, candidates, instruments, settings.years, by=["official_only"])
+        supply.per_country(counts, candidates, "official_only")
         .withColumn("country_rank", rank)
         .where(F.col("country_rank") <= settings.country_count)
         .select("country_code", "total", "supply", F.inline(with_same_flag))

@@ -15,6 +15,11 @@ def _largest_first() -> list[Column]:
     return [F.desc("total"), F.asc("candidate_pos")]
 
 
+def listed_once(countries: DataFrame) -> DataFrame:
+    """A country list in which a repeated code keeps only its first place."""
+    return countries.groupBy("country_code").agg(F.min("candidate_pos").alias("candidate_pos"))
+
+
 def by_country(corpus: DataFrame) -> DataFrame:
     """Each listing that has an instrument, once for every ``country_code`` in which it was released."""
     return corpus.where(has_instrument()).withColumn("country_code", F.explode(listed_countries()))
@@ -28,7 +33,7 @@ def candidate_recordings(corpus: DataFrame, countries: DataFrame) -> DataFrame:
 def country_totals(corpus: DataFrame, candidates: DataFrame, *measures: Column) -> DataFrame:
     """The candidates that have recordings, with their ``total`` and any other measures."""
     totals = by_country(corpus).groupBy("country_code").agg(F.count("*").alias("total"), *measures)
-    return totals.join(candidates, "country_code")
+    return totals.join(listed_once(candidates), "country_code")
 
 
 def country_census(corpus: DataFrame, candidates: DataFrame, years: YearRange) -> DataFrame:

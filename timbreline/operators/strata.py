@@ -98,7 +98,7 @@ def _visiting_order(ranged: RangedHits, cells: DataFrame, page_size: int) -> Dat
 
 
 def _cells_with_totals(ranged: RangedHits, corpus: DataFrame, countries: DataFrame) -> DataFrame:
-    totals = country_totals(corpus, countries.select("country_code"))
+    totals = country_totals(corpus, countries).drop("candidate_pos")
     return materialize(ranged.cells().join(totals, "country_code"), "cells")
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timbreline.operators.groups import first_per_key
-from timbreline.sources.scratch import checkpoint
+from timbreline.sources.lists import list_entries, list_frame
+from timbreline.sources.parquet import write_parquet
+from timbreline.sources.snapshot import Snapshot
 from timbreline.sources.store import Store, StoredTable
 
 log = logging.getLogger(__name__)
@@ -17,11 +19,11 @@ log = logging.getLogger(__name__)
 
 def save_instruments(store: Store, discovery: DataFrame) -> int:
     """Replace the saved instruments and return their number. An empty discovery changes nothing."""
-    discovery = checkpoint(first_per_key(discovery, ["instrument_name"], ["instrument_order"]))
-    if discovery.isEmpty():
+    entries = list_entries(first_per_key(discovery, ["instrument_name"], ["instrument_order"]))
+    if not entries:
         log.warning("the discovery is empty; keeping the saved instruments")
         return 0
-    saved = store.instruments.replace(discovery).count
+    saved = store.instruments.replace(list_frame(store.spark, entries, discovery.schema)).count
     log.info("saved %d instruments", saved)
     return saved
 
@@ -66,3 +68,11 @@ def _column_profile(table: StoredTable) -> DataFrame:
 def column_profiles(store: Store) -> DataFrame:
     """Every column of the four core tables, with its table's rows and its own nulls."""
     return reduce(DataFrame.union, map(_column_profile, store.core_tables))
+
+
+def export_tables(store: Store, snapshot: Snapshot) -> dict[str, int]:
+    """Add the four core tables to a snapshot that lacks them, as plain Parquet, and return their row counts."""
+    return {
+        stored.table.name: write_parquet(stored.read(), snapshot.path(stored.table)).count
+        for stored in store.core_tables
+    }

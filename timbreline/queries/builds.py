@@ -95,11 +95,12 @@ def append_new_recordings(spark: SparkSession, data_dir: str, country: str = "US
     """Staging after one country's recordings are offered to it twice, with the added rows flagged."""
     data = Snapshot(spark, data_dir)
     store = Store.working_copy(data, STAGING)
-    stored_keys = store.staging.read().select(*STAGING.key, F.lit(False).alias("is_new"))
+    table = store.staging.read().withColumn("is_new", F.lit(False))
     batch = materialize(country_batch(data.corpus, data.instruments, country, YEARS), "batch")
-    harvest.append_new_recordings(store, batch)
-    harvest.append_new_recordings(store, batch)
-    return store.staging.read().join(stored_keys, list(STAGING.key), "left").fillna(True, ["is_new"])
+    for _ in range(2):
+        inserted = harvest.append_new_recordings(store, batch).inserted_rows
+        table = table.union(inserted.withColumn("is_new", F.lit(True)))
+    return table
 
 
 def resume_harvest(spark: SparkSession, data_dir: str, country: str = "US") -> DataFrame:

@@ -12,7 +12,7 @@ from timbreline.models.ensembles import EnsembleTypes
 from timbreline.operators import bloom
 from timbreline.queries.defaults import YEARS
 from timbreline.schemas import STAGING
-from timbreline.sources.scratch import materialize
+from timbreline.sources.scratch import materialize, scratch_folder
 from timbreline.sources.snapshot import Snapshot
 
 FORECAST_YEARS = 5
@@ -39,7 +39,8 @@ def rake_staging_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct recordings per stratum and subtotal, from stored sketches."""
     data = Snapshot(spark, data_dir)
-    stored = materialize(sketches.stratum_sketches(data.corpus, data.candidates, data.instruments), "sketches")
+    folder = f"{scratch_folder(spark, 'sketches')}/rows"
+    stored = sketches.write_stratum_sketches(data.corpus, data.candidates, data.instruments, folder)
     return sketches.census_estimates(stored)
 
 

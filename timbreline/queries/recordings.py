@@ -63,7 +63,7 @@ def search_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Only the match counts of those searches."""
+    """The match counts of four typical searches, from one scan."""
     return search.count_recordings(Snapshot(spark, data_dir).corpus, SEARCHES)
 
 

@@ -35,7 +35,7 @@ def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample size of every candidate country."""
     data = Snapshot(spark, data_dir)
-    totals = census.country_totals(data.corpus, data.candidates.select("country_code"))
+    totals = census.country_totals(data.corpus, data.candidates).drop("candidate_pos")
     return allocation.with_target(totals, SETTINGS.sample_ratio, SETTINGS.country_cap)
 
 

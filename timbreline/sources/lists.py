@@ -22,12 +22,12 @@ def list_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructTy
 
 def term_list(spark: SparkSession, terms: Sequence[str] = PRIORITY_TERMS) -> DataFrame:
     """Priority terms as (term_pos, term)."""
-    return list_frame(spark, enumerate(dict.fromkeys(terms), 1), schemas.TERMS.schema)
+    return list_frame(spark, enumerate(terms, 1), schemas.TERMS.schema)
 
 
 def country_list(spark: SparkSession, codes: Sequence[str] = CANDIDATE_COUNTRIES) -> DataFrame:
-    """Countries as (candidate_pos, country_code). A repeated code keeps its first place."""
-    return list_frame(spark, enumerate(dict.fromkeys(codes), 1), schemas.CANDIDATES.schema)
+    """Countries as (candidate_pos, country_code)."""
+    return list_frame(spark, enumerate(codes, 1), schemas.CANDIDATES.schema)
 
 
 def list_entries(settings_list: DataFrame) -> list[Row]:

@@ -211,11 +211,11 @@ class StoredTable:
 class Store:
     """The tables that jobs maintain, under one root folder.
 
-    ``wide_counters`` makes the progress counters 64-bit, for harvests that are not sampled. A store
-    can be switched to wide counters at any time, but not back.
+    Its progress counters are 64-bit, as unsampled harvests need. Without ``wide_counters`` they are
+    32-bit, as in a snapshot; such a store can later be opened with wide ones, but not the other way.
     """
 
-    def __init__(self, spark: SparkSession, root: str, wide_counters: bool = False) -> None:
+    def __init__(self, spark: SparkSession, root: str, wide_counters: bool = True) -> None:
         self.spark = spark
         self.root = root
         self.instruments = self.table(schemas.INSTRUMENTS)
@@ -226,7 +226,7 @@ class Store:
 
     @classmethod
     def working_copy(cls, snapshot: Snapshot, *tables: schemas.Table, wide_counters: bool = False) -> Store:
-        """A scratch store in which the given tables start with the snapshot's rows."""
+        """A scratch store in which the given tables start with the snapshot's rows and types."""
         store = cls(snapshot.spark, scratch_folder(snapshot.spark, "store"), wide_counters)
         for table in tables:
             store.table(table).create(initial_rows=snapshot.path(table))

@@ -42,10 +42,10 @@ def stage_arriving_hits(log: DataFrame, store: Store, years: YearRange) -> Strea
     key, order = list(schemas.STAGING.key), F.struct(*HIT_ORDER)
 
     def merge(batch: DataFrame, label: str) -> None:
-        hits = first_per_key(batch, key, HIT_ORDER)
+        hits, keys = first_per_key(batch, key, HIT_ORDER), batch.select(*key).distinct()
         # Both tables are narrowed to the batch's keys where they lie, so a small batch shuffles little.
-        ours = journal.read().join(batch, key, "left_semi").groupBy(*key).agg(F.min(order).alias("held_by"))
-        staged = store.staging.read().join(batch, key, "left_semi").select(*key, F.lit(True).alias("replaces"))
+        ours = journal.read().join(keys, key, "left_semi").groupBy(*key).agg(F.min(order).alias("held_by"))
+        staged = store.staging.read().join(keys, key, "left_semi").select(*key, F.lit(True).alias("replaces"))
         contested = hits.join(ours, key, "left").join(staged, key, "left")
         winners = journal.append(contested.where(F.col("replaces").isNull() | (order < F.col("held_by"))), label=label)
         store.staging.append(winners.rows.where("replaces IS NULL"), label=f"{label}:new")

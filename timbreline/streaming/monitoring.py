@@ -110,7 +110,7 @@ def track_sessions(log: DataFrame, store: Store, max_gap: timedelta = timedelta(
             F.count("*").alias("requests"),
             F.count_if("failed").alias("failed"),
         )
-        touched = sessions.read().join(batch, "task_id", "left_semi")
+        touched = sessions.read().join(batch.select("task_id").distinct(), "task_id", "left_semi")
         sessions.upsert(merge_sessions(touched.unionByName(spans.drop("slot")), max_gap), label=label)
 
     requests = log.select(
@@ -154,8 +154,9 @@ def track_retries(log: DataFrame, store: Store, patience: timedelta = timedelta(
     failures.create()
 
     def match(batch: DataFrame, label: str) -> None:
-        touched = _in_their_slots(journal.append(batch.distinct(), label=label).rows, patience)
-        nearby = _in_their_slots(journal.read(), patience).join(touched, ["question", "slot"], "left_semi")
+        arrived = journal.append(batch.distinct(), label=label).rows
+        touched = _in_their_slots(arrived, patience).select("question", "slot").distinct()
+        nearby = _in_their_slots(journal.read(), patience).join(touched, touched.columns, "left_semi")
         failures.upsert(_match_retries(nearby, patience).distinct(), label=label)
 
     attempts = parse_answers(log).select(

@@ -20,7 +20,7 @@ from timbreline.sources.store import Store
 # Takes a batch and the label under which to write it; see ``StoredTable``.
 BatchHandler = Callable[[DataFrame, str], None]
 
-DEFAULT_BATCH_BYTES = 64 << 30
+DEFAULT_BATCH_BYTES = 8 << 30
 
 _ROWS_PER_STATE_PARTITION = 25_000
 
