@@ -9,6 +9,8 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from timbreline import schemas
+from timbreline.queries.directory import all_queries, expected_sql, has_sql
+from timbreline.sources.snapshot import Snapshot
 
 TABLES = (
     schemas.CATALOG,
@@ -54,3 +56,12 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
+
+
+def check_query(name: str, snapshot: Snapshot) -> None:
+    """A ready-made query runs to its end and, if it has SQL, matches it."""
+    result = all_queries()[name](snapshot.spark, snapshot.folder)
+    if has_sql(name):
+        assert_matches_sql(result, expected_sql(name), snapshot.folder)
+    else:
+        result.collect()

@@ -4,33 +4,43 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_rows
+from tests.compare import check_query
 from tests.rows import write_snapshot
 from timbreline.session import GROUP_ROWS_SETTING, start_session
 from timbreline.sources.snapshot import Snapshot
 from timbreline.sources.store import Store
 
 
+# The tests are thousands of tiny jobs on local files, so start-up costs matter more than throughput.
+_QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    " -XX:+IgnoreUnrecognizedVMOptions"
+)
+_TEST_SESSION = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
-    session = start_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(home / "warehouse"),
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": (
-                f"-Dderby.system.home={home} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-                " -XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
-            ),
-        },
-    )
+    folders = {
+        "spark.sql.warehouse.dir": str(home / "warehouse"),
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {_QUICK_JVM}",
+    }
+    session = start_session("local[*]", {**_TEST_SESSION, **folders})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -63,6 +73,19 @@ def empty_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return Snapshot(spark, write_snapshot(tmp_path_factory.mktemp("empty"), odd_rows.fixed_tables()))
 
 
+@pytest.fixture(scope="session", autouse=True)
+def query_checks(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases of ``test_query``, run alongside the other tests: one small job cannot keep Spark busy."""
+    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_query"]
+    snapshots = {case["snapshot"]: request.getfixturevalue(case["snapshot"]) for case in cases}
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["snapshot"]): pool.submit(check_query, case["name"], snapshots[case["snapshot"]])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     empty = Store(spark, str(tmp_path / "store"))

@@ -108,7 +108,8 @@ def test_empty_staging_empties_the_trend_table(spark, store):
 
 def test_a_load_that_loses_rows_is_not_published(spark, store, monkeypatch):
     store.staging.append(frame(spark, STAGING, [("r1", "piano", "A", 1999, "US")]))
-    monkeypatch.setattr(publish.publishing, "loadable", lambda staging: staging.limit(0))
+    replace = store.trends.replace
+    monkeypatch.setattr(store.trends, "replace", lambda rows, audit: replace(rows.limit(0), audit=audit))
     with pytest.raises(publish.CountMismatch):
         publish.load_trends(store)
     assert store.trends.version() == 1

@@ -69,10 +69,9 @@ def test_only_one_complete_object_of_the_right_shape_is_an_answer(spark):
     assert all(row.hits is None for row in parsed if row.fault)
 
 
-def test_a_large_table_is_not_taken_for_a_list(spark, monkeypatch):
-    monkeypatch.setattr(lists, "MAX_LIST_ENTRIES", 5)
+def test_a_large_table_is_not_taken_for_a_list(spark):
     with pytest.raises(ValueError):
-        lists.list_entries(spark.range(6))
+        lists.list_entries(spark.range(lists.MAX_LIST_ENTRIES + 1))
 
 
 @pytest.mark.parametrize("predicates", [(), TWO_SLICES])

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.rows import START, YEARS, answer, bag, frame, listing, request, write_table
 from timbreline.schemas import CORPUS, INSTRUMENTS, PROGRESS, SEARCH_LOG, STAGING
+from timbreline.session import configured
 from timbreline.sources.lists import country_list
 from timbreline.streaming import harvest, listings, monitoring, runner
 
@@ -98,7 +99,8 @@ def test_a_late_request_is_added_to_its_hour(store, feed):
 def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, store, feed):
     feed(SEARCH_LOG, monitoring.track_sessions, (), [request(1, 0)])
     assert "RocksDB" in Path(store.root, "_streams", monitoring.SESSIONS.name, "offsets", "0").read_text()
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    with configured(spark, {}):
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_a_late_request_joins_two_sessions(store, feed):
