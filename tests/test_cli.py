@@ -63,7 +63,8 @@ def test_harvest_merge_and_export(spark, folders, tmp_path, capsys):
 
 def test_databases(spark, store, capsys):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    DatabaseTable(url, "staged").replace_rows(frame(spark, schemas.STAGING, [("r1", "piano", "Tune", 1999, "US")]))
+    DatabaseTable(url, "staged").insert(frame(spark, schemas.STAGING, [("r1", "piano", "Tune", 1999, "US")]))
+    DatabaseTable(url, "trends").insert(frame(spark, schemas.TRENDS, []))
     main(["transfer", "--source", url, "staged", "--target", url, "trends"], spark)
     assert "staged=1, loaded=1" in capsys.readouterr().out
     main(["export", "--store", store.root, "--target", url, "trends"], spark)

@@ -19,7 +19,7 @@ TWO_SLICES = ('"release_year" < 2000', '"release_year" >= 2000 OR "release_year"
 
 def _embedded_table(rows):
     table = DatabaseTable(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "recordings", connections=3)
-    table.replace_rows(rows)
+    table.insert(rows)
     return table
 
 
@@ -87,3 +87,9 @@ def test_transfer_between_databases(spark, predicates):
 def test_an_empty_source_empties_the_target(spark):
     target = _embedded_table(frame(spark, schemas.TRENDS, [("old", "Old", 1950, "GB")]))
     assert transfer_trends(spark, _embedded_table(frame(spark, schemas.STAGING, [])), target) == LoadReport(0, 0, 0)
+
+
+def test_replacing_rows_keeps_the_table_definition(spark):
+    target = _embedded_table(spark.sql("SELECT 1 AS shared, 2 AS warehouse_only"))
+    target.replace_rows(spark.sql("SELECT 3 AS shared"))
+    assert target.read(spark, ["1 = 1"]).collect() == [(3, None)]

@@ -2,14 +2,12 @@
 
 from dataclasses import replace
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.rows import START, YEARS, answer, bag, frame, listing, request, write_table
 from timbreline.schemas import CORPUS, INSTRUMENTS, PROGRESS, SEARCH_LOG, STAGING
-from timbreline.session import configured
 from timbreline.sources.lists import country_list
 from timbreline.streaming import harvest, listings, monitoring, runner
 
@@ -96,11 +94,13 @@ def test_a_late_request_is_added_to_its_hour(store, feed):
     assert first_hour == (_at(-30), 2, 1, 1, 0, 0)
 
 
-def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, store, feed):
-    feed(SEARCH_LOG, monitoring.track_sessions, (), [request(1, 0)])
-    assert "RocksDB" in Path(store.root, "_streams", monitoring.SESSIONS.name, "offsets", "0").read_text()
-    with configured(spark, {}):
-        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, odd_data, tmp_path):
+    session = spark.newSession()
+    log = replace(odd_data, spark=session)
+    runner.backfill(log, SEARCH_LOG, monitoring.track_sessions, Store(session, str(tmp_path)), deliveries=1)
+    assert "RocksDB" in (tmp_path / "_streams" / monitoring.SESSIONS.name / "offsets" / "0").read_text()
+    assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_a_late_request_joins_two_sessions(store, feed):

@@ -1,6 +1,6 @@
-WITH settings AS (SELECT 0.29 AS ratio, 500 AS cap),
+WITH settings AS (SELECT 0.29 AS ratio, 500 AS cap, 12 AS instrument_count),
 visible AS (SELECT * FROM (${parts/listings}) WHERE official),
-chosen AS (SELECT * FROM (${scout_instruments}) WHERE instrument_order <= 12),
+chosen AS (${parts/studied_instruments}),
 countries AS (
     SELECT country_code, count(*) AS total, row_number() OVER (ORDER BY count(*) DESC, candidate_pos) AS country_rank
     FROM (${candidate_recordings}) JOIN visible USING (source_rank) JOIN candidate_countries USING (country_code)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -13,7 +14,7 @@ from timbreline import schemas
 from timbreline.session import configured, task_count
 from timbreline.sources import files
 from timbreline.sources.parquet import STRICT_READ
-from timbreline.sources.scratch import scratch_folder
+from timbreline.sources.scratch import shared_folder
 from timbreline.sources.snapshot import Snapshot
 from timbreline.sources.store import Store
 
@@ -32,6 +33,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Jobs may be started from several threads, and must not see each other's settings.
+_STARTING = threading.Lock()
+
 
 def read_arrivals(
     spark: SparkSession, table: schemas.Table, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES
@@ -67,7 +71,7 @@ class StreamJob:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings when it starts.
-        with configured(spark, settings):
+        with _STARTING, configured(spark, settings):
             return writer.start(checkpointLocation=f"{self.store.root}/_streams/{self.name}")
 
     def catch_up(self) -> None:
@@ -91,17 +95,17 @@ def backfill(
     The rows are dealt at random into deliveries. The job is stopped after each one and resumed from
     its checkpoint for the next, as it would be on a schedule.
     """
-    spark = snapshot.spark
-    pending, inbox = scratch_folder(spark, "pending"), scratch_folder(spark, "inbox")
-    rows = snapshot.read(table)
-    dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-    dealt.write.mode("append").partitionBy("delivery").parquet(pending)
-    job = job_for(read_arrivals(spark, table, inbox), *arguments)
-    if job.growing_state:
-        # Every state partition costs a commit per batch, so a small table gets few.
-        job = replace(job, state_partitions=min(task_count(spark), 1 + rows.count() // _ROWS_PER_STATE_PARTITION))
-    for number in range(deliveries):
-        delivery = f"{pending}/delivery={number}"
-        if files.exists(spark, delivery):
-            files.rename(spark, delivery, f"{inbox}/{number}")
-            job.catch_up()
+    spark, rows = snapshot.spark, snapshot.read(table)
+    with files.temporary_folder(spark, shared_folder(spark), "timbreline-backfill") as folder:
+        dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+        dealt.write.partitionBy("delivery").parquet(f"{folder}/pending")
+        inbox = files.make_temporary_folder(spark, folder, "inbox")
+        job = job_for(read_arrivals(spark, table, inbox), *arguments)
+        if job.growing_state:
+            # Every state partition costs a commit per batch, so a small table gets few.
+            job = replace(job, state_partitions=min(task_count(spark), 1 + rows.count() // _ROWS_PER_STATE_PARTITION))
+        for number in range(deliveries):
+            delivery = f"{folder}/pending/delivery={number}"
+            if files.exists(spark, delivery):
+                files.rename(spark, delivery, f"{inbox}/{number}")
+                job.catch_up()
