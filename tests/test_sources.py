@@ -90,6 +90,6 @@ def test_an_empty_source_empties_the_target(spark):
 
 
 def test_replacing_rows_keeps_the_table_definition(spark):
-    target = _embedded_table(spark.sql("SELECT 1 AS shared, 2 AS warehouse_only"))
+    target = _embedded_table(spark.sql("SELECT 1 AS shared, nullif(2, 0) AS warehouse_only"))
     target.replace_rows(spark.sql("SELECT 3 AS shared"))
     assert target.read(spark, ["1 = 1"]).collect() == [(3, None)]
