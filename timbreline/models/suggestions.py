@@ -48,8 +48,8 @@ class CreditRules:
 
     def suggest(self, listings: DataFrame, count: int) -> DataFrame:
         """Each listing with the best ``count`` instruments outside its ``lineup``, one per row."""
-        lineups = listings.select("lineup").distinct()
-        best = materialize(self._best(lineups, self._most_popular(listings, count), count), "suggestions")
+        lineups = materialize(listings.select("lineup").distinct(), "lineups")
+        best = materialize(self._best(lineups, self._most_popular(lineups, count), count), "suggestions")
         return (
             look_up(listings, best, ["lineup"], F.col("source_rank"))
             .select(*listings.columns, F.posexplode("best").alias("place", "instrument"))

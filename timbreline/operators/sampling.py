@@ -18,7 +18,6 @@ from timbreline.functions.text import non_empty
 from timbreline.operators.allocation import with_kept, with_quota, with_target
 from timbreline.operators.groups import first_per_key, subtotals, with_group_totals
 from timbreline.operators.recordings import describe, is_valid
-from timbreline.operators.search import searchable
 from timbreline.operators.strata import STRATUM, RangedHits, page_key, page_of, pages_of_cell, starts_in_cell
 from timbreline.settings import Settings
 from timbreline.sources.lists import pinned
@@ -52,8 +51,7 @@ def _quota_strata(
     """The hits, and one row per stratum: its quota, its valid hits and its cells, one per range at most."""
     targets = pinned(with_target(countries, settings.sample_ratio, settings.country_cap))
     studied = pinned(instruments.select("instrument_name", "instrument_order"), size="instrument_count")
-    listings = describe(searchable(corpus, settings.official_only), settings.years)
-    ranged = RangedHits(listings, targets, studied, _MIN_RANGES)
+    ranged = RangedHits(describe(corpus, settings.years), targets, studied, settings.official_only, _MIN_RANGES)
     strata = (
         ranged.cells(F.count_if(is_valid()).alias("valid_hits"))
         .groupBy(*STRATUM)

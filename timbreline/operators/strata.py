@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from timbreline.functions.credits import listed_names
 from timbreline.operators.census import candidate_recordings, country_totals
 from timbreline.operators.numbering import range_starts, split_order, with_position
+from timbreline.operators.search import searchable
 from timbreline.session import task_count
 from timbreline.sources.scratch import materialize
 
@@ -52,9 +53,18 @@ class RangedHits:
     A stratum may hold most of the corpus, but a cell fits one task.
     """
 
-    def __init__(self, corpus: DataFrame, countries: DataFrame, instruments: DataFrame, min_ranges: int = 2) -> None:
+    def __init__(
+        self,
+        corpus: DataFrame,
+        countries: DataFrame,
+        instruments: DataFrame,
+        official_only: bool = False,
+        min_ranges: int = 2,
+    ) -> None:
+        # The ranges are found before any filter, when that takes only the rank column.
         self.ranges = split_order(corpus, ["source_rank"], min_ranges=min_ranges)
-        self.hits = stratum_hits(self.ranges.assign(corpus, "rank_range"), countries, instruments)
+        listings = self.ranges.assign(searchable(corpus, official_only), "rank_range")
+        self.hits = stratum_hits(listings, countries, instruments)
 
     def cells(self, *measures: Column) -> DataFrame:
         """Every cell with its size, the position of its first hit in the stratum, and other measures."""
