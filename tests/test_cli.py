@@ -43,6 +43,12 @@ def test_bad_settings_stop_a_build_before_any_write(spark, folders, tmp_path):
     assert not (tmp_path / "store").exists()
 
 
+def test_a_file_with_other_columns_is_not_taken_for_an_empty_corpus(spark, folders, tmp_path):
+    write_table(tmp_path / "recording_corpus.parquet", schemas.CATALOG, [(1, "p", "piano")])
+    with pytest.raises(ValueError, match="releases"):
+        main(["merge", *folders[0], *folders[1]], spark)
+
+
 def test_queries_are_listed_and_run_by_name(spark, folders, tmp_path, capsys):
     main(["queries"])
     assert "top_countries" in capsys.readouterr().out

@@ -24,7 +24,7 @@ _PICKS = schemas.columns(
     pick_no=schemas.INT, instrument_name=schemas.TEXT, new_rows=schemas.BIGINT, covered_rows=schemas.BIGINT
 )
 
-# Names weighed against each other in one pass of the cover. Its overlap table has under 2**18 rows.
+# Names weighed against each other in one pass of the cover. Its overlap table has at most 2**18 rows.
 COVER_SHORTLIST = 18
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import argparse
 import logging
-import math
 import os
 from collections.abc import Callable, Sequence
 
@@ -47,6 +46,10 @@ def _list_or_default(data: Snapshot, table: schemas.Table, default: Callable[[Sp
     return data.read(table) if files.exists(data.spark, data.path(table)) else default(data.spark)
 
 
+def _open_snapshot(spark: SparkSession, arguments: Arguments) -> Snapshot:
+    return Snapshot(spark, arguments.input, check_columns=True)
+
+
 def _open_store(spark: SparkSession, arguments: Arguments) -> Store:
     store = Store(spark, arguments.store)
     store.create_tables()
@@ -54,7 +57,7 @@ def _open_store(spark: SparkSession, arguments: Arguments) -> Store:
 
 
 def _build(spark: SparkSession, arguments: Arguments) -> None:
-    data = Snapshot(spark, arguments.input)
+    data = _open_snapshot(spark, arguments)
     terms = _list_or_default(data, schemas.TERMS, term_list)
     inputs = BuildInputs(data.catalog, data.corpus, terms, _list_or_default(data, schemas.CANDIDATES, country_list))
     store = _open_store(spark, arguments)
@@ -65,17 +68,17 @@ def _build(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _harvest(spark: SparkSession, arguments: Arguments) -> None:
-    recordings, countries = Snapshot(spark, arguments.input).corpus, country_list(spark, arguments.countries)
+    recordings, countries = _open_snapshot(spark, arguments).corpus, country_list(spark, arguments.countries)
     print(harvest.harvest_countries(_open_store(spark, arguments), recordings, countries, arguments.settings))
 
 
 def _resume(spark: SparkSession, arguments: Arguments) -> None:
-    recordings = Snapshot(spark, arguments.input).corpus
+    recordings = _open_snapshot(spark, arguments).corpus
     harvest.resume_harvest(_open_store(spark, arguments), recordings, arguments.country, arguments.settings).show()
 
 
 def _merge(spark: SparkSession, arguments: Arguments) -> None:
-    recordings = Snapshot(spark, arguments.input).corpus
+    recordings = _open_snapshot(spark, arguments).corpus
     changes = corpus.merge_corpus_changes(_open_store(spark, arguments), recordings, arguments.settings.years)
     changes.groupBy("action").count().show()
 
@@ -114,7 +117,7 @@ def _stream_job(name: str, arrivals: DataFrame, store: Store, settings: Settings
         case "yearly-counts":
             return listings.track_yearly_counts(arrivals, store, instruments, settings.years)
         case "stratum-sample":
-            size = math.ceil(settings.country_cap / max(settings.instrument_count, 1))
+            size = settings.largest_quota
             return listings.track_stratum_sample(arrivals, store, candidates, instruments, settings.years, size)
         case "staging":
             return arriving_answers.stage_arriving_hits(arrivals, store, settings.years)

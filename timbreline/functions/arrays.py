@@ -29,6 +29,16 @@ def with_total_slot(items: Column | str) -> Column:
     return F.concat(F.array(F.lit(None)), F.coalesce(items, F.array()))
 
 
+def tagged_hashes(**kinds: Column) -> Column:
+    """The non-null values of several arrays in one, each hashed with the name of its kind."""
+
+    def hashed(kind: str, values: Column) -> Column:
+        present = F.coalesce(F.array_compact(values), F.array())
+        return F.transform(present, lambda value: F.xxhash64(F.lit(kind), value))
+
+    return F.concat(*[hashed(kind, values) for kind, values in kinds.items()])
+
+
 def evaluated_once(value: Column) -> Column:
     """The value as a new column that later filters use as it is.
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timbreline import schemas
+from timbreline.functions.arrays import tagged_hashes
 from timbreline.functions.credits import credited_names
 from timbreline.functions.releases import decade_of, earliest_year, named_countries
 from timbreline.models.ensembles import fit_k_means, with_cluster
@@ -28,17 +29,10 @@ _NUMBERED = schemas.columns(row=schemas.INT, instrument_name=schemas.TEXT)
 _EMBEDDED = schemas.columns(instrument_name=schemas.TEXT, recordings=schemas.BIGINT, vector=T.ArrayType(schemas.DOUBLE))
 
 
-def _tagged(kind: str, values: Column) -> Column:
-    return F.transform(F.coalesce(values, F.array()), lambda value: F.xxhash64(F.lit(kind), value))
-
-
 def _context_counts(corpus: DataFrame, known: DataFrame, years: YearRange) -> DataFrame:
     """Recordings per instrument and hashed context. An instrument is among its own contexts."""
-    contexts = F.concat(
-        _tagged("instrument", F.col("lineup")),
-        _tagged("decade", F.array_compact(F.array(decade_of("release_year")))),
-        _tagged("country", named_countries()),
-    )
+    decade = F.array(decade_of("release_year"))
+    contexts = tagged_hashes(instrument=F.col("lineup"), decade=decade, country=named_countries())
     return (
         without_status(corpus)
         .withColumns({"lineup": credited_names(), "release_year": earliest_year(years)})

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from timbreline.functions.arrays import tagged_hashes
 from timbreline.functions.releases import decade_of, earliest_year, listed_countries, named_countries
 from timbreline.models.holdout import is_held_out, learnable
 from timbreline.operators.groups import look_up
@@ -28,17 +29,11 @@ def _examples(listings: DataFrame, label: Column, **clues: Column) -> DataFrame:
 
     The clues are the artist, the instruments and the given lists, each value hashed with its kind.
     """
-
-    def hashed(kind: str, values: Column) -> Column:
-        present = F.coalesce(F.array_compact(values), F.array())
-        return F.transform(present, lambda value: F.xxhash64(F.lit(kind), value))
-
-    kinds = {"artist": F.array("artist_id"), "instrument": F.col("lineup"), **clues}
     examples = listings.withColumn("label", label).select(
         "source_rank",
         "label",
         (F.col("label").isNotNull() & ~is_held_out()).alias("trains"),
-        F.concat(*[hashed(kind, values) for kind, values in kinds.items()]).alias("clues"),
+        tagged_hashes(artist=F.array("artist_id"), instrument=F.col("lineup"), **clues).alias("clues"),
     )
     return materialize(examples, "examples")
 

@@ -1,7 +1,8 @@
 """Sums over the items that occur together in one row, such as a recording's instruments or countries.
 
 Only the entries of one row's own list are combined, never rows with each other, and the
-combinations are summed before the shuffle. The work is linear in the number of rows.
+combinations are summed before the shuffle. The work is linear in the number of rows, and quadratic
+only in the length of a single list, as the result is.
 """
 
 from __future__ import annotations

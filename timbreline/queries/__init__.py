@@ -1,5 +1,6 @@
 """Ready-made queries: every job and report as a function of a session and a snapshot folder.
 
 They only wire the library to a snapshot. Jobs that write work on scratch copies of the stored
-tables and return what they read back, so a snapshot is never changed.
+tables and return what they read back, so a snapshot is never changed. The ``sql`` folder states the
+result of every exact query for DuckDB; the tests hold the queries to it.
 """

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +34,7 @@ def stream_stratum_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sample of every stratum, as large as the quota of a country at its cap."""
     data = Snapshot(spark, data_dir)
     store = Store.working_copy(data)
-    size = math.ceil(SETTINGS.country_cap / SETTINGS.instrument_count)
+    size = SETTINGS.largest_quota
     backfill(data, CORPUS, listings.track_stratum_sample, store, data.candidates, data.instruments, YEARS, size)
     return store.table(listings.STRATUM_SAMPLE).read()
 

@@ -74,6 +74,11 @@ class Settings:
         if self.page_size < 1:
             raise ValueError(f"page_size must be at least 1, not {self.page_size!r}")
 
+    @property
+    def largest_quota(self) -> int:
+        """An instrument's quota in a country that reaches the cap."""
+        return max(1, math.ceil(self.country_cap / max(self.instrument_count, 1)))
+
     def with_text(self, values: Mapping[str, str]) -> Settings:
         """These settings, overridden by the ``TEXT_SETTINGS`` found in ``values``, e.g. ``os.environ``."""
         changes = {}

@@ -13,10 +13,15 @@ from timbreline.sources.parquet import read_parquet
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The service's data, the lists of settings and an export of the stored tables. It is only read."""
+    """The service's data, the lists of settings and an export of the stored tables. It is only read.
+
+    Spark fills a declared column that the files lack with nulls. With ``check_columns`` that is an error
+    instead, at the price of reading one file footer per table.
+    """
 
     spark: SparkSession
     folder: str
+    check_columns: bool = False
 
     def path(self, table: schemas.Table) -> str:
         """Where a table lies."""
@@ -24,6 +29,10 @@ class Snapshot:
 
     def read(self, table: schemas.Table) -> DataFrame:
         """A table with its declared schema."""
+        if self.check_columns:
+            missing = set(table.schema.names) - set(self.spark.read.parquet(self.path(table)).columns)
+            if missing:
+                raise ValueError(f"{self.path(table)} lacks the columns {sorted(missing)}")
         return read_parquet(self.spark, table.schema, self.path(table))
 
     @property

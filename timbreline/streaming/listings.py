@@ -36,9 +36,7 @@ def track_country_ranking(listings: DataFrame, store: Store, candidates: DataFra
     return StreamJob(COUNTRY_RANKING.name, counters, store, publish, mode="complete", state_partitions=1)
 
 
-def track_yearly_counts(
-    listings: DataFrame, store: Store, instruments: DataFrame, years: YearRange
-) -> StreamJob:
+def track_yearly_counts(listings: DataFrame, store: Store, instruments: DataFrame, years: YearRange) -> StreamJob:
     """Keep ``YEARLY_COUNTS`` current, counting each recording once per instrument, in its earliest year.
 
     The state holds the distinct years of each recording and instrument, each stamped with the batch

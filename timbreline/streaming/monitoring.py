@@ -46,9 +46,7 @@ def _slot(width: timedelta) -> Column:
     return F.window("fetched_at", f"{width // timedelta(microseconds=1)} microseconds")["start"]
 
 
-def track_request_health(
-    log: DataFrame, store: Store, late_after: timedelta = timedelta(minutes=10)
-) -> StreamJob:
+def track_request_health(log: DataFrame, store: Store, late_after: timedelta = timedelta(minutes=10)) -> StreamJob:
     """Keep ``REQUEST_HEALTH`` current. A batch rewrites only the hours that it touches."""
     health = store.table(REQUEST_HEALTH)
     health.create()
