@@ -58,3 +58,9 @@ def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame,
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their counted number allows it; otherwise they are shuffled."""
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows.hint("merge")
+
+
+def materialize_for_join(rows: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` narrow rows, and mark them for broadcast if their number allows it."""
+    written = write_parquet(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+    return broadcast_if_small(written.rows, written.count)
