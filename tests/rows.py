@@ -33,8 +33,15 @@ def write_table(path: Path, table: schemas.Table, rows: Iterable[Sequence]) -> N
 
 
 def write_snapshot(folder: Path, rows_by_table: Mapping[str, list]) -> str:
+    """Write all tables. Those of over 500 rows are three files each, so that streams get several batches."""
     for table in TABLES:
-        write_table(folder / f"{table.name}.parquet", table, rows_by_table.get(table.name, []))
+        path, rows = folder / f"{table.name}.parquet", rows_by_table.get(table.name, [])
+        if len(rows) <= 500:
+            write_table(path, table, rows)
+            continue
+        path.mkdir()
+        for number in range(3):
+            write_table(path / f"{number}.parquet", table, rows[number::3])
     return str(folder)
 
 

@@ -4,9 +4,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.rows import SETTINGS, bag, frame, listing
+from tests.rows import SETTINGS, bag, frame, listing, write_snapshot, write_table
 from timbreline import schemas
 from timbreline.plans.build import BuildInputs, BuildReport, TrendBuild, build_trends
+from timbreline.queries import builds
 from timbreline.sources.lists import country_list, term_list
 from timbreline.sources.store import Store
 
@@ -38,7 +39,7 @@ def test_a_build_replaces_the_previous_one(spark, store, inputs):
     report = build_trends(store, inputs, EVERYTHING)
     assert report == BuildReport(instruments=2, countries=2, kept=4, staged=3, loaded=3)
     assert bag(store.trends.read()) == bag(FACTS)
-    assert store.progress.read().isEmpty()
+    assert store.progress.read().isEmpty() and not store.unused_folders()
 
 
 def test_an_empty_discovery_falls_back_on_the_saved_instruments(spark, store, inputs):
@@ -56,6 +57,14 @@ def test_unreadable_input_leaves_the_last_build(spark, store, inputs, tmp_path):
     assert store.trends.read().collect() == [OLD_FACT]
 
 
+def test_a_corpus_file_with_other_columns_stops_the_build_before_any_write(spark, tmp_path, monkeypatch):
+    folder = write_snapshot(tmp_path, {})
+    write_table(tmp_path / "recording_corpus.parquet", schemas.CATALOG, [(1, "p", "piano")])
+    monkeypatch.setattr(Store, "working_copy", None)
+    with pytest.raises(ValueError, match="lacks the columns"):
+        builds.build_trends(spark, folder)
+
+
 def test_a_restart_repeats_only_the_interrupted_task(spark, store, inputs):
     class FailsAfterStaging(TrendBuild):
         def harvest(self):

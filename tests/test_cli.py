@@ -35,6 +35,8 @@ def test_build_stream_load_and_ask(spark, folders, tmp_path, monkeypatch, capsys
 
     main(["sql", "SELECT max(release_year) FROM instrument_trends", *store], spark)
     assert "2001" in capsys.readouterr().out
+    main(["storage", *store], spark)
+    assert "stored_bytes" in capsys.readouterr().out
 
 
 def test_bad_settings_stop_a_build_before_any_write(spark, folders, tmp_path):

@@ -1,5 +1,6 @@
 """What the jobs leave in the stored tables, and that running them again changes nothing."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 
 from tests.rows import SETTINGS, START, YEARS, answer, bag, frame, listing, request
 from timbreline.plans import corpus, harvest, publish, saved_pages, tables
+from timbreline.queries import builds
 from timbreline.schemas import CORPUS, INSTRUMENTS, PROGRESS, SEARCH_LOG, STAGING, TRENDS
 from timbreline.sources.lists import country_list
 from timbreline.sources.store import Store
@@ -74,6 +76,7 @@ def test_a_merge_is_applied_and_then_finds_nothing(data):
     store = Store.working_copy(data, STAGING)
     changes = corpus.merge_corpus_changes(store, data.corpus, YEARS)
     assert bag(store.staging.read()) == bag(changes.where("action <> 'deleted'").drop("action"))
+    assert len(store.staging.parts()) == 1
     version = store.staging.version()
     assert corpus.merge_corpus_changes(store, data.corpus, YEARS).where("action <> 'unchanged'").isEmpty()
     assert store.staging.version() == version
@@ -115,20 +118,37 @@ def test_a_load_that_loses_rows_is_not_published(spark, store, monkeypatch):
     assert store.trends.version() == 1
 
 
-def test_an_incremental_load_writes_only_what_differs(spark, store):
+@pytest.mark.parametrize("is_split", [True, False])
+def test_an_incremental_load_writes_only_what_differs(spark, store, is_split):
     def facts(instrument, titles):
-        return [(instrument, title, 1999, "US") for title in titles]
+        return [(instrument, title, 2099 - ord(title), "US") for title in titles]
+
+    def contents():
+        return {path: pq.ParquetFile(path).read().to_pydict() for path in Path(store.trends.folder).rglob("*.parquet")}
 
     wanted = facts("same", "AAB") + facts("reweighted", "AAB") + facts("new", "A")
     store.staging.append(frame(spark, STAGING, [(f"r{number}", *fact) for number, fact in enumerate(wanted)]))
-    store.trends.append(frame(spark, TRENDS, facts("same", "BAA") + facts("reweighted", "ABB") + facts("gone", "A")))
-    (published,) = store.trends.parts()
+    published = frame(spark, TRENDS, facts("same", "BAA") + facts("reweighted", "ABB") + facts("gone", "A"))
+    (partial(publish.add_by_instrument, store) if is_split else store.trends.append)(published)
+    before = contents()
     actions = {row.instrument: row.action for row in publish.reload_changed_instruments(store).collect()}
     assert actions == {"same": "unchanged", "reweighted": "replaced", "new": "added", "gone": "removed"}
     assert bag(store.trends.read()) == bag(wanted)
-    kept, written = store.trends.parts()
-    assert kept == published
-    assert "same" not in pq.read_table(Path(store.trends.folder, written.folder))["instrument"].to_pylist()
+    after = contents()
+    assert [after[path]["instrument"] for path in after.keys() & before.keys()] == [["same"] * 3] * is_split
+    assert sorted(rows["release_year"] for rows in after.values()) == [[2033, 2034, 2034], [2033, 2034, 2034], [2034]]
+    publish.reload_changed_instruments(store)
+    assert contents() == after
+
+
+def test_reloads_and_resets_free_what_they_supersede(odd_data):
+    use = {row[:2]: row[2:] for row in builds.reclaim_storage(odd_data.spark, odd_data.folder).collect()}
+    assert len(use) == 12 and all(live == stored and bool(live) == bool(size) for live, stored, size in use.values())
+    assert use[1, STAGING.name] == use[2, STAGING.name] and use[1, STAGING.name][0] == odd_data.staging.count()
+    assert use[1, TRENDS.name][0] == odd_data.trends.count() != use[2, TRENDS.name][0]
+    assert {name: amounts for (step, name), amounts in use.items() if step == 3 and any(amounts)} == {
+        INSTRUMENTS.name: use[1, INSTRUMENTS.name]
+    }
 
 
 def test_saved_pages_report_and_quarantine_what_they_skip(spark, store):

@@ -1,4 +1,5 @@
 import random
+import shutil
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from tests.rows import bag, frame
 from timbreline.schemas import INSTRUMENTS, PROGRESS, STAGING, TRENDS
 from timbreline.sources import scratch
-from timbreline.sources import store as store_module
 from timbreline.sources.store import KeyViolation, Store
 
 HARP, OBOE = ("harp", "h", 1), ("oboe", None, 2)
@@ -57,37 +57,53 @@ def test_a_failed_replace_leaves_the_old_rows(spark, store):
     failing = frame(spark, INSTRUMENTS, [OBOE]).withColumn("instrument_uuid", F.raise_error("lost"))
     with pytest.raises(PySparkException):
         store.instruments.replace(failing)
-    assert store.instruments.read().collect() == [HARP]
+    assert store.instruments.read().collect() == [HARP] and not store.unused_folders()
+
 
+def _files(table):
+    return {path for path in Path(table.folder).rglob("*") if path.suffix in (".parquet", ".json")}
 
-def test_readers_keep_the_version_that_they_opened(spark, store):
+
+def test_readers_keep_the_version_that_they_opened_if_superseded_folders_are_kept(spark, store):
+    store = Store(spark, store.root, keep_superseded=True)
     store.instruments.replace(frame(spark, INSTRUMENTS, [HARP]))
     opened = store.instruments.read()
     store.instruments.replace(frame(spark, INSTRUMENTS, [OBOE]))
     assert (opened.collect(), store.instruments.read().collect()) == ([HARP], [OBOE])
 
 
-def test_many_changes_are_merged_without_rewriting_the_bulk(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 9)
+def test_many_changes_leave_a_plain_table_and_nothing_else(spark, store, capsys):
     table, draw = store.instruments, random.Random(0)
-    expected = {f"n{number}": 0 for number in range(100)}
-
-    def rows(names, turn):
-        return frame(spark, INSTRUMENTS, [(name, None, turn) for name in names])
-
-    table.append(rows(expected, 0))
-    (bulk,) = table.parts()
-    for turn in range(1, 16):
-        changed, gone = draw.sample([f"n{number}" for number in range(12)], 2)
-        if changed in expected:
-            table.upsert(rows([changed], turn), delete=rows([gone], turn), label=f"turn {turn}")
-            expected.pop(gone, None)
-        else:
-            table.append(rows([changed], turn), label=f"turn {turn}")
+    expected = {f"n{number}": 0 for number in range(6, 100)}
+    table.append(frame(spark, INSTRUMENTS, [(name, None, 0) for name in expected]))
+    for turn in range(1, 11):
+        changed = f"n{draw.randrange(12)}"
+        table.upsert(frame(spark, INSTRUMENTS, [(changed, None, turn)]), label=f"turn {turn}")
         expected[changed] = turn
-        assert turn == 1 or table.parts()[-2].label == f"turn {turn - 1}"
     assert bag(table.read().drop("instrument_uuid")) == bag(expected.items())
-    assert table.parts()[0] == bulk and len(table.parts()) <= 9
+    table.read().explain()
+    assert "Join" not in capsys.readouterr().out
+    assert len(_files(table)) == len(table.read().inputFiles()) + 1 and not store.unused_folders()
+
+
+def test_a_swap_leaves_other_partitions_in_place_and_frees_the_rest(spark, store):
+    table, name = store.instruments, F.col("instrument_name")
+    table.swap((), frame(spark, INSTRUMENTS, [HARP, OBOE]), name)
+    oboe_files = table.read(["oboe"]).inputFiles()
+    table.swap(["harp"], frame(spark, INSTRUMENTS, [("harp", "new", 1)]), name)
+    assert bag(table.read(partition_as="home")) == bag([("harp", "new", 1, "harp"), (*OBOE, "oboe")])
+    assert table.read(["oboe"]).inputFiles() == oboe_files and len(_files(table)) == 3
+    table.clear()
+    assert [path.name for path in Path(table.folder).iterdir()] == ["_versions"]
+
+
+def test_folders_of_an_earlier_run_are_listed_but_never_removed(spark, store, tmp_path):
+    old = store.instruments.replace(frame(spark, INSTRUMENTS, [HARP])).name
+    inherited = Store(spark, str(shutil.copytree(store.root, tmp_path / "inherited")))
+    before = _files(inherited.instruments)
+    inherited.instruments.replace(frame(spark, INSTRUMENTS, [OBOE]))
+    assert before < _files(inherited.instruments)
+    assert inherited.unused_folders() == [f"{inherited.instruments.folder}/{old}"]
 
 
 @pytest.mark.parametrize("copies", [2, 200])
@@ -102,7 +118,7 @@ def test_an_upsert_replaces_all_facts_of_an_instrument(strained_spark, store, co
 def test_a_labelled_write_happens_once(spark, store):
     store.instruments.append(frame(spark, INSTRUMENTS, [HARP]), label="batch 1")
     again = store.instruments.append(frame(spark, INSTRUMENTS, [OBOE]), label="batch 1")
-    assert again.rows.collect() == store.instruments.read().collect() == [HARP]
+    assert again is None and store.instruments.read().collect() == [HARP]
 
 
 def test_a_working_copy_leaves_the_snapshot_alone(odd_data):

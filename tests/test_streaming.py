@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.rows import START, YEARS, answer, bag, frame, listing, request, write_table
+from timbreline.plans.tables import reset_tables
 from timbreline.schemas import CORPUS, INSTRUMENTS, PROGRESS, SEARCH_LOG, STAGING
 from timbreline.sources.lists import country_list
 from timbreline.sources.store import Store
@@ -23,14 +25,14 @@ def feed(spark, store, tmp_path):
 
     def run(table, job_for, arguments, *deliveries):
         inbox = tmp_path / "inbox"
-        inbox.mkdir()
+        inbox.mkdir(exist_ok=True)
         job = job_for(runner.read_arrivals(spark, table, str(inbox)), store, *arguments)
 
         def crashing(batch, label):
             job.handler(batch, label)
             raise OSError("made-up crash after the writes")
 
-        for number, rows in enumerate(deliveries):
+        for number, rows in enumerate(deliveries, len(list(inbox.iterdir()))):
             write_table(inbox / f"{number}.parquet", table, rows)
             with pytest.raises(StreamingQueryException, match="made-up crash"):
                 replace(job, handler=crashing).catch_up()
@@ -79,6 +81,43 @@ def test_the_first_fetched_hit_prevails_but_stored_rows_never_change(spark, stor
     assert bag(store.staging.read()) == bag([stored, *((key, "piano", title, 1999, "US") for key, title in titles)])
 
 
+def test_a_late_hit_leaves_a_row_alone_that_was_stored_after_a_reset(spark, store, feed):
+    def page(number, minute, title):
+        return [request(number, minute, answer(("r1", title, "2001", "US"), ("r2", title, "2001", "US")))]
+
+    feed(SEARCH_LOG, harvest.stage_arriving_hits, (YEARS,), page(1, 5, "Prompt"))
+    reset_tables(store)
+    built = ("r1", "piano", "FromBuild", 1970, "GB")
+    store.staging.append(frame(spark, STAGING, [built]))
+    feed(SEARCH_LOG, harvest.stage_arriving_hits, (YEARS,), page(2, 1, "LateHit"))
+    assert bag(store.staging.read()) == bag([built, ("r2", "piano", "LateHit", 2001, "US")])
+
+
+@pytest.mark.parametrize(
+    "job_for, arguments",
+    [(harvest.stage_arriving_hits, (YEARS,)), (monitoring.track_sessions, ()), (monitoring.track_retries, ())],
+)
+def test_a_batch_neither_reads_nor_rewrites_old_partitions(store, feed, job_for, arguments):
+    def day(number):
+        hits = answer(("r0", "Tune", "1999", "US"), (f"r{number}", "Tune", "1999", "US"))
+        return [request(10 * number, 1440 * number, status=503), request(10 * number + 1, 1440 * number + 1, hits)]
+
+    feed(SEARCH_LOG, job_for, arguments, day(0))
+    old = set(Path(store.root).glob("*/*/partition=*/*.parquet"))
+    for path in old:
+        path.write_text("made up to be unreadable")
+    feed(SEARCH_LOG, job_for, arguments, day(9))
+    assert old and old < set(Path(store.root).glob("*/*/partition=*/*.parquet"))
+
+
+def test_sessions_and_retries_go_on_across_midnight(store, feed):
+    midnight = 22.5 * 60
+    feed(SEARCH_LOG, monitoring.track_retries, (), [request(1, midnight - 1, status=503)], [request(2, midnight + 4)])
+    feed(SEARCH_LOG, monitoring.track_sessions, (), [request(3, midnight + 9)])
+    assert monitoring.read_sessions(store).collect() == [(1, _at(midnight - 1), _at(midnight + 9), 3, 1)]
+    assert store.table(monitoring.FAILED_REQUESTS).read().collect() == [(1, 1, _at(midnight - 1), 2, _at(midnight + 4))]
+
+
 def test_progress_counts_each_page_once_and_points_at_the_latest(spark, store, feed):
     two_hits = answer(("r1", "A", "", ""), ("", "B", "", ""))
     store.progress.append(frame(spark, PROGRESS, [("piano", 10, 900, None, _at(500))]))
@@ -98,7 +137,7 @@ def test_a_late_request_is_added_to_its_hour(store, feed):
 def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, odd_data, tmp_path):
     session = spark.newSession()
     log = replace(odd_data, spark=session)
-    runner.backfill(log, SEARCH_LOG, monitoring.track_sessions, Store(session, str(tmp_path)), deliveries=1)
+    runner.backfill(log, SEARCH_LOG, monitoring.track_sessions, Store(session, str(tmp_path)))
     assert "RocksDB" in (tmp_path / "_streams" / monitoring.SESSIONS.name / "offsets" / "0").read_text()
     assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     assert session.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -3,4 +3,4 @@
 from timbreline.settings import Settings, YearRange
 
 __all__ = ["Settings", "YearRange"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -6,6 +6,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,10 +47,6 @@ def _list_or_default(data: Snapshot, table: schemas.Table, default: Callable[[Sp
     return data.read(table) if files.exists(data.spark, data.path(table)) else default(data.spark)
 
 
-def _open_snapshot(spark: SparkSession, arguments: Arguments) -> Snapshot:
-    return Snapshot(spark, arguments.input, check_columns=True)
-
-
 def _open_store(spark: SparkSession, arguments: Arguments) -> Store:
     store = Store(spark, arguments.store)
     store.create_tables()
@@ -57,7 +54,7 @@ def _open_store(spark: SparkSession, arguments: Arguments) -> Store:
 
 
 def _build(spark: SparkSession, arguments: Arguments) -> None:
-    data = _open_snapshot(spark, arguments)
+    data = Snapshot(spark, arguments.input)
     terms = _list_or_default(data, schemas.TERMS, term_list)
     inputs = BuildInputs(data.catalog, data.corpus, terms, _list_or_default(data, schemas.CANDIDATES, country_list))
     store = _open_store(spark, arguments)
@@ -68,17 +65,17 @@ def _build(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _harvest(spark: SparkSession, arguments: Arguments) -> None:
-    recordings, countries = _open_snapshot(spark, arguments).corpus, country_list(spark, arguments.countries)
+    recordings, countries = Snapshot(spark, arguments.input).corpus, country_list(spark, arguments.countries)
     print(harvest.harvest_countries(_open_store(spark, arguments), recordings, countries, arguments.settings))
 
 
 def _resume(spark: SparkSession, arguments: Arguments) -> None:
-    recordings = _open_snapshot(spark, arguments).corpus
+    recordings = Snapshot(spark, arguments.input).corpus
     harvest.resume_harvest(_open_store(spark, arguments), recordings, arguments.country, arguments.settings).show()
 
 
 def _merge(spark: SparkSession, arguments: Arguments) -> None:
-    recordings = _open_snapshot(spark, arguments).corpus
+    recordings = Snapshot(spark, arguments.input).corpus
     changes = corpus.merge_corpus_changes(_open_store(spark, arguments), recordings, arguments.settings.years)
     changes.groupBy("action").count().show()
 
@@ -109,6 +106,13 @@ def _export(spark: SparkSession, arguments: Arguments) -> None:
         _database_table(*arguments.target, "TARGET").replace_rows(store.trends.read())
 
 
+def _storage(spark: SparkSession, arguments: Arguments) -> None:
+    store = Store(spark, arguments.store)
+    tables.storage_use(store).show()
+    for folder in store.unused_folders():
+        print("unused", folder)
+
+
 def _stream_job(name: str, arrivals: DataFrame, store: Store, settings: Settings) -> StreamJob:
     candidates, instruments = country_list(store.spark), store.instruments.read()
     match name:
@@ -135,6 +139,8 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     table = schemas.CORPUS if arguments.job in LISTING_STREAMS else schemas.SEARCH_LOG
     arrivals = read_arrivals(spark, table, arguments.inbox)
     job = _stream_job(arguments.job, arrivals, _open_store(spark, arguments), arguments.settings)
+    if arguments.state_partitions:
+        job = replace(job, state_partitions=arguments.state_partitions)
     if arguments.every:
         job.start(processingTime=arguments.every).awaitTermination()
     else:
@@ -205,6 +211,8 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=LISTING_STREAMS + LOG_STREAMS)
     option("--inbox", required=True, help="folder in which Parquet files arrive")
     option("--every", help="keep running with this trigger interval, such as '1 minute'")
+    option("--state-partitions", type=int, help="tasks that share the state; only the first start can set this")
+    command("storage", _storage, "show what the stored tables occupy, and which folders are no longer needed", store)
     option = command("query", _query, "run a ready-made query on a snapshot", snapshot, output)
     option("name", choices=all_queries(), metavar="NAME")
     option = command("sql", _sql, "run Spark SQL on the stored tables", store, output)

@@ -15,6 +15,7 @@ from timbreline.functions.text import non_empty, title_or_unknown
 from timbreline.operators.groups import first_per_key, with_group_totals
 from timbreline.settings import YearRange
 from timbreline.sources.lists import list_entries
+from timbreline.sources.scratch import MAX_BROADCAST_ROWS
 
 ACCEPTED = "ok"
 
@@ -55,9 +56,15 @@ def dedup_recordings(hits: DataFrame, order: Sequence[str]) -> DataFrame:
     return staging_rows(first_per_key(hits.select(*schemas.STAGING.schema.names, *order), schemas.STAGING.key, order))
 
 
-def unstaged(rows: DataFrame, staging: DataFrame) -> DataFrame:
-    """The rows whose recording and instrument are not in staging yet."""
-    return rows.join(staging, list(schemas.STAGING.key), "left_anti")
+def unstaged(rows: DataFrame, staging: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """The rows whose recording and instrument are not in staging yet.
+
+    If ``max_rows`` shows that their keys can be broadcast, staging is searched where it lies instead of shuffled.
+    """
+    key = list(schemas.STAGING.key)
+    if max_rows is not None and max_rows <= MAX_BROADCAST_ROWS:
+        staging = F.broadcast(staging.select(*key).join(F.broadcast(rows.select(*key)), key, "left_semi"))
+    return rows.join(staging, key, "left_anti")
 
 
 def earliest_release(corpus: DataFrame, target_country: str, years: YearRange) -> DataFrame:

@@ -35,11 +35,11 @@ def validate_recordings(store: Store, corpus: DataFrame, candidates: DataFrame,
 
 
 def merge_corpus_changes(store: Store, corpus: DataFrame, years: YearRange) -> DataFrame:
-    """Update and delete stale staged rows, writing only those, and return every row with its action."""
+    """Update and delete stale staged rows, if there are any, and return every row with its action."""
     action, tally = F.col("action"), Observation()
     counts = [F.count_if(action == name).alias(name) for name in (UNCHANGED, UPDATED, DELETED)]
     changes = materialize(corpus_changes(store.staging.read(), corpus, years).observe(tally, *counts), "changes")
     if tally.get[UPDATED] or tally.get[DELETED]:
-        store.staging.upsert(changes.where(action == UPDATED), delete=changes.where(action == DELETED))
+        store.staging.replace(changes.where(action != DELETED))
     log.info("merged the corpus into staging: %s", tally.get)
     return changes

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timbreline import schemas
 from timbreline.operators.groups import first_per_key
 from timbreline.sources.lists import list_entries, list_frame
 from timbreline.sources.parquet import write_parquet
@@ -30,7 +31,7 @@ def save_instruments(store: Store, discovery: DataFrame) -> int:
 
 def reset_tables(store: Store) -> None:
     """Forget the last build: empty staging, progress and trends, but keep the instruments."""
-    for table in (store.staging, store.progress, store.trends):
+    for table in (store.staging, store.progress, store.table(schemas.LATEST_PAGES), store.trends):
         table.clear()
     log.info("emptied staging, progress and trends")
 
@@ -50,6 +51,25 @@ def row_counts(store: Store) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def _data_files(table: StoredTable) -> DataFrame:
+    """The table's live rows, and the rows and bytes of all Parquet files in its folder, as amounts to add up."""
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+    stored = table.spark.read.load(table.folder, "parquet", table.table.schema, **options)
+    sizes = table.spark.read.load(table.folder, "binaryFile", **options)
+    name = f"'{table.table.name}'"
+    amounts = table.read().selectExpr(name, "1", "0", "0").union(stored.selectExpr(name, "0", "1", "0"))
+    nothing = table.spark.range(1, numPartitions=1).selectExpr(name, "0", "0", "0")
+    return amounts.union(sizes.selectExpr(name, "0", "0", "length")).union(nothing)
+
+
+def storage_use(store: Store) -> DataFrame:
+    """(table_name, live_rows, stored_rows, stored_bytes) of the core tables, measured now from the files that exist."""
+    names = "table_name", "live_rows", "stored_rows", "stored_bytes"
+    amounts = reduce(DataFrame.union, map(_data_files, store.core_tables)).toDF(*names)
+    use = amounts.groupBy("table_name").sum().toDF(*names)
+    return list_frame(store.spark, list_entries(use), use.schema)
+
+
 def _column_profile(table: StoredTable) -> DataFrame:
     rows = table.read()
     columns = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,9 @@ RUN_TIME = datetime(2026, 4, 1)
 def build_trends(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The trend table after a whole build."""
     data = Snapshot(spark, data_dir)
+    inputs = build.BuildInputs.from_snapshot(data)
     store = Store.working_copy(data, INSTRUMENTS, STAGING, PROGRESS, TRENDS)
-    build.build_trends(store, build.BuildInputs.from_snapshot(data), settings)
+    build.build_trends(store, inputs, settings)
     return store.trends.read()
 
 
@@ -141,7 +143,25 @@ def load_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_changed_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an incremental load did to each instrument of the trend table."""
-    return publish.reload_changed_instruments(Store.working_copy(Snapshot(spark, data_dir), STAGING, TRENDS))
+    data = Snapshot(spark, data_dir)
+    store = Store.working_copy(data, STAGING)
+    publish.add_by_instrument(store, data.trends)
+    return publish.reload_changed_instruments(store)
+
+
+def reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each table occupies once it is filled (step 1), after three loads (2) and after a reset (3)."""
+    data = Snapshot(spark, data_dir)
+    store = Store.working_copy(data)
+    for stored in store.core_tables:
+        stored.replace(data.read(stored.table))
+    filled = tables.storage_use(store)
+    for _ in range(3):
+        publish.load_trends(store)
+    loaded = tables.storage_use(store)
+    tables.reset_tables(store)
+    steps = enumerate((filled, loaded, tables.storage_use(store)), 1)
+    return reduce(DataFrame.union, [use.select(F.lit(step).alias("step"), "*") for step, use in steps])
 
 
 def trend_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:

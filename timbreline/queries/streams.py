@@ -1,79 +1,81 @@
-"""The final tables of the streaming jobs after a snapshot is fed through them, with stops in between."""
+"""The final tables of the streaming jobs after a snapshot is fed through them.
+
+``feed`` decides how the rows arrive. By default the files are streamed where they lie.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timbreline.operators.recordings import unstaged
 from timbreline.queries.defaults import SETTINGS, YEARS
 from timbreline.schemas import CORPUS, PROGRESS, SEARCH_LOG, STAGING
 from timbreline.sources.snapshot import Snapshot
 from timbreline.sources.store import Store
 from timbreline.streaming import harvest, listings, monitoring
-from timbreline.streaming.runner import backfill
+from timbreline.streaming.runner import Feed, backfill
 
 
-def stream_country_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_country_census(spark: SparkSession, data_dir: str, feed: Feed = backfill) -> DataFrame:
     """The country ranking, kept current while listings arrive."""
     data = Snapshot(spark, data_dir)
     store = Store.working_copy(data)
-    backfill(data, CORPUS, listings.track_country_ranking, store, data.candidates, SETTINGS.country_count)
+    feed(data, CORPUS, listings.track_country_ranking, store, data.candidates, SETTINGS.country_count)
     return store.table(listings.COUNTRY_RANKING).read()
 
 
-def stream_trend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trend_counts(spark: SparkSession, data_dir: str, feed: Feed = backfill) -> DataFrame:
     """Yearly counts per saved instrument, corrected when a later listing shows an earlier year."""
     data = Snapshot(spark, data_dir)
     store = Store.working_copy(data)
-    backfill(data, CORPUS, listings.track_yearly_counts, store, data.instruments, YEARS)
+    feed(data, CORPUS, listings.track_yearly_counts, store, data.instruments, YEARS)
     return store.table(listings.YEARLY_COUNTS).read()
 
 
-def stream_stratum_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stratum_sample(spark: SparkSession, data_dir: str, feed: Feed = backfill) -> DataFrame:
     """A sample of every stratum, as large as the quota of a country at its cap."""
     data = Snapshot(spark, data_dir)
     store = Store.working_copy(data)
     size = SETTINGS.largest_quota
-    backfill(data, CORPUS, listings.track_stratum_sample, store, data.candidates, data.instruments, YEARS, size)
+    feed(data, CORPUS, listings.track_stratum_sample, store, data.candidates, data.instruments, YEARS, size)
     return store.table(listings.STRATUM_SAMPLE).read()
 
 
-def stream_stage_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stage_recordings(spark: SparkSession, data_dir: str, feed: Feed = backfill) -> DataFrame:
     """The rows that arriving search answers add to staging."""
     data = Snapshot(spark, data_dir)
     store = Store.working_copy(data, STAGING)
-    backfill(data, SEARCH_LOG, harvest.stage_arriving_hits, store, YEARS)
-    return unstaged(store.staging.read(), data.staging)
+    feed(data, SEARCH_LOG, harvest.stage_arriving_hits, store, YEARS)
+    return store.staging.read(partitions={part.partition for part in store.staging.parts()} - {None})
 
 
-def stream_harvest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_harvest_progress(spark: SparkSession, data_dir: str, feed: Feed = backfill) -> DataFrame:
     """The progress table, updated from the pages being fetched."""
     data = Snapshot(spark, data_dir)
     store = Store.working_copy(data, PROGRESS, wide_counters=True)
-    backfill(data, SEARCH_LOG, harvest.track_harvest_progress, store)
+    feed(data, SEARCH_LOG, harvest.track_harvest_progress, store)
     return store.progress.read().withColumn("last_offset", F.col("last_offset").cast("int"))
 
 
-def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_health(spark: SparkSession, data_dir: str, feed: Feed = backfill) -> DataFrame:
     """Requests, failures, unreadable answers, hits and late log rows per hour."""
     data = Snapshot(spark, data_dir)
     store = Store.working_copy(data)
-    backfill(data, SEARCH_LOG, monitoring.track_request_health, store)
+    feed(data, SEARCH_LOG, monitoring.track_request_health, store)
     return store.table(monitoring.REQUEST_HEALTH).read()
 
 
-def stream_harvest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_harvest_sessions(spark: SparkSession, data_dir: str, feed: Feed = backfill) -> DataFrame:
     """Each task's working sessions."""
     data = Snapshot(spark, data_dir)
     store = Store.working_copy(data)
-    backfill(data, SEARCH_LOG, monitoring.track_sessions, store)
-    return store.table(monitoring.SESSIONS).read()
+    feed(data, SEARCH_LOG, monitoring.track_sessions, store)
+    return monitoring.read_sessions(store)
 
 
-def stream_failed_page_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failed_page_retries(spark: SparkSession, data_dir: str, feed: Feed = backfill) -> DataFrame:
     """Every failed request, with its successful retry if one came in time."""
     data = Snapshot(spark, data_dir)
     store = Store.working_copy(data)
-    backfill(data, SEARCH_LOG, monitoring.track_retries, store)
+    feed(data, SEARCH_LOG, monitoring.track_retries, store)
     return store.table(monitoring.FAILED_REQUESTS).read()

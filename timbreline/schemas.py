@@ -109,6 +109,13 @@ WIDE_PROGRESS = replace(
     schema=columns(**{f.name: BIGINT if f.dataType == INT else f.dataType for f in PROGRESS.schema}),
 )
 
+# The latest page that the progress stream has seen of each instrument. It is emptied with the progress table.
+LATEST_PAGES = Table(
+    "latest_pages",
+    columns(instrument_name=TEXT, latest=columns(fetched_at=TIMESTAMP, request_id=BIGINT, page_offset=INT)),
+    key=("instrument_name",),
+)
+
 TRENDS = Table(
     "instrument_trends",
     columns(instrument=TEXT, recording_name=TEXT, release_year=INT, country_code=TEXT),

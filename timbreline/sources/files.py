@@ -11,6 +11,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The files and folders that this process has made. Nothing else is ever removed.
+_OWN_PATHS: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -29,11 +32,16 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The alphabetically last name in a folder that matches a glob pattern, if there is one."""
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern, in alphabetical order."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")
-    matches = file_system.globStatus(location)
-    return matches[-1].getPath().getName() if matches else None
+    return [match.getPath().getName() for match in file_system.globStatus(location) or ()]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -66,6 +74,22 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     finally:
         stream.close()
     rename(spark, draft, path)
+    _OWN_PATHS.add(path)
+
+
+def new_folder(parent: str) -> str:
+    """A path with a new random name under ``parent``, for this process to write to."""
+    folder = posixpath.join(parent, uuid.uuid4().hex)
+    _OWN_PATHS.add(folder)
+    return folder
+
+
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Remove a path if this process made it with ``write_json`` or ``new_folder``, or wrote it in such a folder."""
+    if path in _OWN_PATHS or posixpath.dirname(path) in _OWN_PATHS:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        _OWN_PATHS.discard(path)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

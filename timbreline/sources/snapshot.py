@@ -8,31 +8,33 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from timbreline import schemas
-from timbreline.sources.parquet import read_parquet
+from timbreline.sources.parquet import STRICT_READ, read_parquet
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """The service's data, the lists of settings and an export of the stored tables. It is only read.
 
-    Spark fills a declared column that the files lack with nulls. With ``check_columns`` that is an error
-    instead, at the price of reading one file footer per table.
+    Spark fills a declared column that the files lack with nulls. Here that is an error instead, at
+    the price of reading one file footer per table.
     """
 
     spark: SparkSession
     folder: str
-    check_columns: bool = False
 
     def path(self, table: schemas.Table) -> str:
         """Where a table lies."""
         return posixpath.join(self.folder, f"{table.name}.parquet")
 
+    def check(self, table: schemas.Table) -> None:
+        """Raise unless the table's files have all its declared columns."""
+        found = self.spark.read.options(**STRICT_READ).parquet(self.path(table)).columns
+        if missing := set(table.schema.names) - set(found):
+            raise ValueError(f"{self.path(table)} lacks the columns {sorted(missing)}")
+
     def read(self, table: schemas.Table) -> DataFrame:
         """A table with its declared schema."""
-        if self.check_columns:
-            missing = set(table.schema.names) - set(self.spark.read.parquet(self.path(table)).columns)
-            if missing:
-                raise ValueError(f"{self.path(table)} lacks the columns {sorted(missing)}")
+        self.check(table)
         return read_parquet(self.spark, table.schema, self.path(table))
 
     @property

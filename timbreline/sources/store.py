@@ -1,35 +1,34 @@
-"""The stored tables, as Parquet folders that are written once and never changed.
+"""The stored tables, as plain Parquet folders that are written once and never changed.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist, so a failed job would
 lose the table. Here every write goes to a new folder, and a small version file then names the
-folders that make up the table. A write that fails publishes nothing, readers are never disturbed,
-and a small change does not rewrite a large table. A table has one writer at a time.
+folders that make up the table. Changes are copy on write, of the whole table or of some of its
+partitions, so a read is always a plain scan. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import operator
 import posixpath
-import uuid
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timbreline import schemas
-from timbreline.session import group_rows
 from timbreline.sources import files
 from timbreline.sources.lists import list_frame
 from timbreline.sources.parquet import Written, read_parquet, write_parquet
 from timbreline.sources.scratch import scratch_folder
 from timbreline.sources.snapshot import Snapshot
 
-# Once a table has this many folders, its small ones are merged. The latest few are left as they are,
-# because a streaming batch that is replayed has to find its labels.
-MAX_PARTS = 32
-_RECENT_PARTS = 4
+# Only a stream's latest batch is ever replayed, so a table needs to remember few labels.
+_REMEMBERED_LABELS = 16
+
+_PARTITION = "partition"
 
 Audit = Callable[[Written], None]
 
@@ -40,122 +39,156 @@ class KeyViolation(ValueError):
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table. The keys in the folder ``overrides`` hide their rows in earlier parts."""
+    """One folder of a table. Only ``swap`` puts rows into a named partition."""
 
     folder: str
     count: int | None = None
-    overrides: str | None = None
-    label: str | None = None
+    partition: str | None = None
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    generation: int = 0
+    parts: list[Part] = field(default_factory=list)
+    labels: list[str] = field(default_factory=list)
 
 
 class StoredTable:
     """One table under a store's root folder.
 
-    A write may carry a ``label``. Repeating it under the same label writes nothing and returns what
-    the first attempt wrote, which makes a replayed streaming batch harmless.
+    A write may carry a ``label``. Repeating it under the same label writes and returns nothing, which
+    makes a replayed streaming batch harmless.
+
+    Unless ``keep_superseded`` is set, a write removes the folders that it supersedes if this process
+    wrote them. Those of earlier runs are never removed, but ``unused_folders`` lists them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, table: schemas.Table) -> None:
+    def __init__(self, spark: SparkSession, root: str, table: schemas.Table, keep_superseded: bool = False) -> None:
         self.spark = spark
         self.table = table
+        self.keep_superseded = keep_superseded
         self.folder = posixpath.join(root, table.name)
         self._versions = f"{self.folder}/_versions"
 
     def version(self) -> int:
         """The number of published writes; 0 if the table does not exist."""
-        name = files.last_name(self.spark, self._versions, "*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        published = files.names(self.spark, self._versions, "*.json")
+        return int(published[-1].removesuffix(".json")) if published else 0
 
-    def parts(self) -> list[Part]:
-        """The folders that make up the table now, oldest first. No other folder is needed any more."""
-        return self._parts_at(self.version())
+    def generation(self) -> int:
+        """How often the table has been emptied or replaced as a whole."""
+        return self._current().generation
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
-        version = self.version()
-        if not version:
+    def parts(self) -> list[Part]:
+        """The folders that make up the table now, oldest first."""
+        return self._current().parts
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that are still there but no longer needed, unless a write is under way."""
+        used, unused = {part.folder for part in self.parts()}, []
+        partly_used = set(map(posixpath.dirname, used))
+        for name in files.names(self.spark, self.folder, "[0-9a-f]*"):
+            unused += [part.folder for part in self._partitions_in(name)] if name in partly_used else [name]
+        return [self._path(folder) for folder in unused if folder not in used]
+
+    def read(self, partitions: Collection[str | None] | None = None, partition_as: str | None = None) -> DataFrame:
+        """The current rows, or only those of some partitions, where None stands for the rows in none.
+
+        ``partition_as`` adds a column with the name of each row's partition.
+        """
+        current = self._current()
+        if not current.number:
             raise FileNotFoundError(f"table {self.folder} has not been created")
-        return self._rows(self._parts_at(version))
+        wanted = [part for part in current.parts if partitions is None or part.partition in partitions]
+        if paths := [self._path(part.folder) for part in wanted if part.count != 0]:
+            rows, file = read_parquet(self.spark, self.table.schema, *paths), F.col("_metadata.file_path")
+        else:
+            rows, file = list_frame(self.spark, [], self.table.schema).limit(0), F.lit("")
+        if partition_as:
+            return rows.withColumn(partition_as, F.regexp_extract(file, f"/{_PARTITION}=([^/]+)/[^/]+$", 1))
+        return rows
 
     def create(self, initial_rows: str | None = None) -> None:
         """Create the table unless it exists: empty, or starting from Parquet files that stay in place."""
         if not self.version():
-            self._publish(1, [Part(files.absolute(self.spark, initial_rows))] if initial_rows else [])
+            self._publish(_Version(), [Part(files.absolute(self.spark, initial_rows))] if initial_rows else [])
 
     def clear(self) -> None:
         """Empty the table. It stays readable, with its schema."""
-        self._publish(self.version() + 1, [])
+        current = self._current()
+        self._publish(replace(current, generation=current.generation + 1), [])
 
-    def replace(self, rows: DataFrame, label: str | None = None, audit: Audit | None = None) -> Written:
+    def replace(self, rows: DataFrame, label: str | None = None, audit: Audit | None = None) -> Written | None:
         """Make these the table's only rows. ``audit`` sees them first and can refuse them by raising."""
-        return self._write(self._conform(rows), keep_stored=False, label=label, audit=audit)
+        return self._write(rows, keep_stored=False, label=label, audit=audit)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> Written:
+    def append(self, rows: DataFrame, label: str | None = None) -> Written | None:
         """Add rows whose keys are known to be new."""
-        return self._write(self._conform(rows), label=label)
+        return self._write(rows, keep_stored=True, label=label)
 
     def insert(self, rows: DataFrame) -> Written:
         """Add rows, or none of them if any key is null, repeated or already stored."""
-        return self._write(self._conform(rows), audit=self._check_keys if self.table.unique else None)
-
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None, label: str | None = None) -> Written:
-        """Put ``rows`` in place of the stored rows with their keys, and drop the keys in ``delete``."""
-        changes = self._conform(rows)
-        if delete is not None:
-            tombstones = delete.select(*self.table.key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        return self._write(changes, overrides=True, label=label)
+        return self._write(rows, keep_stored=True, audit=self._check_keys if self.table.unique else None)
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Put ``rows`` in place of the stored rows with their keys. This rewrites the table, so it suits small ones."""
+        self.create()
+        others = self.read().join(rows, list(self.table.key), "left_anti")
+        self.replace(others.unionByName(self._conform(rows)), label)
+
+    def swap(
+        self, retired: Collection[str | None], rows: DataFrame, partition: Column, label: str | None = None
+    ) -> None:
+        """In one step, drop some partitions and add rows to those that ``partition`` names. All others stay in place.
+
+        A partition's name must not be empty, and may hold only letters, digits and hyphens.
+        """
+        current = self._current()
+        if label in current.labels:
+            return
+        with self._new_folder() as folder:
+            self._conform(rows, partition.alias(_PARTITION)).write.partitionBy(_PARTITION).parquet(folder)
+        kept = [part for part in current.parts if part.partition not in retired]
+        self._publish(current, kept + self._partitions_in(posixpath.basename(folder)), label)
 
     def _write(
-        self,
-        rows: DataFrame,
-        keep_stored: bool = True,
-        overrides: bool = False,
-        label: str | None = None,
-        audit: Audit | None = None,
-    ) -> Written:
-        version = self.version()
-        parts = self._parts_at(version)
-        for part in parts:
-            if label is not None and part.label == label:
-                return Written(self.spark, rows.schema, self._path(part.folder), part.count)
-        if not keep_stored:
-            parts = []
-        elif len(parts) >= MAX_PARTS:
-            parts = [*self._merged(parts[:-_RECENT_PARTS]), *parts[-_RECENT_PARTS:]]
-        written = write_parquet(rows, self._new_folder())
-        if audit:
-            audit(written)
-        keys = written.name if overrides and written.count else None
-        if overrides and not self.table.unique and written.count > group_rows(self.spark):
-            # Many rows share few keys here. Stored apart, the keys are small enough for readers to broadcast.
-            keys = self._write_keys(written.rows)
-        self._publish(version + 1, [*parts, Part(written.name, written.count, keys, label)])
+        self, rows: DataFrame, keep_stored: bool, label: str | None = None, audit: Audit | None = None
+    ) -> Written | None:
+        current = self._current()
+        if label in current.labels:
+            return None
+        with self._new_folder() as folder:
+            written = write_parquet(self._conform(rows), folder)
+            if audit:
+                audit(written)
+        part = Part(written.name, written.count)
+        if keep_stored:
+            self._publish(current, [*current.parts, part], label)
+        else:
+            self._publish(replace(current, generation=current.generation + 1), [part], label)
         return written
 
-    def _write_keys(self, rows: DataFrame) -> str:
-        return write_parquet(rows.select(*self.table.key).distinct(), self._new_folder()).name
-
-    def _merged(self, parts: list[Part]) -> list[Part]:
-        """The same rows in fewer parts. A part that is larger than all later ones together is not rewritten."""
-        first, *later = parts
-        if not later:
-            return parts
-        if first.count is None or first.count > sum(part.count for part in later):
-            return [first, *self._merged(later)]
-        written = write_parquet(self._rows(parts), self._new_folder())
-        overriding = [self._path(part.overrides) for part in parts if part.overrides]
-        keys = self._write_keys(read_parquet(self.spark, self.table.schema, *overriding)) if overriding else None
-        return [Part(written.name, written.count, keys)]
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    @contextmanager
+    def _new_folder(self) -> Iterator[str]:
+        folder = files.new_folder(self.folder)
+        try:
+            yield folder
+        except Exception:
+            files.remove_if_own(self.spark, folder)
+            raise
+
+    def _partitions_in(self, name: str) -> list[Part]:
+        found = files.names(self.spark, self._path(name), f"{_PARTITION}=*")
+        return [Part(f"{name}/{folder}", partition=folder.partition("=")[2]) for folder in found]
+
+    def _conform(self, rows: DataFrame, *more: Column) -> DataFrame:
         values = {**self.table.defaults, **{name: f"`{name}`" for name in rows.columns}}
-        return rows.selectExpr(
-            *[
-                f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
-                for field in self.table.schema
-            ]
-        )
+        casts = [
+            F.expr(f"CAST({values.get(column.name, 'NULL')} AS {column.dataType.simpleString()}) AS {column.name}")
+            for column in self.table.schema
+        ]
+        return rows.select(*casts, *more)
 
     def _check_keys(self, written: Written) -> None:
         key = self.table.key
@@ -165,47 +198,35 @@ class StoredTable:
         if example is not None:
             raise KeyViolation(f"null or repeated key in {self.table.name}: {example.asDict()}")
 
-    def _rows(self, parts: list[Part]) -> DataFrame:
-        parts = [part for part in parts if part.count != 0 or part.overrides]
-        if not parts:
-            return list_frame(self.spark, [], self.table.schema).limit(0)
-        if any(part.overrides for part in parts):
-            return self._newest_rows(parts)
-        return read_parquet(self.spark, self.table.schema, *[self._path(part.folder) for part in parts])
-
-    def _newest_rows(self, parts: list[Part]) -> DataFrame:
-        key, schema = self.table.key, schemas.columns(self.table.schema, _deleted=schemas.BOOLEAN)
-        folder_name = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
-
-        def numbered(folders: list[str | None]) -> DataFrame:
-            # Initial rows from elsewhere match no name. They get 0, and they are indeed the oldest.
-            rows = read_parquet(self.spark, schema, *[self._path(folder) for folder in folders if folder])
-            return rows.withColumn("_part", F.array_position(F.lit(folders), folder_name))
-
-        stored = numbered([part.folder for part in parts]).alias("stored")
-        overriding = numbered([part.overrides for part in parts])
-        newest = overriding.groupBy(*key).agg(F.max("_part").alias("_part")).alias("newest")
-        hidden = [F.col(f"stored.{name}") == F.col(f"newest.{name}") for name in key]
-        hidden.append(F.col("stored._part") < F.col("newest._part"))
-        return stored.join(newest, hidden, "left_anti").where("_deleted IS NULL").drop("_deleted", "_part")
-
-    def _parts_at(self, version: int) -> list[Part]:
-        entries = files.read_json(self.spark, self._version_file(version))["parts"] if version else []
-        return [Part(**entry) for entry in entries]
-
-    def _publish(self, version: int, parts: list[Part]) -> None:
-        contents = {"schema": self.table.schema.simpleString(), "parts": [asdict(part) for part in parts]}
-        files.write_json(self.spark, self._version_file(version), contents)
+    def _current(self) -> _Version:
+        number = self.version()
+        if not number:
+            return _Version()
+        stored = files.read_json(self.spark, self._version_file(number))
+        if any(entry.get("overrides") for entry in stored["parts"]):
+            raise ValueError(f"{self.folder} holds unmerged changes of timbreline 0.1; export it with that version")
+        parts = [Part(entry["folder"], entry["count"], entry.get("partition")) for entry in stored["parts"]]
+        return _Version(number, stored.get("generation", 0), parts, stored.get("labels", []))
+
+    def _publish(self, base: _Version, parts: list[Part], label: str | None = None) -> None:
+        labels = [*base.labels, label][-_REMEMBERED_LABELS:] if label else base.labels
+        version = replace(base, number=base.number + 1, parts=parts, labels=labels)
+        files.write_json(self.spark, self._version_file(version.number), asdict(version))
+        if self.keep_superseded:
+            return
+        files.remove_if_own(self.spark, self._version_file(base.number))
+        partly_used = {posixpath.dirname(part.folder) for part in parts}
+        for part in set(base.parts) - set(parts):
+            parent = posixpath.dirname(part.folder)
+            was_last = part.partition is not None and parent not in partly_used
+            files.remove_if_own(self.spark, self._path(parent if was_last else part.folder))
 
     def _version_file(self, version: int) -> str:
         return f"{self._versions}/{version:010d}.json"
 
-    def _new_folder(self) -> str:
-        return f"{self.folder}/{uuid.uuid4().hex}"
-
     def _path(self, folder: str) -> str:
         """Folders of the table's own are named relative to it, so that a store can be moved."""
-        return folder if "/" in folder else f"{self.folder}/{folder}"
+        return folder if ":" in folder else f"{self.folder}/{folder}"
 
 
 class Store:
@@ -213,11 +234,15 @@ class Store:
 
     Its progress counters are 64-bit, as unsampled harvests need. Without ``wide_counters`` they are
     32-bit, as in a snapshot; such a store can later be opened with wide ones, but not the other way.
+    Set ``keep_superseded`` if tables are read while they are being replaced.
     """
 
-    def __init__(self, spark: SparkSession, root: str, wide_counters: bool = True) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, wide_counters: bool = True, keep_superseded: bool = False
+    ) -> None:
         self.spark = spark
         self.root = root
+        self.keep_superseded = keep_superseded
         self.instruments = self.table(schemas.INSTRUMENTS)
         self.staging = self.table(schemas.STAGING)
         self.progress = self.table(schemas.WIDE_PROGRESS if wide_counters else schemas.PROGRESS)
@@ -229,18 +254,24 @@ class Store:
         """A scratch store in which the given tables start with the snapshot's rows and types."""
         store = cls(snapshot.spark, scratch_folder(snapshot.spark, "store"), wide_counters)
         for table in tables:
+            snapshot.check(table)
             store.table(table).create(initial_rows=snapshot.path(table))
         return store
 
     def table(self, table: schemas.Table) -> StoredTable:
         """Any table of this store, whether or not it exists yet."""
-        return StoredTable(self.spark, self.root, table)
+        return StoredTable(self.spark, self.root, table, self.keep_superseded)
 
     def create_tables(self) -> None:
         """Create those of the four core tables that are absent."""
         for table in self.core_tables:
             table.create()
 
+    def unused_folders(self) -> list[str]:
+        """The ``unused_folders`` of all tables under the root."""
+        tables = [schemas.Table(name, schemas.columns()) for name in files.names(self.spark, self.root, "[a-z]*")]
+        return [folder for table in map(self.table, tables) if table.version() for folder in table.unused_folders()]
+
     def create_views(self) -> None:
         """Let Spark SQL see the core tables, as they are now, under their names."""
         for table in self.core_tables:

@@ -8,23 +8,13 @@ from pyspark.sql import functions as F
 from timbreline import schemas
 from timbreline.functions.arrays import length
 from timbreline.operators.answers import stageable_hits
-from timbreline.operators.groups import first_per_key
-from timbreline.schemas import BIGINT, BOOLEAN, INT, TEXT, TIMESTAMP, Table, columns
+from timbreline.operators.recordings import unstaged
 from timbreline.settings import YearRange
+from timbreline.sources.lists import list_entries
+from timbreline.sources.scratch import broadcast_if_small
 from timbreline.sources.search_log import HIT_ORDER, each_request_once, usable_pages
 from timbreline.sources.store import Store
-from timbreline.streaming.runner import StreamJob
-
-# Every hit that the stream has put into staging, with its place in the order of fetching.
-STREAMED_HITS = Table(
-    "streamed_hits",
-    columns(schemas.STAGING.schema, fetched_at=TIMESTAMP, request_id=BIGINT, list_pos=INT, replaces=BOOLEAN),
-)
-
-_PAGE = columns(fetched_at=TIMESTAMP, request_id=BIGINT, page_offset=INT)
-
-# Per batch and instrument: the hits received, and the latest page.
-PAGE_TALLIES = Table("page_tallies", columns(instrument_name=TEXT, hits=BIGINT, latest=_PAGE))
+from timbreline.streaming.runner import StreamJob, batch_number
 
 
 def _instrument_pages(log: DataFrame) -> DataFrame:
@@ -34,45 +24,58 @@ def _instrument_pages(log: DataFrame) -> DataFrame:
 def stage_arriving_hits(log: DataFrame, store: Store, years: YearRange) -> StreamJob:
     """Stage the first-fetched hit of every key that staging lacks.
 
-    A hit that arrives late but was fetched earlier replaces the row that this stream staged. Rows
-    that it did not stage never change. ``STREAMED_HITS`` tells the two apart.
+    The state holds each key's winning hit, and the key's row lies in the partition of the batch that first
+    showed it. A hit that arrives late but was fetched earlier rewrites only that partition. So rows that
+    another job has stored or rewritten never change, and of those only the keys are read.
     """
-    journal = store.table(STREAMED_HITS)
-    journal.create()
-    key, order = list(schemas.STAGING.key), F.struct(*HIT_ORDER)
+    key = list(schemas.STAGING.key)
+    values = [name for name in schemas.STAGING.schema.names if name not in key]
+    winners = (
+        stageable_hits(_instrument_pages(log), years)
+        # What the state knows of staging ends when that is emptied or replaced.
+        .withColumns({"generation": F.lit(store.staging.generation()).cast("bigint"), "batch": batch_number()})
+        .groupBy(F.struct("generation", *key).alias("key"))
+        .agg(
+            F.min(F.struct(*HIT_ORDER, "batch", F.struct(*values).alias("values"))).alias("winner"),
+            F.concat(F.lit("batch-"), F.min("batch")).alias("home"),
+            F.max("batch").alias("batch"),
+        )
+        .where(F.col("winner.batch") == F.col("batch"))
+        .select("key.*", "winner.values", "home", (F.col("home") == F.concat(F.lit("batch-"), "batch")).alias("is_new"))
+    )
 
     def merge(batch: DataFrame, label: str) -> None:
-        hits, keys = first_per_key(batch, key, HIT_ORDER), batch.select(*key).distinct()
-        # Both tables are narrowed to the batch's keys where they lie, so a small batch shuffles little.
-        ours = journal.read().join(keys, key, "left_semi").groupBy(*key).agg(F.min(order).alias("held_by"))
-        staged = store.staging.read().join(keys, key, "left_semi").select(*key, F.lit(True).alias("replaces"))
-        contested = hits.join(ours, key, "left").join(staged, key, "left")
-        winners = journal.append(contested.where(F.col("replaces").isNull() | (order < F.col("held_by"))), label=label)
-        store.staging.append(winners.rows.where("replaces IS NULL"), label=f"{label}:new")
-        store.staging.upsert(winners.rows.where("replaces"), label=f"{label}:earlier")
+        homes = list_entries(batch.groupBy("home", "is_new").count())
+        size, revised = sum(count for _, _, count in homes), {home for home, is_new, _ in homes if not is_new}
+        added = unstaged(batch.where("is_new"), store.staging.read(partitions=[None]), size)
+        corrections = broadcast_if_small(batch.where("NOT is_new").select(*key, "values"), size)
+        stored = store.staging.read(revised, partition_as="home").join(corrections, key, "left")
+        corrected = stored.select(*key, F.coalesce("values", F.struct(*values)), "home")
+        rows = added.select(*key, "values", "home").union(corrected)
+        store.staging.swap(revised, rows.select("*", "values.*"), F.col("home"), label)
 
-    return StreamJob(STREAMED_HITS.name, stageable_hits(_instrument_pages(log), years), store, merge)
+    return StreamJob("first_hits", winners, store, merge, mode="update", growing_state=True)
 
 
 def track_harvest_progress(log: DataFrame, store: Store) -> StreamJob:
     """Add arriving pages to their instrument's progress row, and point it at the latest page fetched."""
-    tallies = store.table(PAGE_TALLIES)
-    tallies.create()
+    latest_pages = store.table(schemas.LATEST_PAGES)
+    latest_pages.create()
     pages = _instrument_pages(log).select(
         "request_id",
         "instrument_name",
         length("hits").alias("hits"),
-        F.struct(*_PAGE.names).alias("latest"),
+        F.struct("fetched_at", "request_id", "page_offset").alias("latest"),
     )
 
     def upsert(batch: DataFrame, label: str) -> None:
-        newest = F.max("latest").alias("latest")
-        arrived = tallies.append(batch.groupBy("instrument_name").agg(F.sum("hits").alias("hits"), newest), label=label)
-        stored = store.progress.read().withColumn("is_stored", F.lit(True))
+        seen = latest_pages.read().union(batch.select("instrument_name", "latest"))
+        latest_pages.replace(seen.groupBy("instrument_name").agg(F.max("latest").alias("latest")), label)
         progress = (
-            arrived.rows.drop("latest")
-            .join(tallies.read().groupBy("instrument_name").agg(newest), "instrument_name")
-            .join(stored, "instrument_name", "left")
+            batch.groupBy("instrument_name")
+            .agg(F.sum("hits").alias("hits"))
+            .join(latest_pages.read(), "instrument_name")
+            .join(store.progress.read().withColumn("is_stored", F.lit(True)), "instrument_name", "left")
             .select(
                 "instrument_name",
                 (F.coalesce("recordings_fetched", F.lit(0)) + F.col("hits")).alias("recordings_fetched"),
@@ -81,6 +84,6 @@ def track_harvest_progress(log: DataFrame, store: Store) -> StreamJob:
                 F.col("latest.fetched_at").alias("last_updated"),
             )
         )
-        store.progress.upsert(progress, label=label)
+        store.progress.upsert(progress, label)
 
-    return StreamJob(PAGE_TALLIES.name, each_request_once(pages), store, upsert, growing_state=True)
+    return StreamJob("page_tallies", each_request_once(pages), store, upsert, growing_state=True)

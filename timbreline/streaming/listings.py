@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timbreline import schemas
 from timbreline.operators.census import country_totals, rank_countries
 from timbreline.operators.changes import valid_credits
+from timbreline.operators.numbering import range_starts, with_position
 from timbreline.operators.recordings import describe, is_valid
 from timbreline.operators.strata import STRATUM, stratum_hits
 from timbreline.schemas import BIGINT, BOOLEAN, INT, TEXT, Table, columns
 from timbreline.settings import YearRange
 from timbreline.sources.store import Store
-from timbreline.streaming.runner import StreamJob
+from timbreline.streaming.runner import StreamJob, batch_number
 
 COUNTRY_RANKING = Table("country_ranking", columns(country_code=TEXT, total=BIGINT, country_rank=INT, selected=BOOLEAN))
 
@@ -23,6 +24,9 @@ STRATUM_SAMPLE = Table(
     "stratum_sample", columns(country_code=TEXT, instrument_name=TEXT, sample_pos=INT, recording_id=TEXT)
 )
 
+# Leading hex digits of the hash by which the contenders of one stratum are spread over tasks.
+_LOT_RANGE_DIGITS = 2
+
 
 def track_country_ranking(listings: DataFrame, store: Store, candidates: DataFrame, selected: int) -> StreamJob:
     """Keep ``COUNTRY_RANKING`` current. The state is one counter per country."""
@@ -39,25 +43,26 @@ def track_country_ranking(listings: DataFrame, store: Store, candidates: DataFra
 def track_yearly_counts(listings: DataFrame, store: Store, instruments: DataFrame, years: YearRange) -> StreamJob:
     """Keep ``YEARLY_COUNTS`` current, counting each recording once per instrument, in its earliest year.
 
-    The state holds the distinct years of each recording and instrument, each stamped with the batch
-    that first showed it. That tells a batch both the year that was counted so far and the right one.
+    There is one state per recording and instrument: for each year, the batch that first showed it. That
+    tells a batch both the year that was counted so far and the right one, and it never grows.
     """
     counts = store.table(YEARLY_COUNTS)
     counts.create()
-    key = schemas.STAGING.key
-    earlier = F.filter("seen", lambda sighting: sighting["batch_time"] != F.col("batch_time"))
+    first_batches = [f"min(if(release_year = {year}, batch, NULL))" for year in range(years.first, years.last + 1)]
+
+    def least_year(shown_before: Column) -> Column:
+        place = F.array_position(F.transform("first_batches", lambda number: number < shown_before), True)
+        return (F.nullifzero(place) + years.first - 1).cast("int")
+
     moves = (
         valid_credits(listings, years, instruments)
-        .select(*key, "release_year")
-        .distinct()
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*key)
-        .agg(F.collect_list(F.struct("release_year", "batch_time")).alias("seen"))
-        .withColumn("batch_time", F.current_timestamp())
+        .select(*schemas.STAGING.key, "release_year", batch_number().alias("batch"))
+        .groupBy(*schemas.STAGING.key)
+        .agg(F.expr(f"array({', '.join(first_batches)}) AS first_batches"), F.max("batch").alias("batch"))
         .select(
             "instrument_name",
-            F.array_min("seen.release_year").alias("to_year"),
-            F.array_min(earlier["release_year"]).alias("from_year"),
+            least_year(F.col("batch") + 1).alias("to_year"),
+            least_year(F.col("batch")).alias("from_year"),
         )
     )
 
@@ -86,14 +91,16 @@ def track_stratum_sample(
     sample.create()
     member = [*STRATUM, "recording_id"]
     lot = F.md5(F.concat_ws(":", *member))
-    position = F.row_number().over(Window.partitionBy(*STRATUM).orderBy(lot, "recording_id"))
 
     def merge(batch: DataFrame, label: str) -> None:
         stored = sample.read()
         bars = stored.where(F.col("sample_pos") == size).select(*STRATUM, lot.alias("bar"))
         contenders = batch.join(bars, list(STRATUM), "left").where(F.col("bar").isNull() | (lot <= F.col("bar")))
         merged = stored.select(*member).union(contenders.select(*member)).distinct()
-        sample.replace(merged.withColumn("sample_pos", position).where(F.col("sample_pos") <= size), label=label)
+        drawn = merged.withColumns({"lot": lot, "lot_range": F.substring(lot, 1, _LOT_RANGE_DIGITS)})
+        starts = range_starts(drawn, STRATUM, "lot_range").where(F.col("range_start") < size)
+        placed = with_position(drawn, starts, STRATUM, "lot_range", ["lot", "recording_id"], "place")
+        sample.replace(placed.where(F.col("place") < size).withColumn("sample_pos", F.col("place") + 1), label=label)
 
     hits = stratum_hits(describe(listings, years).where(is_valid()), candidates, instruments)
     return StreamJob(STRATUM_SAMPLE.name, hits.select(*member), store, merge)

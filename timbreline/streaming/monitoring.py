@@ -9,21 +9,23 @@ from pyspark.sql import functions as F
 
 from timbreline.functions.arrays import length
 from timbreline.schemas import BIGINT, BOOLEAN, INT, TEXT, TIMESTAMP, Table, columns
+from timbreline.sources.lists import list_entries
 from timbreline.sources.search_log import each_request_once, parse_answers, request_failed
-from timbreline.sources.store import Store
+from timbreline.sources.store import Store, StoredTable
 from timbreline.streaming.runner import StreamJob
 
+MAX_SESSION_GAP = timedelta(minutes=5)
+
 REQUEST_HEALTH = Table(
     "request_health",
     columns(hour_start=TIMESTAMP, requests=BIGINT, failed=BIGINT, unreadable=BIGINT, hits=BIGINT, late=BIGINT),
     key=("hour_start",),
 )
 
+# Sessions, cut at midnight so that each day is a partition of its own.
 SESSIONS = Table(
-    "harvest_sessions",
+    "daily_sessions",
     columns(task_id=BIGINT, session_start=TIMESTAMP, session_end=TIMESTAMP, requests=BIGINT, failed=BIGINT),
-    key=("task_id",),
-    unique=False,
 )
 
 # What makes one request a repeat of another.
@@ -46,8 +48,18 @@ def _slot(width: timedelta) -> Column:
     return F.window("fetched_at", f"{width // timedelta(microseconds=1)} microseconds")["start"]
 
 
+def _day(time: Column) -> Column:
+    """The name of the partition that a time belongs to."""
+    return time.cast("date").cast("string")
+
+
+def _days(rows: DataFrame, *times: Column) -> set[str]:
+    """The partitions that any of these times of any row belongs to."""
+    return {day for (day,) in list_entries(rows.select(F.explode(F.array(*map(_day, times)))).distinct())}
+
+
 def track_request_health(log: DataFrame, store: Store, late_after: timedelta = timedelta(minutes=10)) -> StreamJob:
-    """Keep ``REQUEST_HEALTH`` current. A batch rewrites only the hours that it touches."""
+    """Keep ``REQUEST_HEALTH`` current. A batch recounts only the hours that it touches."""
     health = store.table(REQUEST_HEALTH)
     health.create()
     requests = parse_answers(log).select(
@@ -74,14 +86,14 @@ def track_request_health(log: DataFrame, store: Store, late_after: timedelta = t
     return StreamJob(REQUEST_HEALTH.name, hours, store, upsert, mode="update", growing_state=True)
 
 
-def merge_sessions(spans: DataFrame, max_gap: timedelta) -> DataFrame:
+def merge_sessions(spans: DataFrame, max_gap: timedelta, *within: str) -> DataFrame:
     """Join the rows of ``SESSIONS`` shape that overlap or lie at most ``max_gap`` apart."""
-    in_order = Window.partitionBy("task_id").orderBy("session_start", "session_end")
+    in_order = Window.partitionBy("task_id", *within).orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("opens", F.col("session_start") > reached + max_gap)
         .withColumn("session", F.count_if("opens").over(in_order))
-        .groupBy("task_id", "session")
+        .groupBy("task_id", *within, "session")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
@@ -92,24 +104,31 @@ def merge_sessions(spans: DataFrame, max_gap: timedelta) -> DataFrame:
     )
 
 
-def track_sessions(log: DataFrame, store: Store, max_gap: timedelta = timedelta(minutes=5)) -> StreamJob:
+def read_sessions(store: Store, max_gap: timedelta = MAX_SESSION_GAP) -> DataFrame:
+    """The sessions that ``track_sessions`` has found, joined again across midnight."""
+    return merge_sessions(store.table(SESSIONS).read(), max_gap)
+
+
+def track_sessions(log: DataFrame, store: Store, max_gap: timedelta = MAX_SESSION_GAP) -> StreamJob:
     """Keep ``SESSIONS`` current, joining two sessions when a late request closes the gap between them.
 
     Requests within one slot as wide as the gap always share a session. They are summed per slot
-    first, so even the busiest task brings only one row per slot to the merge.
+    first, so even the busiest task brings only one row per slot to the merge. A batch reads and rewrites
+    only the days that it has requests of.
     """
     sessions = store.table(SESSIONS)
     sessions.create()
 
     def merge(batch: DataFrame, label: str) -> None:
-        spans = batch.groupBy("task_id", "slot").agg(
+        spans = batch.groupBy("task_id", "slot", _day(F.col("fetched_at")).alias("day")).agg(
             F.min("fetched_at").alias("session_start"),
             F.max("fetched_at").alias("session_end"),
             F.count("*").alias("requests"),
             F.count_if("failed").alias("failed"),
         )
-        touched = sessions.read().join(batch.select("task_id").distinct(), "task_id", "left_semi")
-        sessions.upsert(merge_sessions(touched.unionByName(spans.drop("slot")), max_gap), label=label)
+        days = _days(batch, F.col("fetched_at"))
+        known = sessions.read(days, partition_as="day").unionByName(spans.drop("slot"))
+        sessions.swap(days, merge_sessions(known, max_gap, "day").hint("rebalance", "day"), F.col("day"), label)
 
     requests = log.select(
         "request_id", "task_id", "fetched_at", _slot(max_gap).alias("slot"), request_failed().alias("failed")
@@ -145,17 +164,26 @@ def track_retries(log: DataFrame, store: Store, patience: timedelta = timedelta(
     """Keep ``FAILED_REQUESTS`` current: every failure, with its first successful repeat within ``patience``.
 
     A failure is listed at once, and completed whenever its retry arrives. Time is cut into slots as
-    wide as the patience, and a batch matches again only the questions and slots that it touches.
+    wide as the patience, and a batch matches again only the questions and slots that it touches. Both
+    tables have a partition per day, and it reads only the days of those slots.
     """
+    if patience > timedelta(days=1):
+        raise ValueError("a retry has to come within a day")
     journal, failures = store.table(ATTEMPTS), store.table(FAILED_REQUESTS)
     journal.create()
     failures.create()
 
     def match(batch: DataFrame, label: str) -> None:
-        arrived = journal.append(batch.distinct(), label=label).rows
-        touched = _in_their_slots(arrived, patience).select("question", "slot").distinct()
-        nearby = _in_their_slots(journal.read(), patience).join(touched, touched.columns, "left_semi")
-        failures.upsert(_match_retries(nearby, patience).distinct(), label=label)
+        def store_by_day(table: StoredTable, retired: set[str], rows: DataFrame) -> None:
+            dated = rows.withColumn("day", _day(F.col("fetched_at")))
+            table.swap(retired, dated.hint("rebalance", "day"), F.col("day"), label)
+
+        store_by_day(journal, set(), batch.distinct())
+        days = _days(batch, *[F.col("slot") + steps * patience for steps in (-1, 0, 1, 2)])
+        touched = _in_their_slots(batch, patience).select("question", "slot").distinct()
+        nearby = _in_their_slots(journal.read(days), patience).join(touched, touched.columns, "left_semi")
+        matched = _match_retries(nearby, patience).distinct()
+        store_by_day(failures, days, failures.read(days).join(matched, "request_id", "left_anti").unionByName(matched))
 
     attempts = parse_answers(log).select(
         F.struct(*_QUESTION.names).alias("question"),

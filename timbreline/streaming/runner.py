@@ -4,26 +4,30 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from timbreline import schemas
-from timbreline.session import configured, task_count
+from timbreline.session import configured
 from timbreline.sources import files
 from timbreline.sources.parquet import STRICT_READ
-from timbreline.sources.scratch import shared_folder
 from timbreline.sources.snapshot import Snapshot
 from timbreline.sources.store import Store
 
 # Takes a batch and the label under which to write it; see ``StoredTable``.
 BatchHandler = Callable[[DataFrame, str], None]
 
+# Runs a job over a table of a snapshot, with the arguments of ``backfill``.
+Feed = Callable[..., None]
+
 DEFAULT_BATCH_BYTES = 8 << 30
 
-_ROWS_PER_STATE_PARTITION = 25_000
+_BATCH_PROPERTY = "timbreline.batch"
 
 # Since no row is ever too late, state per request or recording is never dropped. It must not be on the heap.
 _STATE_ON_DISK = {
@@ -45,6 +49,16 @@ def read_arrivals(
     return spark.readStream.schema(table.schema).options(**options, **STRICT_READ).parquet(folder)
 
 
+def batch_number() -> Column:
+    """In the stream of a ``StreamJob``: the number of the batch that brings a row, also when it is replayed."""
+
+    @F.arrow_udf("bigint")
+    def number_of(rows: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty(_BATCH_PROPERTY)), len(rows))
+
+    return number_of.asNondeterministic()(F.lit(True))
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream whose batches a handler applies to a store.
@@ -79,6 +93,7 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
 
     def _apply(self, batch: DataFrame, number: int) -> None:
+        self.stream.sparkSession.sparkContext.setLocalProperty(_BATCH_PROPERTY, str(number))
         # Counting runs the batch to its end, which Spark's own state needs even if every write is skipped.
         try:
             if batch.persist().count():
@@ -87,25 +102,15 @@ class StreamJob:
             batch.unpersist()
 
 
-def backfill(
-    snapshot: Snapshot, table: schemas.Table, job_for: Callable[..., StreamJob], *arguments: object, deliveries: int = 3
-) -> None:
+def backfill(snapshot: Snapshot, table: schemas.Table, job_for: Callable[..., StreamJob], *arguments: object) -> None:
     """Feed a snapshot's table through ``job_for(stream, *arguments)``, a job that has not run before.
 
-    The rows are dealt at random into deliveries. The job is stopped after each one and resumed from
-    its checkpoint for the next, as it would be on a schedule.
+    The files are read where they lie. A batch holds whole files, and no more than half of the table
+    unless one file does.
     """
-    spark, rows = snapshot.spark, snapshot.read(table)
-    with files.temporary_folder(spark, shared_folder(spark), "timbreline-backfill") as folder:
-        dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-        dealt.write.partitionBy("delivery").parquet(f"{folder}/pending")
-        inbox = files.make_temporary_folder(spark, folder, "inbox")
-        job = job_for(read_arrivals(spark, table, inbox), *arguments)
-        if job.growing_state:
-            # Every state partition costs a commit per batch, so a small table gets few.
-            job = replace(job, state_partitions=min(task_count(spark), 1 + rows.count() // _ROWS_PER_STATE_PARTITION))
-        for number in range(deliveries):
-            delivery = f"{folder}/pending/delivery={number}"
-            if files.exists(spark, delivery):
-                files.rename(spark, delivery, f"{inbox}/{number}")
-                job.catch_up()
+    spark = snapshot.spark
+    snapshot.check(table)
+    batch_bytes = min(DEFAULT_BATCH_BYTES, 1 + files.size(spark, snapshot.path(table)) // 2)
+    # Only as a pattern can the path of a stream name a single file too.
+    pattern = f"{snapshot.folder}/{{{table.name}}}.parquet"
+    job_for(read_arrivals(spark, table, pattern, batch_bytes), *arguments).catch_up()
