@@ -137,6 +137,19 @@ def test_a_crowd_of_similar_titles_is_tiled_without_loss(spark):
     _assert_nearly_all_pairs(tiled, set(_similar_by_hand([(1, titles)])))
 
 
+def test_unrelated_titles_do_not_change_which_pairs_are_found(spark):
+    draw = random.Random(5)
+    unrelated = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=16)) for _ in range(5200)]
+    twins = [title + ending for title in unrelated[:200] for ending in ("", " live")]
+
+    def pairs(titles):
+        rows = frame(spark, schemas.CORPUS, [listing(rank, title=title, artist=1) for rank, title in enumerate(titles)])
+        return set(similar_titles(rows, miss_rate=0.3).collect())
+
+    alone = pairs(twins)
+    assert 100 < len(alone) < 200 and pairs(twins + unrelated[200:]) == alone
+
+
 def _edit_distance(first, second):
     above = list(range(len(second) + 1))
     for row, letter in enumerate(first, 1):

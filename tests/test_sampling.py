@@ -3,6 +3,7 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import odd_rows
 from tests.rows import SETTINGS, bag, frame, listing, plain_year
@@ -10,6 +11,7 @@ from timbreline import schemas
 from timbreline.operators import allocation, sampling
 from timbreline.operators.census import top_countries
 from timbreline.operators.recordings import dedup_recordings
+from timbreline.session import GROUP_ROWS_SETTING
 from timbreline.sources.lists import country_list, list_frame
 
 THREE = [("a", None, 1), ("b", None, 2), ("c", None, 3)]
@@ -53,6 +55,18 @@ def test_sample_is_exact_when_the_first_reach_falls_short(odd_data, monkeypatch)
     _assert_sample_is_exact(odd_data, replace(SETTINGS, page_size=20, country_cap=7))
 
 
+def test_no_task_holds_a_whole_stratum_even_without_a_cap(spark):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, "100")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    corpus = frame(session, schemas.CORPUS, [listing(rank, instruments=["a"]) for rank in range(6000)])
+    countries, instruments = top_countries(corpus, country_list(session), 1), frame(session, schemas.INSTRUMENTS, THREE)
+    everything = replace(SETTINGS, page_size=10, sample_ratio=3, country_cap=10**9)
+    sample = sampling.stratified_sample(corpus, countries, instruments, everything)
+    task_rows = [count for _, count in sample.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(task_rows) == 6000 and max(task_rows) < 2000
+
+
 @pytest.mark.parametrize(
     "total, ratio, expected",
     [(0, 0.1, []), (9, 0.1, [(1, 1)]), (309, 0.1, [(30, 1)]), (310, 0.1, [(31, 2)]), (100, 0.29, [(28, 1)])]

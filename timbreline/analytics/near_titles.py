@@ -1,8 +1,8 @@
 """An artist's nearly equal titles, found by MinHash bands and then checked exactly.
 
-Two titles are compared only if they agree on all hashes of some band. The more titles an artist
-has, the longer and the more numerous its bands: longer ones keep chance collisions rare, and more of
-them keep the chance of finding a true pair (Leskovec et al., "Mining of Massive Datasets", ch. 3).
+Two titles are compared only if they agree on all hashes of some band (Leskovec et al., "Mining of
+Massive Datasets", ch. 3). All titles get the same bands, by default 22 of five hashes each, so whether
+a pair is found depends on its two titles alone.
 """
 
 from __future__ import annotations
@@ -16,40 +16,26 @@ from pyspark.sql import functions as F
 
 from timbreline.functions.arrays import evaluated_once
 from timbreline.functions.text import clean_title, trigrams
-from timbreline.operators.groups import with_group_totals
 from timbreline.session import task_count
 from timbreline.sources.scratch import materialize
 
-# A band grows by one hash each time the artist's titles grow by this factor.
-_GROWTH_PER_HASH = 8
-
 # The members of a bucket are compared in tiles of about this many by this many, each in any task.
 TILE_TITLES = 256
 
-_TITLES_PER_TASK = 10_000
-
 
-def _band_keys(gram_hashes: Column, band_length: Column, threshold: float, miss_rate: float) -> Column:
+def _band_keys(gram_hashes: Column, band_length: int, threshold: float, miss_rate: float) -> Column:
     """One key per band: as many bands as leave a pair at the threshold only ``miss_rate`` to be missed."""
+    bands = math.ceil(math.log(miss_rate) / math.log1p(-(min(threshold, 0.999) ** band_length)))
+    multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, band_length), dtype=np.uint64) | np.uint64(1)
 
     @F.arrow_udf("array<bigint>")
-    def keys_of(grams: pa.Array, lengths: pa.Array) -> pa.Array:
-        lengths = lengths.to_numpy()
-        bands = np.ceil(math.log(miss_rate) / np.log1p(-(min(threshold, 0.999) ** lengths))).astype(np.int32)
-        offsets = np.concatenate([[0], bands.cumsum()]).astype(np.int32)
-        keys = np.zeros(offsets[-1], dtype=np.uint64)
-        for hashes_per_band in np.unique(lengths):
-            rows = np.flatnonzero(lengths == hashes_per_band)
-            titles = grams.take(rows)
-            values, starts = titles.flatten().to_numpy().view(np.uint64), titles.offsets.to_numpy()[:-1]
-            shape = (bands[rows[0]], hashes_per_band)
-            multipliers = np.random.default_rng(0).integers(0, 2**64, shape, dtype=np.uint64) | np.uint64(1)
-            for band, band_multipliers in enumerate(multipliers):
-                least = (np.minimum.reduceat(values * multiplier, starts) for multiplier in band_multipliers)
-                keys[offsets[rows] + band] = sum(least)
-        return pa.ListArray.from_arrays(offsets, keys.view(np.int64))
+    def keys_of(grams: pa.Array) -> pa.Array:
+        values, starts = grams.flatten().to_numpy().view(np.uint64), grams.offsets.to_numpy()[:-1]
+        keys = [sum(np.minimum.reduceat(values * multiplier, starts) for multiplier in band) for band in multipliers]
+        offsets = bands * np.arange(len(grams) + 1, dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.column_stack(keys).ravel().view(np.int64))
 
-    return keys_of(gram_hashes, band_length)
+    return keys_of(gram_hashes)
 
 
 def _bucket_mates(members: DataFrame, tile_titles: int, tasks: int) -> DataFrame:
@@ -86,22 +72,25 @@ def _bucket_mates(members: DataFrame, tile_titles: int, tasks: int) -> DataFrame
 
 
 def similar_titles(
-    corpus: DataFrame, threshold: float = 0.7, miss_rate: float = 0.02, tile_titles: int = TILE_TITLES
+    corpus: DataFrame,
+    threshold: float = 0.7,
+    miss_rate: float = 0.02,
+    band_length: int = 5,
+    tile_titles: int = TILE_TITLES,
 ) -> DataFrame:
-    """Pairs of one artist's cleaned titles whose trigram sets have a Jaccard index of at least ``threshold``."""
+    """Pairs of one artist's cleaned titles whose trigram sets have a Jaccard index of at least ``threshold``.
+
+    A greater ``band_length`` makes chance collisions rarer, and needs more bands for the same ``miss_rate``.
+    """
     distinct_titles = (
         corpus.select("artist_id", clean_title("title").alias("title"))
         .where(F.col("artist_id").isNotNull() & (F.length("title") >= 3))
         .distinct()
     )
     title = F.col("title")
-    counted = with_group_totals(distinct_titles, ["artist_id"], title, {"artist_titles": (F.count, title)})
-    titles = materialize(
-        counted.where(F.col("artist_titles") > 1).withColumn("title_no", F.monotonically_increasing_id()), "titles"
-    )
-    # Hashing and comparing cost far more than the titles' bytes suggest, so the tasks are counted out here.
-    tasks = min(task_count(corpus.sparkSession), 1 + titles.count() // _TITLES_PER_TASK)
-    band_length = F.greatest(F.ceil(F.log(float(_GROWTH_PER_HASH), "artist_titles")), F.lit(3))
+    titles = materialize(distinct_titles.withColumn("title_no", F.monotonically_increasing_id()), "titles")
+    # Hashing and comparing cost far more than the titles' bytes suggest, so their tasks are not coalesced.
+    tasks = task_count(corpus.sparkSession)
     keys = _band_keys(F.transform(trigrams(title), lambda gram: F.xxhash64(gram)), band_length, threshold, miss_rate)
     members = (
         titles.repartition(tasks, "title_no")

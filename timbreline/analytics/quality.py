@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,12 @@ from timbreline.operators.groups import look_up, with_group_totals
 from timbreline.settings import YearRange
 from timbreline.sources.scratch import checkpoint, materialize
 
+# A credit is mended by at most one edit for every so many of its letters.
+_LETTERS_PER_EDIT = 5
+
+# No real artist has this share of a corpus, and at least this many listings.
+_PLACEHOLDER_SHARE, _PLACEHOLDER_LISTINGS = 0.05, 20
+
 
 def flat_releases(corpus: DataFrame) -> DataFrame:
     """One row per release, numbered from 1. A listing without releases appears once, with number 0."""
@@ -93,10 +101,10 @@ def match_credit_names(corpus: DataFrame, catalog: DataFrame, max_distance: int
     )
 
 
-def _with_leader(listings: DataFrame, size: int, key: list[str], name: str) -> DataFrame:
+def _with_leader(listings: DataFrame, key: list[str], name: str) -> DataFrame:
     """Add the lowest source rank among the listings with the same key, or null if there is no other."""
     rank = F.col("source_rank")
-    ranged = with_group_totals(listings, key, rank, {"lowest": (F.min, rank), "highest": (F.max, rank)}, size)
+    ranged = with_group_totals(listings, key, rank, {"lowest": (F.min, rank), "highest": (F.max, rank)})
     leader = F.when(F.col("lowest") < F.col("highest"), F.col("lowest"))
     return materialize(ranged.withColumn(name, leader).drop(*key, "lowest", "highest"), name)
 
@@ -107,29 +115,44 @@ def duplicate_recording_groups(corpus: DataFrame) -> DataFrame:
     Listings point at the leader of their id and of their title instead of at each other. Only those
     that share both can join two groups, so they alone make up the graph whose components are sought.
     """
-    rank, size = F.col("source_rank"), corpus.count()
+    rank = F.col("source_rank")
     keys = corpus.select(rank, F.nullif("id", F.lit("")).alias("id"), "artist_id", clean_title("title").alias("title"))
-    listings = _with_leader(keys, size, ["id"], "id_leader").replace("", None, "title")
-    listings = _with_leader(listings, size, ["artist_id", "title"], "title_leader")
-    components = connected_components(listings.select("id_leader", "title_leader").dropna(), size)
+    listings = _with_leader(keys, ["id"], "id_leader").replace("", None, "title")
+    listings = _with_leader(listings, ["artist_id", "title"], "title_leader")
+    components = connected_components(listings.select("id_leader", "title_leader").dropna())
     node = F.coalesce("id_leader", "title_leader")
-    linked = look_up(listings.select(rank, node.alias("node")).dropna(), components, ["node"], rank, size)
+    linked = look_up(listings.select(rank, node.alias("node")).dropna(), components, ["node"], rank)
     linked = checkpoint(linked.select(rank, F.coalesce("component", "node").alias("group_rank")))
-    grouped = with_group_totals(linked, ["group_rank"], rank, {"group_size": (F.count, rank)}, size)
+    grouped = with_group_totals(linked, ["group_rank"], rank, {"group_size": (F.count, rank)})
     return grouped.union(listings.where(node.isNull()).select(rank, rank, F.lit(1)))
 
 
-def cleaned_trend_counts(corpus: DataFrame, catalog: DataFrame, years: YearRange) -> DataFrame:
+def placeholder_artists(corpus: DataFrame) -> list[int]:
+    """The at most twenty artist ids that are so frequent that they must stand for unknown or various artists."""
+    least = max(_PLACEHOLDER_SHARE * corpus.count(), _PLACEHOLDER_LISTINGS)
+    frequent = corpus.groupBy("artist_id").count().where(F.col("count") >= least)
+    return [row.artist_id for row in frequent.dropna().collect()]
+
+
+def cleaned_trend_counts(
+    corpus: DataFrame, catalog: DataFrame, years: YearRange, placeholders: Sequence[int] = ()
+) -> DataFrame:
     """Yearly counts per catalogue instrument, as exact searches see them and after cleaning.
 
     ``listings`` counts the listings that spell the name exactly. ``recordings`` also accepts misspelt
     credits, and counts each group of duplicate listings once, in the earliest year that credits it.
+    Every catalogue name is an instrument of its own, even without an id. Equal titles do not link the
+    listings of the ``placeholders`` among the artists.
     """
-    known = known_instruments(catalog).select(F.col("instrument_name").alias("credit_name"), "instrument_name")
-    spellings = known.union(match_credit_names(corpus, catalog).select("credit_name", "matched_name").dropna())
+    names = catalog.withColumn("id", F.col("name"))
+    known = known_instruments(names).select(F.col("instrument_name").alias("credit_name"), "instrument_name")
+    is_near = F.col("distance") * _LETTERS_PER_EDIT <= F.length(folded("credit_name"))
+    spellings = known.union(match_credit_names(corpus, names).where(is_near).select("credit_name", "matched_name"))
+    artist = F.col("artist_id")
+    attributed = corpus.withColumn("artist_id", F.when(~artist.isin(list(placeholders)), artist))
     dated = corpus.select("source_rank", earliest_year(years).alias("release_year"), credited_names().alias("credits"))
     credits = materialize(
-        dated.join(duplicate_recording_groups(corpus).where(F.col("group_size") > 1), "source_rank", "left")
+        dated.join(duplicate_recording_groups(attributed).where(F.col("group_size") > 1), "source_rank", "left")
         .withColumn("credit_name", F.explode(F.when(F.col("release_year").isNotNull(), F.col("credits"))))
         .join(materialize(spellings, "spellings"), "credit_name")
         .select(

@@ -11,27 +11,26 @@ from timbreline.sources.scratch import checkpoint, measured_checkpoint
 _STEPS_PER_CHECKPOINT = 5
 
 
-def _neighbourhoods(links: DataFrame, max_links: int | None) -> DataFrame:
+def _neighbourhoods(links: DataFrame) -> DataFrame:
     """Every link from both of its ends, with the ``least`` and the ``greatest`` neighbour of that end."""
     first, second = links.columns
     other = F.col("other")
     ends = links.select(F.stack(F.lit(2), first, second, second, first).alias("node", "other"))
     totals = {"least": (F.min, other), "greatest": (F.max, other)}
-    max_ends = None if max_links is None else 2 * max_links
-    return with_group_totals(ends.where("node <> other").distinct(), ["node"], other, totals, max_ends)
+    return with_group_totals(ends.where("node <> other").distinct(), ["node"], other, totals)
 
 
-def _contract(neighbourhoods: DataFrame, max_links: int) -> DataFrame:
+def _contract(neighbourhoods: DataFrame) -> DataFrame:
     """One large-star and one small-star step."""
     parent, least = F.col("parent"), F.col("least")
     # Every node hands its greater neighbours to the least node that it knows.
     links = neighbourhoods.where("other > node").select("other", F.least("least", "node")).toDF("node", "parent")
     # Then it keeps its least parent, and hands its other parents to that one.
-    links = with_group_totals(links, ["node"], parent, {"least": (F.min, parent)}, max_links)
+    links = with_group_totals(links, ["node"], parent, {"least": (F.min, parent)})
     return links.select(F.when(parent == least, F.col("node")).otherwise(parent).alias("node"), least)
 
 
-def connected_components(links: DataFrame, max_links: int | None = None) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for two columns of linked nodes. A component is named by, and omits, its least node.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
@@ -40,11 +39,10 @@ def connected_components(links: DataFrame, max_links: int | None = None) -> Data
     """
     unsettled = F.count_if((F.col("least") < F.col("node")) & (F.col("least") < F.col("greatest")))
     while True:
-        neighbourhoods, found = measured_checkpoint(_neighbourhoods(links, max_links), unsettled=unsettled)
+        neighbourhoods, found = measured_checkpoint(_neighbourhoods(links), unsettled=unsettled)
         if not found["unsettled"]:
             return neighbourhoods.where("least < node").select("node", F.col("least").alias("component"))
-        max_links = found["rows"] // 2
-        links = _contract(neighbourhoods, max_links)
+        links = _contract(neighbourhoods)
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:

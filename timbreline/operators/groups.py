@@ -30,10 +30,6 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.withColumn("_turn", turn).where("_turn = 1").drop("_turn")
 
 
-def _may_be_hot(rows: DataFrame, max_rows: int | None) -> bool:
-    return max_rows is None or max_rows > group_rows(rows.sparkSession)
-
-
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that a thin probe finds on very many rows. What it finds affects speed, never results."""
     probe = rows.select(*key).sample(min(1.0, _PROBE_ROWS / group_rows(rows.sparkSession)), seed=0).dropna()
@@ -46,44 +42,40 @@ def has_null(key: Sequence[str]) -> Column:
     return reduce(operator.or_, map(F.isnull, key))
 
 
-def with_group_totals(
-    rows: DataFrame, key: Sequence[str], row_id: Column, totals: Mapping[str, Total], max_rows: int | None = None
-) -> DataFrame:
+def with_group_totals(rows: DataFrame, key: Sequence[str], row_id: Column, totals: Mapping[str, Total]) -> DataFrame:
     """Give every row aggregates of its group, like a window over ``key``, without gathering hot groups.
 
     ``totals`` maps new column names to an aggregate function and its input. A row with a null in its
     key is a group of its own; ``row_id`` tells rows apart.
 
     Hot groups are aggregated and broadcast while their rows stay spread out, and only the others go
-    through the window. That reads ``rows`` up to three times, unless ``max_rows`` says that there are
-    too few of them for any group to be hot.
+    through the window. That reads ``rows`` three times, so they should be cheap to read.
     """
-    group = Window.partitionBy(*key, "apart")
-    added = {name: total(value).over(group) for name, (total, value) in totals.items()}
-    marked, stays_apart = rows, has_null(key)
-    if _may_be_hot(rows, max_rows):
-        hot_totals = (
-            rows.join(F.broadcast(_hot_keys(rows, key)), list(key), "left_semi")
-            .groupBy(*key)
-            .agg(F.struct(*[total(value).alias(name) for name, (total, value) in totals.items()]).alias("hot"))
-        )
-        is_hot = F.col("hot").isNotNull()
-        marked, stays_apart = rows.join(F.broadcast(hot_totals), list(key), "left"), stays_apart | is_hot
-        added = {name: F.when(is_hot, F.col("hot")[name]).otherwise(value) for name, value in added.items()}
-    return marked.withColumn("apart", F.when(stays_apart, row_id)).withColumns(added).select(*rows.columns, *added)
-
-
-def look_up(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], row_id: Column, max_rows: int | None = None
-) -> DataFrame:
+    hot_totals = (
+        rows.join(F.broadcast(_hot_keys(rows, key)), list(key), "left_semi")
+        .groupBy(*key)
+        .agg(F.struct(*[total(value).alias(name) for name, (total, value) in totals.items()]).alias("hot"))
+    )
+    group, is_hot = Window.partitionBy(*key, "apart"), F.col("hot").isNotNull()
+    added = {
+        name: F.when(is_hot, F.col("hot")[name]).otherwise(total(value).over(group))
+        for name, (total, value) in totals.items()
+    }
+    return (
+        rows.join(F.broadcast(hot_totals), list(key), "left")
+        .withColumn("apart", F.when(has_null(key) | is_hot, row_id))
+        .withColumns(added)
+        .select(*rows.columns, *added)
+    )
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], row_id: Column) -> DataFrame:
     """Left-join rows to a table of any size that has one row per key, without gathering hot keys.
 
     The table's entries for hot keys are broadcast. Their rows cross the shuffle under a salt made
     from ``row_id``, which spreads them out and matches nothing.
     """
     values = [name for name in table.columns if name not in key]
-    if not _may_be_hot(rows, max_rows):
-        return rows.join(table, list(key), "left").select(*rows.columns, *values)
     entries = table.select(*key, F.struct(*values).alias("entry"))
     hot_entries = _hot_keys(rows, key).join(entries, list(key), "left").select(*key, F.struct("entry").alias("hot"))
     salt = F.when(has_null(key) | F.col("hot").isNotNull(), F.hash(row_id)).alias("salt")

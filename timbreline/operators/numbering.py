@@ -19,6 +19,8 @@ from timbreline.functions.arrays import constant_rows
 from timbreline.session import group_rows, task_count
 from timbreline.sources.scratch import checkpoint
 
+MIN_RANGES = 8
+
 # There is at most one range per task of the session, with that limit kept between these two.
 MIN_RANGE_LIMIT = 512
 MAX_RANGE_LIMIT = 20_000
@@ -47,7 +49,8 @@ class Ranges:
         if len(self.order) == 1 and isinstance(self.order[0].dataType, T.IntegralType):
             splits = sorted({-math.inf, math.inf, *(float(cut) for (cut,) in self.cuts)})
             bucketed = Bucketizer(splits=splits, inputCol=self.order[0].name, outputCol=name).transform(rows)
-            return bucketed.withColumn(name, F.col(name).cast("int"))
+            # Were the number nullable, a join on it would copy the search into the scan's filter.
+            return bucketed.withColumn(name, F.zeroifnull(F.col(name).cast("int")))
         cuts, key = constant_rows(self.cuts, self.order), F.struct(*self.order.names)
         binary_search = F.aggregate(
             F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]),
@@ -57,20 +60,17 @@ class Ranges:
         return rows.withColumn(name, binary_search)
 
 
-def split_order(rows: DataFrame, order: Sequence[str], fan_out: int = 1, min_ranges: int = 2) -> Ranges:
+def split_order(rows: DataFrame, order: Sequence[str], fan_out: int = 1, min_ranges: int = MIN_RANGES) -> Ranges:
     """Find ranges with about equally many rows, from a probe of bounded size.
 
-    ``fan_out`` is the number of rows that one of these can later put into one group. Rows that fit
-    one task are not split; others get at least ``min_ranges``.
+    ``fan_out`` is the number of rows that one of these can later put into one group. There are at
+    least ``min_ranges``, as far as the rows go round.
     """
     spark, keys = rows.sparkSession, rows.select(*order)
     size = keys.count()
     limit = min(max(task_count(spark), MIN_RANGE_LIMIT), MAX_RANGE_LIMIT)
-    wanted = min(math.ceil(size * fan_out / group_rows(spark)), limit)
-    if wanted <= 1:
-        return Ranges(keys.schema, [])
-    wanted = max(wanted, min_ranges)
-    probes = sorted(keys.sample(min(1.0, wanted * _PROBES_PER_RANGE / size), seed=0).collect())
+    wanted = max(min(math.ceil(size * fan_out / group_rows(spark)), limit), min_ranges)
+    probes = sorted(keys.sample(min(1.0, wanted * _PROBES_PER_RANGE / max(size, 1)), seed=0).collect())
     stride = max(1, math.ceil(len(probes) / wanted))
     return Ranges(keys.schema, probes[stride::stride])
 

@@ -9,6 +9,8 @@ with the lowest hashes lie. A second scan keeps the hits of those cells alone.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,11 +19,13 @@ from timbreline import schemas
 from timbreline.functions.text import non_empty
 from timbreline.operators.allocation import with_kept, with_quota, with_target
 from timbreline.operators.groups import first_per_key, subtotals, with_group_totals
+from timbreline.operators.numbering import range_starts, with_position
 from timbreline.operators.recordings import describe, is_valid
 from timbreline.operators.strata import STRATUM, RangedHits, page_key, page_of, pages_of_cell, starts_in_cell
+from timbreline.session import group_rows
 from timbreline.settings import Settings
 from timbreline.sources.lists import pinned
-from timbreline.sources.scratch import broadcast_if_small, measured_checkpoint
+from timbreline.sources.scratch import broadcast_if_small, checkpoint, measured_checkpoint
 
 # The order in which sampled rows reach staging, and so which row wins a shared key.
 SAMPLE_ORDER = ("country_rank", "country_seq")
@@ -33,10 +37,11 @@ SPARE_PAGES = 16
 # With many more ranges than pages to read, the second scan leaves out most hits of a large stratum.
 _MIN_RANGES = 128
 
-# How far successive attempts reach, as multiples of the first. The last one reads every page.
-_MARGINS = (1.0, 8.0, math.inf)
+# From where to where successive attempts read, in multiples of the first. The last one reads all that is left.
+_MARGINS = (0.0, 1.0, 8.0, math.inf)
 
 _GRANT = (*STRATUM, "country_rank", "kept", "kept_before")
+_SAMPLED = ("source_rank", "recording_id", "recording_name", "release_year")
 _HASH_DIGITS = 12
 
 
@@ -65,61 +70,65 @@ def _quota_strata(
     return ranged, with_quota(strata, F.col("instrument_count"))
 
 
-def _pages_in_reach(ranged: RangedHits, strata: DataFrame, page_size: int, margin: float) -> DataFrame:
-    """The pages with which each stratum's visit starts, once per cell that they overlap.
+def _pages_in_reach(ranged: RangedHits, strata: DataFrame, page_size: int, near: float, far: float) -> DataFrame:
+    """The pages between two margins of each stratum's visit, once per cell that they overlap."""
+    reach = (2 * F.col("kept") + SPARE_PAGES * page_size) / F.col("valid_hits")
+    cells = strata.select(*_GRANT, "total", "valid_hits", F.inline("cells"))
 
-    ``owed`` adds up to the rows that the sample must have. It stands on one row of each stratum's first
-    cell, which is therefore listed even if it has no page in reach.
-    """
-    reach = margin * (2 * F.col("kept") + SPARE_PAGES * page_size) / F.col("valid_hits")
-    cells = strata.where(F.col("kept") > 0).select(*_GRANT, "total", reach.alias("reach"), F.inline("cells"))
-    in_reach = F.filter(pages_of_cell(page_size), lambda page: _visit_share(page_key(page)) < F.col("reach"))
-    opens_stratum = (F.col("range_start") == 0) & (F.coalesce("place", F.lit(0)) == 0)
+    def is_in_reach(page: Column) -> Column:
+        share = _visit_share(page_key(page))
+        return (share < far * reach) & (share >= near * reach)
+
+    # Consecutive stretches of the visit, each with about as many valid hits as one task should sort.
+    stretch = F.floor(_visit_share(F.col("page_key")) * F.col("valid_hits") / group_rows(strata.sparkSession))
     return (
         ranged.spread(cells)
-        .select("*", F.posexplode_outer(in_reach).alias("place", "page_index"))
-        .where(F.col("page_index").isNotNull() | opens_stratum)
-        .withColumns({"page_key": page_key(F.col("page_index")), "owed": F.when(opens_stratum, F.col("kept"))})
+        .select("*", F.posexplode(F.filter(pages_of_cell(page_size), is_in_reach)).alias("place", "page_index"))
+        .withColumn("page_key", page_key(F.col("page_index")))
+        .withColumn("stretch", stretch)
     )
 
 
-def _take_from_pages(ranged: RangedHits, pages: DataFrame, page_count: int, page_size: int) -> DataFrame:
+def _valid_hits_on(ranged: RangedHits, pages: DataFrame, page_size: int) -> DataFrame:
+    pages, planned = measured_checkpoint(pages)
     cells = pages.where(F.col("place") == 0).select(*STRATUM, "rank_range", "range_start")
-    pages = pages.where(starts_in_cell(page_size)).select(*_GRANT, "page_index", "page_key")
-    # Only the hits within reach get here, so this window is as large as the quota, not as the stratum.
-    visit = Window.partitionBy(*STRATUM).orderBy("page_key", "hit_pos")
+    pages = pages.where(starts_in_cell(page_size)).select(*_GRANT, "page_index", "page_key", "stretch")
     return (
-        ranged.positioned(broadcast_if_small(cells, page_count))
+        ranged.positioned(broadcast_if_small(cells, planned["rows"]))
         .where(is_valid())
         .withColumn("page_index", page_of(F.col("hit_pos"), page_size))
-        .join(broadcast_if_small(pages, page_count), [*STRATUM, "page_index"])
-        .withColumn("stratum_seq", F.row_number().over(visit).cast("bigint"))
-        .where(F.col("stratum_seq") <= F.col("kept"))
-        .select(
-            "country_code",
-            (F.col("kept_before") + F.col("stratum_seq")).alias("country_seq"),
-            "country_rank",
-            "instrument_name",
-            "stratum_seq",
-            "page_index",
-            "source_rank",
-            "recording_id",
-            "recording_name",
-            "release_year",
-        )
+        .join(broadcast_if_small(pages, planned["rows"]), [*STRATUM, "page_index"])
+        .select(*pages.columns, "hit_pos", *_SAMPLED)
     )
 
 
-def _first_valid_hits(ranged: RangedHits, strata: DataFrame, page_size: int) -> DataFrame:
-    """Exactly the first ``kept`` valid hits of each stratum's visit, reaching further until all are found."""
-    for margin in _MARGINS:
-        pages, planned = measured_checkpoint(_pages_in_reach(ranged, strata, page_size, margin), owed=F.sum("owed"))
-        sample, found = measured_checkpoint(_take_from_pages(ranged, pages, planned["rows"], page_size))
-        if found["rows"] == (planned["owed"] or 0):
-            return sample
+def _enough_valid_hits(ranged: RangedHits, strata: DataFrame, page_size: int) -> DataFrame:
+    """At least the first ``kept`` valid hits of each stratum's visit. Only strata that fall short are read further."""
+    short, found = checkpoint(strata.where(F.col("kept") > 0)), []
+    for near, far in pairwise(_MARGINS):
+        pages = _pages_in_reach(ranged, short, page_size, near, far)
+        found.append(checkpoint(_valid_hits_on(ranged, pages, page_size)))
+        hits = reduce(DataFrame.union, found)
+        served = hits.groupBy(*STRATUM, "kept").count().where(F.col("count") >= F.col("kept"))
+        short = short.join(served, list(STRATUM), "left_anti")
+        if short.isEmpty():
+            return hits
     raise RuntimeError("the corpus changed while it was being sampled")
 
 
+def _first_valid_hits(ranged: RangedHits, strata: DataFrame, page_size: int) -> DataFrame:
+    """Exactly the first ``kept`` valid hits of each stratum's visit, numbered stretch by stretch."""
+    hits = _enough_valid_hits(ranged, strata, page_size)
+    starts = range_starts(hits, STRATUM, "stretch")
+    placing = "country_code", "country_seq", "country_rank", "instrument_name", "stratum_seq", "page_index"
+    return checkpoint(
+        with_position(hits, starts, STRATUM, "stretch", ["page_key", "hit_pos"], "place")
+        .where(F.col("place") < F.col("kept"))
+        .withColumns({"stratum_seq": F.col("place") + 1, "country_seq": F.col("kept_before") + F.col("place") + 1})
+        .select(*placing, *_SAMPLED)
+    )
+
+
 def stratified_sample(corpus: DataFrame, countries: DataFrame, instruments: DataFrame, settings: Settings) -> DataFrame:
     """The page sample of ranked countries (country_code, total, country_rank), with equal quotas.
 

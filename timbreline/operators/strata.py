@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from timbreline.functions.credits import listed_names
 from timbreline.operators.census import candidate_recordings, country_totals
-from timbreline.operators.numbering import range_starts, split_order, with_position
+from timbreline.operators.numbering import MIN_RANGES, range_starts, split_order, with_position
 from timbreline.operators.search import searchable
 from timbreline.session import task_count
 from timbreline.sources.scratch import materialize
 
 STRATUM = ("country_code", "instrument_name")
+CELL = (*STRATUM, "rank_range")
 
 # Leading hex digits of the page key by which the pages of a stratum are spread over tasks.
 _KEY_RANGE_DIGITS = 3
@@ -59,7 +60,7 @@ class RangedHits:
         countries: DataFrame,
         instruments: DataFrame,
         official_only: bool = False,
-        min_ranges: int = 2,
+        min_ranges: int = MIN_RANGES,
     ) -> None:
         # The ranges are found before any filter, when that takes only the rank column.
         self.ranges = split_order(corpus, ["source_rank"], min_ranges=min_ranges)
@@ -72,8 +73,7 @@ class RangedHits:
 
     def spread(self, cells: DataFrame) -> DataFrame:
         """Deal cells out to many tasks. They are few rows, but each can stand for very many pages."""
-        tasks = min(len(self.ranges), task_count(cells.sparkSession))
-        return cells.repartition(tasks, *STRATUM, "rank_range") if tasks > 1 else cells
+        return cells.repartition(task_count(cells.sparkSession), *CELL)
 
     def positioned(self, cells: DataFrame) -> DataFrame:
         """The hits in the given cells, with the cells' columns and ``hit_pos`` in the stratum, from 0."""
@@ -92,19 +92,17 @@ def starts_in_cell(page_size: int) -> Column:
 
 
 def _visiting_order(ranged: RangedHits, cells: DataFrame, page_size: int) -> DataFrame:
+    """Every page, once per cell that it overlaps, with its ``page_key`` and its ``page_order`` from 1."""
     pages = (
         ranged.spread(cells)
         .withColumn("page_index", F.explode(pages_of_cell(page_size)))
-        .where(starts_in_cell(page_size))
-        .select(*STRATUM, "page_index", page_key(F.col("page_index")).alias("page_key"))
+        .withColumns({"page_key": page_key(F.col("page_index")), "is_start": starts_in_cell(page_size)})
+        .withColumn("key_range", F.substring("page_key", 1, _KEY_RANGE_DIGITS))
+        .select(*CELL, "page_index", "page_key", "key_range", "is_start")
     )
-    if len(ranged.ranges) == 1:
-        order = F.row_number().over(Window.partitionBy(*STRATUM).orderBy("page_key"))
-        return pages.withColumn("page_order", order.cast("bigint"))
-    pages = pages.withColumn("key_range", F.substring("page_key", 1, _KEY_RANGE_DIGITS))
-    starts = range_starts(pages, STRATUM, "key_range")
-    visited = with_position(pages, starts, STRATUM, "key_range", ["page_key"], "visit")
-    return visited.select(*STRATUM, "page_index", "page_key", (F.col("visit") + 1).alias("page_order"))
+    starts, group = range_starts(pages.where("is_start"), STRATUM, "key_range"), [*STRATUM, "key_range"]
+    turn = F.dense_rank().over(Window.partitionBy(*group).orderBy("page_key"))
+    return pages.join(starts, group).withColumn("page_order", F.col("range_start") + turn)
 
 
 def _cells_with_totals(ranged: RangedHits, corpus: DataFrame, countries: DataFrame) -> DataFrame:
@@ -115,16 +113,26 @@ def _cells_with_totals(ranged: RangedHits, corpus: DataFrame, countries: DataFra
 def shuffle_pages(corpus: DataFrame, countries: DataFrame, instruments: DataFrame, page_size: int) -> DataFrame:
     """Every page of every stratum, with its ``page_key`` and its ``page_order`` from 1."""
     ranged = RangedHits(corpus, countries, instruments)
-    return _visiting_order(ranged, _cells_with_totals(ranged, corpus, countries), page_size)
+    pages = _visiting_order(ranged, _cells_with_totals(ranged, corpus, countries), page_size)
+    return pages.where("is_start").select(*STRATUM, "page_index", "page_key", "page_order")
 
 
 def paginate_hits(corpus: DataFrame, countries: DataFrame, instruments: DataFrame, page_size: int) -> DataFrame:
-    """Every hit with its position and page in its stratum, and the place of that page in the visit."""
+    """Every hit with its position and page in its stratum, and the place of that page in the visit.
+
+    Each cell brings the places of its own pages along, so the hits are shuffled only once.
+    """
     ranged = RangedHits(corpus, countries, instruments)
     cells = _cells_with_totals(ranged, corpus, countries)
+    by_index = F.sort_array(F.collect_list(F.struct("page_index", "page_order")))["page_order"]
+    orders = _visiting_order(ranged, cells, page_size).groupBy(*CELL).agg(by_index.alias("orders"))
+    place = F.row_number().over(Window.partitionBy(*CELL).orderBy("source_rank")) - 1
+    page_in_cell = F.col("page_index") - page_of(F.col("range_start"), page_size)
     return (
-        ranged.positioned(cells)
+        ranged.hits.withColumn("place", place)
+        .join(cells.join(orders, list(CELL)), list(CELL))
+        .withColumn("hit_pos", F.col("range_start") + F.col("place"))
         .withColumn("page_index", page_of(F.col("hit_pos"), page_size))
-        .join(_visiting_order(ranged, cells, page_size), [*STRATUM, "page_index"])
+        .withColumn("page_order", F.get("orders", page_in_cell.cast("int")))
         .select(*STRATUM, "source_rank", "hit_pos", "page_index", "page_order")
     )

@@ -111,7 +111,7 @@ def duplicate_recording_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_trend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly counts before and after mending misspelt credits and merging duplicate listings."""
     data = Snapshot(spark, data_dir)
-    return quality.cleaned_trend_counts(data.corpus, data.catalog, YEARS)
+    return quality.cleaned_trend_counts(data.corpus, data.catalog, YEARS, quality.placeholder_artists(data.corpus))
 
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,9 +68,9 @@ def count_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable year of every release, numbered within its listing."""
-    years = F.posexplode(releases.release_years(YEARS)).alias("year_pos", "release_year")
-    return Snapshot(spark, data_dir).corpus.select("source_rank", years)
+    """The usable year of every release, with the release's place in its listing, from 1."""
+    dated = Snapshot(spark, data_dir).corpus.select("source_rank", F.inline(releases.release_timeline(YEARS)))
+    return dated.select("source_rank", F.col("position").alias("release_pos"), F.col("year").alias("release_year"))
 
 
 def earliest_release(spark: SparkSession, data_dir: str, country: str = "US") -> DataFrame:

@@ -1,3 +1,2 @@
-SELECT source_rank, CAST(row_number() OVER (PARTITION BY source_rank ORDER BY release_pos) - 1 AS INTEGER) AS year_pos,
-       year AS release_year
+SELECT source_rank, CAST(release_pos AS INTEGER) AS release_pos, year AS release_year
 FROM (${parts/releases}) WHERE year IS NOT NULL
