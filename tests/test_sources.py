@@ -3,10 +3,12 @@ import uuid
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from tests import odd_rows
 from tests.rows import answer, bag, frame, request
 from timbreline import schemas
+from timbreline.plans.harvest import stage_in_database
 from timbreline.plans.publish import LoadReport, transfer_trends
 from timbreline.sources import json_lines, lists
 from timbreline.sources.jdbc import DatabaseTable
@@ -53,13 +55,19 @@ def test_an_unreadable_file_fails_even_in_a_lenient_session(spark, tmp_path):
 
 
 def test_only_one_complete_object_of_the_right_shape_is_an_answer(spark):
-    # Made-up answers: the first two are JSON, but not of the service's shape.
-    misshapen = ['{"recording-count": "many"}', '{"recording-list": {"id": "r1"}}']
+    # Made-up answers: JSON that is not of the service's shape, and text that goes on after a JSON value.
+    misshapen = [
+        *('{"recording-count": "many"}', '{"recording-count": 1.5}', '{"recording-list": {"id": "r1"}}'),
+        '{"recording-list":[{"id":{"a":1},"title":[1,2],"release-list":[{"date":1999,"country":true}]}]}',
+        *('{"recording-list": [{"\\u0069d": 7}]}', '{"recording-list": [{"release-list": [{"status" : false}]}]}'),
+        *('{"recording-list":[{"id":"r1"}]}],"complete":true} <html>', '{}],"x":[', '{}],"answers":[{},{}'),
+    ]
+    unusual = ['{"recording-list": [{"id": null, "artist": {"id": 7}}, null], "date": 1, "seal": []}']
     good = answer(("r1", "Tune", "1999", "US"))
     cases = [
         *((body, 200, "ill_formed" if body else "no_body") for body in misshapen + odd_rows.BAD_BODIES),
         *((good[:cut], 200, "ill_formed") for cut in range(1, len(good))),
-        *((body, 200, None) for body in [good, *odd_rows.SPARSE_BODIES]),
+        *((body, 200, None) for body in [good, *unusual, *odd_rows.SPARSE_BODIES]),
         (good, 503, "http_error"),
         (good, None, "timed_out"),
     ]
@@ -93,3 +101,23 @@ def test_replacing_rows_keeps_the_table_definition(spark):
     target = _embedded_table(spark.sql("SELECT 1 AS shared, nullif(2, 0) AS warehouse_only"))
     target.replace_rows(spark.sql("SELECT 3 AS shared"))
     assert target.read(spark, ["1 = 1"]).collect() == [(3, None)]
+
+
+def test_new_databases_are_set_up_staged_once_and_published_in_batches(spark, monkeypatch):
+    write, batch_sizes = DataFrameWriter.jdbc, set()
+
+    def noting_write(writer, url, table, mode, options):
+        batch_sizes.add(options["batchsize"])
+        write(writer, url, table, mode, options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", noting_write)
+    staging, trends = (DatabaseTable(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "facts") for _ in range(2))
+    stored, new = ("r1", "harp", None, None, None), [(key, "harp", "A", 1999, "US") for key in ("r1 ", "R1")]
+    stage_in_database(staging, frame(spark, schemas.STAGING, [stored]))
+    batch = frame(spark, schemas.STAGING, [("r1", "harp", "A", 1999, "US"), *new])
+    assert [stage_in_database(staging, batch).inserted for _ in range(2)] == [2, 0]
+    assert bag(staging.read(spark, ["1 = 1"]).drop("key_digest")) == bag([stored, *new])
+    assert [transfer_trends(spark, staging, trends) for _ in range(2)] == [LoadReport(3, 2, 1)] * 2
+    assert batch_sizes == {"1000"}
+    with pytest.raises(READ_FAILURES, match="duplicate key"):
+        staging.insert(staging.read(spark, ["1 = 1"]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from timbreline.functions.credits import credited_names
 from timbreline.functions.releases import calendar_day, within
 from timbreline.functions.text import clean_title
+from timbreline.operators.groups import quantile, with_cumulative
 from timbreline.operators.strata import STRATUM, stratum_hits
 from timbreline.session import configured, task_count
 from timbreline.settings import YearRange
@@ -23,8 +25,7 @@ _MANY_SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThre
 
 _CENSUS_LEVELS = ["stratum", "country", "instrument", "all"]
 
-# Quantiles are off by at most one part in this many releases.
-_QUANTILE_ACCURACY = 1000
+_DECILES = {"p10": Fraction(1, 10), "p50": Fraction(1, 2), "p90": Fraction(9, 10)}
 
 
 def write_stratum_sketches(corpus: DataFrame, candidates: DataFrame, instruments: DataFrame, folder: str) -> DataFrame:
@@ -48,18 +49,20 @@ def census_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def release_date_quantiles(corpus: DataFrame, years: YearRange) -> DataFrame:
-    """The estimated first decile, median and last decile of each instrument's fully dated releases."""
-    deciles = F.percentile_approx("day", [0.1, 0.5, 0.9], _QUANTILE_ACCURACY)
-    return (
+    """The first decile, median and last decile of each instrument's fully dated releases.
+
+    The summary is a count per day. It is bounded by the calendar, and it makes the quantiles exact.
+    """
+    days = (
         corpus.select(credited_names().alias("credits"), F.explode("releases.date").alias("date"))
         .withColumn("day", calendar_day(F.col("date")))
         .select("day", F.explode(F.when(within(F.year("day"), years), F.col("credits"))).alias("instrument"))
-        .groupBy("instrument")
-        .agg(
-            F.count("*").alias("release_count"),
-            *[F.get(deciles, index).alias(name) for index, name in enumerate(("p10", "p50", "p90"))],
-        )
+        .groupBy("instrument", "day")
+        .count()
     )
+    deciles = [quantile("day", share).alias(name) for name, share in _DECILES.items()]
+    summed = with_cumulative(days, ["instrument"], "day", "count")
+    return summed.groupBy("instrument").agg(F.sum("count").alias("release_count"), *deciles)
 
 
 def frequent_titles(corpus: DataFrame, min_share: float = 0.001) -> DataFrame:
