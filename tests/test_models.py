@@ -13,7 +13,7 @@ from tests.rows import YEARS, frame, listing, plain_year
 from timbreline import YearRange, schemas
 from timbreline.models import embeddings, forecast, imputation, suggestions
 from timbreline.models.ensembles import EnsembleTypes
-from timbreline.models.holdout import is_held_out
+from timbreline.models.holdout import is_held_out, learnable
 from timbreline.settings import CANDIDATE_COUNTRIES
 
 
@@ -163,3 +163,27 @@ def test_embeddings_place_held_out_companions_closer_than_strangers(data, split)
     firsts, seconds = (np.array([vectors[name] for name in side]) for side in pairs.T)
     closeness = firsts @ seconds.T
     assert closeness.diagonal().mean() > closeness[pairs[:, :1] != pairs[:, 1]].mean() + 0.1
+
+
+def test_rare_instruments_are_reliable_only_if_both_halves_place_them_alike(spark):
+    draw, styles = random.Random(6), [[f"{style}{number}" for number in range(4)] for style in "abcdefghijkl"]
+    lineups = [draw.sample(style, 3) for style in styles for _ in range(100)]
+    lineups += [[f"{style[0][0]} rare", *draw.sample(style, 3)] for style in styles for _ in range(16)]
+    lineups += [[f"stray {number}", *draw.sample(style, 3)] for number in range(12) for style in styles]
+    corpus = frame(spark, schemas.CORPUS, [listing(rank, instruments=lineup) for rank, lineup in enumerate(lineups)])
+    catalog = frame(spark, schemas.CATALOG, [(1, "id", name) for name in set(sum(lineups, []))])
+    learnt = embeddings.instrument_embeddings(corpus, catalog, YEARS).collect()
+    rare, strays = ([row for row in learnt if kind in row.instrument_name] for kind in ("rare", "stray"))
+    assert len(rare) == 12 and all(row.reliable and row.substitute[0] == row.instrument_name[0] for row in rare)
+    assert len(strays) == 12 and not any(row.reliable for row in strays)
+
+
+def test_a_rule_of_under_two_percent_still_counts_and_a_giant_lineup_gets_suggestions(spark):
+    lineups = [["lute", f"companion {number % 60:02}"] for number in range(1200)] + [["lute", "zither"]] * 22
+    lineups += [[f"solo {number % 500}"] for number in range(15_000)]
+    training = learnable(frame(spark, schemas.CORPUS, [listing(1, "r", lineup) for lineup in lineups]))
+    rules = suggestions.CreditRules.fit(training)
+    giant = [f"unheard of {number}" for number in range(60)] + [f"solo {number}" for number in range(1, 500)]
+    asked = learnable(frame(spark, schemas.CORPUS, [listing(1, "r", ["lute"]), listing(2, "r", giant)]))
+    best = rules.suggest(asked.select("source_rank", "lineup"), 1).select("source_rank", "instrument")
+    assert dict(best.collect()) == {1: "zither", 2: "solo 0"}

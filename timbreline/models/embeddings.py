@@ -7,6 +7,9 @@ method is positive mutual information followed by a low-rank projection (Levy an
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -26,22 +29,32 @@ from timbreline.sources.lists import list_entries, list_frame
 from timbreline.sources.scratch import measured_checkpoint
 
 _NUMBERED = schemas.columns(row=schemas.INT, instrument_name=schemas.TEXT)
-_EMBEDDED = schemas.columns(instrument_name=schemas.TEXT, recordings=schemas.BIGINT, vector=T.ArrayType(schemas.DOUBLE))
+_EMBEDDED = schemas.columns(
+    instrument_name=schemas.TEXT,
+    recordings=schemas.BIGINT,
+    substitute=schemas.TEXT,
+    similarity=schemas.DOUBLE,
+    stability=schemas.DOUBLE,
+    vector=T.ArrayType(schemas.DOUBLE),
+)
+
+# Two unrelated vectors of 16 dimensions reach this cosine less than once in a hundred times.
+RELIABLE_STABILITY = 0.6
 
 
 def _context_counts(corpus: DataFrame, known: DataFrame, years: YearRange) -> DataFrame:
-    """Recordings per instrument and hashed context. An instrument is among its own contexts."""
+    """Recordings per instrument and hashed context, itself included: in all, and in a random half of the corpus."""
     decade = F.array(decade_of("release_year"))
     contexts = tagged_hashes(instrument=F.col("lineup"), decade=decade, country=named_countries())
     return (
         without_status(corpus)
         .withColumns({"lineup": credited_names(), "release_year": earliest_year(years)})
-        .select("lineup", contexts.alias("contexts"))
-        .select(F.explode_outer("lineup").alias("instrument_name"), "contexts")
+        .select("lineup", contexts.alias("contexts"), (F.xxhash64("source_rank") < 0).alias("in_half"))
+        .select(F.explode_outer("lineup").alias("instrument_name"), "contexts", "in_half")
         .join(known, "instrument_name", "left_semi")
-        .select("instrument_name", F.explode_outer("contexts").alias("context"))
+        .select("instrument_name", F.explode_outer("contexts").alias("context"), "in_half")
         .groupBy("instrument_name", "context")
-        .count()
+        .agg(F.count("*").alias("count"), F.count_if("in_half").alias("half"))
     )
 
 
@@ -55,24 +68,54 @@ def _profiles(counts: DataFrame, total: float) -> DataFrame:
     return weighted.select("instrument_name", F.col("context").alias("column"), value.alias("value"))
 
 
+def _vectors(samples: Sequence[tuple[DataFrame, int]], names: Sequence[str], dimensions: int, seed: int) -> np.ndarray:
+    """Unit vectors by sample and name, all in one space, for samples of context counts and their totals."""
+
+    def entries(place: int, counts: DataFrame, total: int) -> DataFrame:
+        numbers = list_frame(counts.sparkSession, enumerate(names, place * len(names)), _NUMBERED)
+        return _profiles(counts.where(F.col("count") > 0), total or 1).join(numbers, "instrument_name")
+
+    together = reduce(DataFrame.union, [entries(place, *sample) for place, sample in enumerate(samples)])
+    scores = principal_scores(together, len(samples) * len(names), dimensions, seed)
+    vectors = (scores / np.linalg.norm(scores, axis=1, keepdims=True).clip(min=1e-12)).round(8)
+    return vectors.reshape(len(samples), len(names), dimensions)
+
+
+def _nearest_other(vectors: np.ndarray, names: Sequence[str], place: int) -> tuple[str | None, float | None]:
+    cosines = vectors @ vectors[place]
+    cosines[place] = -np.inf
+    return (names[cosines.argmax()], cosines.max()) if len(names) > 1 else (None, None)
+
+
 def instrument_embeddings(
     corpus: DataFrame, catalog: DataFrame, years: YearRange, dimensions: int = 16, families: int = 12, seed: int = 0
 ) -> DataFrame:
-    """(instrument_name, recordings, family, vector) of every credited catalogue instrument, at unit length."""
-    spark = corpus.sparkSession
+    """Every credited catalogue instrument with its unit ``vector``, its ``family`` and its nearest ``substitute``.
+
+    A few recordings often cannot place an instrument. So two random halves of the corpus are embedded as
+    well: ``stability`` is the cosine between an instrument's two vectors, and ``reliable`` says whether
+    it is high enough for family and substitute to be believed.
+    """
     is_itself = F.col("context") == F.xxhash64(F.lit("instrument"), "instrument_name")
-    counts = _context_counts(corpus, known_instruments(catalog), years)
-    counts, measured = measured_checkpoint(counts, total=F.sum(F.when(~is_itself, F.col("count"))))
+    sums = {name: F.sum(F.when(~is_itself, F.col(name))) for name in ("count", "half")}
+    counts, measured = measured_checkpoint(_context_counts(corpus, known_instruments(catalog), years), **sums)
     credited = sorted(list_entries(counts.where(is_itself).select("instrument_name", "count")))
-    numbers = list_frame(spark, enumerate(name for name, _ in credited), _NUMBERED)
-    entries = _profiles(counts.where(~is_itself), measured["total"] or 1).join(numbers, "instrument_name")
-    scores = principal_scores(entries, len(credited), dimensions, seed)
-    vectors = (scores / np.linalg.norm(scores, axis=1, keepdims=True).clip(min=1e-12)).round(8).tolist()
-
-    embedded = list_frame(spark, [(*entry, vector) for entry, vector in zip(credited, vectors, strict=True)], _EMBEDDED)
-    points = embedded.withColumn("features", array_to_vector(F.col("vector")))
-    grouped = with_cluster(points, fit_k_means(points, families, seed))
-    return grouped.select("instrument_name", "recordings", F.col("cluster").alias("family"), "vector")
+    names, others = [name for name, _ in credited], counts.where(~is_itself)
+    total, half = measured["count"] or 0, measured["half"] or 0
+    halves = [(others.withColumn("count", F.col("half")), half)]
+    halves.append((others.withColumn("count", F.col("count") - F.col("half")), total - half))
+    (vectors,) = _vectors([(others, total)], names, dimensions, seed)
+    stability = _vectors(halves, names, dimensions, seed).prod(axis=0).sum(axis=1)
+
+    rows = [
+        (*entry, *_nearest_other(vectors, names, place), stability[place], vectors[place].tolist())
+        for place, entry in enumerate(credited)
+    ]
+    points = list_frame(corpus.sparkSession, rows, _EMBEDDED).withColumn("features", array_to_vector(F.col("vector")))
+    grouped = with_cluster(points, fit_k_means(points, families, seed)).withColumnRenamed("cluster", "family")
+    return grouped.withColumn("reliable", F.col("stability") >= RELIABLE_STABILITY).select(
+        "instrument_name", "recordings", "family", "substitute", "similarity", "stability", "reliable", "vector"
+    )
 
 
 def substitutes(embeddings: DataFrame, instrument: str, count: int = 5) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,53 +13,71 @@ from timbreline import schemas
 from timbreline.analytics.popularity import yearly_credits
 from timbreline.functions.arrays import constant_rows
 from timbreline.settings import YearRange
-from timbreline.sources.lists import list_entries
+from timbreline.sources.lists import list_entries, list_frame
 from timbreline.sources.scratch import checkpoint
 
-_FUTURE_YEAR = schemas.columns(release_year=schemas.INT, has_rows=schemas.BOOLEAN)
+# The half-lives in years, and the parts of the slope to carry forward, among which a backtest chooses.
+HALF_LIVES = (1.0, 2.0, 4.0, 8.0, 16.0)
+DAMPINGS = (0.0, 0.25, 0.5, 0.75, 1.0)
+
+_FUTURE_YEAR = schemas.columns(release_year=schemas.INT, has_rows=schemas.BOOLEAN, damping=schemas.DOUBLE)
+_YEAR_WEIGHT = schemas.columns(
+    half_life=schemas.DOUBLE, release_year=schemas.INT, in_level=schemas.DOUBLE, in_slope=schemas.DOUBLE
+)
+_CENTRE = schemas.columns(half_life=schemas.DOUBLE, centre=schemas.DOUBLE)
+
+
+def _line_weights(known: Mapping[int, int], half_life: float) -> tuple[float, list[tuple]]:
+    """The weighted mean of the known years, and what each one's share adds to the level there and to the slope."""
+    weights = {year: total * 0.5 ** ((max(known) - year) / half_life) for year, total in known.items()}
+    mass = sum(weights.values()) or 1.0
+    centre = sum(weight * year for year, weight in weights.items()) / mass
+    spread = sum(weight * (year - centre) ** 2 for year, weight in weights.items()) if len(known) > 1 else math.inf
+    rows = [(half_life, year, weight / mass, weight * (year - centre) / spread) for year, weight in weights.items()]
+    return centre, rows
+
+
+def _all_forecasts(
+    shares: DataFrame, totals: Mapping[int, int], instruments: DataFrame, last_known_year: int, horizon: int
+) -> DataFrame:
+    """A forecast for every instrument, future year, half-life and damping."""
+    known = {year: total for year, total in totals.items() if year <= last_known_year}
+    centres, weights = zip(*[_line_weights(known, half_life) for half_life in HALF_LIVES], strict=True)
+    lines = (
+        shares.join(F.broadcast(list_frame(shares.sparkSession, chain(*weights), _YEAR_WEIGHT)), "release_year")
+        .groupBy("instrument_name", "half_life")
+        .agg(*[F.sum(F.col("share") * F.col(f"in_{name}")).alias(name) for name in ("level", "slope")])
+    )
+    ahead = range(last_known_year + 1, last_known_year + horizon + 1)
+    future = [(year, year in totals, damping) for year in ahead for damping in DAMPINGS]
+    forecast = F.col("level") + F.col("damping") * F.col("slope") * (F.col("release_year") - F.col("centre"))
+    return (
+        instruments.select("instrument_name", F.inline(constant_rows(zip(HALF_LIVES, centres, strict=True), _CENTRE)))
+        .join(lines, ["instrument_name", "half_life"], "left")
+        .select("*", F.inline(constant_rows(future, _FUTURE_YEAR)))
+        .join(shares, ["instrument_name", "release_year"], "left")
+        .fillna(0.0, ["level", "slope", "share"])
+        .withColumn("actual_share", F.when(F.col("has_rows"), F.col("share")))
+        .withColumn("forecast_share", F.least(F.greatest(forecast, F.lit(0.0)), F.lit(1.0)))
+    )
 
 
 def forecast_instrument_shares(
-    corpus: DataFrame,
-    instruments: DataFrame,
-    years: YearRange,
-    last_known_year: int,
-    horizon: int = 5,
-    half_life: float = 3.0,
-    damping: float = 0.5,
+    corpus: DataFrame, instruments: DataFrame, years: YearRange, last_known_year: int, horizon: int = 5
 ) -> DataFrame:
     """Forecast the years after ``last_known_year``, beside their actual shares where the corpus has them.
 
     A line is fitted to each instrument's known shares. A year weighs as much as its recordings, halved
-    for every ``half_life`` years of age, and only the ``damping`` part of the slope is carried forward.
-    The weights are the same for all instruments, so level and slope are sums over non-zero shares.
+    for every half-life of age, and only a damped part of the slope is carried forward. Half-life and
+    damping are those that best forecast the last known years from the ones before them.
     """
     shares = checkpoint(yearly_credits(corpus, years).withColumnRenamed("instrument", "instrument_name"))
     totals = dict(list_entries(shares.where(F.col("instrument_name").isNull()).select("release_year", "recordings")))
-    known = {year: total for year, total in totals.items() if year <= last_known_year}
-    weights = {year: total * 0.5 ** ((max(known) - year) / half_life) for year, total in known.items()}
-    mass = sum(weights.values()) or 1.0
-    centre = sum(weight * year for year, weight in weights.items()) / mass
-    spread = sum(weight * (year - centre) ** 2 for year, weight in weights.items())
-
-    year = F.col("release_year")
-    weight_by_year = constant_rows(weights.items(), schemas.columns(year=schemas.INT, weight=schemas.DOUBLE))
-    weighted_share = F.try_element_at(F.map_from_entries(weight_by_year), year) * F.col("share")
-    lines = shares.groupBy("instrument_name").agg(
-        (F.sum(weighted_share) / mass).alias("level"),
-        F.try_divide(F.sum(weighted_share * (year - centre)), F.lit(spread)).alias("slope"),
-        F.map_from_entries(F.collect_list(F.when(year > last_known_year, F.struct(year, "share")))).alias("actual"),
-    )
-    future = [(later, later in totals) for later in range(last_known_year + 1, last_known_year + horizon + 1)]
-    forecast = F.col("level") + damping * F.col("slope") * (year - centre)
+    error = F.round(F.avg(F.abs(F.col("forecast_share") - F.col("actual_share"))), 12).alias("error")
+    backtest = _all_forecasts(shares, totals, instruments, last_known_year - horizon, horizon)
+    best = backtest.groupBy("half_life", "damping").agg(error).orderBy("error", "damping", "half_life").limit(1)
     return (
-        instruments.join(lines, "instrument_name", "left")
-        .fillna(0.0, ["level", "slope"])
-        .select("*", F.inline(constant_rows(future, _FUTURE_YEAR)))
-        .select(
-            "instrument_name",
-            year,
-            F.when(F.col("has_rows"), F.coalesce(F.try_element_at("actual", year), F.lit(0.0))).alias("actual_share"),
-            F.least(F.greatest(forecast, F.lit(0.0)), F.lit(1.0)).alias("forecast_share"),
-        )
+        _all_forecasts(shares, totals, instruments, last_known_year, horizon)
+        .join(best, ["half_life", "damping"], "left_semi")
+        .select("instrument_name", "release_year", "actual_share", "forecast_share")
     )

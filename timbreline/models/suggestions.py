@@ -10,46 +10,50 @@ from pyspark.sql import functions as F
 from timbreline.models.holdout import is_held_out, learnable
 from timbreline.operators.cooccurrence import cooccurrence_counts
 from timbreline.operators.groups import look_up
-from timbreline.sources.lists import list_constant
+from timbreline.operators.numbering import number_sorted_rows
+from timbreline.session import task_count
 from timbreline.sources.scratch import materialize
 
-# A companion with less than this share of an instrument's company is taken for chance.
-MIN_CONFIDENCE = 0.02
+# The count of a pair is shrunk towards what popularity predicts, by this many standard deviations.
+_SHRINKAGE = 1.0
 
 # Imagined companions added to every instrument, so that rules from few recordings count less.
 _PRIOR_COMPANIONS = 50
 
-# Popular instruments fill the places that no rule claims, so they score far below any rule.
-_FILLER_SCORE = 1e-6
-
 
 @dataclass(frozen=True)
 class CreditRules:
-    """Association rules from each instrument to its usual companions, and every instrument's popularity."""
+    """Every instrument's ``share`` of all credits, and rules for how much each given instrument adds to it."""
 
     rules: DataFrame
     popularity: DataFrame
 
     @classmethod
-    def fit(cls, listings: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> CreditRules:
-        """Learn from the ``lineup`` of each listing."""
+    def fit(cls, listings: DataFrame) -> CreditRules:
+        """Learn from the ``lineup`` of each listing. A rule that shrinks to nothing needs no row."""
+        credits = listings.select(F.explode("lineup").alias("instrument")).groupBy("instrument").count()
+        ranked = number_sorted_rows(credits.orderBy(F.desc("count"), "instrument"), "place")
+        share = F.col("count") / (ranked.agg(F.sum("count")).first()[0] or 1)
+        popularity = materialize(ranked.select("instrument", "place", share.alias("share")), "popularity")
+
         both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("given", "instrument")
-        company = F.sum("together").over(Window.partitionBy("given")) + _PRIOR_COMPANIONS
+        company = F.sum("together").over(Window.partitionBy("given"))
+        by_chance = company * F.col("share")
+        surplus = F.col("together") - by_chance - _SHRINKAGE * F.sqrt(by_chance)
         rules = (
             cooccurrence_counts(listings, F.col("lineup"))
             .select(both_ways, "together")
-            .withColumn("score", F.col("together") / company)
-            .where(F.col("score") >= min_confidence)
-            .groupBy("given")
-            .agg(F.collect_list(F.struct("instrument", "score")).alias("companions"))
+            .join(popularity, "instrument")
+            .withColumn("gain", surplus / (company + _PRIOR_COMPANIONS))
+            .where(F.col("gain") > 0)
+            .select("given", "instrument", "share", "gain")
         )
-        popularity = listings.select(F.explode("lineup").alias("instrument")).groupBy("instrument").count()
         return cls(materialize(rules, "rules"), popularity)
 
     def suggest(self, listings: DataFrame, count: int) -> DataFrame:
         """Each listing with the best ``count`` instruments outside its ``lineup``, one per row."""
         lineups = materialize(listings.select("lineup").distinct(), "lineups")
-        best = materialize(self._best(lineups, self._most_popular(lineups, count), count), "suggestions")
+        best = materialize(self._best(lineups, count), "suggestions")
         return (
             look_up(listings, best, ["lineup"], F.col("source_rank"))
             .select(*listings.columns, F.posexplode("best").alias("place", "instrument"))
@@ -57,32 +61,26 @@ class CreditRules:
             .drop("place")
         )
 
-    def _best(self, lineups: DataFrame, popular: Column, count: int) -> DataFrame:
-        """The ``best`` additions to distinct line-ups: by summed confidence, then by popularity."""
-        credits = lineups.withColumn("given", F.explode_outer("lineup"))
-        by_rule = look_up(credits, self.rules, ["given"], F.col("lineup")).drop("given")
-        fillers = F.transform(
-            F.slice(F.array_except(popular, "lineup"), 1, count),
-            lambda name, place: F.struct(name.alias("instrument"), ((count - place) * _FILLER_SCORE).alias("score")),
-        )
+    def _best(self, lineups: DataFrame, count: int) -> DataFrame:
+        """The ``best`` additions to distinct line-ups, by share plus the gains of all rules that apply.
+
+        Without a rule, only the most popular instruments outside a line-up can be among them.
+        """
+        lineups = lineups.repartition(task_count(lineups.sparkSession), "lineup")
+        by_rule = lineups.withColumn("given", F.explode("lineup")).join(self.rules, "given")
+        places = F.explode(F.sequence(F.lit(0), F.size("lineup") + count - 1))
+        by_share = lineups.withColumn("place", places).join(self.popularity, "place").withColumn("gain", F.lit(0.0))
         ranking = F.sort_array(F.collect_list(F.struct(-F.col("score"), "instrument")))["instrument"]
         return (
-            by_rule.union(lineups.select("lineup", fillers))
-            .repartition("lineup")
-            .select("lineup", F.inline_outer("companions"))
+            by_rule.drop("given")
+            .unionByName(by_share.drop("place"))
             .where(~F.array_contains("lineup", F.col("instrument")))
             .groupBy("lineup", "instrument")
-            .agg(F.round(F.sum("score"), 9).alias("score"))
+            .agg(F.round(F.max("share") + F.sum("gain"), 9).alias("score"))
             .groupBy("lineup")
             .agg(F.slice(ranking, 1, count).alias("best"))
         )
 
-    def _most_popular(self, listings: DataFrame, count: int) -> Column:
-        """So many of the most popular instruments that ``count`` lie outside even the longest line-up."""
-        enough = count + (listings.select(F.max(F.size("lineup"))).first()[0] or 0)
-        leaders = self.popularity.orderBy(F.desc("count"), "instrument").limit(enough)
-        return list_constant(leaders)["instrument"]
-
 
 def suggest_instruments(corpus: DataFrame, count: int = 5) -> DataFrame:
     """Hide one credit of every held-out listing that has several, and suggest from the visible ones."""
