@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from timbreline.analytics.popularity import dated_instruments
 from timbreline.functions.credits import listed_names
 from timbreline.functions.releases import decade_of, named_countries, within
-from timbreline.operators.strata import STRATUM
-from timbreline.settings import YearRange
+from timbreline.operators.recordings import describe, is_valid
+from timbreline.operators.strata import STRATUM, RangedHits, page_of
+from timbreline.settings import Settings, YearRange
 from timbreline.sources.scratch import checkpoint
 
 # The margins that raking matches, in the order in which it visits them.
@@ -17,6 +18,9 @@ _MARGINS = ("instrument_name", "country_code", "decade")
 
 _SWEEPS_PER_CHECKPOINT = 3
 
+# Design effects below this are rounding noise.
+_NO_EFFECT = 1e-12
+
 
 def _population(corpus: DataFrame, years: YearRange) -> DataFrame:
     return dated_instruments(corpus, years, listed_names()).withColumnRenamed("instrument", "instrument_name")
@@ -92,3 +96,45 @@ def rake_staging_weights(staging: DataFrame, corpus: DataFrame, years: YearRange
         for correction in corrections:
             cells = cells.withColumn("weight", F.col("weight") * correction)
     return cells
+
+
+def page_design_effect(
+    corpus: DataFrame, countries: DataFrame, instruments: DataFrame, settings: Settings
+) -> DataFrame:
+    """Per stratum, the variance of the mean year of sampled pages over that of as many single hits (Kish, 1965).
+
+    Pages are reduced to whole-number sums, from which the squared deviations follow without a second pass.
+    """
+    dated = describe(corpus, settings.years).withColumn("year", F.when(is_valid(), F.col("release_year")))
+    ranged, year = RangedHits(dated, countries, instruments), F.col("year") - settings.years.first
+    size, years = F.col("size"), F.col("years")
+    sums = (
+        ranged.positioned(ranged.cells())
+        .where(year.isNotNull())
+        .groupBy(*STRATUM, page_of(F.col("hit_pos"), settings.page_size))
+        .agg(F.count("*").alias("size"), F.sum(year).alias("years"), F.sum(year * year).alias("squares"))
+        .groupBy(*STRATUM)
+        .agg(
+            F.count("*").alias("pages"),
+            F.array(F.sum("squares"), F.sum(years), F.sum(size)).alias("of_hits"),
+            F.array(F.sum(years * years), F.sum(years * size), F.sum(size * size)).alias("of_pages"),
+        )
+    )
+    hits, pages = F.col("of_hits")[2], F.col("pages")
+    whole = F.round(F.col("of_hits")[1] / hits).cast("bigint")
+    fraction = (F.col("of_hits")[1] - whole * hits) / hits
+
+    def scatter(name: str) -> Column:
+        # Centring on the nearest whole year is exact, and leaves little to cancel in floating point.
+        squares, products, weights = (F.col(name)[place] for place in range(3))
+        centred = products - whole * weights
+        return squares - whole * (products + centred) - fraction * (2 * centred - fraction * weights)
+
+    effect = F.try_divide(pages * ((hits - 1) / hits) * scatter("of_pages"), (pages - 1) * scatter("of_hits"))
+    return sums.select(
+        *STRATUM,
+        hits.alias("valid_hits"),
+        pages,
+        (settings.years.first + whole + fraction).alias("mean_year"),
+        F.when(effect < _NO_EFFECT, 0.0).otherwise(effect).alias("design_effect"),
+    )

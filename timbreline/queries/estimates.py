@@ -10,7 +10,7 @@ from timbreline.functions.credits import credited_names
 from timbreline.models import embeddings, forecast, imputation, suggestions
 from timbreline.models.ensembles import EnsembleTypes
 from timbreline.operators import bloom
-from timbreline.queries.defaults import YEARS
+from timbreline.queries.defaults import SETTINGS, YEARS
 from timbreline.schemas import STAGING
 from timbreline.sources.scratch import materialize, scratch_folder
 from timbreline.sources.snapshot import Snapshot
@@ -36,6 +36,12 @@ def rake_staging_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighting.rake_staging_weights(data.staging, data.corpus, YEARS)
 
 
+def page_design_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much precision each stratum's mean year loses because the harvest samples whole pages."""
+    data = Snapshot(spark, data_dir)
+    return weighting.page_design_effect(data.corpus, data.candidates, data.instruments, SETTINGS)
+
+
 def approx_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct recordings per stratum and subtotal, from stored sketches."""
     data = Snapshot(spark, data_dir)
@@ -59,7 +65,7 @@ def approx_staged_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     stored = materialize(bloom.build_filter(data.staging, STAGING.key), "filter")
     keys = data.corpus.where(F.col("id") != "").select("id", F.explode(credited_names())).toDF(*STAGING.key)
-    return bloom.with_membership(keys.distinct(), STAGING.key, stored, "maybe_staged")
+    return bloom.screen_distinct(keys, data.corpus.count(), stored, "maybe_staged")
 
 
 def predict_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +100,6 @@ def forecast_instrument_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def instrument_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector and a family for every credited catalogue instrument."""
+    """A vector, a family and a substitute for every credited catalogue instrument, and how far to trust them."""
     data = Snapshot(spark, data_dir)
     return embeddings.instrument_embeddings(data.corpus, data.catalog, YEARS)
