@@ -120,8 +120,8 @@ def test_releases_across_countries(check):
 
 def test_specialties_compare_a_country_with_all_candidates(check):
     rows = corpus("piano harp: x US", "piano piano: x GB, x GB", "piano: x GB", "harp: x XW")
-    shares = [("US", "piano", 1, 0.5, 0.75, 2 / 3), ("US", "harp", 1, 0.5, 0.25, 2.0), ("GB", "piano", 2, 1.0, 0.75, 4 / 3)]
-    check("country_specialties", shares, recording_corpus=rows)
+    shares = [("US", "piano", 1, 0.5, 0.75, 2 / 3), ("US", "harp", 1, 0.5, 0.25, 2.0)]
+    check("country_specialties", [*shares, ("GB", "piano", 2, 1.0, 0.75, 4 / 3)], recording_corpus=rows)
 
 
 def test_the_previous_rank_is_of_the_decade_before_even_beyond_the_top_five(check):
@@ -133,8 +133,8 @@ def test_the_previous_rank_is_of_the_decade_before_even_beyond_the_top_five(chec
 
 def test_shares_tie_in_rank_and_silent_years_count_in_the_slope(check):
     rows = corpus("a b: 2000", "a b c: 2000", "c: 2002", ": 2001")
-    shares = [("a", 2000, 2, 2, 1.0, 1), ("b", 2000, 2, 2, 1.0, 1), ("c", 2000, 1, 2, 0.5, 3), ("c", 2002, 1, 1, 1.0, 1)]
-    check("instrument_shares", shares, recording_corpus=rows)
+    shares = [("a", 2000, 2, 2, 1.0, 1), ("b", 2000, 2, 2, 1.0, 1), ("c", 2000, 1, 2, 0.5, 3)]
+    check("instrument_shares", [*shares, ("c", 2002, 1, 1, 1.0, 1)], recording_corpus=rows)
     check("rising_instruments", [("a", 2, 0.5, -0.5), ("b", 2, 0.5, -0.5), ("c", 2, 0.75, 0.25)], recording_corpus=rows)
 
 
@@ -151,7 +151,8 @@ def test_a_frequent_lineup_takes_ten_listings(check):
 
 def test_weights_scale_the_sample_up_to_the_corpus(check):
     rows = corpus(*["piano: 1990 US"] * 3, "piano: 1994 GB")
-    tables = {"recording_corpus": rows, "staged_recordings": staged((1990, "US"), (1994, "US"), (1994, "GB"), (1998, "JP"))}
+    sample = staged((1990, "US"), (1994, "US"), (1994, "GB"), (1998, "JP"))
+    tables = {"recording_corpus": rows, "staged_recordings": sample}
     check("sample_bias", [("piano", 4, 4, 1994.0, 1991.0, 0.5)], **tables)
     estimates = [("piano", 1990, 1, 1.5), ("piano", 1994, 2, 2.5), ("piano", 1998, 1, 0.0)]
     check("weighted_trend_estimates", estimates, **tables)
@@ -193,14 +194,16 @@ def test_cleaning_spares_catalogue_names_short_names_and_the_placeholder_artist(
 
 
 def test_a_page_that_last_timed_out_has_no_status(check):
-    log = [request(1, 0, answer(count=130)), request(2, 1, status=503, offset=100), request(3, 2, status=None, offset=100)]
-    log += [log[1], request(4, 3, "<html>", instrument="harp"), request(5, 4, status=429)]
+    log = [request(1, 0, answer(count=130)), request(2, 1, status=503, offset=100)]
+    log += [log[1], request(3, 2, status=None, offset=100)]
+    log += [request(4, 3, "<html>", instrument="harp"), request(5, 4, status=429)]
     missing = [(1, "US", "piano", 100, 2, None, 30), (1, "US", "harp", 0, 1, 200, None)]
     check("missing_pages", missing, search_pages=log)
 
 
 def test_a_title_that_returns_starts_a_new_version(check):
-    log = [request(9 - minute, minute, answer(("r1", title, "", ""))) for minute, title in enumerate(["A", "A", None, "A"])]
+    titles = "A", "A", None, "A"
+    log = [request(9 - minute, minute, answer(("r1", title, "", ""))) for minute, title in enumerate(titles)]
     versions = [(1, "A", 2, at(0), at(2)), (2, "Unknown", 1, at(2), at(3)), (3, "A", 1, at(3), None)]
     check("title_history", [("r1", *version) for version in versions], search_pages=log)
 
@@ -217,7 +220,8 @@ def test_a_failed_count_costs_a_country_only_its_harvester_rank(check):
 
 
 def test_a_retired_id_goes_to_the_recording_with_most_shared_releases(check):
-    hits = [("old", " TUNE", "1990", "US"), ("old", "Tune", "x", "GB"), ("lost", "Tune", "1991", "US"), ("r1", "", "", "")]
+    hits = [("old", " TUNE", "1990", "US"), ("old", "Tune", "x", "GB"), ("lost", "Tune", "1991", "US")]
+    hits += [("r1", "Still listed", "1990", "US")]
     rows = corpus("piano: 1990 US", "piano: 1990 US, x GB", "harp: 1990 US, x GB")
     links = [("old", 2, 2, "r2", 2), ("lost", 1, 0, None, 0)]
     check("relink_retired_ids", links, recording_corpus=rows, search_pages=[request(1, 0, answer(*hits))] * 2)
