@@ -10,7 +10,8 @@ from timbreline.llm import defaults, queries
 from timbreline.llm.decontamination import SpacedSeeds, decontaminate, mark_contamination
 from timbreline.sources import scratch
 
-ITEMS = [(1, prose(1, 30)), (2, prose(2, 13)), (3, prose(3, 8)), (4, prose(4, 5)), (5, None), (6, ""), (0, prose(2, 13))]
+ITEMS = [(1, prose(1, 30)), (2, prose(2, 13)), (3, prose(3, 8)), (4, prose(4, 5))]
+ITEMS += [(5, None), (6, ""), (0, prose(2, 13))]
 
 
 def changed(text, places):

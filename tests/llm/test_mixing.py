@@ -26,7 +26,7 @@ def test_what_a_source_cannot_supply_is_shared_again_until_none_is_over():
 
 def test_every_size_gets_a_permutation_and_every_key_another(spark):
     cases = spark.range(1, 70).select("id", F.explode(F.sequence(F.lit(0), F.col("id") - 1)).alias("index"))
-    images = cases.select("id", "index", *[permuted(F.col("index"), F.col("id"), F.lit(key)) for key in (1, 2)]).collect()
+    images = cases.select("*", *[permuted(F.col("index"), F.col("id"), F.lit(key)) for key in (1, 2)]).collect()
     assert {(size, image) for size, _, image, _ in images} == {(size, index) for size, index, _, _ in images}
     assert sum(first in (second, index) for _, index, first, second in images) < len(images) / 10
 
@@ -47,7 +47,7 @@ def test_sources_meet_their_targets_and_documents_their_epochs(mix):
 
 
 def test_blocks_hold_the_words_that_are_counted_as_taken(spark):
-    rows = [(number, " ".join(f"{number}:{place}" for place in range(number)), "aab"[number % 3]) for number in range(90)]
+    rows = [(size, " ".join(f"{size}:{place}" for place in range(size)), "aab"[size % 3]) for size in range(90)]
     small = mix_sources(table(spark, rows), {"a": 1, "b": 1}, Recipe(1.1, 2, block_words=16, shard_blocks=50))
     blocks = small.blocks().collect()
     words = Counter(word for block in blocks for word in block.words)

@@ -54,7 +54,8 @@ def test_one_objection_is_outvoted_but_junk_goes(spark):
 
 
 def test_a_clean_corpus_is_kept_and_an_empty_one_stays_empty(spark):
-    assert assess_quality(table(spark, [(n, prose(n, 15 + n)) for n in range(200)])).verdicts.where("NOT kept").isEmpty()
+    clean = table(spark, [(number, prose(number, 15 + number)) for number in range(200)])
+    assert assess_quality(clean).verdicts.where("NOT kept").isEmpty()
     assert assess_quality(table(spark, [])).verdicts.isEmpty()
 
 

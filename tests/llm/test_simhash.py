@@ -65,7 +65,8 @@ def test_links_connect_what_all_close_pairs_would(spark, distance, cell_size):
     for _ in range(25):
         centre, loose_bits = dice.getrandbits(64), dice.sample(range(64), dice.choice([8, 20, 64]))
         for _ in range(30):
-            values.add((centre ^ sum(1 << bit for bit in dice.sample(loose_bits, dice.randrange(distance + 3)))) - 2**63)
+            flipped = sum(1 << bit for bit in dice.sample(loose_bits, dice.randrange(distance + 3)))
+            values.add((centre ^ flipped) - 2**63)
     fingerprints = table(spark, zip(values), pa.schema({"value": pa.int64()})).selectExpr("value AS fingerprint")
     links = fingerprint_links(fingerprints, distance, cell_size).collect()
     assert components(values, links) == components(values, close_pairs(values, distance))

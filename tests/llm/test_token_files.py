@@ -76,8 +76,8 @@ def test_word_by_word_gives_the_ids_of_whole_texts(encoder, texts):
 
 @pytest.mark.parametrize(("name", "word_by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_files_give_back_every_document_in_order(spark, tmp_path, name, word_by_word):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    manifest = write_token_files(table(spark, ROWS), str(tmp_path), Tokenizer(path, word_by_word), SMALL_FILES).collect()
+    docs, path = table(spark, ROWS), os.path.join(os.environ["TOKENIZER_DIR"], name)
+    manifest = write_token_files(docs, str(tmp_path), Tokenizer(path, word_by_word), SMALL_FILES).collect()
     read = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
     tokenizer = tokenizers.Tokenizer.from_file(path)
     assert bag((row.doc_id, *np.frombuffer(row.ids, "<u4")) for row in read) == bag(

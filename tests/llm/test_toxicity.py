@@ -37,7 +37,8 @@ def model(spark):
 def test_the_index_finds_exactly_what_brute_force_finds(entries, block_size):
     dice = np.random.default_rng(entries)
     # Small whole weights, so that scores are exact and many are tied.
-    stored, asked = (dice.integers(1, 4, (rows, 30)) * (dice.random((rows, 30)) < 0.1) * 1.0 for rows in (entries, 2000))
+    shapes = (entries, 30), (2000, 30)
+    stored, asked = (dice.integers(1, 4, shape) * (dice.random(shape) < 0.1) * 1.0 for shape in shapes)
     found, scores = BlockMaxIndex(sparse(stored), 30, block_size).nearest(sparse(asked), 5)
     for products, own, own_scores in zip(asked @ stored.T, found, scores, strict=True):
         best = [(entry, products[entry]) for entry in np.argsort(-products, kind="stable")[:5] if products[entry]]
@@ -47,8 +48,8 @@ def test_the_index_finds_exactly_what_brute_force_finds(entries, block_size):
 def test_blocks_that_cannot_compete_are_skipped(monkeypatch):
     stored = np.column_stack([np.ones(400), np.eye(20).repeat(20, axis=0)])
     index, visits = BlockMaxIndex(sparse(stored), 21, block_size=20), []
-    score_blocks = index._score_blocks
-    monkeypatch.setattr(index, "_score_blocks", lambda asked, blocks: visits.extend(blocks) or score_blocks(asked, blocks))
+    score = index._score_blocks
+    monkeypatch.setattr(index, "_score_blocks", lambda asked, blocks: visits.extend(blocks) or score(asked, blocks))
     assert index.nearest(sparse(stored[[70]]), 3)[0].tolist() == [[60, 61, 62]] and visits == [3]
 
 
