@@ -183,7 +183,7 @@ def test_a_rule_of_under_two_percent_still_counts_and_a_giant_lineup_gets_sugges
     lineups += [[f"solo {number % 500}"] for number in range(15_000)]
     training = learnable(frame(spark, schemas.CORPUS, [listing(1, "r", lineup) for lineup in lineups]))
     rules = suggestions.CreditRules.fit(training)
-    giant = [f"unheard of {number}" for number in range(60)] + [f"solo {number}" for number in range(1, 500)]
+    giant = [*{name for lineup in lineups for name in lineup} - {"solo 0"}, "unheard of"]
     asked = learnable(frame(spark, schemas.CORPUS, [listing(1, "r", ["lute"]), listing(2, "r", giant)]))
     best = rules.suggest(asked.select("source_rank", "lineup"), 1).select("source_rank", "instrument")
     assert dict(best.collect()) == {1: "zither", 2: "solo 0"}
