@@ -42,22 +42,26 @@ class Ranges:
     def __len__(self) -> int:
         return len(self.cuts) + 1
 
-    def assign(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of each row's range."""
+    def number(self) -> Column:
+        """The number of a row's range, by binary search."""
         if not self.cuts:
-            return rows.withColumn(name, F.lit(0))
-        if len(self.order) == 1 and isinstance(self.order[0].dataType, T.IntegralType):
-            splits = sorted({-math.inf, math.inf, *(float(cut) for (cut,) in self.cuts)})
-            bucketed = Bucketizer(splits=splits, inputCol=self.order[0].name, outputCol=name).transform(rows)
-            # Were the number nullable, a join on it would copy the search into the scan's filter.
-            return bucketed.withColumn(name, F.zeroifnull(F.col(name).cast("int")))
+            return F.lit(0)
         cuts, key = constant_rows(self.cuts, self.order), F.struct(*self.order.names)
-        binary_search = F.aggregate(
+        return F.aggregate(
             F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]),
             F.lit(0),
             lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed),
         )
-        return rows.withColumn(name, binary_search)
+
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the ``number`` of each row's range. For one integer column, MLlib has a faster search."""
+        if self.cuts and len(self.order) == 1 and isinstance(self.order[0].dataType, T.IntegralType):
+            splits = sorted({-math.inf, math.inf, *(float(cut) for (cut,) in self.cuts)})
+            numbered = Bucketizer(splits=splits, inputCol=self.order[0].name, outputCol=name).transform(rows)
+        else:
+            numbered = rows.withColumn(name, self.number())
+        # Were the number nullable, a join on it would copy the search into the scan's filter.
+        return numbered.withColumn(name, F.zeroifnull(F.col(name).cast("int")))
 
 
 def split_order(rows: DataFrame, order: Sequence[str], fan_out: int = 1, min_ranges: int = MIN_RANGES) -> Ranges:
