@@ -7,6 +7,8 @@ treated as the operator behind each stage describes.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from timbreline.llm import defaults
@@ -15,6 +17,7 @@ from timbreline.llm.mixing import mix_sources
 from timbreline.llm.sharding import assign_shards
 from timbreline.llm.simhash import drop_near_duplicates
 from timbreline.llm.toxicity import fit_toxicity
+from timbreline.session import start_session
 from timbreline.sources.scratch import materialize
 
 
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and write its result to a new folder with a subfolder per shard."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.input).write.partitionBy("shard").parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
