@@ -66,5 +66,7 @@ def parcels(items: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 def unpack(values: pa.Array | pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The items of a column of ``parcels`` in one array, and how many each parcel held."""
-    sizes = pc.binary_length(values).to_numpy().astype(np.int64) // np.dtype(kind).itemsize
-    return np.frombuffer(b"".join(values.to_pylist()), kind), sizes
+    whole = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(whole)], whole), pa.scalar(b"", whole.type))[0]
+    sizes = pc.binary_length(whole).to_numpy().astype(np.int64) // np.dtype(kind).itemsize
+    return np.frombuffer(joined.as_buffer(), kind), sizes

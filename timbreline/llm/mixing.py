@@ -108,10 +108,9 @@ def _redeem(slots: DataFrame, claims: Sequence[range]) -> DataFrame:
     held = [(number, claim) for number, claim in enumerate(claims) if claim]
     firsts = [0, *accumulate(len(claim) for _, claim in held)][:-1]
     entries = [(number, claim.start - first) for (number, claim), first in zip(held, firsts, strict=True)]
-    claim = F.get(constant_rows(entries, _CLAIM), "claim")
-    dealt = Ranges(schemas.columns(ticket=schemas.BIGINT), [(first,) for first in firsts[1:]]).assign(slots, "claim")
-    draw = claim.ticket_to_draw + F.col("ticket")
-    return dealt.select("place", claim.source_no.alias("source_no"), draw.alias("draw"))
+    holder = Ranges(schemas.columns(ticket=schemas.BIGINT), [(first,) for first in firsts[1:]]).number()
+    dealt = slots.withColumn("claim", F.get(constant_rows(entries, _CLAIM), holder))
+    return dealt.select("place", "claim.source_no", (F.col("claim.ticket_to_draw") + F.col("ticket")).alias("draw"))
 
 
 def _draw_sources(spark: SparkSession, draws: Sequence[int], recipe: Recipe) -> DataFrame:

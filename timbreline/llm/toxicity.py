@@ -214,8 +214,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the probability of being toxic as ``score``, and the neighbours that voted as ``evidence``.
 
-        Evidence is a list of (doc_id, similarity, toxic_share), nearest first. A null or empty text
-        scores like any other without telling terms. Every row is scored, whatever its id.
+        Evidence is a list of (doc_id, similarity, toxic_share), nearest first; equally near examples go by
+        their terms. A null or empty text scores like any other without telling terms, and a long one by
+        their density. Every row is scored, also if it is repeated or has no id, and an empty table stays empty.
         """
         return unpacked(self._judged(docs), "score", "evidence")
 
