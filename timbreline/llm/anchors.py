@@ -1,6 +1,6 @@
 """Routing text so that equal windows of bytes meet, without shuffling every window.
 
-The anchor of a window is the least hash of its substrings of about half its length (a minimizer;
+The anchor of a window is the least hash of its substrings of two thirds its length (a minimizer;
 Schleimer, Wilkerson and Aiken, 2003). Equal windows have the same anchor, and neighbouring windows mostly
 share theirs, so there are far fewer anchors than windows. An anchor that occurs once rules out its windows.
 
@@ -19,7 +19,7 @@ import pyarrow as pa
 from timbreline.llm.batches import opens_run, parcels, runs, spread, unpack
 
 # What blocks tell the ballots about an anchor, and what they hear back about a repeated one.
-_REPORT = np.dtype([("key", "<u4"), ("home", "<u4")])
+_REPORT = np.dtype([("key", "<u4"), ("place", "<u2")])
 _RESULT = np.dtype([("anchor", "<u4"), ("home", "<u4"), ("part_bits", "u1")])
 
 # A home stands for this many bytes of a block, and no passage has more windows.
@@ -50,7 +50,7 @@ def _doublings(width: int) -> Iterator[int]:
 
 
 def _window_anchors(data: np.ndarray, length: int) -> np.ndarray:
-    substring = length // 2 + 1
+    substring = max(1, 2 * length // 3)
     values = data.astype(np.uint64)
     for level, shift in enumerate(_doublings(substring)):
         values = values[:-shift] * (_STEP + np.uint64(2 * level)) + values[shift:]
@@ -89,14 +89,14 @@ class Block:
         return starts, windows, scrambled(anchors)
 
     def reports(self, length: int, ballots: int) -> pa.Table:
-        """The block's distinct anchors, each with a proposed home and its load here, in one row per ballot."""
+        """The block's distinct anchors, each with its first place and its load here, in one row per ballot."""
         starts, windows, anchors = self.stretches(length)
         order = np.argsort(anchors)
         firsts = np.flatnonzero(opens_run(anchors[order]))
         distinct = anchors[order[firsts]]
         reports = np.empty(len(distinct), _REPORT)
         reports["key"] = distinct
-        reports["home"] = np.minimum.reduceat(scrambled(starts // HOME_BYTES, self.number)[order] >> 32, firsts)
+        reports["place"] = np.minimum.reduceat(starts[order], firsts) // HOME_BYTES
         loads = np.add.reduceat((1 + windows // length)[order], firsts).astype(np.uint32)
         ballot = ((distinct >> 32) * np.uint64(ballots) >> 32).astype(np.int64)
         cuts = np.flatnonzero(opens_run(ballot))
@@ -113,7 +113,7 @@ class Block:
     def passages(self, answers: pa.ChunkedArray, length: int, shards: int) -> pa.Table:
         """The stretches with repeated anchors, joined where they share a home, and the shard that each goes to.
 
-        The passages of a heavily loaded anchor are dealt over several ``part``s; that of the others is -1.
+        The passages of a heavily loaded anchor are dealt over the ``part``s n to 2n - 1. All others are part 1.
         """
         (results, _), (starts, windows, anchors) = unpack(answers, _RESULT), self.stretches(length)
         distinct, anchor_of = np.unique(anchors, return_inverse=True)
@@ -134,7 +134,7 @@ class Block:
         return pa.table(
             {
                 "shard": (scrambled(routes[stretch], parts) % np.uint64(shards)).astype(np.int64),
-                "part": np.where(part_bits > 0, parts, -1),
+                "part": (1 << part_bits) + parts,
                 "block": np.full(len(begins), self.number),
                 "start": begins,
                 "rank": self.documents["rank"].to_numpy()[holders[stretch]],
@@ -151,15 +151,15 @@ def elect_homes(ballot: pa.Table, part_load: int) -> pa.Table:
     (reports, sizes), (loads, _) = unpack(ballot["reports"], _REPORT), unpack(ballot["loads"], np.uint32)
     order = np.argsort(reports["key"])
     firsts, counts = runs(reports["key"][order])
-    total, home = np.empty(len(order), np.int64), np.empty(len(order), np.uint32)
-    total[order] = np.repeat(np.add.reduceat(loads[order], firsts, dtype=np.int64), counts)
-    home[order] = np.repeat(np.minimum.reduceat(reports["home"][order], firsts), counts)
+    totals = np.add.reduceat(loads[order], firsts, dtype=np.int64)
+    repeated, counts, totals = order[np.repeat(totals > 1, counts)], counts[totals > 1], totals[totals > 1]
 
-    repeated, ends = np.flatnonzero(total > 1), np.cumsum(sizes)
-    senders = np.searchsorted(ends, repeated, "right")
+    senders, blocks = np.repeat(np.arange(len(sizes)), sizes)[repeated], ballot["block"].to_numpy()
+    proposals = scrambled(reports["place"][repeated], blocks[senders])
     results = np.empty(len(repeated), _RESULT)
-    results["anchor"] = repeated + (ballot["first"].to_numpy() - (ends - sizes))[senders]
-    results["home"] = home[repeated]
-    results["part_bits"] = np.ceil(np.log2(np.maximum(total[repeated] / part_load, 1)))
-    cuts = np.flatnonzero(opens_run(senders))
-    return pa.table({"block": ballot["block"].to_numpy()[senders[cuts]], "results": parcels(results, cuts)})
+    results["anchor"] = repeated + (ballot["first"].to_numpy() - (np.cumsum(sizes) - sizes))[senders]
+    results["home"] = np.repeat(np.minimum.reduceat(proposals, np.cumsum(counts) - counts), counts)
+    results["part_bits"] = np.repeat(np.ceil(np.log2(np.maximum(totals / part_load, 1))), counts)
+    back = np.argsort(repeated)
+    cuts = np.flatnonzero(opens_run(senders[back]))
+    return pa.table({"block": blocks[senders[back][cuts]], "results": parcels(results[back], cuts)})

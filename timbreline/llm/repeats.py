@@ -34,12 +34,12 @@ from timbreline.session import task_count
 # Of the windows that start from ``first`` to ``last`` in a block, all go, or only those equal to the first.
 _STRIKE = np.dtype([("block", "<i8"), ("first", "<i8"), ("last", "<i8"), ("only_equal", "?")])
 
-# So many parts meet in a heat of the play-off, and the winners of all heats in its final.
-_HEAT_PARTS = 1024
-
 _BLOCKS_PER_BALLOT = 4
 _SHARDS_PER_BLOCK = 4
 
+# A heat of the play-off takes this many times as many copies of a window as a shard does.
+_HEAT_LOADS = 4
+
 _REPORTS = "ballot long, block long, first long, reports binary, loads binary"
 _PASSAGES = "shard long, part long, block long, start long, rank long, text binary"
 _MESSAGES = "address long, is_strike boolean, items binary"
@@ -64,7 +64,8 @@ class RepeatSettings:
 
 def _claim_type(length: int) -> np.dtype:
     """A window that is the earliest of its part, with the strike that is due if another part has an earlier one."""
-    return np.dtype([("window", "<u8", (math.ceil(length / 8),)), ("rank", "<i8"), ("strike", _STRIKE)])
+    window = "window", "<u8", (math.ceil(length / 8),)
+    return np.dtype([window, ("rank", "<i8"), ("heat", "<i4"), ("strike", _STRIKE)])
 
 
 def _messages(addresses: np.ndarray, items: np.ndarray) -> pa.Table:
@@ -74,9 +75,9 @@ def _messages(addresses: np.ndarray, items: np.ndarray) -> pa.Table:
     return pa.table({"address": addresses[order][cuts], "is_strike": is_strike, "items": parcels(items[order], cuts)})
 
 
-def _mail(strikes: np.ndarray, claims: np.ndarray, heats: np.ndarray | int, lanes: int) -> pa.Table:
+def _mail(strikes: np.ndarray, claims: np.ndarray, lanes: int) -> pa.Table:
     """Strikes addressed to their blocks, and claims to where those on the same window in the same heat meet."""
-    lane = (scrambled(*claims["window"].T, heats) % np.uint64(lanes)).astype(np.int64)
+    lane = (scrambled(*claims["window"].T, claims["heat"]) % np.uint64(lanes)).astype(np.int64)
     return pa.concat_tables([_messages(strikes["block"], strikes), _messages(lane, claims)])
 
 
@@ -86,7 +87,7 @@ def _is_later(ranks: np.ndarray, *group: np.ndarray) -> np.ndarray:
     return ranks > np.repeat(np.minimum.reduceat(ranks, starts), sizes)
 
 
-def _search_shard(passages: pa.Table, length: int, lanes: int) -> pa.Table:
+def _search_shard(passages: pa.Table, length: int, heat_parts: int, lanes: int) -> pa.Table:
     """Strike the windows that an earlier document of this shard has too, and claim the rest of dealt passages."""
     text, sizes = unpack(passages["text"], np.uint8)
     part, block, start, rank = (passages[name].to_numpy() for name in ("part", "block", "start", "rank"))
@@ -110,23 +111,25 @@ def _search_shard(passages: pa.Table, length: int, lanes: int) -> pa.Table:
     struck = np.sort(order[later])
     certain = strikes(struck, struck - np.arange(len(struck)), passage_at[struck], only_equal=False)
 
-    undecided = ~later & (part[passage_at[order]] >= 0)
+    undecided = ~later & (part[passage_at[order]] > 1)
     kinds, places = np.divmod(np.sort(kinds[undecided] * len(text) + order[undecided]), len(text))
     firsts = places[opens_run(kinds, passage_at[places])]
     claims = np.empty(len(firsts), _claim_type(length))
     claims["window"] = np.pad(sliding_window_view(text, length)[firsts], [(0, 0), (0, -length % 8)]).view("<u8")
-    claims["rank"] = rank[passage_at[firsts]]
+    claims["rank"], claims["heat"] = rank[passage_at[firsts]], part[passage_at[firsts]] // heat_parts
     claims["strike"] = strikes(places, kinds, passage_at[places], only_equal=True)
-    return _mail(certain, claims, part[passage_at[firsts]] // _HEAT_PARTS, lanes)
+    return _mail(certain, claims, lanes)
 
 
-def _play_off(messages: pa.Table, length: int, lanes: int, is_final: bool) -> pa.Table:
-    """Strike the claims that meet an earlier one, and send the others to the final. Strikes pass through."""
+def _play_off(messages: pa.Table, length: int, lanes: int) -> pa.Table:
+    """Strike the claims that meet an earlier one, and send the others on to heat 0, the final. Strikes pass through."""
     is_strike = messages["is_strike"].to_numpy()
     claims, _ = unpack(messages["items"].filter(~is_strike), _claim_type(length))
     claims = claims[np.lexsort(claims["window"].T)]
     later = _is_later(claims["rank"], *claims["window"].T)
-    mail = _mail(claims["strike"][later], claims[:0] if is_final else claims[~later], 0, lanes)
+    finalists = claims[~later & (claims["heat"] > 0)]
+    finalists["heat"] = 0
+    mail = _mail(claims["strike"][later], finalists, lanes)
     return pa.concat_tables([mail, messages.filter(is_strike).cast(mail.schema)])
 
 
@@ -195,20 +198,16 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
         return Block.of(documents).passages(results["results"], length, shards)
 
     def search(passages: pa.Table) -> pa.Table:
-        return _search_shard(passages, length, blocks)
-
-    def heat(messages: pa.Table) -> pa.Table:
-        return _play_off(messages, length, blocks, is_final=False)
+        return _search_shard(passages, length, part_load * _HEAT_LOADS, blocks)
 
-    def final(messages: pa.Table) -> pa.Table:
-        return _play_off(messages, length, blocks, is_final=True)
+    def play_off(messages: pa.Table) -> pa.Table:
+        return _play_off(messages, length, blocks)
 
     def cut(documents: pa.Table, messages: pa.Table) -> pa.Table:
         return _cut(Block.of(documents), unpack(messages["items"], _STRIKE)[0], length)
 
     results = dealt.applyInArrow(report, _REPORTS).groupBy("ballot").applyInArrow(elect, "block long, results binary")
     passages = dealt.cogroup(results.groupBy("block")).applyInArrow(send, _PASSAGES)
-    messages = passages.groupBy("shard").applyInArrow(search, _MESSAGES)
-    for stage in (heat, final):
-        messages = messages.groupBy("address").applyInArrow(stage, _MESSAGES)
-    return dealt.cogroup(messages.groupBy("address")).applyInArrow(cut, _CLEANED)
+    heats = passages.groupBy("shard").applyInArrow(search, _MESSAGES).groupBy("address")
+    finals = heats.applyInArrow(play_off, _MESSAGES).groupBy("address")
+    return dealt.cogroup(finals.applyInArrow(play_off, _MESSAGES).groupBy("address")).applyInArrow(cut, _CLEANED)
