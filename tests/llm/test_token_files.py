@@ -65,7 +65,7 @@ def test_every_block_decodes_on_its_own(symbols, block_size, max_bits):
     assert backwards[::-1].ravel()[: len(symbols)].tolist() == symbols
 
 
-@given(st.lists(st.text() | st.text(" \t\n\x1c\x85\xa0'sdAΣİé1.<|"), min_size=1, max_size=5))
+@given(st.lists(st.text() | st.text(" \t\n\x1c\x85\xa0'sdAΣİé×ß1.,!)<|"), min_size=1, max_size=5))
 @settings(deadline=None, max_examples=300)
 def test_word_by_word_gives_the_ids_of_whole_texts(encoder, texts):
     with pytest.MonkeyPatch.context() as patch:
@@ -74,6 +74,11 @@ def test_word_by_word_gives_the_ids_of_whole_texts(encoder, texts):
     assert ids.to_pylist() == [plain_ids(encoder.tokenizer, text)[:-1] for text in texts]
 
 
+def test_a_tokenizer_that_keeps_white_space_is_not_run_word_by_word():
+    with pytest.raises(ValueError, match="word by word"):
+        Encoder(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8"), word_by_word=True)
+
+
 @pytest.mark.parametrize(("name", "word_by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_files_give_back_every_document_in_order(spark, tmp_path, name, word_by_word):
     docs, path = table(spark, ROWS), os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -17,10 +17,23 @@ from timbreline.llm.batches import portions
 
 _IDS = pa.list_(pa.uint32())
 
-_BYTES_AT_ONCE = 8 << 20
-_WORDS_PER_CALL = 500
+_BYTES_AT_ONCE = 16 << 20
+_WORDS_PER_CALL = 64
 _REMEMBERED_WORDS = 2_000_000
 
+_LETTER_THEN_PUNCTUATION = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,!?;:])"
+
+# A tokenizer can work word by word only if that gives it the same ids for this text.
+_PROBE = "The quick brown fox,  it's said, jumps\nover the lazy dog!? Déjà vu: 42."
+
+
+def _by_distinct_piece(texts: pa.Array, ids_of: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of texts, put together from those of their distinct pieces between white space."""
+    pieces = pc.ascii_split_whitespace(texts)
+    coded = pieces.flatten().dictionary_encode()
+    ids = ids_of(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
+
 
 class Encoder:
     """A loaded tokenizer. It adds no special tokens, and neither truncates nor pads."""
@@ -32,6 +45,8 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], _IDS)
+        if word_by_word and self._by_word(pa.array([_PROBE])) != self._whole(pa.array([_PROBE])):
+            raise ValueError("this tokenizer does not work word by word")
 
     def encode(self, rows: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
         """Portions of the rows, each with the ids of a column of texts that are not null."""
@@ -44,10 +59,11 @@ class Encoder:
         return pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], _IDS)
 
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+        def ids_of(words: pa.Array) -> pa.ListArray:
+            spaced = pc.replace_substring_regex(words, _LETTER_THEN_PUNCTUATION, r"\1 \2")
+            return _by_distinct_piece(spaced, self._look_up)
+
+        return _by_distinct_piece(texts, ids_of)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Only those that were not met before are tokenized."""
@@ -58,25 +74,41 @@ class Encoder:
         wanted = pc.index_in(self.known_words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self.known_words) + np.arange(len(new))
-        learnt = [self._tokenize(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        self.known_words = pa.concat_arrays([self.known_words, new])
+        is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero((places < 0) & is_plain), np.flatnonzero((places < 0) & ~is_plain)
+        new = np.append(plain, others)
+        places[new] = len(self.known_words) + np.arange(len(new))
+        learnt = self._tokenize_plain(words.take(plain).to_pylist()), self._tokenize(words.take(others).to_pylist())
+        self.known_words = pa.concat_arrays([self.known_words, words.take(new)])
         self.known_ids = pa.concat_arrays([self.known_ids, *learnt])
         return self.known_ids.take(places)
 
-    def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        encoding = self.tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
+    def _tokenize_plain(self, words: list[str]) -> pa.ListArray:
+        """Words of the letters a-z need no normalizing or splitting, and go straight to the model."""
+        model, ids, ends = self.tokenizer.model, [], [0]
+        for tokens in map(model.tokenize, words):
+            ids += [token.id for token in tokens]
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(ids, np.uint32))
+
+    def _tokenize(self, words: list[str]) -> pa.ListArray:
+        ids, owners = [], []
+        for at in range(0, len(words), _WORDS_PER_CALL):
+            some = words[at : at + _WORDS_PER_CALL]
+            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            owners += [at + word for word in encoding.word_ids]
+        offsets = np.searchsorted(owners, np.arange(len(words) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.array(ids, np.uint32))
 
 
 @dataclass(frozen=True)
 class Tokenizer:
     """A tokenizer's JSON file, which only the submitting process has to be able to read.
 
-    Set ``word_by_word`` if the tokenizer splits at white space and drops it. Every distinct word is then
-    tokenized once per worker, which gives the same ids several times faster.
+    Set ``word_by_word`` if the tokenizer splits at white space, drops it, and splits punctuation from the
+    letters before it. Every distinct word is then tokenized once per worker, which gives the same ids
+    several times faster.
     """
 
     path: str
