@@ -102,33 +102,31 @@ def _valid_hits_on(ranged: RangedHits, pages: DataFrame, page_size: int) -> Data
     )
 
 
-def _enough_valid_hits(ranged: RangedHits, strata: DataFrame, page_size: int) -> DataFrame:
-    """At least the first ``kept`` valid hits of each stratum's visit. Only strata that fall short are read further."""
-    short, found = checkpoint(strata.where(F.col("kept") > 0)), []
-    for near, far in pairwise(_MARGINS):
-        pages = _pages_in_reach(ranged, short, page_size, near, far)
-        found.append(checkpoint(_valid_hits_on(ranged, pages, page_size)))
-        hits = reduce(DataFrame.union, found)
-        served = hits.groupBy(*STRATUM, "kept").count().where(F.col("count") >= F.col("kept"))
-        short = short.join(served, list(STRATUM), "left_anti")
-        if short.isEmpty():
-            return hits
-    raise RuntimeError("the corpus changed while it was being sampled")
-
-
-def _first_valid_hits(ranged: RangedHits, strata: DataFrame, page_size: int) -> DataFrame:
-    """Exactly the first ``kept`` valid hits of each stratum's visit, numbered stretch by stretch."""
-    hits = _enough_valid_hits(ranged, strata, page_size)
-    starts = range_starts(hits, STRATUM, "stretch")
+def _numbered(hits: DataFrame) -> DataFrame:
+    """The first ``kept`` of each stratum's hits in visiting order, numbered stretch by stretch."""
     placing = "country_code", "country_seq", "country_rank", "instrument_name", "stratum_seq", "page_index"
-    return checkpoint(
-        with_position(hits, starts, STRATUM, "stretch", ["page_key", "hit_pos"], "place")
-        .where(F.col("place") < F.col("kept"))
-        .withColumns({"stratum_seq": F.col("place") + 1, "country_seq": F.col("kept_before") + F.col("place") + 1})
+    return (
+        with_position(hits, range_starts(hits, STRATUM, "stretch"), STRATUM, "stretch", ["page_key", "hit_pos"], "at")
+        .where(F.col("at") < F.col("kept"))
+        .withColumns({"stratum_seq": F.col("at") + 1, "country_seq": F.col("kept_before") + F.col("at") + 1})
         .select(*placing, *_SAMPLED)
     )
 
 
+def _first_valid_hits(ranged: RangedHits, strata: DataFrame, page_size: int) -> DataFrame:
+    """Exactly the first ``kept`` valid hits of each stratum's visit. Only strata that fall short are read further."""
+    short, planned = measured_checkpoint(strata.where(F.col("kept") > 0), owed=F.sum("kept"))
+    hits = []
+    for near, far in pairwise(_MARGINS):
+        hits.append(checkpoint(_valid_hits_on(ranged, _pages_in_reach(ranged, short, page_size, near, far), page_size)))
+        sample, found = measured_checkpoint(_numbered(reduce(DataFrame.union, hits)))
+        if found["rows"] == (planned["owed"] or 0):
+            return sample
+        served = sample.select(*STRATUM, F.col("stratum_seq").alias("kept"))
+        short = short.join(served, served.columns, "left_anti")
+    raise RuntimeError("the corpus changed while it was being sampled")
+
+
 def stratified_sample(corpus: DataFrame, countries: DataFrame, instruments: DataFrame, settings: Settings) -> DataFrame:
     """The page sample of ranked countries (country_code, total, country_rank), with equal quotas.
 

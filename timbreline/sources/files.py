@@ -38,6 +38,12 @@ def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [match.getPath().getName() for match in file_system.globStatus(location) or ()]
 
 
+def last_change(spark: SparkSession, path: str) -> int:
+    """When a file or folder was last modified, in milliseconds; 0 if it is not there."""
+    file_system, location = _locate(spark, path)
+    return max((match.getModificationTime() for match in file_system.globStatus(location) or ()), default=0)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files under a folder."""
     file_system, location = _locate(spark, path)

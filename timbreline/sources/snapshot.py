@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import posixpath
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from timbreline import schemas
+from timbreline.sources import files
 from timbreline.sources.parquet import STRICT_READ, read_parquet
 
 
+@lru_cache
+def _columns_in(spark: SparkSession, path: str, _last_change: int) -> list[str]:
+    """The columns of a table's files. They are looked up again only if the table has changed."""
+    return spark.read.options(**STRICT_READ).parquet(path).columns
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The service's data, the lists of settings and an export of the stored tables. It is only read.
@@ -28,7 +36,7 @@ class Snapshot:
 
     def check(self, table: schemas.Table) -> None:
         """Raise unless the table's files have all its declared columns."""
-        found = self.spark.read.options(**STRICT_READ).parquet(self.path(table)).columns
+        found = _columns_in(self.spark, self.path(table), files.last_change(self.spark, self.path(table)))
         if missing := set(table.schema.names) - set(found):
             raise ValueError(f"{self.path(table)} lacks the columns {sorted(missing)}")
 

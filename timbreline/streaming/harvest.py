@@ -46,9 +46,10 @@ def stage_arriving_hits(log: DataFrame, store: Store, years: YearRange) -> Strea
 
     def merge(batch: DataFrame, label: str) -> None:
         homes = list_entries(batch.groupBy("home", "is_new").count())
-        size, revised = sum(count for _, _, count in homes), {home for home, is_new, _ in homes if not is_new}
-        added = unstaged(batch.where("is_new"), store.staging.read(partitions=[None]), size)
-        corrections = broadcast_if_small(batch.where("NOT is_new").select(*key, "values"), size)
+        revised = {home: count for home, is_new, count in homes if not is_new}
+        new_keys = sum(count for _, is_new, count in homes if is_new)
+        added = unstaged(batch.where("is_new"), store.staging.read(partitions=[None]), new_keys)
+        corrections = broadcast_if_small(batch.where("NOT is_new").select(*key, "values"), sum(revised.values()))
         stored = store.staging.read(revised, partition_as="home").join(corrections, key, "left")
         corrected = stored.select(*key, F.coalesce("values", F.struct(*values)), "home")
         rows = added.select(*key, "values", "home").union(corrected)

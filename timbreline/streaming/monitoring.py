@@ -105,8 +105,10 @@ def merge_sessions(spans: DataFrame, max_gap: timedelta, *within: str) -> DataFr
 
 
 def read_sessions(store: Store, max_gap: timedelta = MAX_SESSION_GAP) -> DataFrame:
-    """The sessions that ``track_sessions`` has found, joined again across midnight."""
-    return merge_sessions(store.table(SESSIONS).read(), max_gap)
+    """The sessions that ``track_sessions`` has found. Only those near midnight have to meet to be joined again."""
+    within_day = _day(F.col("session_start") - max_gap) == _day(F.col("session_end") + max_gap)
+    pieces = store.table(SESSIONS).read().withColumn("apart", F.when(within_day, F.col("session_start")))
+    return merge_sessions(pieces, max_gap, "apart").drop("apart")
 
 
 def track_sessions(log: DataFrame, store: Store, max_gap: timedelta = MAX_SESSION_GAP) -> StreamJob:
