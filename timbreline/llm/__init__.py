@@ -2,6 +2,7 @@
 
 Documents are rows with a ``doc_id`` and a ``text``; either may be null, and neither has to be unique.
 An operator that adds columns keeps all others, except that it replaces those of the same name.
+Most operators read their input more than once, so it should be a stored table.
 """
 
 import sys

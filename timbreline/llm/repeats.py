@@ -87,38 +87,55 @@ def _is_later(ranks: np.ndarray, *group: np.ndarray) -> np.ndarray:
     return ranks > np.repeat(np.minimum.reduceat(ranks, starts), sizes)
 
 
-def _search_shard(passages: pa.Table, length: int, heat_parts: int, lanes: int) -> pa.Table:
-    """Strike the windows that an earlier document of this shard has too, and claim the rest of dealt passages."""
-    text, sizes = unpack(passages["text"], np.uint8)
-    part, block, start, rank = (passages[name].to_numpy() for name in ("part", "block", "start", "rank"))
-    ends, passage_at = np.cumsum(sizes), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    order = suffix_array(text, length)
-    # Suffixes of one kind begin with the same window. Those too near the end of their passage begin none.
-    kinds = np.cumsum(common_prefixes(text, order, length) < length)
-    whole = order + length <= ends[passage_at[order]]
-    order, kinds = order[whole], kinds[whole]
-    later = _is_later(rank[passage_at[order]], kinds)
-
-    def strikes(places: np.ndarray, *group: np.ndarray, only_equal: bool) -> np.ndarray:
-        firsts, counts = runs(*group)
-        passage = passage_at[places[firsts]]
-        shift = (start - (ends - sizes))[passage]
-        made = np.empty(len(firsts), _STRIKE)
-        made["block"], made["only_equal"] = block[passage], only_equal
-        made["first"], made["last"] = places[firsts] + shift, places[firsts + counts - 1] + shift
-        return made
-
-    struck = np.sort(order[later])
-    certain = strikes(struck, struck - np.arange(len(struck)), passage_at[struck], only_equal=False)
-
-    undecided = ~later & (part[passage_at[order]] > 1)
-    kinds, places = np.divmod(np.sort(kinds[undecided] * len(text) + order[undecided]), len(text))
-    firsts = places[opens_run(kinds, passage_at[places])]
-    claims = np.empty(len(firsts), _claim_type(length))
-    claims["window"] = np.pad(sliding_window_view(text, length)[firsts], [(0, 0), (0, -length % 8)]).view("<u8")
-    claims["rank"], claims["heat"] = rank[passage_at[firsts]], part[passage_at[firsts]] // heat_parts
-    claims["strike"] = strikes(places, kinds, passage_at[places], only_equal=True)
-    return _mail(certain, claims, lanes)
+class _Shard:
+    """The passages that meet in one shard, laid end to end."""
+
+    def __init__(self, passages: pa.Table, length: int) -> None:
+        self.passages, self.length = passages, length
+        self.text, sizes = unpack(passages["text"], np.uint8)
+        self.bounds = np.append(0, np.cumsum(sizes))
+        self.passage_at = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+
+    def search(self, heat_parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Strikes for the windows that an earlier document has here too, and claims for the rest of dealt passages."""
+        places, kinds = self._sorted_windows()
+        later = _is_later(self._at(places, "rank"), kinds)
+        struck = np.sort(places[later])
+        strikes = self._strikes(struck, struck - np.arange(len(struck)), only_equal=False)
+        undecided = ~later & (self._at(places, "part") > 1)
+        return strikes, self._claims(places[undecided], kinds[undecided], heat_parts)
+
+    def _at(self, places: np.ndarray, column: str) -> np.ndarray:
+        """A column's value for the passage at each place."""
+        return self.passages[column].to_numpy()[self.passage_at[places]]
+
+    def _sorted_windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places at which a window fits its passage, in suffix order, and a number that equal windows share."""
+        order = suffix_array(self.text, self.length)
+        kinds = np.cumsum(common_prefixes(self.text, order, self.length) < self.length)
+        fits = order + self.length <= self.bounds[1:][self.passage_at[order]]
+        return order[fits], kinds[fits]
+
+    def _strikes(self, places: np.ndarray, groups: np.ndarray, only_equal: bool) -> np.ndarray:
+        """One strike for each stretch of places with the same group and passage."""
+        firsts, counts = runs(groups, self.passage_at[places])
+        first, last = places[firsts], places[firsts + counts - 1]
+        to_block = self._at(first, "start") - self.bounds[self.passage_at[first]]
+        strikes = np.empty(len(first), _STRIKE)
+        strikes["block"], strikes["only_equal"] = self._at(first, "block"), only_equal
+        strikes["first"], strikes["last"] = first + to_block, last + to_block
+        return strikes
+
+    def _claims(self, places: np.ndarray, kinds: np.ndarray, heat_parts: int) -> np.ndarray:
+        """One claim per passage and distinct window, so that a periodic text makes few."""
+        kinds, places = np.divmod(np.sort(kinds * len(self.text) + places), len(self.text))
+        first = places[opens_run(kinds, self.passage_at[places])]
+        windows = sliding_window_view(self.text, self.length)[first]
+        claims = np.empty(len(first), _claim_type(self.length))
+        claims["window"] = np.pad(windows, [(0, 0), (0, -self.length % 8)]).view("<u8")
+        claims["rank"], claims["heat"] = self._at(first, "rank"), self._at(first, "part") // heat_parts
+        claims["strike"] = self._strikes(places, kinds, only_equal=True)
+        return claims
 
 
 def _play_off(messages: pa.Table, length: int, lanes: int) -> pa.Table:
@@ -198,7 +215,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
         return Block.of(documents).passages(results["results"], length, shards)
 
     def search(passages: pa.Table) -> pa.Table:
-        return _search_shard(passages, length, part_load * _HEAT_LOADS, blocks)
+        return _mail(*_Shard(passages, length).search(part_load * _HEAT_LOADS), blocks)
 
     def play_off(messages: pa.Table) -> pa.Table:
         return _play_off(messages, length, blocks)
