@@ -97,3 +97,15 @@ def plain_year(releases: Iterable[Mapping | None] | None) -> int | None:
     dates = [release["date"] or "" for release in releases or () if release]
     years = [int(date[:4]) for date in dates if re.match("[0-9]{4}", date)]
     return min((year for year in years if YEARS.first <= year <= YEARS.last), default=None)
+
+
+def shuffles_above_scans(rows: DataFrame, table: str) -> list[int]:
+    """For every scan of files with this in their path, the number of shuffles that its rows go through."""
+
+    def walk(node, shuffles):
+        if "Scan parquet" in node.nodeName() and table in node.relation().location().rootPaths().toString():
+            yield shuffles
+        for place in range(node.children().size()):
+            yield from walk(node.children().apply(place), shuffles + (node.nodeName() == "Exchange"))
+
+    return sorted(walk(rows._jdf.queryExecution().executedPlan().initialPlan(), 0))

@@ -1,9 +1,8 @@
 """Properties of the physical plans that decide how the queries scale."""
 
-import re
-
 import pytest
 
+from tests.rows import shuffles_above_scans
 from timbreline.operators.recordings import unstaged
 from timbreline.queries import corpus, estimates, pages, recordings, sampling, trends
 
@@ -52,33 +51,21 @@ def test_top_titles_are_cut_before_an_instrument_is_gathered(plan_of):
     assert ", 10, Partial" in plan_of(trends.top_titles)
 
 
-def _shuffles_above_scans(rows, table):
-    """For every scan of files with this in their path, the number of shuffles that its rows go through."""
-
-    def walk(node, shuffles):
-        if node.nodeName().startswith("Scan") and re.search(table, node.relation().location().rootPaths().toString()):
-            yield shuffles
-        for place in range(node.children().size()):
-            yield from walk(node.children().apply(place), shuffles + (node.nodeName() == "Exchange"))
-
-    return sorted(walk(rows._jdf.queryExecution().executedPlan().initialPlan(), 0))
-
-
 def test_hits_are_shuffled_once_to_be_paginated(data):
-    assert _shuffles_above_scans(sampling.paginate_hits(data.spark, data.folder), "recording_corpus") == [1]
+    assert shuffles_above_scans(sampling.paginate_hits(data.spark, data.folder), "recording_corpus") == [1]
 
 
 def test_corpus_keys_are_shuffled_once_to_be_screened(odd_data):
-    assert _shuffles_above_scans(estimates.approx_staged_keys(odd_data.spark, odd_data.folder), "corpus") == [1]
+    assert shuffles_above_scans(estimates.approx_staged_keys(odd_data.spark, odd_data.folder), "corpus") == [1]
 
 
 def test_only_pages_that_may_be_repeated_are_shuffled(odd_data):
-    assert _shuffles_above_scans(pages.parse_search_pages(odd_data.spark, odd_data.folder), "-pages-") == [0, 1]
+    assert shuffles_above_scans(pages.parse_search_pages(odd_data.spark, odd_data.folder), "-pages-") == [0, 1]
 
 
 def test_a_small_batch_does_not_shuffle_staging(odd_data):
     batch = odd_data.corpus.selectExpr("id AS recording_id", "'piano' AS instrument_name")
-    assert _shuffles_above_scans(unstaged(batch, odd_data.staging, 5000), "staged") == [0]
+    assert shuffles_above_scans(unstaged(batch, odd_data.staging, 5000), "staged") == [0]
 
 
 def test_release_dates_are_counted_before_they_are_sorted(plan_of):
