@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import odd_documents, prose, split_words, table
-from tests.rows import bag
+from tests.rows import bag, shuffles_above_scans
 from timbreline.llm.defaults import source_weights
 from timbreline.llm.mixing import Recipe, mix_sources, permuted, source_targets
 
@@ -70,6 +70,8 @@ def test_source_counts_per_shard_scatter_like_multinomial_draws(mix):
 def test_reruns_agree_however_the_input_is_cut(mix, strained_spark):
     again = mix_sources(table(strained_spark, ROWS[::-1]).repartition(5), source_weights, RECIPE)
     assert bag(again.usage()) == bag(mix.usage()) and bag(again.slots) == bag(mix.slots)
+    # One shuffle cuts the input above; the mix adds only one.
+    assert shuffles_above_scans(again.documents(), "timbreline-texts") == [2]
 
 
 def test_whole_documents_follow_the_words_taken(mix):

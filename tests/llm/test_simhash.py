@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import odd_documents, prose, split_words, table
-from tests.rows import bag
+from tests.rows import bag, shuffles_above_scans
 from timbreline.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 
 ROWS = [(number, f"{prose(number % 9, 500)} {prose(number, number % 4)}") for number in range(60)]
@@ -52,10 +52,10 @@ def test_groups_match_brute_force(strained_spark, expected):
     assert bag(groups.drop("component_size")) == bag(row[:3] for row in expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, expected):
-    docs = table(spark, ROWS)
+def test_exactly_one_row_of_each_group_stays(strained_spark, expected):
+    docs = table(strained_spark, ROWS)
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and shuffles_above_scans(kept, "timbreline-texts") == [1]
     assert bag(kept.select("doc_id")) == bag([leader] for leader, _ in {row[2:] for row in expected})
 
 

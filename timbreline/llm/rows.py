@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from timbreline.operators.groups import first_per_key
 from timbreline.operators.numbering import sum_before
+from timbreline.schemas import BIGINT, TEXT, columns
 from timbreline.session import task_count
 
 LAST_ID = (1 << 63) - 1
@@ -25,9 +26,11 @@ def nulls_last(identifier: Column | str) -> Column:
     return F.coalesce(identifier, F.lit(LAST_ID))
 
 
-def document_key(*more: str) -> Column:
-    """A narrow stand-in for a document. Unlike the id alone it is never null, and it differs if the text does."""
-    return F.struct(doc_id(), F.xxhash64("text").alias("text_hash"), *more)
+def document_key(*labels: str) -> Column:
+    """A narrow stand-in for a document and some short text columns of it. It is never null, even if the id is."""
+    # With the type of a key that is read back from a table, a join needs no cast and so no second shuffle.
+    stored = columns(doc_id=BIGINT, text_hash=BIGINT, **dict.fromkeys(labels, TEXT))
+    return F.struct("doc_id", F.xxhash64("text"), *labels).cast(stored)
 
 
 def row_hash(rows: DataFrame) -> Column:
