@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from timbreline.llm.mixing import Recipe, Source, Weights
 from timbreline.llm.token_files import TokenFormat
 from timbreline.llm.tokenizing import Tokenizer
+from timbreline.sources import files
 from timbreline.sources.parquet import STRICT_READ
 
 RECIPE = Recipe(total_share=1.5, max_epochs=2)
@@ -19,10 +20,29 @@ SHARD_WEIGHTS = (1.0,) * 16
 TOKEN_FORMAT = TokenFormat(end_id=1)
 TOXIC_FROM = 0.7
 
+# The usual size of a Parquet row group, which Spark cannot split between tasks.
+_ROW_GROUP_BYTES = 128 << 20
+
+
+def _path(folder: str, name: str) -> str:
+    return posixpath.join(folder, f"{name}.parquet")
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of a snapshot, with all the columns that it has."""
-    return spark.read.options(**STRICT_READ).parquet(posixpath.join(folder, f"{name}.parquet"))
+    return spark.read.options(**STRICT_READ).parquet(_path(folder, name))
+
+
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of a snapshot, ready for work that costs much more than reading them.
+
+    A table whose few row groups would leave half of the cores idle is dealt out first. Any other is read where it lies.
+    """
+    docs, cores = table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    too_few = cores // 2
+    if files.size(spark, _path(folder, "documents")) > too_few * _ROW_GROUP_BYTES or len(docs.inputFiles()) > too_few:
+        return docs
+    return docs.repartition(cores)
 
 
 def source_weights(sources: list[Source]) -> Weights:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from timbreline.llm import defaults
 from timbreline.llm.decontamination import mark_contamination
-from timbreline.llm.defaults import table
+from timbreline.llm.defaults import documents, table
 from timbreline.llm.mixing import mix_sources
 from timbreline.llm.quality import assess_quality
 from timbreline.llm.repeats import remove_repeats
@@ -25,37 +25,37 @@ from timbreline.sources.scratch import materialize, scratch_folder
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of each document, beside the size and the target of its source."""
-    return mix_sources(table(spark, folder, "documents"), defaults.source_weights, defaults.RECIPE).usage()
+    return mix_sources(documents(spark, folder), defaults.source_weights, defaults.RECIPE).usage()
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic counts, whether it is kept, and its probability of being good."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    verdicts = assess_quality(table(spark, folder, "documents")).verdicts
+    verdicts = assess_quality(documents(spark, folder)).verdicts
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document lies in the coded token files, and a checksum of its ids as decoded from them."""
     target = scratch_folder(spark, "token-files")
-    write_token_files(table(spark, folder, "documents"), target, defaults.tokenizer(), defaults.TOKEN_FORMAT)
+    write_token_files(documents(spark, folder), target, defaults.tokenizer(), defaults.TOKEN_FORMAT)
     return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash and the group of near copies that it belongs to."""
-    return near_duplicate_groups(table(spark, folder, "documents"))
+    return near_duplicate_groups(documents(spark, folder))
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and how many of its words do."""
-    marked = mark_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    marked = mark_contamination(documents(spark, folder), table(spark, folder, "benchmark"))
     return marked.select("doc_id", "contaminated", "overlap_words")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats earlier ones, and a digest of what is left."""
-    return remove_repeats(table(spark, folder, "documents")).select(
+    return remove_repeats(documents(spark, folder)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -82,7 +82,7 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, learnt without the held-out labels."""
-    docs = table(spark, folder, "documents")
+    docs = documents(spark, folder)
     scored = fit_toxicity(docs, defaults.training_labels(spark, folder)).score(docs)
     predicted = (F.col("score") >= defaults.TOXIC_FROM).cast("int")
     return scored.select("doc_id", defaults.held_out().alias("held_out"), "score", predicted.alias("predicted"))
