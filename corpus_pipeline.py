@@ -57,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the snapshot's documents. Each result is written to the shared folder and read again."""
-    docs = defaults.table(spark, sf_dir, "documents")
+    docs = defaults.documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
