@@ -6,8 +6,9 @@ from tests.rows import frame, listing
 from timbreline import schemas
 from timbreline.analytics.lineups import cover_instruments
 from timbreline.analytics.quality import duplicate_recording_groups
-from timbreline.operators.graphs import connected_components, page_rank
+from timbreline.operators.graphs import _neighbourhoods, connected_components, page_rank
 from timbreline.sources.lists import list_frame
+from timbreline.sources.scratch import checkpoint
 
 
 def test_a_long_shuffled_chain_and_a_large_star(strained_spark):
@@ -18,6 +19,26 @@ def test_a_long_shuffled_chain_and_a_large_star(strained_spark):
     assert dict(connected_components(links).collect()) == expected
 
 
+def test_hubs_that_share_their_neighbours(spark):
+    draw = random.Random(3)
+    edges = [(hub, leaf) for hub in (0, 700, 1999) for leaf in draw.sample(range(2000), 300)]
+    edges += [(draw.randrange(2000), draw.randrange(2000)) for _ in range(500)]
+    least = list(range(2000))
+    while apart := [(a, b) for a, b in edges if least[a] != least[b]]:
+        for a, b in apart:
+            least[a] = least[b] = min(least[a], least[b])
+    links = list_frame(spark, [*edges, *edges, (None, 3)], schemas.columns(a=schemas.BIGINT, b=schemas.BIGINT))
+    expected = [(node, component) for node, component in enumerate(least) if component < node]
+    assert sorted(connected_components(links).collect()) == expected
+
+
+def test_no_task_gathers_the_links_of_a_hub(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ends = checkpoint(_neighbourhoods(session.range(1, 8001).selectExpr("0L AS hub", "id")))
+    assert max(map(len, ends.where("node = 0").rdd.glom().collect())) < 8000 / 3
+
+
 def test_listings_are_chained_through_ids_and_titles(spark):
     rows = [
         listing(5, "a", title="One", artist=1),

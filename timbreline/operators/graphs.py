@@ -2,42 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timbreline.operators.groups import with_group_totals
+from timbreline.session import task_count
 from timbreline.sources.scratch import checkpoint, measured_checkpoint
 
 _STEPS_PER_CHECKPOINT = 5
 
+# With this many bundles, the few links of an ordinary node seldom share one.
+_MIN_BUNDLES = 128
+
+
+def _with_least(ends: DataFrame, link_id: str) -> DataFrame:
+    """Give every (node, other) the ``least`` neighbour that it can learn of without gathering a hub's links.
+
+    The links of a node, which ``link_id`` tells apart, are dealt into a bundle per task. The first link of
+    each bundle learns the least neighbour of all, and the rest learn the least of their bundle.
+    """
+    bundles = max(task_count(ends.sparkSession), _MIN_BUNDLES)
+    bundle = Window.partitionBy("node", "bundle")
+    ascending = bundle.orderBy("other")
+    return (
+        ends.select("node", "other", F.pmod(F.hash(link_id), F.lit(bundles)).alias("bundle"))
+        .withColumns({"least": F.first("other").over(ascending), "turn": F.row_number().over(ascending)})
+        .withColumn("bundle", F.when(F.col("turn") > 1, F.col("bundle")))
+        .select("node", "other", F.min("least").over(bundle).alias("least"))
+    )
+
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
-    """Every link from both of its ends, with the ``least`` and the ``greatest`` neighbour of that end."""
+    """Every link once from each of its ends, with a ``least`` neighbour of that end."""
     first, second = links.columns
-    other = F.col("other")
     ends = links.select(F.stack(F.lit(2), first, second, second, first).alias("node", "other"))
-    totals = {"least": (F.min, other), "greatest": (F.max, other)}
-    return with_group_totals(ends.where("node <> other").distinct(), ["node"], other, totals)
+    return _with_least(ends.where("node <> other").distinct(), "other")
 
 
 def _contract(neighbourhoods: DataFrame) -> DataFrame:
     """One large-star and one small-star step."""
-    parent, least = F.col("parent"), F.col("least")
+    other, least = F.col("other"), F.col("least")
     # Every node hands its greater neighbours to the least node that it knows.
-    links = neighbourhoods.where("other > node").select("other", F.least("least", "node")).toDF("node", "parent")
+    handed = neighbourhoods.where("other > node").select("other", F.least("least", "node"), "node")
     # Then it keeps its least parent, and hands its other parents to that one.
-    links = with_group_totals(links, ["node"], parent, {"least": (F.min, parent)})
-    return links.select(F.when(parent == least, F.col("node")).otherwise(parent).alias("node"), least)
+    parents = _with_least(handed.toDF("node", "other", "giver"), "giver")
+    return parents.select(F.when(other == least, F.col("node")).otherwise(other).alias("node"), least)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for two columns of linked nodes. A component is named by, and omits, its least node.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (2014). Long chains collapse in few iterations, and the number of links never grows. It ends when
-    every component is a star: a node with a lesser neighbour has no other.
+    (2014). Long chains collapse in few iterations, the number of links never grows, and those of a hub
+    stay spread over all tasks. It ends when every component is a star: a node with a lesser neighbour
+    has no other.
     """
-    unsettled = F.count_if((F.col("least") < F.col("node")) & (F.col("least") < F.col("greatest")))
+    unsettled = F.count_if(F.col("least") < F.least("node", "other"))
     while True:
         neighbourhoods, found = measured_checkpoint(_neighbourhoods(links), unsettled=unsettled)
         if not found["unsettled"]:
