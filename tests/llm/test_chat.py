@@ -55,7 +55,7 @@ def test_windows_give_back_every_turn_and_every_answer_once(windows):
     for number, group in groupby(windows.orderBy("conv_id", "first_turn").collect(), lambda window: window.conv_id):
         turns, targets = [], []
         for window in group:
-            assert window.first_turn == len(turns)
+            assert (window.first_turn, window.conv_turns) == (len(turns), len(conversation(number)))
             assert window.text.count("<|") == 2 * len(parse_window(window.text))
             turns += parse_window(window.text)[window.context_turns :]
             targets += window.loss_spans
@@ -78,7 +78,10 @@ def test_only_a_turn_that_cannot_fit_is_over_budget(windows):
     assert bag(windows.where("over_budget").select("conv_id", "first_turn")) == bag([(4, 0)])
 
 
-def test_digests_cover_the_original_turns_and_answers(windows):
+@pytest.mark.parametrize("scattered", [False, True])
+def test_digests_cover_the_original_turns_and_answers(windows, scattered):
+    windows = windows.repartition(3, "text") if scattered else windows
+
     def expected(number):
         spoken = "".join(f"{role}\n{text}\n" for role, text in conversation(number))
         learnt = "".join(text for role, text in conversation(number) if role == "assistant")

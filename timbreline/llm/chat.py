@@ -12,7 +12,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 from typing import Any
 from urllib.parse import unquote_plus
@@ -38,6 +38,7 @@ MARKUP_TOKENS = 4
 
 WINDOWS = columns(
     conv_id=BIGINT,
+    conv_turns=BIGINT,
     first_turn=BIGINT,
     context_turns=BIGINT,
     text=TEXT,
@@ -56,6 +57,11 @@ _DIGESTS = columns(
     n_windows=BIGINT,
 )
 
+# Either a window, or the digest of a whole conversation.
+_PARTLY_DIGESTED = columns(WINDOWS, digest=_DIGESTS)
+
+_WINDOWS_AT_ONCE = 256
+
 _TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 
 
@@ -126,6 +132,7 @@ def _windows(turns: Sequence[dict[str, Any]], settings: ChatSettings) -> Iterato
             tokens += turn["n_tokens"]
         yield {
             "conv_id": turns[0]["conv_id"],
+            "conv_turns": turns[0]["count"] or len(turns),
             "first_turn": section * settings.section_turns + new.start - first_new,
             "context_turns": len(repeated),
             "text": text,
@@ -138,7 +145,7 @@ def _windows(turns: Sequence[dict[str, Any]], settings: ChatSettings) -> Iterato
 def _in_sections(turns: DataFrame, order: Sequence[Column | str], settings: ChatSettings) -> DataFrame:
     """Add each turn's ``section``, and copy it as ``borrowed`` into the later ones that may repeat it.
 
-    Only conversations with several sections have to be numbered for that.
+    Only conversations with several sections have to be numbered for that, and only they get their ``count`` of turns.
     """
     size, position, conversation = settings.section_turns, F.col("position"), F.struct("conv_id")
     counts = turns.groupBy(conversation.alias("long")).count().where(F.col("count") > size)
@@ -150,16 +157,17 @@ def _in_sections(turns: DataFrame, order: Sequence[Column | str], settings: Chat
     needed_until = F.least(F.col("count") - 1, F.when(~opens, position + settings.history_turns))
     long = long.withColumn("section", F.explode(F.sequence(F.floor(position / size), F.floor(needed_until / size))))
     borrowed = F.col("section") * size > position
-    long = long.select(*turns.columns, "section", borrowed.alias("borrowed"), opens.alias("opens"))
-    return long.unionByName(short.withColumns({"section": F.lit(0), "borrowed": F.lit(False), "opens": F.lit(False)}))
+    long = long.select(*turns.columns, "count", "section", borrowed.alias("borrowed"), opens.alias("opens"))
+    short = short.withColumns({"section": F.lit(0), "borrowed": F.lit(False), "opens": F.lit(False)})
+    return long.unionByName(short, allowMissingColumns=True)
 
 
 def format_conversations(turns: DataFrame, tokenizer: Tokenizer, settings: ChatSettings = ChatSettings()) -> DataFrame:
     """Turn rows of (conv_id, turn, role, text) into ``WINDOWS``.
 
-    A window repeats ``context_turns`` and goes on with the conversation's turn number ``first_turn``,
-    counted from 0. ``loss_spans`` are the [start, end) code points of the new assistant texts. No turn is
-    cut or dropped: one that cannot fit makes its window ``over_budget``.
+    A window repeats ``context_turns`` and goes on with number ``first_turn``, counted from 0, of the
+    conversation's ``conv_turns``. ``loss_spans`` are the [start, end) code points of the new assistant
+    texts. No turn is cut or dropped: one that cannot fit makes its window ``over_budget``.
 
     Turns go by ``turn`` with null last, then by role and text, and repeated rows are turns of their own.
     A null role or text is empty, and the rows without a ``conv_id`` are one conversation. Other columns
@@ -204,14 +212,33 @@ def _digest(conv_id: int | None, windows: Iterable[dict[str, Any]]) -> dict[str,
     return {"conv_id": conv_id, "turns_sha256": spoken.hexdigest(), "loss_sha256": learnt.hexdigest(), **counts}
 
 
+def _digested_in_place(windows: Iterable[dict[str, Any]]) -> Iterator[dict[str, Any]]:
+    """Replace neighbouring windows that make up a whole conversation by its digest, and pass the others on."""
+    for conv_id, run in groupby(windows, itemgetter("conv_id")):
+        while some := sorted(islice(run, _WINDOWS_AT_ONCE), key=itemgetter("first_turn")):
+            digest = _digest(conv_id, some)
+            yield from [{"conv_id": conv_id, "digest": digest}] if digest["n_turns"] == some[0]["conv_turns"] else some
+
+
+def _digested(rows: Iterable[dict[str, Any]]) -> Iterator[dict[str, Any]]:
+    for conv_id, run in groupby(rows, itemgetter("conv_id")):
+        for first in run:
+            yield first["digest"] or _digest(conv_id, chain([first], run))
+
+
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """Read windows back, to audit them against their source: a row of counts and SHA-256 digests per conversation.
 
     ``turns_sha256`` covers role, line break, text, line break of every new turn, and ``loss_sha256`` the
-    unescaped text under the loss spans. A conversation is streamed through them, window by window.
+    unescaped text under the loss spans. The windows may come in any order. A conversation whose windows lie
+    together is digested there; only the others are shuffled, and then streamed window by window.
     """
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return batched((_digest(*group) for group in groupby(records(batches), itemgetter("conv_id"))), _DIGESTS)
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batched(_digested_in_place(records(batches)), _PARTLY_DIGESTED)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batched(_digested(records(batches)), _DIGESTS)
 
-    return windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").mapInArrow(digest, _DIGESTS)
+    combined = windows.select(*WINDOWS.names).mapInArrow(combine, _PARTLY_DIGESTED)
+    return combined.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").mapInArrow(finish, _DIGESTS)
