@@ -80,6 +80,17 @@ def test_evidence_is_the_exact_cosine_of_the_nearest_examples(spark, model):
         assert np.dot(vector(row.text), vector(ROWS[row.evidence[0].doc_id][1])) == pytest.approx(best[0])
 
 
+def test_a_stem_counts_only_if_several_words_bear_it_out(spark):
+    # One made-up insult in a single form, and one that is inflected.
+    said = ["zorgaless", "zorgaless", "zorgaless", "blapoed", "blapoing", "blapoes"]
+    rows = [(number, prose(number, 30 + number % 40)) for number in range(200)]
+    rows += [(200 + number, prose(number, 30 + number) + f" {said[number % 6]}" * 3) for number in range(60)]
+    labels = table(spark, [(number, int(number >= 200)) for number, _ in rows], LABELS)
+    unseen = [(1, prose(1) + " zorgaless" * 3), (2, prose(2) + " zorgaful" * 3), (3, prose(3) + " blapoish" * 3)]
+    kept = fit_toxicity(table(spark, rows), labels).drop_toxic(table(spark, unseen), 0.7)
+    assert bag(kept.select("doc_id")) == bag([(2,)])
+
+
 def test_the_sample_of_examples_is_bounded(spark):
     small = fit_toxicity(table(spark, ROWS), table(spark, KNOWN, LABELS), ToxicitySettings(max_examples=40))
     assert small.examples.cases.sum() == 40

@@ -114,7 +114,10 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
         .where((toxic * all_clean >= _MIN_LIFT * clean * all_toxic) & (F.col("g") >= _MIN_G))
         .orderBy(F.desc("g"), "term")
     )
-    return [row.term for row in ranked.take(limit)]
+    found = ranked.take(limit)
+    # A stem that one word accounts for tells nothing about other words: "worthless" must not taint "worthy".
+    explained = {(row.term[:STEM_LETTERS], row.toxic) for row in found if len(row.term) > STEM_LETTERS}
+    return [row.term for row in found if (row.term, row.toxic) not in explained]
 
 
 def _inverse_frequencies(docs: DataFrame, counts: Column, terms: Sequence[str]) -> np.ndarray:
