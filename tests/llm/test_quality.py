@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpus import odd_documents, prose, split_words, sql_rows, table
 from tests.rows import bag
 from timbreline.llm import defaults, queries
-from timbreline.llm.quality import LabelModel, assess_quality
+from timbreline.llm.quality import LabelModel, assess_quality, drop_low_quality
 
 COUNTS = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
 
@@ -53,6 +53,15 @@ def test_one_objection_is_outvoted_but_junk_goes(spark):
     assert -1 in verdicts[-1].votes
 
 
+def test_the_filter_judges_rows_by_their_own_text_and_keeps_their_columns(spark):
+    good = [(number, prose(number)) for number in range(100)] + [(None, prose(100)), (5, prose(5))]
+    bad = [(1, prose(1).upper().replace(" ", "$$!! ")), (2, "Too short."), (None, None), (3, ""), (3, "")]
+    docs = table(spark, good + bad)
+    kept = drop_low_quality(docs)
+    assert kept.columns == docs.columns and bag(kept.select("doc_id", "text")) == bag(good)
+    assert drop_low_quality(table(spark, [])).isEmpty()
+
+
 def test_a_clean_corpus_is_kept_and_an_empty_one_stays_empty(spark):
     clean = table(spark, [(number, prose(number, 15 + number)) for number in range(200)])
     assert assess_quality(clean).verdicts.where("NOT kept").isEmpty()

@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timbreline.llm.rows import document_key, packed, unpacked
+from timbreline.llm.rows import document_key, packed, unpacked, without_documents
 from timbreline.llm.text import bare_words, let, total
 from timbreline.sources.scratch import materialize_for_join
 
@@ -132,5 +132,4 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The documents that ``mark_contamination`` finds clean, with their columns unchanged."""
-    overlaps = materialize_for_join(_overlaps(docs, benchmark, seeds).select("key"), "benchmark-overlaps")
-    return unpacked(packed(docs, key=document_key()).join(overlaps, "key", "left_anti"))
+    return without_documents(docs, _overlaps(docs, benchmark, seeds))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timbreline.llm.rows import doc_id
+from timbreline.llm.rows import doc_id, document_key, without_documents
 from timbreline.llm.text import SPACE, let, or_empty, total, words
 from timbreline.sources.scratch import materialize
 
@@ -95,10 +95,11 @@ def _repeated_words(text_words: Column) -> Column:
 
 
 def text_signals(docs: DataFrame) -> DataFrame:
-    """The ``doc_id`` and the counts that rules look at, for every row. Only lines with a word count as lines."""
+    """Every row's ``doc_id``, its ``key`` and the counts that rules look at. Only lines with a word count as lines."""
     text, text_words, lines, marks = or_empty("text"), F.col("words"), F.col("lines"), F.col("marks")
     cut = docs.select(
         doc_id(),
+        document_key().alias("key"),
         "text",
         words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]")).alias("lines"),
@@ -119,7 +120,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "n_letterless_words": F.regexp_count(text, F.lit(rf"(?:\A|[{SPACE}])[^\p{{L}}{SPACE}]++(?![^{SPACE}])")),
         "n_function_words": F.size(F.filter(text_words, lambda word: word.isin(*FUNCTION_WORDS))),
     }
-    return cut.select("doc_id", *[value.cast("long").alias(name) for name, value in signals.items()])
+    return cut.select("doc_id", "key", *[value.cast("long").alias(name) for name, value in signals.items()])
 
 
 def _believed(hits: float, trials: float, prior: float) -> float:
@@ -210,3 +211,8 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality:
     base_failed = too_short | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     judged = voted.withColumns({"quality": model.posterior(F.col("votes")), "base_failed": base_failed})
     return Assessment(model, judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_quality)))
+
+
+def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5) -> DataFrame:
+    """The rows that ``assess_quality`` keeps, with their columns unchanged. Rows that share an id go by their texts."""
+    return without_documents(docs, assess_quality(docs, rules, min_quality).verdicts.where("NOT kept"))

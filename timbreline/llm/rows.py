@@ -12,6 +12,7 @@ from timbreline.operators.groups import first_per_key
 from timbreline.operators.numbering import sum_before
 from timbreline.schemas import BIGINT, TEXT, columns
 from timbreline.session import task_count
+from timbreline.sources.scratch import materialize_for_join
 
 LAST_ID = (1 << 63) - 1
 
@@ -26,11 +27,11 @@ def nulls_last(identifier: Column | str) -> Column:
     return F.coalesce(identifier, F.lit(LAST_ID))
 
 
-def document_key(*labels: str) -> Column:
+def document_key(*labels: str, content: str = "text") -> Column:
     """A narrow stand-in for a document and some short text columns of it. It is never null, even if the id is."""
     # With the type of a key that is read back from a table, a join needs no cast and so no second shuffle.
     stored = columns(doc_id=BIGINT, text_hash=BIGINT, **dict.fromkeys(labels, TEXT))
-    return F.struct("doc_id", F.xxhash64("text"), *labels).cast(stored)
+    return F.struct("doc_id", F.xxhash64(content), *labels).cast(stored)
 
 
 def row_hash(rows: DataFrame) -> Column:
@@ -60,6 +61,12 @@ def one_per_key(rows: DataFrame, key: Column) -> DataFrame:
     return first_per_key(packed(rows, key=key, tie=row_hash(rows)), ["key"], ["tie"]).drop("tie")
 
 
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``document_key`` is no ``key`` of ``unwanted``. Texts are shuffled only if those are many."""
+    keys = materialize_for_join(unwanted.select("key").distinct(), "unwanted-documents")
+    return unpacked(packed(docs, key=document_key()).join(keys, "key", "left_anti"))
+
+
 def hash_range(spark: SparkSession, hashed: Column | str) -> Column:
     """The leading bits of a 64-bit hash, which cut its order into a few even ranges per task."""
     return F.shiftright(hashed, 64 - (2 * task_count(spark)).bit_length())
