@@ -1,6 +1,7 @@
 from collections import Counter
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,16 @@ def test_blocks_hold_the_words_that_are_counted_as_taken(spark):
     assert sum(len(block.words) != 16 for block in blocks) <= 3
 
 
+def test_token_ids_are_packed_without_any_text(spark):
+    schema = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32()), "source": pa.string()})
+    rows = [(size, list(range(100 * size, 101 * size)), "ab"[size % 2]) for size in range(40)] + [(40, None, None)]
+    twice = mix_sources(table(spark, rows, schema), {"a": 1, "b": 1}, Recipe(2, 2, block_words=16), content="ids")
+    blocks = [block.words for block in twice.blocks().collect()]
+    assert Counter(token for block in blocks for token in block) == {token: 2 for row in rows for token in row[1] or ()}
+    assert sum(len(block) != 16 for block in blocks) == 2
+    assert bag(twice.documents().select("doc_id")) == {(size,): 2 for size in range(1, 40)}
+
+
 def test_source_counts_per_shard_scatter_like_multinomial_draws(mix):
     slots = mix.slots.collect()
     share, shards = sum(slot.source == "b" for slot in slots) / len(slots), len(slots) // RECIPE.shard_blocks - 1

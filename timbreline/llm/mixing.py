@@ -1,4 +1,4 @@
-"""Mixing sources to target weights, in fixed-length blocks of words.
+"""Mixing sources to target weights, in fixed-length blocks of words or token ids.
 
 1. The documents of each source are laid end to end, in hash order, and cut into blocks.
 2. Every slot of every output shard draws a source, so a shard's source counts are multinomial.
@@ -18,6 +18,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from timbreline import schemas
 from timbreline.functions.arrays import constant_rows, evaluated_once
@@ -86,6 +87,11 @@ def _div(number: Column | str, divisor: Column | int) -> Column:
     return F.call_function("div", number, F.lit(divisor))
 
 
+def _as_words(content: str, kind: T.DataType) -> Column:
+    """The words of a text, or the entries of an array; none for null."""
+    return F.coalesce(content, F.array()) if isinstance(kind, T.ArrayType) else words(content)
+
+
 @dataclass(frozen=True)
 class _Quota:
     """What one source has and what the mix wants of it."""
@@ -160,6 +166,7 @@ class Mix:
     """
 
     docs: DataFrame
+    content: str
     recipe: Recipe
     quotas: DataFrame
     layout: DataFrame
@@ -188,8 +195,9 @@ class Mix:
 
     def blocks(self) -> DataFrame:
         """The mix itself: (shard, slot, source, words). Only the end of an epoch or of a source's share is short."""
-        texts = one_per_key(self.docs.select("doc_id", "text", "source"), document_key("source"))
-        laid_out = texts.join(self.layout, "key").withColumn("words", evaluated_once(words("row.text")))
+        texts = self.docs.select("doc_id", F.col(self.content).alias("text"), "source")
+        cut = evaluated_once(_as_words("row.text", texts.schema["text"].dataType))
+        laid_out = one_per_key(texts, document_key("source")).join(self.layout, "key").withColumn("words", cut)
         skipped = F.col("block") * self.recipe.block_words + F.col("start") - F.col("offset")
         piece = F.slice("words", (skipped + 1).cast("int"), (F.col("end") - F.col("start")).cast("int"))
         packed_blocks = (
@@ -206,10 +214,12 @@ class Mix:
         middle, length = F.col("offset") + _div("size", 2), self.recipe.block_words
         centres = self.layout.where("size > 0").withColumns({"block": _div(middle, length), "word": middle % length})
         copies = centres.join(self.slots, ["source_no", "block"]).where("word < n_words").select("key")
-        return unpacked(one_per_key(self.docs, document_key("source")).join(copies, "key"))
+        return unpacked(one_per_key(self.docs, document_key("source", content=self.content)).join(copies, "key"))
 
 
-def mix_sources(docs: DataFrame, weights: Weights | Callable[[list[Source]], Weights], recipe: Recipe) -> Mix:
+def mix_sources(
+    docs: DataFrame, weights: Weights | Callable[[list[Source]], Weights], recipe: Recipe, content: str = "text"
+) -> Mix:
     """Plan a mix of (doc_id, text, source) in which every source supplies its target, rounded to whole words.
 
     ``weights`` may be a function of the sources found, which it gets by code point with null last. Null is
@@ -217,10 +227,12 @@ def mix_sources(docs: DataFrame, weights: Weights | Callable[[list[Source]], Wei
     so more than 50,000 are refused. A null or blank text has no words and is never taken, a long one
     spans many blocks, repeated rows count each, and an empty table gives an empty mix. Reruns agree,
     however the input is partitioned.
+
+    ``content`` may name an array column, such as token ids, in place of the text. Its entries are then the words.
     """
-    spark = docs.sparkSession
-    size = F.size(words("text")).cast("long")
-    measured = materialize(docs.select(document_key("source").alias("key"), size.alias("size")), "document-sizes")
+    spark, key = docs.sparkSession, document_key("source", content=content)
+    size = F.size(_as_words(content, docs.select(content).schema[0].dataType)).cast("long")
+    measured = materialize(docs.select(key.alias("key"), size.alias("size")), "document-sizes")
     sizes = dict(list_entries(measured.groupBy("key.source").sum("size")))
     sources = sorted(sizes, key=lambda source: (source is None, source))
     targets = source_targets(sizes, weights(sources) if callable(weights) else weights, recipe)
@@ -235,4 +247,4 @@ def mix_sources(docs: DataFrame, weights: Weights | Callable[[list[Source]], Wei
 
     drawn = _draw_sources(spark, [share.draws(recipe.block_words) for share in shares], recipe)
     slots = materialize(_fill_slots(drawn, quotas, recipe), "mix-slots")
-    return Mix(docs, recipe, quotas, materialize(layout.drop("turn", "range"), "mix-layout"), slots)
+    return Mix(docs, content, recipe, quotas, materialize(layout.drop("turn", "range"), "mix-layout"), slots)
