@@ -8,6 +8,7 @@ treated as the operator behind each stage describes.
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,11 @@ from timbreline.llm.sharding import assign_shards
 from timbreline.llm.simhash import drop_near_duplicates
 from timbreline.llm.toxicity import fit_toxicity
 from timbreline.session import start_session
-from timbreline.sources.scratch import materialize
+from timbreline.sources import files
+from timbreline.sources.parquet import write_parquet
+from timbreline.sources.scratch import scratch_folder
+
+log = logging.getLogger(__name__)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +61,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the snapshot's documents. Each result is written to the shared folder and read again."""
-    docs = defaults.documents(spark, sf_dir)
+    """Apply the stages to the snapshot's documents. Each result is written to the shared folder and read again.
+
+    A stage's table is freed once the next one is complete, so at most two copies of the corpus are stored at a time.
+    """
+    docs, home, previous = defaults.documents(spark, sf_dir), scratch_folder(spark, "corpus-stages"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        written = write_parquet(stage(spark, docs, sf_dir), files.new_folder(home))
+        log.info("%s left %d rows", name, written.count)
+        if previous:
+            files.remove_if_own(spark, previous.folder)
+        docs, previous = written.rows, written
     return docs
 
 
@@ -69,6 +81,8 @@ def main() -> None:
     parser.add_argument("input", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the shards")
     arguments = parser.parse_args()
+    logging.basicConfig()
+    log.setLevel(logging.INFO)
     run(start_session(), arguments.input).write.partitionBy("shard").parquet(arguments.output)
 
 

@@ -1,4 +1,6 @@
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -40,6 +42,18 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
     assert ids[5] == ids[4] and len({(row.shard, row.slot) for row in results[5]}) == ids[5].total()
 
 
+def test_only_the_last_table_and_the_input_are_left(spark, tmp_path, monkeypatch):
+    def shifted(spark, docs, sf_dir):
+        return docs.withColumn("doc_id", docs.doc_id + 1)
+
+    write_table(tmp_path / "documents.parquet", CLEAN[:5], DOCUMENTS)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("shift", shifted)] * 3)
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    last = Path(urlparse(result.inputFiles()[0]).path).parent
+    assert sorted(row.doc_id for row in result.collect()) == [3, 4, 5, 6, 7]
+    assert list(last.parent.iterdir()) == [last] and (tmp_path / "documents.parquet").exists()
+
+
 def test_an_empty_corpus_stays_empty(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert result.isEmpty() and result.columns == [*DOCUMENTS.names, "shard", "slot"]
