@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timbreline.models.holdout import is_held_out, learnable
@@ -12,7 +13,7 @@ from timbreline.operators.cooccurrence import cooccurrence_counts
 from timbreline.operators.groups import look_up
 from timbreline.operators.numbering import number_sorted_rows
 from timbreline.session import task_count
-from timbreline.sources.scratch import materialize
+from timbreline.sources.scratch import materialize, materialize_for_join
 
 # The count of a pair is shrunk towards what popularity predicts, by this many standard deviations.
 _SHRINKAGE = 1.0
@@ -20,10 +21,43 @@ _SHRINKAGE = 1.0
 # Imagined companions added to every instrument, so that rules from few recordings count less.
 _PRIOR_COMPANIONS = 50
 
+# Scores that agree to this many decimals are equal, and rank by name.
+_DECIMALS = 9
+
+# Rules read per instrument at first, and the factor for line-ups that need more. Results depend on neither.
+_FIRST_DEPTH = 16
+_DEEPENING = 8
+
+# Shares and gains that one task adds up.
+_TASK_TERMS = 500_000
+
+
+def _tasks_for(lineups: DataFrame, terms: Column) -> int:
+    """Enough tasks for this many ``terms`` per line-up, so that more line-ups do not make a task larger."""
+    return max(task_count(lineups.sparkSession), (lineups.agg(F.sum(terms)).first()[0] or 0) // _TASK_TERMS + 1)
+
+
+def _never_broadcast(by_lineup: DataFrame) -> DataFrame:
+    """Lists of instrument names compress so well that Spark would take a large table of them for a small one."""
+    return by_lineup.hint("merge")
+
+
+def _scores(terms: DataFrame, tasks: int) -> DataFrame:
+    """The ``share``, the summed ``gain`` and the ``score`` of every instrument for every line-up."""
+    return (
+        terms.repartition(tasks, "lineup_id")
+        .groupBy("lineup_id", "instrument")
+        .agg(F.max("share").alias("share"), F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain"))
+        .withColumn("score", F.col("share") + F.col("gain"))
+    )
+
 
 @dataclass(frozen=True)
 class CreditRules:
-    """Every instrument's ``share`` of all credits, and rules for how much each given instrument adds to it."""
+    """Every instrument's ``share`` of all credits, and rules for how much each given instrument adds to it.
+
+    ``place`` counts from 0: by falling share in ``popularity``, by falling gain among a given instrument's ``rules``.
+    """
 
     rules: DataFrame
     popularity: DataFrame
@@ -34,51 +68,114 @@ class CreditRules:
         credits = listings.select(F.explode("lineup").alias("instrument")).groupBy("instrument").count()
         ranked = number_sorted_rows(credits.orderBy(F.desc("count"), "instrument"), "place")
         share = F.col("count") / (ranked.agg(F.sum("count")).first()[0] or 1)
-        popularity = materialize(ranked.select("instrument", "place", share.alias("share")), "popularity")
+        popularity = materialize_for_join(ranked.select("instrument", "place", share.alias("share")), "popularity")
 
         both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("given", "instrument")
         company = F.sum("together").over(Window.partitionBy("given"))
         by_chance = company * F.col("share")
         surplus = F.col("together") - by_chance - _SHRINKAGE * F.sqrt(by_chance)
+        stronger = F.row_number().over(Window.partitionBy("given").orderBy(F.desc("gain"), "instrument")) - 1
         rules = (
             cooccurrence_counts(listings, F.col("lineup"))
             .select(both_ways, "together")
             .join(popularity, "instrument")
             .withColumn("gain", surplus / (company + _PRIOR_COMPANIONS))
             .where(F.col("gain") > 0)
-            .select("given", "instrument", "share", "gain")
+            .select("given", "instrument", "share", "gain", stronger.alias("place"))
         )
         return cls(materialize(rules, "rules"), popularity)
 
     def suggest(self, listings: DataFrame, count: int) -> DataFrame:
         """Each listing with the best ``count`` instruments outside its ``lineup``, one per row."""
-        lineups = materialize(listings.select("lineup").distinct(), "lineups")
-        best = materialize(self._best(lineups, count), "suggestions")
+        lineups = listings.select("lineup").distinct().withColumn("lineup_id", F.monotonically_increasing_id())
+        shortlists = self._shortlists(materialize(lineups, "lineups"), count)
+        best = materialize(self._best(shortlists, count), "suggestions")
         return (
-            look_up(listings, best, ["lineup"], F.col("source_rank"))
+            look_up(listings, _never_broadcast(best), ["lineup"], F.col("source_rank"))
             .select(*listings.columns, F.posexplode("best").alias("place", "instrument"))
             .withColumn("suggestion_rank", F.col("place") + 1)
             .drop("place")
         )
 
-    def _best(self, lineups: DataFrame, count: int) -> DataFrame:
-        """The ``best`` additions to distinct line-ups, by share plus the gains of all rules that apply.
+    def _shortlists(self, lineups: DataFrame, count: int) -> DataFrame:
+        """Each line-up with a ``shortlist`` that is sure to hold its best ``count`` additions.
 
-        Without a rule, only the most popular instruments outside a line-up can be among them.
+        A common instrument gathers ever more faint rules as the corpus grows. Rules are therefore read
+        from the strongest down, and further only for the line-ups whose shortlist is still in doubt.
+        """
+        parts, depth = [], _FIRST_DEPTH
+        while not parts or not lineups.isEmpty():
+            screened = materialize(self._screen(lineups, count, depth), "shortlists")
+            parts.append(screened.where("complete"))
+            lineups, depth = screened.where(~F.col("complete")).select(*lineups.columns), depth * _DEEPENING
+        return reduce(DataFrame.unionByName, parts)
+
+    def _screen(self, lineups: DataFrame, count: int, depth: int) -> DataFrame:
+        """Shortlist the instruments that the rules beyond ``depth`` could still lift among the best ``count``.
+
+        The list is ``complete`` if they cannot lift an instrument that has not come up at all. Without
+        such rules it always is, as only the most popular instruments get there without a rule.
         """
-        lineups = lineups.repartition(task_count(lineups.sparkSession), "lineup")
-        by_rule = lineups.withColumn("given", F.explode("lineup")).join(self.rules, "given")
-        places = F.explode(F.sequence(F.lit(0), F.size("lineup") + count - 1))
-        by_share = lineups.withColumn("place", places).join(self.popularity, "place").withColumn("gain", F.lit(0.0))
-        ranking = F.sort_array(F.collect_list(F.struct(-F.col("score"), "instrument")))["instrument"]
+        tasks = _tasks_for(lineups, (F.size("lineup").cast("long") + 1) * (depth + 2) + count)
+        terms = self._leading_terms(lineups.repartition(tasks, "lineup_id"), count, depth)
+        unread = F.col("instrument").isNull()
+        known = F.collect_list(F.when(~unread, F.struct("score", "instrument", "share")))
+        last_of_best = F.coalesce(F.get("known", count - 1)["score"], F.lit(0.0))
+        in_doubt = (F.col("unread_gain") > 0) & (F.col("unread_share") >= F.col("bar"))
+        return (
+            _scores(terms, tasks)
+            .groupBy("lineup_id")
+            .agg(
+                F.sort_array(known, asc=False).alias("known"),
+                F.max(F.when(unread, F.col("share"))).alias("unread_share"),
+                F.max(F.when(unread, F.col("gain")).otherwise(0.0)).alias("unread_gain"),
+            )
+            .withColumn("bar", last_of_best - F.col("unread_gain") - 2 * 10.0**-_DECIMALS)
+            .select(
+                "lineup_id",
+                F.filter("known", lambda entry: entry["score"] >= F.col("bar")).alias("shortlist"),
+                F.coalesce(~in_doubt, F.lit(True)).alias("complete"),
+            )
+            .join(_never_broadcast(lineups), "lineup_id")
+        )
+
+    def _leading_terms(self, lineups: DataFrame, count: int, depth: int) -> DataFrame:
+        """The ``depth`` strongest rules of each instrument in a line-up, and the most popular instruments.
+
+        The next entry of each of these lists comes with a null instrument: it bounds all that is left unread.
+        """
+
+        def until(last: Column | int) -> Column:
+            return F.when(F.col("place") < last, F.col("instrument"))
+
+        leading = self.rules.where(F.col("place") <= depth).withColumn("instrument", until(depth))
+        leading = leading.withColumn("share", F.when(F.col("instrument").isNotNull(), F.col("share")))
+        by_rule = lineups.withColumn("given", F.explode("lineup")).join(materialize_for_join(leading, "rules"), "given")
+        last_place = F.size("lineup") + count + depth
+        places = lineups.withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
+        by_share = places.join(self.popularity, "place").withColumn("instrument", until(last_place))
+        return (
+            by_rule.unionByName(by_share, allowMissingColumns=True)
+            .where(F.col("instrument").isNull() | ~F.array_contains("lineup", F.col("instrument")))
+            .select("lineup_id", "instrument", "share", "gain")
+        )
+
+    def _best(self, shortlists: DataFrame, count: int) -> DataFrame:
+        """The ``best`` of each line-up's shortlist, by share plus the gains of all rules that apply."""
+        tasks = _tasks_for(shortlists, F.size("lineup").cast("long") * F.size("shortlist"))
+        terms = (
+            shortlists.select("lineup_id", "lineup", F.inline("shortlist"))
+            .select("lineup_id", "instrument", "share", F.explode_outer("lineup").alias("given"))
+            .repartition(tasks, "given", "instrument")
+            .join(self.rules.select("given", "instrument", "gain"), ["given", "instrument"], "left")
+        )
+        ranking = F.sort_array(F.collect_list(F.struct(-F.round("score", _DECIMALS), "instrument")))["instrument"]
         return (
-            by_rule.drop("given")
-            .unionByName(by_share.drop("place"))
-            .where(~F.array_contains("lineup", F.col("instrument")))
-            .groupBy("lineup", "instrument")
-            .agg(F.round(F.max("share") + F.sum("gain"), 9).alias("score"))
-            .groupBy("lineup")
+            _scores(terms, tasks)
+            .groupBy("lineup_id")
             .agg(F.slice(ranking, 1, count).alias("best"))
+            .join(_never_broadcast(shortlists), "lineup_id")
+            .select("lineup", "best")
         )
 
 
